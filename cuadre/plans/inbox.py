@@ -1,0 +1,81 @@
+"""Loads by many handlers at once, with reports that never see half a load.
+
+A table takes one writer at a time, and the three entry tables change one after the other. Handlers
+therefore do not write them. Each leaves its uploads in a folder of its own::
+
+    <warehouse>/inbox/<submission>/verdicts, rows, READY, FOLDED
+
+Readers lay the ready submissions over the stored tables. Since the winner of a month does not depend on
+order, handlers need no locks and never retry. Now and then one job folds the inbox into the tables;
+readers get the same rows before, during and after that.
+"""
+
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cuadre.operators.joins import lookup, rows_outside
+from cuadre.operators.routing import route_accounts
+from cuadre.operators.validation import judge_uploads
+from cuadre.operators.versions import month_winners, not_outranked, touched_months, winning_entries
+from cuadre.plans.ingest import Load, ingest_judged
+from cuadre.sources import files
+from cuadre.sources.warehouse import Warehouse
+
+
+class Inbox:
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._spark = warehouse.spark
+        self._folder = f"{warehouse.location}/inbox"
+
+    def submit(self, events: DataFrame, export_rows: DataFrame) -> None:
+        """Hand in the uploads of ``events``. They take effect in all three tables at one instant."""
+        submission = uuid.uuid4().hex
+        folder = f"{self._folder}/{submission}"
+        rows = export_rows.join(events, "upload_id", "left_semi").withColumn("submission", F.lit(submission))
+        rows.write.parquet(f"{folder}/rows")
+        verdicts = judge_uploads(events, self._spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
+        verdicts.withColumn("submission", F.lit(submission)).write.parquet(f"{folder}/verdicts")
+        files.create_text(self._spark, f"{folder}/READY", "")
+
+    def entry_tables(self) -> dict[str, DataFrame]:
+        """The ledger and side tables with every finished submission applied, consistent with each other.
+
+        The steps are in the reverse of a fold's order. Whatever a fold has put into any table by the time
+        it is read is either in all three or still among the submissions that are laid over them.
+        """
+        folded = self._marked("FOLDED")
+        sources = self.warehouse.read("month_sources")
+        stored = self.warehouse.entry_tables()
+        pending = self._marked("READY") - folded
+        if not pending:
+            return stored
+        verdicts, rows = self._read(pending)
+        months = not_outranked(month_winners(touched_months(verdicts)), sources)
+        incoming = route_accounts(winning_entries(rows, months))
+        return {name: rows_outside(table, months).unionByName(incoming[name]) for name, table in stored.items()}
+
+    def fold(self) -> Load | None:
+        """Load the pending submissions into the tables, if there are any. Handlers may go on meanwhile."""
+        pending = self._marked("READY") - self._marked("FOLDED")
+        if not pending:
+            return None
+        load = ingest_judged(self.warehouse, *self._read(pending))
+        for folder in pending:
+            files.create_text(self._spark, f"{folder}/FOLDED", "")
+        return load
+
+    def _marked(self, marker: str) -> set[str]:
+        return {posixpath.dirname(path) for path in files.matching(self._spark, f"{self._folder}/*/{marker}")}
+
+    def _read(self, submissions: set[str]) -> tuple[DataFrame, DataFrame]:
+        """Verdicts and rows. An upload whose notice reached several handlers is taken from one of them."""
+        verdicts, rows = (
+            self._spark.read.parquet(*(f"{folder}/{part}" for folder in submissions)) for part in ("verdicts", "rows")
+        )
+        copy = ["upload_id", "submission"]
+        chosen = verdicts.groupBy("upload_id").agg(F.min("submission").alias("submission"))
+        return lookup(verdicts, chosen, copy, "left_semi"), lookup(rows, chosen, copy, "left_semi")

@@ -1,0 +1,2 @@
+-- Handlers that run at once leave what a single load does.
+SELECT * FROM {{loaded_month_totals}}
