@@ -1,6 +1,6 @@
 """Calendar expressions. None depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/Lima"
@@ -27,6 +27,11 @@ def period(day: Column | str = "fecha") -> list[Column]:
     return [F.year(day).cast("bigint").alias("anio"), F.month(day).cast("bigint").alias("mes")]
 
 
+def with_period(rows: DataFrame, day: Column | str = "fecha") -> DataFrame:
+    """Set ``anio`` and ``mes`` from a date, in place of any partition columns of those names."""
+    return rows.withColumns(dict(zip(["anio", "mes"], period(day))))
+
+
 def period_start() -> Column:
     """The first day of the month that the columns ``anio`` and ``mes`` name."""
     return F.make_date(F.col("anio").cast("int"), F.col("mes").cast("int"), F.lit(1))

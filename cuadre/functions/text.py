@@ -36,8 +36,12 @@ def finite_number(text: Column) -> Column:
 
 
 def decimal_number(text: Column, kind: DecimalType) -> Column:
-    """Like :func:`finite_number`, but exact: rounded to the scale of ``kind``, null if too large."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(kind))
+    """Like :func:`finite_number`, but exact: rounded to the scale of ``kind``, null if too large.
+
+    Zeros are settled first, since the cast would refuse ``0e99`` and labour over ``1e-999999999``.
+    """
+    number = F.when(text.try_cast("double") == 0, F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
+    return F.when(text.rlike(_NUMBER), number)
 
 
 def whole_number(text: Column) -> Column:

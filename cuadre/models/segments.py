@@ -50,7 +50,8 @@ def _profiles(shares: DataFrame) -> DataFrame:
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     """Run k-means to a standstill from several starts, and keep the tightest result that uses most segments."""
-    if profiles.select("profile").distinct().limit(2).count() < 2:
+    segments = profiles.select("profile").distinct().limit(segments).count()
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import period
+from cuadre.functions.dates import with_period
 from cuadre.schemas import BOOK_MONTH
 
 
@@ -25,12 +25,12 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
 
 def rows_within(rows: DataFrame, periods: DataFrame, keys: Sequence[str] = BOOK_MONTH) -> DataFrame:
     """The rows whose book and ``fecha`` fall in one of the ``periods``, by default book months."""
-    return lookup(rows.select("*", *period()), periods, keys, "left_semi").drop("anio", "mes")
+    return lookup(with_period(rows), periods, keys, "left_semi").drop("anio", "mes")
 
 
 def rows_outside(rows: DataFrame, months: DataFrame) -> DataFrame:
     """The rows that fall in none of the book ``months``, undated ones included."""
-    return lookup(rows.select("*", *period()), months, BOOK_MONTH, "left_anti").drop("anio", "mes")
+    return lookup(with_period(rows), months, BOOK_MONTH, "left_anti").drop("anio", "mes")
 
 
 def as_of(points: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -7,7 +7,7 @@ ordered by their ``rank``, so the outcome does not depend on the order in which
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import local_time, month_index, period, period_start
+from cuadre.functions.dates import local_time, month_index, period_start, with_period
 from cuadre.operators.cleaning import export_date, to_entries
 from cuadre.operators.joins import lookup
 from cuadre.operators.validation import is_accepted, judge_uploads
@@ -48,7 +48,7 @@ def not_outranked(winners: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def winning_entries(export_rows: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that each month's winner has for that month, as entries. Superseded rows are not cleaned."""
-    dated = export_rows.withColumn("day", export_date()).select("*", *period("day")).drop("day")
+    dated = with_period(export_rows, export_date())
     return to_entries(lookup(dated, winners, ["upload_id", "anio", "mes"]))
 
 

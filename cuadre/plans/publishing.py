@@ -12,6 +12,7 @@ from cuadre.reports.pay import cost_in_hours, hourly_pay
 from cuadre.reports.properties import property_balance
 from cuadre.reports.statements import monthly_statement
 from cuadre.schemas import BOOK_MONTH
+from cuadre.sources.sheets import read_goal_budget, read_tag_dictionary, scan_sheet_files
 from cuadre.sources.warehouse import Warehouse
 
 # Each view, and the column whose sum serves as its control total.
@@ -48,6 +49,14 @@ def publish_views(warehouse: Warehouse, database: str) -> None:
     register_views(*(warehouse.spark.table(f"{database}.{name}") for name in ("historico", "presupuesto")))
 
 
+def register_sheet_views(spark: SparkSession, goal_folder: str | None, tag_folder: str | None) -> None:
+    """Let SQL read exported goal budgets as ``presupuesto_independencia`` and tag dictionaries as ``claves``."""
+    if goal_folder:
+        read_goal_budget(scan_sheet_files(spark, goal_folder)).createOrReplaceTempView("presupuesto_independencia")
+    if tag_folder:
+        read_tag_dictionary(scan_sheet_files(spark, tag_folder)).createOrReplaceTempView("claves")
+
+
 def view_control_totals(spark: SparkSession) -> DataFrame:
     """Query each view by its name and return, per view and book, its rows and the sum of its measure."""
     measures = union_all(

@@ -8,7 +8,7 @@ other reports first reduce the table to one budget per month and category.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import month_start, period
+from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_expense, present, upper_category
 from cuadre.functions.money import as_doubles, exact, or_zero, percent_label, ratio, rounded_ratio, times, total
 from cuadre.functions.text import whole_number
@@ -73,7 +73,8 @@ def budget_burn(ledger: DataFrame, budgets: DataFrame, reset_each_year: bool = F
         ledger.where(is_expense() & present("fecha", "categoria"))
         .groupBy("libro_id", "fecha", "categoria")
         .agg(total("importe_soles").alias("spent"))
-        .select("*", *period(), F.upper("categoria").alias("category_key"))
+        .transform(with_period)
+        .withColumn("category_key", F.upper("categoria"))
     )
     limits = budgets.select(
         "libro_id",

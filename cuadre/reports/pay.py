@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import month_start, period
+from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_expense, present
 from cuadre.functions.money import as_doubles, conditional_total, ratio, rounded_ratio, total
 from cuadre.operators.joins import as_of, lookup, union_all
@@ -59,7 +59,7 @@ def cost_in_hours(ledger: DataFrame, pay: DataFrame) -> DataFrame:
     Hours and rate come from the expense's month. Each falls back on its own to the book's latest payroll
     month, even a later one. The fallback is settled per month, so the expenses are joined only once.
     """
-    expenses = ledger.where(is_expense()).select("*", *period())
+    expenses = with_period(ledger.where(is_expense()))
     measures = ["horas_trabajadas", "pago_por_hora"]
     months = union_all(
         [

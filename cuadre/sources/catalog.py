@@ -1,7 +1,9 @@
 """Show a table in Spark's catalog, so that SQL finds it by name and prunes its partitions.
 
 The entry is an external table, ``<name>_files``, whose partitions point at the table's current
-folders. Spark moves partition columns last, so ``<name>`` itself is a view in the declared order.
+folders. Spark moves partition columns last, so ``<name>`` itself is a view: the declared columns in
+their order, and then the derived partition columns.
+
 Dropping or re-pointing external entries touches no file.
 """
 

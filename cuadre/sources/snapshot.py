@@ -1,11 +1,14 @@
-"""A snapshot is a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A snapshot is a folder with one Parquet file or folder per table, named ``<table>.parquet``.
+
+The location of a warehouse serves as a snapshot of its four base tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import schemas
 from cuadre.runtime import scratch_folder
 from cuadre.sources.landing import land_uploads
-from cuadre.sources.warehouse import Warehouse, create_warehouse
+from cuadre.sources.warehouse import BASE_TABLES, Warehouse, create_warehouse
 
 SNAPSHOT_TABLES = {
     **schemas.ENTRY_TABLES,
@@ -21,6 +24,8 @@ SNAPSHOT_TABLES = {
 
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """Scan one table of a snapshot under its declared schema."""
+    if name in BASE_TABLES and Warehouse.exists(spark, snapshot):
+        return Warehouse.open(spark, snapshot).read(name)
     return spark.read.schema(SNAPSHOT_TABLES[name]).parquet(f"{snapshot}/{name}.parquet")
 
 

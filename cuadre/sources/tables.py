@@ -142,7 +142,7 @@ class Table:
 
     def _placement(self, version: Version) -> dict[str, str]:
         has_books = "libro_id" in self.layout.schema.names
-        shard = {"shard": f"int(pmod(xxhash64(libro_id), {version.shards}))"} if has_books else {}
+        shard = {"shard": f"int(pmod(xxhash64(bigint(libro_id)), {version.shards}))"} if has_books else {}
         return {**self.layout.partitions, **shard}
 
     def _placed(self, rows: DataFrame, version: Version) -> DataFrame:
@@ -189,6 +189,8 @@ class Table:
         )
         outcome = written.get
         untouched = {name: folder for name, folder in version.folders.items() if name not in replaced}
+        if strays := untouched.keys() & set(outcome["to"]):
+            raise ValueError(f"rows for {self.path} lie outside the partitions being replaced, in {min(strays)}")
         self._publish(version, untouched | dict.fromkeys(outcome["to"], write))
         return outcome["rows"]
 

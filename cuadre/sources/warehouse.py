@@ -35,6 +35,10 @@ class Warehouse:
         self.location = location
         self.shards = shards
 
+    @classmethod
+    def exists(cls, spark: SparkSession, location: str) -> bool:
+        return cls(spark, location).table("historico").version().number > 0
+
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Warehouse":
         """The existing warehouse at ``location``."""
@@ -75,6 +79,9 @@ class Warehouse:
         catalog.create_database(self.spark, database, self.location)
         self.each(names, lambda name, table: table.register(f"{database}.{name}"))
 
+    def superseded_folders(self) -> list[str]:
+        return [folder for name in LAYOUTS for folder in self.table(name).superseded_folders()]
+
     def append_entries(self, entries: Mapping[str, DataFrame]) -> dict[str, int]:
         """Append to entry tables by column name. Returns the rows written per table."""
         return _reported(self.each(entries, lambda name, table: table.append(entries[name])))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cuadre.functions.dates import month_start, period
+from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_positive_expense, present, upper_category
 from cuadre.functions.money import as_doubles, exact, total
 from cuadre.reports.budgets import ENVELOPE, monthly_budgets
@@ -75,6 +75,6 @@ def stream_budget_alerts(
 
             touched = added.select(*ENVELOPE, "presupuesto").distinct()
             raised = budget_alerts(spending.read(near=added), touched, thresholds)
-            alerts.merge(raised, [*BOOK_MONTH, "categoria"], added.select("*", *period()))
+            alerts.merge(raised, [*BOOK_MONTH, "categoria"], with_period(added))
 
     return for_each_batch(entries, update, checkpoint, interval)

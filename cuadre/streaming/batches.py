@@ -1,9 +1,9 @@
 """Start a stream batch by batch, and replay a stored table through one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,10 +36,14 @@ def replay(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], w
         start(stream, f"{folder}/checkpoint").awaitTermination()
 
 
-def timed_waves(rows: DataFrame, time: str, waves: int = 3) -> list[DataFrame]:
-    """All rows, cut into successive spans of the column ``time`` that hold about as many each."""
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.select(F.percentile_approx(time, shares).cast("array<string>")).first()[0] or []
-    kind = rows.schema[time].dataType
-    passed = [F.lit(True), *(F.col(time) > F.lit(cut).cast(kind) for cut in cuts), F.lit(False)]
-    return [rows.where(after_start & ~after_end) for after_start, after_end in pairwise(passed)]
+def ordered_waves(rows: DataFrame, order: Sequence[str], waves: int = 3) -> list[DataFrame]:
+    """All ``rows``, cut into successive ranges of ``order``. A small sample places the cuts about evenly."""
+    sample = sorted(rows.select(*order).orderBy(F.xxhash64(*order)).take(100 * waves))
+    cuts = [sample[len(sample) * wave // waves] for wave in range(1, waves) if sample]
+
+    def reaches(cut: Row) -> Column:
+        bounds = (F.lit(str(cut[name])).cast(rows.schema[name].dataType).alias(name) for name in order)
+        return F.struct(*order) >= F.struct(*bounds)
+
+    edges = [F.lit(True), *map(reaches, cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(edges)]
