@@ -20,17 +20,19 @@ def suspected_duplicate_expenses(ledger: DataFrame, max_gap_days: int = 3) -> Da
     They are listed for review only. Two equal rows may well be two purchases, so the ledger keeps both.
     """
     expense = ["libro_id", "cuenta", "nota", "importe_soles"]
-    in_order = Window.partitionBy(*expense).orderBy("fecha")
+    in_order = Window.partitionBy(*expense).orderBy("day")
     chains = (
         ledger.where(is_positive_expense() & present("fecha", "nota"))
         .withColumn("nota", F.lower("nota"))
         .groupBy(*expense, "fecha")
         .agg(F.count("*").alias("n_rows"))
+        .withColumn("day", F.unix_date("fecha"))
+        .withColumn("nearby", F.sum("n_rows").over(in_order.rangeBetween(-max_gap_days, max_gap_days)))
+        .where(F.col("nearby") > 1)
         .withColumn("after_gap", F.datediff("fecha", F.lag("fecha").over(in_order)) > max_gap_days)
         .withColumn("chain", F.count_if("after_gap").over(in_order))
         .groupBy(*expense, "chain")
         .agg(F.min("fecha").alias("first_date"), F.max("fecha").alias("last_date"), F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
         .drop("chain")
     )
     return as_doubles(chains.withColumn("excess_soles", times("importe_soles", F.col("n_rows") - 1)))

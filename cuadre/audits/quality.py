@@ -1,8 +1,8 @@
-"""Defects of the stored tables: dirty rows, faulty budgets, missing months and undocumented tags."""
+"""Defects of the stored tables: dirty rows, faulty budgets and payroll, missing months and undocumented tags."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import month_index, month_start
@@ -11,6 +11,7 @@ from cuadre.functions.money import or_zero
 from cuadre.functions.text import whole_number
 from cuadre.operators.joins import lookup
 from cuadre.operators.routing import SIDE_ACCOUNTS, stack_tables
+from cuadre.schemas import BOOK_MONTH
 
 
 def ledger_quality_profile(ledger: DataFrame) -> DataFrame:
@@ -54,8 +55,31 @@ def budget_audit(budgets: DataFrame) -> DataFrame:
         "period_mismatch": has_period & ((year != F.year("fecha")) | (month != F.month("fecha"))),
         "duplicate": present("count"),
     }
+    return lookup(keyed, repeated, envelope, "left").select(*budgets.columns, _each_finding(findings))
+
+
+def payroll_audit(pay: DataFrame) -> DataFrame:
+    """One row per month of ``pay`` (see ``reports.pay.hourly_pay``) and ``finding`` that spoils its rate.
+
+    ``is_fallback`` marks a book's latest month, whose rate also prices every month that lacks its own.
+    """
+    days, gross = F.col("trabajo_mensual"), or_zero("bruto_mensual")
+    findings = {
+        "undated": F.col("fecha").isNull(),
+        "no_salary": gross <= 0,
+        "withheld_too_much": (gross > 0) & (F.col("neto_mensual") <= 0),
+        "no_days": or_zero(days) <= 0,
+        "too_many_days": days > 31,
+    }
+    is_fallback = F.col("fecha").eqNullSafe(F.max("fecha").over(Window.partitionBy("libro_id")))
+    return pay.withColumn("is_fallback", is_fallback).select(
+        *BOOK_MONTH, "neto_mensual", days, "pago_por_hora", "is_fallback", _each_finding(findings)
+    )
+
+
+def _each_finding(findings: Mapping[str, Column]) -> Column:
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in findings.items())))
-    return lookup(keyed, repeated, envelope, "left").select(*budgets.columns, F.explode(found).alias("finding"))
+    return F.explode(found).alias("finding")
 
 
 def missing_months(tables: Mapping[str, DataFrame]) -> DataFrame:

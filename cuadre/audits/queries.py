@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.audits import anomalies, quality, spelling
+from cuadre.reports.pay import hourly_pay
 from cuadre.sources.sheets import read_tag_dictionary
 from cuadre.sources.snapshot import read_entry_tables, read_table
 
@@ -17,6 +18,11 @@ def budget_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     return quality.budget_audit(read_table(spark, snapshot, "presupuesto"))
 
 
+def payroll_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Payroll months whose hourly pay is missing or cannot be right."""
+    return quality.payroll_audit(hourly_pay(read_table(spark, snapshot, "historico")))
+
+
 def missing_months(spark: SparkSession, snapshot: str) -> DataFrame:
     """Stretches of months that a book never uploaded."""
     return quality.missing_months(read_entry_tables(spark, snapshot))
@@ -46,3 +52,8 @@ def exchange_rate_outliers(spark: SparkSession, snapshot: str) -> DataFrame:
 def tag_value_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every tag value with the commonest of its spellings."""
     return spelling.tag_value_clusters(read_table(spark, snapshot, "historico"))
+
+
+def category_spellings(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Categories typed in another case or without accents, which exact reports miss."""
+    return spelling.category_spellings(read_table(spark, snapshot, "historico"))

@@ -1,9 +1,10 @@
-"""Unite the spellings of a tag value, so that one property or person is not reported as several."""
+"""Spellings that make one property, person or category look like several."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.ledger import present
+from cuadre.functions.money import as_doubles, total_or_zero
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
 from cuadre.operators.near_text import one_edit_links
@@ -24,16 +25,33 @@ def tag_value_clusters(ledger: DataFrame, min_length: int = 5) -> DataFrame:
     values = values.withColumn("text", F.lower("valor"))
     spellings = values.groupBy(*_TAG, "text").agg(F.min("node").alias("node"))
 
-    comparable = spellings.where(F.length("text") >= min_length).withColumn("digits", _digits(F.col("text")))
+    digits = F.regexp_replace("text", "[^0-9]+", "")
+    comparable = spellings.where(F.length("text") >= min_length).withColumn("digits", digits)
     roots = connected_components(one_edit_links(comparable, [*_TAG, "digits"]))
     clustered = spellings.join(roots, "node", "left").select(*_TAG, "text", F.coalesce("parent", "node").alias("root"))
 
     members = lookup(values, clustered, [*_TAG, "text"])
-    clusters = members.groupBy("root").agg(
-        F.min(F.struct(-F.col("n_rows"), "valor"))["valor"].alias("canonical"), F.count("*").alias("cluster_size")
-    )
+    clusters = members.groupBy("root").agg(_commonest("valor"), F.count("*").alias("cluster_size"))
     return lookup(members, clusters, ["root"]).select(*_TAG, "valor", "n_rows", "canonical", "cluster_size")
 
 
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, "[^0-9]+", "")
+def category_spellings(ledger: DataFrame) -> DataFrame:
+    """Per book, the categories that differ from the usual spelling only in case, accents or outer spaces.
+
+    Reports match categories exactly, so wages under "salario" are missing from hourly pay. The
+    ``canonical`` spelling is the one with the most rows over all books.
+    """
+    used = (
+        ledger.where(present("categoria"))
+        .groupBy("libro_id", "categoria")
+        .agg(F.count("*").alias("n_rows"), total_or_zero("importe_soles").alias("soles"))
+    )
+    folded = F.collate(F.trim("categoria"), "UNICODE_CI_AI").alias("folded")
+    usual = used.groupBy("categoria").agg(F.sum("n_rows").alias("n_rows")).groupBy(folded).agg(_commonest("categoria"))
+    variants = lookup(used.select("*", folded), usual, ["folded"]).where(F.col("categoria") != F.col("canonical"))
+    return as_doubles(variants.select("libro_id", "categoria", "canonical", "n_rows", "soles"))
+
+
+def _commonest(spelling: str) -> Column:
+    """The spelling with the greatest ``n_rows``; ties go to the first by code point."""
+    return F.min(F.struct(-F.col("n_rows"), spelling))[spelling].alias("canonical")

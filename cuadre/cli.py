@@ -10,9 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import schemas
+from cuadre.operators.date_order import recover_dates
 from cuadre.plans import budgets, ingest, maintenance, publishing
 from cuadre.plans.inbox import Inbox
 from cuadre.queries import all_queries
+from cuadre.runtime import many_small_files
 from cuadre.sources import raw_zone, sheets
 from cuadre.sources.landing import land_uploads, read_landing
 from cuadre.sources.snapshot import read_table, read_tables
@@ -58,18 +60,20 @@ def archive(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load all landed workbooks, replacing the months that they cover."""
-    ingest.ingest_landing(spark, args.landing, args.warehouse)
+    ingest.ingest_landing(spark, args.landing, args.warehouse, args.slashed_dates)
 
 
 def load_staged(spark: SparkSession, args: Arguments) -> None:
     """Load uploads whose rows are already staged as Parquet."""
-    staged = read_tables(spark, args.staging, "upload_events", "export_rows")
-    ingest.ingest_export_rows(Warehouse.open(spark, args.warehouse), *staged)
+    events, rows = read_tables(spark, args.staging, "upload_events", "export_rows")
+    rows = recover_dates(rows) if args.slashed_dates else rows
+    ingest.ingest_export_rows(Warehouse.open(spark, args.warehouse), events, rows)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the workbooks that landed since the last run, and with --interval keep doing so."""
-    ingest_stream(spark, args.landing, args.warehouse, args.checkpoint, args.interval).awaitTermination()
+    places = args.landing, args.warehouse, args.checkpoint
+    ingest_stream(spark, *places, args.interval, args.max_bytes_per_batch, args.slashed_dates).awaitTermination()
 
 
 def fold_inbox(spark: SparkSession, args: Arguments) -> None:
@@ -152,9 +156,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("files", type=Path, nargs="+")
 
     add(archive, "landing", "raw_zone")
-    add(load, "landing", "warehouse")
-    add(load_staged, "staging", "warehouse")
-    add(watch, "landing", "warehouse", "checkpoint").add_argument("--interval", help='such as "1 minute"')
+
+    loads = [add(load, "landing", "warehouse"), add(load_staged, "staging", "warehouse")]
+    watching = add(watch, "landing", "warehouse", "checkpoint")
+    watching.add_argument("--interval", help='such as "1 minute"')
+    watching.add_argument("--max-bytes-per-batch", type=int)
+    for options in [*loads, watching]:
+        options.add_argument("--slashed-dates", action="store_true", help="accept unambiguous dates like 25/03/2025")
+
     add(fold_inbox, "warehouse")
     add(close, "landing", "warehouse")
     add(load_budgets, "sheets", "warehouse").add_argument("--append", action="store_true", help="add, do not merge")
@@ -186,8 +195,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cuadre").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("cuadre").config("spark.ui.enabled", "false").getOrCreate()
-    result = args.command(spark, args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(truncate=40)
+    with many_small_files(spark):
+        result = args.command(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(truncate=40)

@@ -3,15 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cuadre.functions.text import WHITE_SPACE, finite_number, strip
+from cuadre.functions.text import WHITE_SPACE_CLASS, finite_number, strip
 
 DAYS_PHRASE = "dias trabajados"
 
 # The tag that names a companion. Its value is one word, where other tags take the rest of the line.
 WORD_TAG = "C/"
 
-_BLANK = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-_KEY = rf"\A([^{_BLANK}/]++/)[{_BLANK}]++"
+_KEY = rf"\A([^{WHITE_SPACE_CLASS}/]++/)[{WHITE_SPACE_CLASS}]++"
 
 
 def _folded(comment: Column) -> Column:
@@ -46,7 +45,7 @@ def tag_kind(key: Column) -> Column:
 
 
 def word_after_key(comment: Column) -> Column:
-    return F.regexp_extract(comment, rf"{_KEY}([^{_BLANK}]++)", 2)
+    return F.regexp_extract(comment, rf"{_KEY}([^{WHITE_SPACE_CLASS}]++)", 2)
 
 
 def line_after_key(comment: Column) -> Column:

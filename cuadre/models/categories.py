@@ -1,4 +1,4 @@
-"""Suggest the category of an expense from its note and amount.
+"""Suggest the category of an expense from its note and its size.
 
 The model is a decision list (Yarowsky, 1994). Every clue seen in training, such as a note or one of its
 words, becomes a rule for its commonest category, and the most reliable rule that applies decides. Rules
@@ -13,33 +13,37 @@ from pyspark.sql import functions as F
 from cuadre.functions.ledger import is_expense, present
 from cuadre.operators.joins import lookup
 
-# Per kind of clue, the number of counterexamples assumed on top of those seen. One sighting of a note
-# says much about the next; one sighting of an amount says little.
-_DOUBT = {"own note": 0.1, "note": 0.15, "word": 1.0, "own amount": 3.0, "note and size": 5.0, "size": 10.0, "none": 10.0}
+# Per kind of clue, the number of counterexamples assumed on top of those seen. One sighting of a whole
+# note says much about the next; one sighting of a word or a size says little.
+_DOUBT = {"own note": 0.1, "note": 0.15, "word": 1.0, "note and size": 5.0, "size": 10.0, "none": 10.0}
 
-_CASE = ["libro_id", "nota", "importe_soles"]
+# All that the model sees of an expense. Expenses that agree on these are handled once.
+_CASE = ["libro_id", "nota", "size"]
+
+
+def _sized(expenses: DataFrame) -> DataFrame:
+    return expenses.withColumn("size", F.floor(2 * F.log2(F.abs("importe_soles") + 1)))
 
 
 def _clues() -> Column:
-    """An expense's clues, as digests with their doubt. The last applies to all, so some rule always does."""
-    note = F.lower("nota")
-    size = F.floor(2 * F.log2(F.abs("importe_soles") + 1))
+    """A case's clues, as digests with their doubt. The last applies to all, so some rule always does."""
 
     def clue(kind: str, *parts: Column | str) -> Column:
         return F.struct(F.xxhash64(F.lit(kind), *parts).alias("clue"), F.lit(_DOUBT[kind]).alias("doubt"))
 
+    note = F.lower("nota")
     words = F.array_distinct(F.regexp_extract_all(note, F.lit(r"[\p{L}\p{M}]+"), 0))
     of_note = F.concat(
-        F.array(clue("own note", "libro_id", note), clue("note", "nota"), clue("note and size", note, size)),
+        F.array(clue("own note", "libro_id", note), clue("note", "nota"), clue("note and size", note, "size")),
         F.transform(words, lambda word: clue("word", word)),
     )
-    of_amount = F.array(clue("own amount", "libro_id", "importe_soles"), clue("size", size), clue("none"))
-    return F.inline(F.concat(F.coalesce(of_note, F.array()), of_amount))
+    return F.inline(F.concat(F.coalesce(of_note, F.array()), F.array(clue("size", "size"), clue("none"))))
 
 
 def learn_rules(labelled: DataFrame) -> DataFrame:
     """From expenses with a ``label``, one rule per clue: what is ``predicted``, with what ``confidence``."""
-    counts = labelled.select("label", _clues()).groupBy("clue", "doubt", "label").agg(F.count("*").alias("n"))
+    cases = _sized(labelled).groupBy(*_CASE, "label").agg(F.count("*").alias("n"))
+    counts = cases.select("label", "n", _clues()).groupBy("clue", "doubt", "label").agg(F.sum("n").alias("n"))
     return counts.groupBy("clue", "doubt").agg(
         F.min(F.struct(-F.col("n"), "label"))["label"].alias("predicted"),
         (F.max("n") / (F.sum("n") + F.col("doubt"))).alias("confidence"),
@@ -48,9 +52,10 @@ def learn_rules(labelled: DataFrame) -> DataFrame:
 
 def apply_rules(rules: DataFrame, expenses: DataFrame) -> DataFrame:
     """Add ``predicted`` and ``confidence`` to expenses. Both are null only if there are no rules."""
-    applicable = lookup(expenses.select(*_CASE).distinct().select(*_CASE, _clues()), rules, ["clue", "doubt"])
+    sized = _sized(expenses)
+    applicable = lookup(sized.select(*_CASE).distinct().select(*_CASE, _clues()), rules, ["clue", "doubt"])
     decisions = applicable.groupBy(*_CASE).agg(F.max(F.struct("confidence", "predicted")).alias("rule"))
-    return lookup(expenses, decisions.select(*_CASE, "rule.predicted", "rule.confidence"), _CASE, "left")
+    return lookup(sized, decisions.select(*_CASE, "rule.predicted", "rule.confidence"), _CASE, "left").drop("size")
 
 
 def predict_category(ledger: DataFrame, cutoff: date) -> DataFrame:

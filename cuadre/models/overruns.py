@@ -71,9 +71,9 @@ def _fitted_chance(examples: DataFrame) -> Column:
     if min(examples.agg(F.count_if(exceeded), F.count_if(~exceeded)).first()) < _MIN_EXAMPLES_PER_OUTCOME:
         return _chance_from_history()
     features = _features()
-    points = examples.select(exceeded.cast("double").alias("label"), array_to_vector(F.array(features)).alias("features"))
+    points = examples.withColumns({"label": exceeded.cast("double"), "features": array_to_vector(F.array(features))})
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(points)
-    log_odds = model.intercept + sum(weight * feature for weight, feature in zip(map(float, model.coefficients), features))
+    log_odds = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-log_odds))
 
 

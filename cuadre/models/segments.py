@@ -56,7 +56,8 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=1e-6, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=1e-6, predictionCol="segment")
+        return k_means.fit(points)
 
     models = run_together(profiles.sparkSession, {seed: partial(fit, seed) for seed in range(_STARTS)}).values()
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

@@ -1,4 +1,9 @@
-"""Recover dates that an export wrote as ``a/b/yyyy``."""
+"""Recover dates that an export wrote as ``a/b/yyyy``.
+
+One device wrote the whole file, so a single 25/03 settles the order for every row. An upload's
+``date_order`` is ``day_first``, ``month_first``, ``ambiguous`` (both fit all its slashed dates; it is read
+month first) or ``invalid`` (neither does; it gets no dates).
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,36 +11,49 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import iso_date
 from cuadre.operators.joins import lookup
 
-_SLASHED = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: |\z)"
+_TEXT = "segun_un_periodo"
 
 
-def _reading(month_at: int, day_at: int) -> Column:
-    parts = F.col("parts")
-    month, day = (F.lpad(parts[position], 2, "0") for position in (month_at, day_at))
-    return iso_date(F.concat_ws("-", parts[2], month, day))
+def _is_slashed() -> Column:
+    return F.col(_TEXT).contains("/") & F.col(_TEXT).rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: |\z)")
 
 
-def infer_date_order(export_rows: DataFrame) -> DataFrame:
-    """Date the slashed rows of each upload in the one order that fits all of them.
+def _readings() -> tuple[Column, Column]:
+    """A slashed date read day first and month first, each null if there is no such day."""
+    parts = F.split(F.substring_index(_TEXT, " ", 1), "/")
+    first, second = (F.lpad(F.get(parts, position), 2, "0") for position in (0, 1))
+    year = F.get(parts, 2)
+    return iso_date(F.concat_ws("-", year, second, first)), iso_date(F.concat_ws("-", year, first, second))
 
-    One device wrote the whole file, so a single 25/03 settles it for every row. ``date_order`` is
-    ``day_first``, ``month_first``, ``ambiguous`` (both fit; read month first) or ``invalid`` (neither
-    fits; no dates).
-    """
-    readings = (
-        export_rows.where(F.col("segun_un_periodo").rlike(_SLASHED))
-        .withColumn("parts", F.split("segun_un_periodo", "[/ ]", 4))
-        .select("row_id", "upload_id", _reading(1, 0).alias("day_first"), _reading(0, 1).alias("month_first"))
-    )
-    day_first_fits = F.every(F.col("day_first").isNotNull())
-    month_first_fits = F.every(F.col("month_first").isNotNull())
-    orders = readings.groupBy("upload_id").agg(
+
+def _date_in_order() -> Column:
+    day_first, month_first = _readings()
+    return F.when(F.col("date_order") == "day_first", day_first).when(F.col("date_order") != "invalid", month_first)
+
+
+def date_orders(rows: DataFrame, upload: str = "upload_id") -> DataFrame:
+    """The ``date_order`` of each upload that has slashed dates."""
+    day_first_fits, month_first_fits = (F.every(reading.isNotNull()) for reading in _readings())
+    order = (
         F.when(day_first_fits & month_first_fits, "ambiguous")
         .when(day_first_fits, "day_first")
         .when(month_first_fits, "month_first")
         .otherwise("invalid")
-        .alias("date_order")
     )
-    order = F.col("date_order")
-    day = F.when(order == "day_first", F.col("day_first")).when(order != "invalid", F.col("month_first"))
-    return lookup(readings, orders, ["upload_id"]).select("row_id", "upload_id", "date_order", day.alias("fecha"))
+    return rows.where(_is_slashed()).groupBy(upload).agg(order.alias("date_order"))
+
+
+def infer_date_order(export_rows: DataFrame) -> DataFrame:
+    """Each row with a slashed date, with its upload's ``date_order`` and the ``fecha`` that this gives."""
+    judged = lookup(export_rows.where(_is_slashed()), date_orders(export_rows), ["upload_id"])
+    return judged.select("row_id", "upload_id", "date_order", _date_in_order().alias("fecha"))
+
+
+def recover_dates(rows: DataFrame, upload: str = "upload_id") -> DataFrame:
+    """All export rows, with slashed dates rewritten as ISO dates so that a load accepts them.
+
+    Ambiguous uploads are left as they are. A wrong guess would replace the wrong months.
+    """
+    certain = date_orders(rows, upload).where(F.col("date_order").isin("day_first", "month_first"))
+    recovered = F.when(F.col("date_order").isNotNull() & _is_slashed(), _date_in_order().cast("string"))
+    return lookup(rows, certain, [upload], "left").withColumn(_TEXT, F.coalesce(recovered, _TEXT)).drop("date_order")

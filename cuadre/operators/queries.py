@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.comments import mentions_days
 from cuadre.operators import changes, cleaning, date_order, versions
+from cuadre.operators.routing import route_accounts, stack_tables
 from cuadre.operators.validation import judge_uploads
 from cuadre.schemas import LEDGER
 from cuadre.sources.snapshot import read_entry_tables, read_table, read_tables
@@ -35,6 +36,24 @@ def infer_date_order(spark: SparkSession, snapshot: str) -> DataFrame:
     return date_order.infer_date_order(read_table(spark, snapshot, "export_rows"))
 
 
+def recoverable_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The uploads with slashed dates, and the verdict that each gets once those are recovered."""
+    events, rows = read_tables(spark, snapshot, "upload_events", "export_rows")
+    verdicts = judge_uploads(events, date_order.recover_dates(rows)).join(date_order.date_orders(rows), "upload_id")
+    return verdicts.select("upload_id", "libro_id", "date_order", "status", "n_rows", "n_bad_dates")
+
+
+def touched_months(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The book months that the pending uploads would replace, each with the upload that wins it."""
+    return versions.pending_months(*read_tables(spark, snapshot, "upload_events", "export_rows"))
+
+
+def incoming_entries(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The rows that the pending uploads would write: cleaned, parsed, stamped and routed to their tables."""
+    entries = versions.winning_entries(read_table(spark, snapshot, "export_rows"), touched_months(spark, snapshot))
+    return stack_tables(route_accounts(entries))
+
+
 def month_versions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Which upload supplied each month, how late it came and which version is current."""
     return versions.month_versions(judge_uploads(*read_tables(spark, snapshot, "upload_events", "export_rows")))

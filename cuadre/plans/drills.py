@@ -11,7 +11,7 @@ from cuadre.functions.dates import period
 from cuadre.operators.routing import stack_tables
 from cuadre.plans.inbox import Inbox
 from cuadre.plans.ingest import Load, ingest_export_rows
-from cuadre.runtime import run_together
+from cuadre.runtime import materialize, run_together
 from cuadre.schemas import BOOK_MONTH
 from cuadre.sources.tables import Table
 from cuadre.sources.warehouse import Warehouse
@@ -52,19 +52,20 @@ def restart_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFram
 
 
 def concurrency_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame, handlers: int = 3) -> None:
-    """Deal the notices out to handlers that run at once, then fold the inbox while a report reads.
+    """Deal the notices out to handlers that run at once, then fold the inbox. A report reads during both.
 
     Repeats of a notice may reach different handlers. Raises if the report sees a month half loaded.
     """
     inbox = Inbox(warehouse)
-    mixed_before = _months_of_several_loads(warehouse.entry_tables())
+    mixed_before = materialize(_months_of_several_loads(warehouse.entry_tables()), "mixed-months")
 
     def report() -> None:
         if not _months_of_several_loads(inbox.entry_tables()).join(mixed_before, BOOK_MONTH, "left_anti").isEmpty():
             raise RuntimeError("a report saw a month with both old and new rows")
 
-    shares = events.randomSplit([1.0] * handlers, seed=0)
-    run_together(warehouse.spark, {n: partial(inbox.submit, share, export_rows) for n, share in enumerate(shares)})
+    dealt = materialize(events.withColumn("handler", F.floor(F.rand(seed=0) * handlers)), "notices")
+    submissions = {n: partial(inbox.submit, dealt.where(F.col("handler") == n), export_rows) for n in range(handlers)}
+    run_together(warehouse.spark, submissions | {"report": report})
     run_together(warehouse.spark, {"fold": inbox.fold, "report": report})
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import period
+from cuadre.operators.date_order import recover_dates
 from cuadre.operators.routing import route_accounts, stack_tables
 from cuadre.operators.validation import is_accepted, isolate_bad_files, judge_uploads, judge_workbooks
 from cuadre.operators.versions import month_winners, not_outranked, pending_months, touched_months, winning_entries
-from cuadre.runtime import cached, materialize, run_together
+from cuadre.runtime import cached, many_small_files, materialize, run_together
 from cuadre.schemas import BOOK_MONTH, EXPORT_CELLS
 from cuadre.sources.landing import read_landing
 from cuadre.sources.warehouse import Warehouse
@@ -30,16 +31,20 @@ class Load:
     rows_written: dict[str, int]
 
 
-def ingest_landing(spark: SparkSession, landing: str, location: str) -> Load:
+def ingest_landing(spark: SparkSession, landing: str, location: str, slashed_dates: bool = False) -> Load:
     """Load all workbooks of a landing folder into the warehouse at ``location``."""
-    return ingest_workbooks(Warehouse.open(spark, location), read_landing(spark, landing))
+    return ingest_workbooks(Warehouse.open(spark, location), read_landing(spark, landing), slashed_dates)
 
 
-def ingest_workbooks(warehouse: Warehouse, uploads: DataFrame) -> Load:
-    """Load uploaded files, decoding each once. Rejected files are recorded and change nothing."""
-    with cached(decode_workbooks(uploads)) as decoded:
-        rows = decoded.select(F.col("file_id").alias("upload_id"), *EXPORT_CELLS.names)
-        with cached(judge_workbooks(decoded).withColumnRenamed("file_id", "upload_id")) as verdicts:
+def ingest_workbooks(warehouse: Warehouse, uploads: DataFrame, slashed_dates: bool = False) -> Load:
+    """Load uploaded files, decoding each once. Rejected files are recorded and change nothing.
+
+    With ``slashed_dates``, text such as 25/03/2025 is accepted in files that leave no doubt about its order.
+    """
+    with many_small_files(uploads.sparkSession), cached(decode_workbooks(uploads)) as decoded:
+        dated = recover_dates(decoded, "file_id") if slashed_dates else decoded
+        rows = dated.select(F.col("file_id").alias("upload_id"), *EXPORT_CELLS.names)
+        with cached(judge_workbooks(dated).withColumnRenamed("file_id", "upload_id")) as verdicts:
             steps = {
                 "load": partial(load_accepted, warehouse, verdicts, rows),
                 "rejects": partial(record_rejects, warehouse, verdicts),
@@ -93,9 +98,8 @@ def quarantine_rows(warehouse: Warehouse, verdicts: DataFrame, export_rows: Data
 
 
 def _record(warehouse: Warehouse, name: str, rows: DataFrame, verdicts: DataFrame) -> int:
-    """An upload that was turned away for want of a notice is released when it is judged again."""
+    """A new verdict replaces an earlier one, as when an upload's missing notice has come at last."""
     table = warehouse.table(name)
     upload = ["upload_id", "libro_id", "uploaded_at"]
-    waiting = table.read().where(F.col("status") == "no_event").select(*upload).distinct()
-    scope = verdicts.where(~is_accepted()).select(*upload).union(waiting.join(verdicts, "upload_id", "left_semi"))
-    return table.merge(rows, ["upload_id"], scope)
+    judged_before = table.read().select(*upload).distinct().join(verdicts, "upload_id", "left_semi")
+    return table.merge(rows, ["upload_id"], verdicts.where(~is_accepted()).select(*upload).union(judged_before))

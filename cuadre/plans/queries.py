@@ -1,5 +1,7 @@
 """The batch jobs, each run on a scratch warehouse that is restored from a snapshot folder."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cuadre.operators.versions import touched_months
 from cuadre.plans import budgets, drills, ingest, maintenance, publishing
 from cuadre.reports.statements import month_totals, year_totals
 from cuadre.runtime import materialize, spread
-from cuadre.schemas import BOOK_MONTH, ENTRY_TABLES
+from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.sheets import read_budget
 from cuadre.sources.snapshot import read_table, read_tables, restore_landing, restore_warehouse
 from cuadre.sources.warehouse import BASE_TABLES
@@ -19,8 +21,9 @@ from cuadre.sources.workbooks import decode_workbooks
 _STAGED = ("upload_events", "export_rows")
 
 
-def create_warehouse_tables(spark: SparkSession, snapshot: str, database: str = "cuadre_snapshot") -> DataFrame:
+def create_warehouse_tables(spark: SparkSession, snapshot: str) -> DataFrame:
     """Create and fill the four tables, then query them by name for totals per year."""
+    database = f"snapshot_{zlib.crc32(str(snapshot).encode()):08x}"
     restore_warehouse(spark, snapshot, *BASE_TABLES).register(database)
     return year_totals({name: spark.table(f"{database}.{name}") for name in BASE_TABLES})
 

@@ -99,6 +99,11 @@ def match_refunds(spark: SparkSession, snapshot: str) -> DataFrame:
     return refunds.match_refunds(read_table(spark, snapshot, "historico"))
 
 
+def net_spending(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Monthly spending per category, net of the refunds traced to it."""
+    return refunds.net_spending(read_table(spark, snapshot, "historico"))
+
+
 def account_balances(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each account's daily running balance in its own currency."""
     return currencies.account_balances(read_table(spark, snapshot, "historico"))

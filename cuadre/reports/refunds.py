@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.dates import month_start
 from cuadre.functions.ledger import REFUNDS, is_expense, is_income, present
-from cuadre.functions.money import or_zero
+from cuadre.functions.money import as_doubles, or_zero, total_or_zero
 from cuadre.operators.joins import lookup, union_all
 
 
@@ -62,3 +63,29 @@ def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
         F.col("best.importe_soles").alias("expense_soles"),
         F.col("best.categoria").alias("expense_category"),
     )
+
+
+def net_spending(ledger: DataFrame, days: int = 60) -> DataFrame:
+    """Monthly spending per category, less the refunds that were traced to it.
+
+    A refund counts in the month and category of its expense, not in its own, so returning a purchase takes
+    it out of the month that it inflated. Refunds without a match count nowhere.
+    """
+    spending = ledger.where(is_expense()).select("libro_id", "fecha", "categoria", F.col("importe_soles").alias("paid"))
+    matched = match_refunds(ledger, days).where(F.col("n_candidates") > 0)
+    refunded = matched.select(
+        "libro_id",
+        F.col("expense_date").alias("fecha"),
+        F.col("expense_category").alias("categoria"),
+        F.col("importe_soles").alias("returned"),
+    )
+    months = (
+        union_all([spending, refunded])
+        .groupBy("libro_id", month_start().alias("fecha"), "categoria")
+        .agg(
+            total_or_zero("paid").alias("spent"),
+            F.count("returned").alias("n_refunds"),
+            total_or_zero("returned").alias("refunded"),
+        )
+    )
+    return as_doubles(months.withColumn("net_spent", F.col("spent") - F.col("refunded")))

@@ -71,12 +71,16 @@ def recurring_expenses(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     incomplete.
     """
     charge = ["libro_id", "nota", "importe_soles"]
-    position = F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
+    in_order = Window.partitionBy(*charge).orderBy("index")
     runs = (
         ledger.where(is_positive_expense() & present("fecha", "nota"))
         .groupBy("libro_id", F.lower("nota").alias("nota"), "importe_soles", month_start().alias("month"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("run", month_index("month") - position)
+        .withColumn("index", month_index("month"))
+        .withColumn("run", F.col("index") - F.row_number().over(in_order))
+        # Most charges occur once. They drop out here, before the runs are shuffled.
+        .withColumn("nearby", F.count("*").over(in_order.rangeBetween(1 - min_months, min_months - 1)))
+        .where(F.col("nearby") >= min_months)
         .groupBy(*charge, "run")
         .agg(
             F.min("month").alias("first_month"),

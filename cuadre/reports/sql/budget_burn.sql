@@ -9,7 +9,8 @@ WITH days AS (
     GROUP BY ALL
 ), running AS (
     SELECT *, sum(soles) OVER (PARTITION BY libro_id, categoria, month(fecha) ORDER BY fecha) AS spent,
-           (spent / nullif(presupuesto, 0))::DECIMAL(30, 9) AS used
+           ((spent * 1_000_000_000)::HUGEINT * 1_000_000
+            // nullif(presupuesto::DECIMAL(26, 9) * 1_000_000_000, 0)::HUGEINT)::BIGINT * 0.000001 AS used
     FROM days
 )
 SELECT libro_id, fecha, categoria, spent::DOUBLE AS gasto_acumulado_mes, presupuesto,

@@ -3,6 +3,8 @@ WITH rates AS (
     FROM {{hourly_pay}} WHERE fecha IS NOT NULL AND pago_por_hora > 0
 )
 SELECT expense.libro_id, fecha, categoria, nota, importe_soles, rate_month, pago_por_hora,
-       round((importe_soles / pago_por_hora)::DECIMAL(30, 9), 3)::DOUBLE AS costo_en_horas
-FROM historico expense ASOF LEFT JOIN rates ON rates.libro_id = expense.libro_id AND fecha >= rate_month
+       round(((soles * 1_000_000_000)::HUGEINT * 1_000_000
+              // nullif(pago_por_hora::DECIMAL(26, 2) * 1_000_000_000, 0)::HUGEINT)::BIGINT * 0.000001,
+             3)::DOUBLE AS costo_en_horas
+FROM {{exact_ledger}} expense ASOF LEFT JOIN rates ON rates.libro_id = expense.libro_id AND fecha >= rate_month
 WHERE ingreso_gasto = 'Gastos'

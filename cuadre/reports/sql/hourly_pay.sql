@@ -7,10 +7,13 @@ WITH months AS (
     WHERE categoria = 'Salario' OR nota IN ('Aporte AFP', 'Seguro AFP', 'Quinta categoría')
     GROUP BY libro_id, first_day
 ), worked AS (
-    SELECT *, round(days_paid * 0.723, 2) AS working_days FROM months
+    SELECT *, round(days_paid * 0.723, 2) AS working_days,
+           (((gross - withheld) * 1_000_000_000)::HUGEINT * 1_000_000
+            // nullif(working_days * 8 * 1_000_000_000, 0)::HUGEINT)::BIGINT * 0.000001 AS rate
+    FROM months
 )
 SELECT libro_id, fecha, year(fecha) AS anio, month(fecha) AS mes,
        gross::DOUBLE AS bruto_mensual, withheld::DOUBLE AS descuentos, (gross - withheld)::DOUBLE AS neto_mensual,
        days_paid::DOUBLE AS trabajo_mensual, working_days::DOUBLE AS trabajo_neto, (working_days * 8)::DOUBLE AS horas_trabajadas,
-       round((neto_mensual / nullif(horas_trabajadas, 0))::DECIMAL(30, 9), 2)::DOUBLE AS pago_por_hora, fecha_carga
+       round(rate, 2)::DOUBLE AS pago_por_hora, fecha_carga
 FROM worked

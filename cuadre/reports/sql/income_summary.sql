@@ -6,5 +6,7 @@ WITH months AS (
 )
 SELECT libro_id, first_day AS fecha, year(first_day) AS anio, month(first_day) AS mes,
        gross::DOUBLE AS ingreso_bruto, deducted::DOUBLE AS descuentos, (gross - deducted)::DOUBLE AS ingreso_neto,
-       round((avg(gross - deducted) OVER (PARTITION BY libro_id, anio))::DECIMAL(30, 9), 2)::DOUBLE AS ingreso_neto_promedio
+       round(((sum(gross - deducted) OVER peers * 1_000_000_000)::HUGEINT
+              // (count(gross - deducted) OVER peers * 1000))::BIGINT * 0.000001, 2)::DOUBLE AS ingreso_neto_promedio
 FROM months
+WINDOW peers AS (PARTITION BY libro_id, year(first_day))

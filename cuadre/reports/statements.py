@@ -54,10 +54,8 @@ def month_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def year_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, books, date range and amount per table and year, to check a copy against its source."""
-    amounts = {
-        name: rows.select("libro_id", "fecha", F.col(name if name == "presupuesto" else "importe_soles").alias("amount"))
-        for name, rows in tables.items()
-    }
+    as_amount = {"importe_soles": "amount", "presupuesto": "amount"}
+    amounts = {name: rows.withColumnsRenamed(as_amount) for name, rows in tables.items()}
     return as_doubles(
         stack_tables(amounts)
         .groupBy("tabla", F.year("fecha").cast("bigint").alias("anio"))

@@ -46,6 +46,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, suit the settings that the user left unset to work on many small files.
+
+    By default Spark lists every path in a task of its own, reads at most 32 files per task, and writes a
+    small table in a single task however many partitions it has. None of this bears on any result.
+    """
+    tuned = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    unset = [key for key in tuned if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, tuned[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

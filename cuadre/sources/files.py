@@ -48,6 +48,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    file_system, source = _hadoop(spark, path)
+    if not file_system.rename(source, _hadoop(spark, f"{folder}/{posixpath.basename(path)}")[1]):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _hadoop(spark, path)
     stream = file_system.open(location)

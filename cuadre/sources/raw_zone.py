@@ -125,7 +125,8 @@ def _copy_name() -> Column:
 def _path(folder: str, name: Column) -> Column:
     """Where an object lives. A name that is no plain file name, such as ``../x``, is stored by its digest."""
     is_plain = (F.octet_length(name) <= 255) & ~name.rlike(r"[/\\\x00]|\A\.{0,2}\z")
-    return F.concat_ws("/", "libro_id", F.lit(folder), F.when(is_plain, name).otherwise(F.sha2(name, 256))).alias("path")
+    file_name = F.when(is_plain, name).otherwise(F.sha2(name, 256))
+    return F.concat_ws("/", "libro_id", F.lit(folder), file_name).alias("path")
 
 
 def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.operators.joins import lookup
+from cuadre.runtime import many_small_files
 from cuadre.sources import catalog, files
 
 
@@ -166,7 +167,8 @@ class Table:
         folders = [f"{self.path}/{version.folders[name]}/{name}" for name in partitions if name in version.folders]
         if not folders:
             return empty
-        return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*folders).drop("write")
+        with many_small_files(self.spark):
+            return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*folders).drop("write")
 
     def _rewrite(self, version: Version, replaced: Collection[str], kept: DataFrame, rows: DataFrame) -> int:
         """Write ``kept`` and ``rows`` to a new folder and publish it in place of the ``replaced`` partitions.
@@ -176,7 +178,7 @@ class Table:
         partition_by = list(self._placement(version))
         write = f"write=w{uuid.uuid4().hex}"
         written = Observation()
-        (
+        arranged = (
             self._placed(self._conform(rows), version)
             .withColumn("is_new", F.lit(True))
             .unionByName(kept, allowMissingColumns=True)
@@ -184,9 +186,9 @@ class Table:
             .observe(written, F.count("is_new").alias("rows"), F.collect_set(self._partition_name(version)).alias("to"))
             .drop("is_new")
             .sortWithinPartitions(*partition_by, *self.layout.sort_by)
-            .write.partitionBy(*partition_by)
-            .parquet(f"{self.path}/{write}")
         )
+        with many_small_files(arranged.sparkSession):
+            arranged.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
         outcome = written.get
         untouched = {name: folder for name, folder in version.folders.items() if name not in replaced}
         if strays := untouched.keys() & set(outcome["to"]):

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.runtime import Result, run_together
+from cuadre.runtime import Result, many_small_files, run_together
 from cuadre.schemas import BOOK_MONTH, ENTRY_TABLES
 from cuadre.sources import catalog
 from cuadre.sources.layouts import LAYOUTS
@@ -59,7 +59,8 @@ class Warehouse:
 
     def each(self, names: Iterable[str], action: Callable[[str, Table], Result]) -> dict[str, Result]:
         """Apply ``action`` to several tables side by side. A storage error in any of them is raised."""
-        return run_together(self.spark, {name: partial(action, name, self.table(name)) for name in names})
+        with many_small_files(self.spark):
+            return run_together(self.spark, {name: partial(action, name, self.table(name)) for name in names})
 
     def create_tables(self, history: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
         """Create or replace the tables, empty but for ``history``. Returns the rows written per table.

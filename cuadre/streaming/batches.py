@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.runtime import scratch_folder
+from cuadre.sources import files
 
 
 def for_each_batch(
@@ -30,9 +31,12 @@ def replay(rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], w
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    for wave in rows.randomSplit([1.0] * waves, seed=0):
-        wave.write.mode("append").parquet(f"{folder}/feed")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/feed")
+    waiting, feed = f"{folder}/waiting", f"{folder}/feed"
+    rows.withColumn("wave", F.floor(F.rand(seed=0) * waves)).write.partitionBy("wave").parquet(waiting)
+    files.make_folder(spark, feed)
+    for wave in files.matching(spark, f"{waiting}/wave=*"):
+        files.move_into(spark, wave, feed)
+        stream = spark.readStream.schema(rows.schema).parquet(feed, recursiveFileLookup=True)
         start(stream, f"{folder}/checkpoint").awaitTermination()
 
 

@@ -18,6 +18,7 @@ def ingest_stream(
     checkpoint: str,
     interval: str | None = None,
     max_bytes_per_batch: int | None = None,
+    slashed_dates: bool = False,
 ) -> StreamingQuery:
     """Watch a landing folder and load each workbook into the warehouse at ``location``.
 
@@ -27,7 +28,7 @@ def ingest_stream(
     warehouse = Warehouse.open(spark, location)
 
     def load(uploads: DataFrame, _: int) -> None:
-        ingest_workbooks(warehouse, uploads)
+        ingest_workbooks(warehouse, uploads, slashed_dates)
 
     return for_each_batch(watch_landing(spark, landing, max_bytes_per_batch), load, checkpoint, interval)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.operators.routing import stack_tables
-from cuadre.runtime import scratch_folder
+from cuadre.runtime import many_small_files, scratch_folder
 from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.landing import land_uploads
 from cuadre.sources.snapshot import read_table, read_tables, restore_warehouse
@@ -19,7 +19,8 @@ def ingest_workbook_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "checkpoint")
     for wave in ordered_waves(read_table(spark, snapshot, "workbooks"), ["uploaded_at", "object_name", "file_id"]):
         land_uploads(wave, landing)
-        ingest.ingest_stream(spark, landing, warehouse.location, checkpoint).awaitTermination()
+        with many_small_files(spark):
+            ingest.ingest_stream(spark, landing, warehouse.location, checkpoint).awaitTermination()
     return stack_tables(warehouse.entry_tables())
 
 

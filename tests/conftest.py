@@ -10,9 +10,12 @@ from tests.support.snapshots import odd_tables, write_snapshot
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone is neither UTC nor Lima and has summer time, so that any reliance on it shows."""
+    """The session's zone is neither UTC nor Lima and has summer time, so that any reliance on it shows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -51,10 +51,14 @@ def export_row(segun_un_periodo, pen, **others):
     return defaults | {"segun_un_periodo": segun_un_periodo, "pen": pen, "importe": pen, "cuentas_1": pen} | others
 
 
+def _identity(number):
+    """By default, a greater id is a later upload."""
+    return {"libro_id": 1, "object_name": "a.xlsx", "uploaded_at": datetime(2025, 7, number)}
+
+
 def upload(upload_id, *rows, **others):
-    """A notice and its rows. By default, a greater id is a later upload."""
-    notice = {"upload_id": upload_id, "libro_id": 1, "object_name": "a.xlsx", "uploaded_at": datetime(2025, 7, upload_id)}
-    return notice | others, rows
+    """A notice and its rows."""
+    return _identity(upload_id) | {"upload_id": upload_id} | others, rows
 
 
 def staged(spark, *uploads):
@@ -65,12 +69,12 @@ def staged(spark, *uploads):
         for notice, its_rows in uploads
         for row_no, row in enumerate(its_rows, start=2)
     ]
-    return frame(spark, [notice for notice, _ in uploads], schemas.UPLOAD_EVENTS), frame(spark, rows, schemas.EXPORT_ROWS)
+    notices = [notice for notice, _ in uploads]
+    return frame(spark, notices, schemas.UPLOAD_EVENTS), frame(spark, rows, schemas.EXPORT_ROWS)
 
 
 def uploaded_file(file_id, file_bytes, object_name="a.xlsx", **others):
-    identity = {"file_id": file_id, "libro_id": 1, "object_name": object_name, "uploaded_at": datetime(2025, 7, file_id)}
-    return identity | {"file_bytes": file_bytes} | others
+    return _identity(file_id) | {"file_id": file_id, "object_name": object_name, "file_bytes": file_bytes} | others
 
 
 def files_of(spark, *files):

@@ -28,8 +28,9 @@ ACCOUNTS = ["Banco", "Banco", None, "Personal", "Personal ", " personal", "Kilom
 CURRENCIES = ["PEN", "pen", "USD", "USD", "usd", "EUR", None]
 RATES = [None, 0.0, -1.0, 2.7, 3.0, 3.0, 3.0, 3.0001, 3.3, 3.3001, 30.0]
 TAG_VALUES = [None, "", "Casa 1", "casa 1", "Casa 2", "Caza 1", "Cazas 1", "Casa1", "Ana", "Ena", "Ca🏠a 1"]
-COMMENTS = [None, None, "", " \n", "C/ Ana cena", "c/ Ana cena", "\tInm/\xa0 Casa 1 \r\nenero", "Inm/\n\nCasa 2", "Inm/ "]
-COMMENTS += ["a/b/ c", "/ x", '"sí", \\ 🎂', "20 días trabajados", "Días trabajados .5e1", "20 DÍAS TRABAJADOS"]
+COMMENTS = [None, None, "", " \n", "C/ Ana cena", "c/ Ana cena", "\tInm/\xa0 Casa 1 \r\nenero", "Inm/\n\nCasa 2"]
+COMMENTS += ["Inm/ ", "a/b/ c", "/ x", '"sí", \\ 🎂']
+COMMENTS += ["20 días trabajados", "Días trabajados .5e1", "20 DÍAS TRABAJADOS"]
 BAD_COMMENTS = ["7,5 días trabajados", "dias trabajados", "1e999 dias trabajados", "22d días trabajados"]
 BAD_DATES = [None, "ayer", "2024-02-30", " 2024-01-05", "2024-01-05 24:00", "2024-01-05\n", "2024-1-5", "13/1/2024"]
 BAD_DATES += ["1/13/2024 08:00", "2/3/2024", "31/2/2024", "2/3/20245"]

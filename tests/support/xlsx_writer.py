@@ -41,7 +41,7 @@ def workbook(sheets, shared=True, from_1904=False):
         return f't="s"><v>{len(strings) - 1}</v>' if shared else f't="inlineStr"><is>{text}</is>'
 
     def row_xml(number, row):
-        cells = (f'<c r="{chr(65 + at)}{number}" {body(value)}</c>' for at, value in enumerate(row) if value is not None)
+        cells = (f'<c r="{chr(65 + at)}{number}" {body(cell)}</c>' for at, cell in enumerate(row) if cell is not None)
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     parts, tabs, links = {"styles.xml": _STYLES}, [], [("styles", "styles.xml")]
@@ -58,7 +58,9 @@ def workbook(sheets, shared=True, from_1904=False):
         f'<workbook {_MAIN} xmlns:r="{_LINKS}"><workbookPr date1904="{int(from_1904)}"/>'
         f"<sheets>{''.join(tabs)}</sheets></workbook>"
     )
-    related = (f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+    related = (
+        f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{part}"/>' for n, (kind, part) in enumerate(links)
+    )
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{''.join(related)}</Relationships>"
 
     content = io.BytesIO()

@@ -33,10 +33,16 @@ def test_loading_appends_sound_rows_and_quarantines_the_rest(warehouse, sheet_ro
 
 def test_merging_again_changes_nothing(warehouse, sheet_rows):
     for outcome in ["updated", "unchanged"]:
-        assert dict(rows_of(upsert_budgets(warehouse, sheet_rows), "categoria", "outcome")) == {"OCIO": outcome, "LUZ": "kept"}
+        merged = upsert_budgets(warehouse, sheet_rows)
+        assert dict(rows_of(merged, "categoria", "outcome")) == {"OCIO": outcome, "LUZ": "kept"}
         stored = warehouse.read("presupuesto").select("year_text", "month_text", "categoria", "presupuesto")
         assert_same_rows(stored, [("2026", "1", "OCIO", 80), ("2026", "1", "LUZ", 5)])
         assert_same_rows(
             warehouse.read("quarantined_budgets").select("origin", "row_no", "reason"),
-            [("sheet", 4, "no_amount"), ("sheet", 5, "no_amount"), ("sheet", 6, "no_date"), ("stored", None, "no_category")],
+            [
+                ("sheet", 4, "no_amount"),
+                ("sheet", 5, "no_amount"),
+                ("sheet", 6, "no_date"),
+                ("stored", None, "no_category"),
+            ],
         )

@@ -1,20 +1,22 @@
 """What a load replaces and spares, and that it can be repeated, reordered, interrupted and shared."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from cuadre.operators.routing import stack_tables
 from cuadre.plans import maintenance
 from cuadre.plans.drills import PartlyDownWarehouse, StorageOutage
 from cuadre.plans.inbox import Inbox
-from cuadre.plans.ingest import append_new_months, ingest_export_rows
+from cuadre.plans.ingest import append_new_months, ingest_export_rows, ingest_workbooks
 from cuadre.runtime import run_together
 from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.snapshot import read_entry_tables, restore_warehouse
-from tests.support.builders import export_row, staged, upload
+from tests.support.builders import export_row, files_of, staged, upload, uploaded_file
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.xlsx_writer import export_workbook
 
 
 def in_all_tables(day, amount):
@@ -98,6 +100,29 @@ def test_a_load_that_dies_between_writes_is_finished_by_running_it_again(spark,
     assert amounts(warehouse.entry_tables()) == [[1, 7]] * 3
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, load):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    uploads = staged(spark, upload(2, *in_all_tables("2024-02-09", 7) * 2), upload(3, UNREADABLE))
+    flaky = (rows.coalesce(2).mapInArrow(die_on_first_attempt, rows.schema) for rows in uploads)
+    assert ingest_export_rows(warehouse, *flaky).rows_written == dict.fromkeys(ENTRY_TABLES, 2)
+    assert amounts(warehouse.entry_tables()) == [[1, 7, 7]] * 3
+    assert warehouse.read("quarantined_rows").count() == 1
+
+
+def test_slashed_dates_load_on_request_unless_they_are_ambiguous(spark, warehouse):
+    certain = export_workbook(export_row("25/3/2024 08:00", 1), export_row("2/3/2024", 2), export_row("2024-03-09", 3))
+    files = files_of(spark, uploaded_file(1, certain), uploaded_file(2, export_workbook(export_row("4/5/2024", 4))))
+    assert ingest_workbooks(warehouse, files).months.isEmpty()
+    assert warehouse.read("rejected_uploads").count() == 2
+    ingest_workbooks(warehouse, files, slashed_dates=True)
+    assert sorted(rows_of(warehouse.read("historico"), "fecha")) == [(date(2024, 3, day),) for day in (2, 9, 25)]
+    assert rows_of(warehouse.read("rejected_uploads"), "upload_id", "status") == [(2, "bad_date")]
+
+
 def test_appending_skips_months_that_any_table_has(spark, warehouse, load):
     load(upload(2, export_row("2024-03-01", 3, cuentas="Personal")))
     backlog = staged(spark, upload(3, *(export_row(f"2024-0{month}-09", 10 * month) for month in (2, 3, 4))))

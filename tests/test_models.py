@@ -31,8 +31,9 @@ def expenses(snapshot):
 def monthly_totals(snapshot, through_day=31):
     totals = defaultdict(Decimal)
     for row in expenses(snapshot):
-        if row["fecha"] and row["fecha"].day <= through_day and row["label"] is not None and (row["importe_soles"] or 0) > 0:
-            totals[row["libro_id"], row["label"], row["fecha"].replace(day=1)] += Decimal(str(row["importe_soles"]))
+        day, amount = row["fecha"], row["importe_soles"] or 0
+        if day and day.day <= through_day and row["label"] is not None and amount > 0:
+            totals[row["libro_id"], row["label"], day.replace(day=1)] += Decimal(str(amount))
     return {key: float(total) for key, total in totals.items()}
 
 
@@ -65,7 +66,8 @@ def test_categories_beat_the_commonest_category_of_each_note(spark, sample_snaps
 
 def test_suggestions_ignore_the_categories_of_the_rows_they_are_for(spark, sample_snapshot):
     ledger = read_table(spark, sample_snapshot, "historico")
-    blind = ledger.withColumns({name: F.when(F.col("fecha") < NEW_YEAR, F.col(name)) for name in ["categoria", "subcategoria"]})
+    is_past = F.col("fecha") < NEW_YEAR
+    blind = ledger.withColumns({name: F.when(is_past, F.col(name)) for name in ["categoria", "subcategoria"]})
     assert_same_rows(*(predict_category(rows, NEW_YEAR).drop("actual") for rows in (ledger, blind)))
 
 
@@ -93,7 +95,8 @@ def test_forecasts_beat_last_month_and_zero(spark, sample_snapshot):
 
 def test_a_forecast_skips_unrecorded_months_and_ignores_outliers_and_the_future(spark):
     spent = {"2024-03-05": 100, "2024-12-05": 10_000, "2025-01-05": 100, "2025-02-05": 90, "2025-03-05": 7}
-    odd = [entry(None, "Luz", 5), entry("2025-02-06", "Luz", -500), entry("2025-02-06", None, 5), entry("2025-02-06", "Luz", None)]
+    odd = [entry(None, "Luz", 5), entry("2025-02-06", "Luz", -500)]
+    odd += [entry("2025-02-06", None, 5), entry("2025-02-06", "Luz", None)]
     ledger = ledger_of(spark, *(entry(day, "Luz", amount) for day, amount in spent.items()), *odd)
     assert rows_of(forecast_category_spend(ledger, MARCH, horizon=1)) == [(1, "LUZ", MARCH, 7, 90, 100)]
     assert rows_of(forecast_category_spend(ledger.where(F.col("fecha") < MARCH), MARCH), "forecast") == [(100,)] * 3
@@ -101,7 +104,8 @@ def test_a_forecast_skips_unrecorded_months_and_ignores_outliers_and_the_future(
 
 def overrun_cases(snapshot):
     whole, early = monthly_totals(snapshot), monthly_totals(snapshot, through_day=15)
-    recorded = {(row["libro_id"], row["fecha"].replace(day=1)) for row in read_rows(snapshot, "historico") if row["fecha"]}
+    dated = (row for row in read_rows(snapshot, "historico") if row["fecha"])
+    recorded = {(row["libro_id"], row["fecha"].replace(day=1)) for row in dated}
     limits = defaultdict(float)
     for row in read_rows(snapshot, "presupuesto"):
         if row["fecha"] and row["categoria"] is not None and (row["presupuesto"] or 0) > 0:
@@ -147,7 +151,8 @@ def assert_sound_segments(result, rows):
 
     profiles, segment = counts.div(counts.sum(axis=1), axis=0).to_numpy(), books.segment.to_numpy()
     assert set(segment) <= set(range(5)) and len(set(segment)) == min(5, len(np.unique(profiles, axis=0)))
-    distances = {used: np.linalg.norm(profiles - profiles[segment == used].mean(axis=0), axis=1) for used in set(segment)}
+    means = {used: profiles[segment == used].mean(axis=0) for used in set(segment)}
+    distances = {used: np.linalg.norm(profiles - mean, axis=1) for used, mean in means.items()}
     own = [distances[used][position] for position, used in enumerate(segment)]
     assert np.allclose(books.distance, own, atol=1e-9) and np.allclose(own, np.min(list(distances.values()), axis=0))
     return np.square(own).sum() / (np.square(profiles - profiles.mean(axis=0)).sum() or 1)

@@ -21,7 +21,8 @@ def test_ratios_round_halves_away_from_zero(spark, places):
         return int(scaled + Fraction(1 if scaled > 0 else -1, 2)) / 10**places
 
     rows = spark.createDataFrame([(float(a), float(b)) for a, b in pairs], "a double, b double")
-    assert rows_of(rows.select(rounded_ratio("a", "b", places).cast("double"))) == [(expected(*pair),) for pair in pairs]
+    ratios = rows.select(rounded_ratio("a", "b", places).cast("double"))
+    assert rows_of(ratios) == [(expected(*pair),) for pair in pairs]
 
 
 def test_percent_labels(spark):
@@ -42,4 +43,5 @@ def test_percent_labels(spark):
 def test_sums_and_multiples_lose_no_digit(spark):
     amounts = spark.createDataFrame([(1e15,), (0.1,), (0.2,), (1e-9,), (-1e15,), (None,)], "amount double")
     totals = amounts.agg(total("amount").alias("total")).selectExpr("total", "10000000001 AS n")
-    assert rows_of(totals.select("total", times("total", "n"))) == [(Decimal("0.300000001"), Decimal("3000000010.300000001"))]
+    multiples = totals.select("total", times("total", "n"))
+    assert rows_of(multiples) == [(Decimal("0.300000001"), Decimal("3000000010.300000001"))]

@@ -48,7 +48,8 @@ def test_medians_and_ranks_are_exact(spark):
 
 def test_as_of_takes_the_latest_row_not_after_each_point(spark):
     history = spark.createDataFrame([(1, 10, "a"), (1, 20, None), (2, 5, "c")], "key int, time int, value string")
-    points = spark.createDataFrame([(1, None), (1, 9), (1, 10), (1, 10), (1, 19), (1, 25), (3, 99)], "key int, time int")
+    times = [(1, None), (1, 9), (1, 10), (1, 10), (1, 19), (1, 25), (3, 99)]
+    points = spark.createDataFrame(times, "key int, time int")
     expected = [(1, None, None), (1, 9, None), (1, 10, "a"), (1, 19, "a"), (1, 25, None), (3, 99, None)]
     assert_same_rows(as_of(points, history, ["key"], "time"), expected)
 

@@ -16,7 +16,8 @@ def test_views_show_later_loads_without_being_published_again(spark, warehouse):
         publishing.publish_views(warehouse, "published")
     assert publishing.view_control_totals(spark).isEmpty()
     for upload_id, wage, hours in [(1, 1156.8, 5.0), (2, 2313.6, 2.5)]:
-        ingest_export_rows(warehouse, *staged(spark, upload(upload_id, salary("2024-01-31", wage), export_row("2024-01-05", 50))))
+        january = upload(upload_id, salary("2024-01-31", wage), export_row("2024-01-05", 50))
+        ingest_export_rows(warehouse, *staged(spark, january))
         assert rows_of(spark.sql("SELECT costo_en_horas FROM costo_en_vida")) == [(hours,)]
 
 

@@ -34,7 +34,8 @@ def test_the_manifest_equals_the_naive_one(spark, snapshot):
         if source:
             filled = [number for number, cells in sheet.items() if number > 1 and set(cells.values()) - {None, ""}]
             copy = (f"csv/{name[:-5]}.csv", source["file_id"], len(filled))
-        expected.append((book, name, len(files), files[-1]["file_id"], len(content), sha256(content).hexdigest(), *copy))
+        original = (files[-1]["file_id"], len(content), sha256(content).hexdigest())
+        expected.append((book, name, len(files), *original, *copy))
     assert_same_rows(queries.archive_raw_zone(spark, snapshot), expected)
 
 

@@ -143,7 +143,8 @@ def test_a_refund_looks_back_exactly_sixty_days(spark):
 
 
 def test_the_rate_of_return_counts_months_without_rows(spark):
-    ledger = ledger_of(spark, entry("2023-12-05", "Inversiones", 1000, **FLAT), income("2024-02-20", "Negocios", 1210, **FLAT))
+    purchase = entry("2023-12-05", "Inversiones", 1000, **FLAT)
+    ledger = ledger_of(spark, purchase, income("2024-02-20", "Negocios", 1210, **FLAT))
     assert_same_rows(property_return_rate(ledger), [(1, "Depa 1", date(2023, 12, 1), 210, date(2024, 2, 1), 0.1)])
 
 

@@ -34,7 +34,7 @@ def test_frequent_notes_miss_none_and_admit_no_rare_one(spark, snapshot):
         if row["nota"] is not None:
             notes[row["categoria"].upper()][row["nota"].upper()] += 1
     result = rows_of(queries.approx_frequent_notes(spark, snapshot))
-    required = {(name, note) for name, counts in notes.items() for note, n in counts.items() if 100 * n >= counts.total()}
+    required = {(name, note) for name in notes for note, n in notes[name].items() if 100 * n >= notes[name].total()}
     assert required <= {row[:2] for row in result}
     for category, note, n, estimate in result:
         assert n == notes[category].total()

@@ -14,8 +14,18 @@ from cuadre.streaming.activity import stream_upload_activity
 from cuadre.streaming.alerts import stream_budget_alerts
 from cuadre.streaming.batches import ordered_waves
 from cuadre.streaming.ingest import ingest_event_stream, ingest_stream
-from tests.support.builders import budget, budgets_of, entry, export_row, files_of, frame, ledger_of, staged, upload
-from tests.support.builders import uploaded_file
+from tests.support.builders import (
+    budget,
+    budgets_of,
+    entry,
+    export_row,
+    files_of,
+    frame,
+    ledger_of,
+    staged,
+    upload,
+    uploaded_file,
+)
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.xlsx_writer import export_workbook
 
@@ -63,15 +73,18 @@ def test_late_and_repeated_notices_never_bring_back_an_older_upload(spark, wareh
     )
     job = partial(ingest_event_stream, warehouse=warehouse, export_rows=rows, budgets=budgets_of(spark))
     deliver(events.where("upload_id IN (1, 4)"), job)
+    failing = partial(job, warehouse=PartlyDownWarehouse(warehouse, "budget_vs_actual"))
     with pytest.raises(StreamingQueryException):
-        deliver(events.where("upload_id = 3"), partial(job, warehouse=PartlyDownWarehouse(warehouse, "budget_vs_actual")))
+        deliver(events.where("upload_id = 3"), failing)
     deliver(events.where("upload_id IN (1, 2, 4)"), job)
-    assert_same_rows(warehouse.read("budget_vs_actual").select("categoria", "gasto_acumulado_mes"), [("Comida", 3), ("Luz", 20)])
+    report = warehouse.read("budget_vs_actual").select("categoria", "gasto_acumulado_mes")
+    assert_same_rows(report, [("Comida", 3), ("Luz", 20)])
     assert rows_of(warehouse.read("rejected_uploads"), "upload_id", "status") == [(4, "bad_date")]
 
 
 def test_a_replayed_batch_counts_once_and_a_late_row_revises_the_alert(spark, warehouse, deliver):
-    job = partial(stream_budget_alerts, warehouse=warehouse, budgets=budgets_of(spark, budget("2024-01-01", "OCIO", 100)))
+    budgets = budgets_of(spark, budget("2024-01-01", "OCIO", 100))
+    job = partial(stream_budget_alerts, warehouse=warehouse, budgets=budgets)
 
     def alerts():
         return sorted(rows_of(warehouse.read("budget_alerts"), "threshold", "crossed_on", "spent_then"))

@@ -16,7 +16,12 @@ from cuadre.sources.warehouse import Warehouse, create_warehouse, shards_for
 from tests.support.builders import budget, budgets_of, entry, ledger_of
 from tests.support.compare import rows_of
 
-ROWS = [entry("2024-01-05", "Ocio", 1), entry("2024-02-05", "Ocio", 2), entry("2025-01-05", "Ocio", 3), entry(None, "Ocio", 4)]
+ROWS = [
+    entry("2024-01-05", "Ocio", 1),
+    entry("2024-02-05", "Ocio", 2),
+    entry("2025-01-05", "Ocio", 3),
+    entry(None, "Ocio", 4),
+]
 
 
 @pytest.fixture

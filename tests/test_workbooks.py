@@ -67,7 +67,9 @@ def test_columns_are_matched_by_header(spark):
     order = [9, 8, 1, 0, 5, 10, 2, 3, 4, 6, 7]
     sheet = [["Lugar", *(header[at] for at in order)], [], ["centro"], ["centro", *(row[at] for at in order)]]
     result = read_workbooks(files_of(spark, uploaded_file(1, workbook({"Apuntes": [["x"]], "Sheet1": sheet}))))
-    assert rows_of(result) == [(1, 1, 4, "2024-01-05", "Banco", "Comida", None, "1450", 37.5, "Gastos", None, 10, "PEN", 9)]
+    assert rows_of(result) == [
+        (1, 1, 4, "2024-01-05", "Banco", "Comida", None, "1450", 37.5, "Gastos", None, 10, "PEN", 9)
+    ]
 
 
 def test_each_fault_is_named_and_spares_the_other_files(spark):
