@@ -5,8 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start
-from cuadre.functions.ledger import is_positive_expense, present
+from cuadre.functions.ledger import is_positive_expense
 from cuadre.functions.money import as_doubles, exact, ratio, times
 from cuadre.operators.joins import lookup
 from cuadre.operators.ranking import medians

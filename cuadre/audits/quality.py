@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_index, month_start
-from cuadre.functions.ledger import BASE_CURRENCY, is_expense, is_income, present
+from cuadre.functions.ledger import BASE_CURRENCY, is_expense, is_income
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import whole_number
 from cuadre.operators.joins import lookup

@@ -1,9 +1,9 @@
 """Spellings that make one property, person or category look like several."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.ledger import present
+from cuadre.functions.columns import commonest, present
 from cuadre.functions.money import as_doubles, total_or_zero
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
@@ -31,7 +31,9 @@ def tag_value_clusters(ledger: DataFrame, min_length: int = 5) -> DataFrame:
     clustered = spellings.join(roots, "node", "left").select(*_TAG, "text", F.coalesce("parent", "node").alias("root"))
 
     members = lookup(values, clustered, [*_TAG, "text"])
-    clusters = members.groupBy("root").agg(_commonest("valor"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("root").agg(
+        commonest("valor", "n_rows").alias("canonical"), F.count("*").alias("cluster_size")
+    )
     return lookup(members, clusters, ["root"]).select(*_TAG, "valor", "n_rows", "canonical", "cluster_size")
 
 
@@ -47,11 +49,7 @@ def category_spellings(ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), total_or_zero("importe_soles").alias("soles"))
     )
     folded = F.collate(F.trim("categoria"), "UNICODE_CI_AI").alias("folded")
-    usual = used.groupBy("categoria").agg(F.sum("n_rows").alias("n_rows")).groupBy(folded).agg(_commonest("categoria"))
+    overall = used.groupBy("categoria").agg(F.sum("n_rows").alias("n_rows"))
+    usual = overall.groupBy(folded).agg(commonest("categoria", "n_rows").alias("canonical"))
     variants = lookup(used.select("*", folded), usual, ["folded"]).where(F.col("categoria") != F.col("canonical"))
     return as_doubles(variants.select("libro_id", "categoria", "canonical", "n_rows", "soles"))
-
-
-def _commonest(spelling: str) -> Column:
-    """The spelling with the greatest ``n_rows``; ties go to the first by code point."""
-    return F.min(F.struct(-F.col("n_rows"), spelling))[spelling].alias("canonical")

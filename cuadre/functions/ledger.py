@@ -38,14 +38,6 @@ def signed(amount: str) -> Column:
     return F.when(is_income(), F.col(amount)).when(is_expense(), -F.col(amount))
 
 
-def present(*columns: str) -> Column:
-    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    condition = F.lit(True)
-    for name in columns:
-        condition &= F.col(name).isNotNull()
-    return condition
-
-
 def upper_category() -> Column:
     """``categoria`` as budgets and spending are matched on it: upper-cased, not trimmed."""
     return F.upper("categoria").alias("categoria")

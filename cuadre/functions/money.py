@@ -11,19 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from cuadre.functions.columns import as_column
+
 # Seventeen whole digits and nine places. The twelve digits left of Spark's 38 let an amount be
 # multiplied by a row count or a power of ten without Spark giving up any places.
 AMOUNT = DecimalType(26, 9)
 _COUNT = DecimalType(11, 0)
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def exact(amount: Column | str) -> Column:
     """The amount as a decimal."""
-    return _column(amount).cast(AMOUNT)
+    return as_column(amount).cast(AMOUNT)
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -37,7 +35,7 @@ def total(amount: Column | str) -> Column:
 
 def total_or_zero(amount: Column | str, where: Column | None = None) -> Column:
     """Exact sum over the rows that meet ``where``, 0 when there are none."""
-    return or_zero(total(amount if where is None else F.when(where, _column(amount))))
+    return or_zero(total(amount if where is None else F.when(where, as_column(amount))))
 
 
 def conditional_total(amount: Column | str, where: Column) -> Column:
@@ -47,12 +45,12 @@ def conditional_total(amount: Column | str, where: Column) -> Column:
 
 def times(amount: Column | str, count: Column | str) -> Column:
     """An amount multiplied by a whole number, exactly."""
-    return exact(exact(amount) * _column(count).cast(_COUNT))
+    return exact(exact(amount) * as_column(count).cast(_COUNT))
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """Unrounded quotient as a double, null for a zero divisor. Adding 0 clears a negative zero."""
-    return F.try_divide(_column(dividend).cast("double"), _column(divisor).cast("double")) + 0.0
+    return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double")) + 0.0
 
 
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int) -> Column:

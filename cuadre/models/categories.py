@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.ledger import is_expense, present
+from cuadre.functions.columns import commonest, present
+from cuadre.functions.ledger import is_expense
 from cuadre.operators.joins import lookup
 
 # Per kind of clue, the number of counterexamples assumed on top of those seen. One sighting of a whole
@@ -45,7 +46,7 @@ def learn_rules(labelled: DataFrame) -> DataFrame:
     cases = _sized(labelled).groupBy(*_CASE, "label").agg(F.count("*").alias("n"))
     counts = cases.select("label", "n", _clues()).groupBy("clue", "doubt", "label").agg(F.sum("n").alias("n"))
     return counts.groupBy("clue", "doubt").agg(
-        F.min(F.struct(-F.col("n"), "label"))["label"].alias("predicted"),
+        commonest("label", "n").alias("predicted"),
         (F.max("n") / (F.sum("n") + F.col("doubt"))).alias("confidence"),
     )
 

@@ -9,6 +9,7 @@ from cuadre.functions.dates import month_index, month_start
 from cuadre.functions.money import as_doubles, or_zero
 from cuadre.operators.joins import lookup
 from cuadre.reports.budgets import ENVELOPE, monthly_spending
+from cuadre.runtime import materialize
 
 _SERIES = ["libro_id", "categoria"]
 
@@ -24,7 +25,7 @@ def forecast_category_spend(
     A series needs ``min_months`` months of spending, in a book that spent anything in the last month.
     """
     first_month = month_start(F.lit(start))
-    totals = monthly_spending(ledger.where(F.col("importe_soles") > 0))
+    totals = materialize(monthly_spending(ledger.where(F.col("importe_soles") > 0)), "monthly-spending")
     age = month_index(first_month) - month_index("month")
     # Whole-number weights add up to the same figure in any order.
     weight = F.ceil(F.pow(decay, age) * 1e12)

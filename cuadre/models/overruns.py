@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start
-from cuadre.functions.ledger import is_positive_expense, present, upper_category
+from cuadre.functions.ledger import is_positive_expense, upper_category
 from cuadre.functions.money import as_doubles, exact, or_zero, total_or_zero
 from cuadre.reports.budgets import ENVELOPE, monthly_budgets
 from cuadre.runtime import materialize

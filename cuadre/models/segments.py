@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.ledger import is_expense, present, upper_category
+from cuadre.functions.columns import present
+from cuadre.functions.ledger import is_expense, upper_category
 from cuadre.operators.joins import lookup
 from cuadre.runtime import cached, materialize, run_together
 

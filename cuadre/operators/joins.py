@@ -6,20 +6,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import with_period
 from cuadre.schemas import BOOK_MONTH
 
 
 def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a ``side`` that has one row per key; null keys match each other.
+    """Join many ``rows`` to a ``side`` that has one row per key. Null keys match; books are never null.
 
-    Nothing is hinted, because every side here grows with the number of books. Adaptive execution
-    broadcasts ``side`` if its measured size allows, and otherwise splits the partitions of hot keys.
-    It can split only a join whose inputs both come straight from a shuffle, which a side that was
-    just grouped on the same keys does not. The null-safe comparison gives it that shuffle.
+    Nothing is hinted, because every side here grows with the number of books. Spark broadcasts ``side``
+    if its size allows, and otherwise adaptive execution splits the partitions of hot keys. It can split
+    only a join whose inputs both come straight from a shuffle, which a side that was just grouped on the
+    same keys does not. One null-safe comparison among the keys gives it that shuffle.
     """
+    if how == "inner":
+        # Spark may broadcast either input of an inner join, and it underrates a narrow scan of well
+        # compressed rows. Of a left join whose misses unpack to nothing, it can broadcast only the side.
+        values = F.struct(*(name for name in side.columns if name not in keys))
+        matched = lookup(rows, side.select(*keys, values.alias("_match")), keys, "left")
+        return matched.select(*rows.columns, F.inline(F.when(present("_match"), F.array("_match"))))
+
     aliases = {key: f"_side_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    # Plain equality lets a later filter on one book reach the scans of both inputs.
+    same_key = [
+        F.col(key) == F.col(alias) if key == "libro_id" and len(keys) > 1 else F.col(key).eqNullSafe(F.col(alias))
+        for key, alias in aliases.items()
+    ]
     return rows.join(side.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import as_column
+
 _BLOCK = 128
 
 
@@ -43,5 +45,5 @@ def one_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _digest(*parts: Column | str) -> Column:
     """A 128-bit digest of several values. Each is preceded by its length, so no two lists run together."""
-    values = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
+    values = [as_column(part).cast("string") for part in parts]
     return F.md5(F.concat_ws(":", *(item for value in values for item in (F.octet_length(value), value))))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import period
-from cuadre.functions.ledger import present
 from cuadre.functions.money import as_doubles, or_zero, total, total_or_zero
 from cuadre.functions.text import strip
 from cuadre.operators.cleaning import extract_tags

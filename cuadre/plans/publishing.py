@@ -8,6 +8,7 @@ from cuadre.operators.joins import rows_within, union_all
 from cuadre.plans.ingest import ingest_landing
 from cuadre.reports.budgets import budget_burn, budget_vs_actual
 from cuadre.reports.income import income_summary, subcategory_share
+from cuadre.reports.ordering import newest_first
 from cuadre.reports.pay import cost_in_hours, hourly_pay
 from cuadre.reports.properties import property_balance
 from cuadre.reports.statements import monthly_statement
@@ -34,13 +35,13 @@ def register_views(ledger: DataFrame, budgets: DataFrame) -> None:
     each later load without being registered again.
     """
     spark = ledger.sparkSession
-    subcategory_share(ledger).createOrReplaceTempView("mujeres_agg")
-    budget_vs_actual(ledger, budgets).createOrReplaceTempView("agregado")
-    budget_burn(ledger, budgets).createOrReplaceTempView("acumulado")
-    hourly_pay(ledger).createOrReplaceTempView("pago_por_hora")
-    cost_in_hours(ledger, spark.table("pago_por_hora")).createOrReplaceTempView("costo_en_vida")
-    income_summary(ledger).createOrReplaceTempView("ingresos_resumen")
-    property_balance(ledger).createOrReplaceTempView("inmuebles")
+    newest_first(subcategory_share(ledger)).createOrReplaceTempView("mujeres_agg")
+    newest_first(budget_vs_actual(ledger, budgets)).createOrReplaceTempView("agregado")
+    newest_first(budget_burn(ledger, budgets)).createOrReplaceTempView("acumulado")
+    newest_first(hourly_pay(ledger)).createOrReplaceTempView("pago_por_hora")
+    newest_first(cost_in_hours(ledger, spark.table("pago_por_hora"))).createOrReplaceTempView("costo_en_vida")
+    newest_first(income_summary(ledger)).createOrReplaceTempView("ingresos_resumen")
+    newest_first(property_balance(ledger)).createOrReplaceTempView("inmuebles")
 
 
 def publish_views(warehouse: Warehouse, database: str) -> None:
@@ -59,17 +60,16 @@ def register_sheet_views(spark: SparkSession, goal_folder: str | None, tag_folde
 
 def view_control_totals(spark: SparkSession) -> DataFrame:
     """Query each view by its name and return, per view and book, its rows and the sum of its measure."""
-    measures = union_all(
-        spark.sql(f"SELECT '{view}' AS view_name, libro_id, {measure} AS measure FROM {view}")
-        for view, measure in VIEW_MEASURES.items()
-    )
-    return as_doubles(
-        measures.groupBy("view_name", "libro_id").agg(
+
+    def totals(view: str, measure: str) -> DataFrame:
+        rows = spark.sql(f"SELECT '{view}' AS view_name, libro_id, {measure} FROM {view}")
+        return rows.groupBy("view_name", "libro_id").agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.col("measure").isNull()).alias("n_null"),
-            total_or_zero("measure").alias("total"),
+            F.count_if(F.col(measure).isNull()).alias("n_null"),
+            total_or_zero(measure).alias("total"),
         )
-    )
+
+    return as_doubles(union_all(totals(view, measure) for view, measure in VIEW_MEASURES.items()))
 
 
 def store_income_summary(warehouse: Warehouse) -> None:

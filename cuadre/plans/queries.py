@@ -11,10 +11,10 @@ from cuadre.operators.validation import judge_uploads, judge_workbooks
 from cuadre.operators.versions import touched_months
 from cuadre.plans import budgets, drills, ingest, maintenance, publishing
 from cuadre.reports.statements import month_totals, year_totals
-from cuadre.runtime import materialize, spread
+from cuadre.runtime import materialize
 from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.sheets import read_budget
-from cuadre.sources.snapshot import read_table, read_tables, restore_landing, restore_warehouse
+from cuadre.sources.snapshot import read_table, read_tables, read_uploads, restore_landing, restore_warehouse
 from cuadre.sources.warehouse import BASE_TABLES
 from cuadre.sources.workbooks import decode_workbooks
 
@@ -30,8 +30,7 @@ def create_warehouse_tables(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
     """Whether each uploaded file may be loaded, and why not. Rejects are recorded."""
-    decoded = decode_workbooks(spread(read_table(spark, snapshot, "workbooks")))
-    verdicts = materialize(judge_workbooks(decoded), "verdicts")
+    verdicts = materialize(judge_workbooks(decode_workbooks(read_uploads(spark, snapshot))), "verdicts")
     ingest.record_rejects(restore_warehouse(spark, snapshot), verdicts.withColumnRenamed("file_id", "upload_id"))
     return verdicts.drop("uploaded_at", "months")
 

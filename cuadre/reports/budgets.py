@@ -8,8 +8,9 @@ other reports first reduce the table to one budget per month and category.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start, period, with_period
-from cuadre.functions.ledger import is_expense, present, upper_category
+from cuadre.functions.ledger import is_expense, upper_category
 from cuadre.functions.money import as_doubles, exact, or_zero, percent_label, ratio, rounded_ratio, times, total
 from cuadre.functions.text import whole_number
 from cuadre.schemas import BOOK_MONTH
@@ -59,7 +60,7 @@ def budget_vs_actual(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
         times("spent", F.coalesce("copies", F.lit(1))).alias("gasto_acumulado_mes"),
         "presupuesto",
     )
-    return as_doubles(report).orderBy("libro_id", F.desc("fecha"), "categoria")
+    return as_doubles(report)
 
 
 def budget_burn(ledger: DataFrame, budgets: DataFrame, reset_each_year: bool = False) -> DataFrame:
@@ -97,7 +98,7 @@ def budget_burn(ledger: DataFrame, budgets: DataFrame, reset_each_year: bool = F
         rounded_ratio("gasto_acumulado_mes", "presupuesto", 3).alias("porc_consumido"),
         percent_label("gasto_acumulado_mes", "presupuesto").alias("porc_consumido_str"),
     )
-    return as_doubles(report).orderBy("libro_id", F.desc("fecha"), "categoria")
+    return as_doubles(report)
 
 
 def budget_burn_within_month(ledger: DataFrame, budgets: DataFrame) -> DataFrame:

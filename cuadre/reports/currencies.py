@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.ledger import BASE_CURRENCY, is_expense, is_income, present, signed
+from cuadre.functions.columns import present
+from cuadre.functions.ledger import BASE_CURRENCY, is_expense, is_income, signed
 from cuadre.functions.money import as_doubles, exact, total, total_or_zero
 from cuadre.operators.joins import as_of, lookup
 from cuadre.operators.ranking import medians

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_index, month_start, period
-from cuadre.functions.ledger import LOANS, is_expense, is_own_income, present
+from cuadre.functions.ledger import LOANS, is_expense, is_own_income
 from cuadre.functions.money import as_doubles, conditional_total, percent_label, ratio, rounded_ratio, total_or_zero
 
 # Categories that make up gross income, and those that are taken off it.
@@ -32,7 +33,7 @@ def subcategory_share(ledger: DataFrame, subcategory: str = "Mujeres") -> DataFr
         F.round("spent", 3).alias(f"gasto_{subcategory.lower()}"),
         percent_label("spent", "income").alias(f"porc_{subcategory.lower()}"),
     )
-    return as_doubles(report).orderBy("libro_id", F.desc("fecha_trunc"))
+    return as_doubles(report)
 
 
 def income_summary(
@@ -57,7 +58,7 @@ def income_summary(
         net.alias("ingreso_neto"),
         rounded_ratio(F.sum(net).over(year), F.count(net).over(year), 2).alias("ingreso_neto_promedio"),
     )
-    return as_doubles(report).orderBy("libro_id", F.desc("fecha"))
+    return as_doubles(report)
 
 
 def savings_rate_trend(ledger: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import period
-from cuadre.functions.ledger import is_expense, is_income, present, signed
+from cuadre.functions.ledger import is_expense, is_income, signed
 from cuadre.functions.money import as_doubles, exact, or_zero, ratio, total, total_or_zero
 from cuadre.schemas import BOOK_MONTH, NUMERIC
 

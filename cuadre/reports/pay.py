@@ -5,10 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start, period, with_period
-from cuadre.functions.ledger import is_expense, present
+from cuadre.functions.ledger import is_expense
 from cuadre.functions.money import as_doubles, conditional_total, ratio, rounded_ratio, total
 from cuadre.operators.joins import as_of, lookup, union_all
+from cuadre.runtime import materialize
 from cuadre.schemas import BOOK_MONTH
 
 # The category of wages, and the notes of what is withheld from them: pension, its insurance, and tax.
@@ -50,7 +52,7 @@ def hourly_pay(ledger: DataFrame, workday_factor: float = 0.723, hours_per_day:
         rounded_ratio(net, hours, 2).alias("pago_por_hora"),
         "latest.fecha_carga",
     )
-    return as_doubles(report).orderBy("libro_id", F.desc("anio"), F.desc("mes"))
+    return as_doubles(report)
 
 
 def cost_in_hours(ledger: DataFrame, pay: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def cost_in_hours(ledger: DataFrame, pay: DataFrame) -> DataFrame:
         F.col("moneda_cambio").alias("moneda"),
         "fecha_carga",
     )
-    return as_doubles(report).orderBy("libro_id", F.desc("fecha"))
+    return as_doubles(report)
 
 
 def cost_in_hours_as_of(ledger: DataFrame, pay: DataFrame) -> DataFrame:
@@ -115,6 +117,7 @@ def top_categories_in_hours(costs: DataFrame, top: int = 5) -> DataFrame:
         .groupBy(*year, "categoria")
         .agg(total("costo_en_horas").alias("horas"), total("importe").alias("spent"), F.count("*").alias("n_rows"))
     )
+    categories = materialize(categories, "category-hours")
     place = F.row_number().over(Window.partitionBy(*year).orderBy(F.desc("horas"), "categoria"))
     leaders = categories.withColumn("place", place).where(F.col("place") <= top)
     all_hours = categories.groupBy(*year).agg(F.sum("horas").alias("all_hours"))

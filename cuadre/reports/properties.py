@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_index, month_start, period
-from cuadre.functions.ledger import REFUNDS, is_expense, is_income, present
+from cuadre.functions.ledger import REFUNDS, is_expense, is_income
 from cuadre.functions.money import as_doubles, conditional_total
 from cuadre.operators.joins import lookup
 
@@ -45,7 +46,7 @@ def property_balance(ledger: DataFrame, tag: str = PROPERTY_TAG) -> DataFrame:
         "gastos_inmueble",
         "balance",
         "comentario",
-    ).orderBy("libro_id", F.desc("fecha_trunc"), "valor")
+    )
 
 
 def property_return_rate(ledger: DataFrame, tag: str = PROPERTY_TAG) -> DataFrame:

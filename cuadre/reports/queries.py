@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.reports import budgets, currencies, income, lifestyle, pay, properties, refunds, spending
+from cuadre.reports.ordering import newest_first
 from cuadre.sources.sheets import read_goal_budget
 from cuadre.sources.snapshot import read_table, read_tables
 
 
 def subcategory_share(spark: SparkSession, snapshot: str) -> DataFrame:
     """Monthly spending on one subcategory as a share of income."""
-    return income.subcategory_share(read_table(spark, snapshot, "historico"))
+    return newest_first(income.subcategory_share(read_table(spark, snapshot, "historico")))
 
 
 def income_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Monthly gross income, deductions and net income, with the year's average."""
-    return income.income_summary(read_table(spark, snapshot, "historico"))
+    return newest_first(income.income_summary(read_table(spark, snapshot, "historico")))
 
 
 def savings_rate_trend(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -24,12 +25,12 @@ def savings_rate_trend(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def budget_vs_actual(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each category's monthly spending beside its budget."""
-    return budgets.budget_vs_actual(*read_tables(spark, snapshot, "historico", "presupuesto"))
+    return newest_first(budgets.budget_vs_actual(*read_tables(spark, snapshot, "historico", "presupuesto")))
 
 
 def budget_burn(spark: SparkSession, snapshot: str) -> DataFrame:
     """Running spending and share of budget used, accumulated per month number."""
-    return budgets.budget_burn(*read_tables(spark, snapshot, "historico", "presupuesto"))
+    return newest_first(budgets.budget_burn(*read_tables(spark, snapshot, "historico", "presupuesto")))
 
 
 def budget_burn_within_month(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -49,13 +50,13 @@ def budget_rollover(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def hourly_pay(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each month's net salary per hour worked."""
-    return pay.hourly_pay(read_table(spark, snapshot, "historico"))
+    return newest_first(pay.hourly_pay(read_table(spark, snapshot, "historico")))
 
 
 def cost_in_hours(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every expense in hours of work, falling back to the latest hourly pay."""
     ledger = read_table(spark, snapshot, "historico")
-    return pay.cost_in_hours(ledger, pay.hourly_pay(ledger))
+    return newest_first(pay.cost_in_hours(ledger, pay.hourly_pay(ledger)))
 
 
 def cost_in_hours_as_of(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -66,12 +67,13 @@ def cost_in_hours_as_of(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def top_categories_in_hours(spark: SparkSession, snapshot: str) -> DataFrame:
     """The five categories that cost each book the most hours of work per year."""
-    return pay.top_categories_in_hours(cost_in_hours(spark, snapshot))
+    ledger = read_table(spark, snapshot, "historico")
+    return pay.top_categories_in_hours(pay.cost_in_hours(ledger, pay.hourly_pay(ledger)))
 
 
 def property_balance(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every property transaction with that property's balance for the month."""
-    return properties.property_balance(read_table(spark, snapshot, "historico"))
+    return newest_first(properties.property_balance(read_table(spark, snapshot, "historico")))
 
 
 def property_return_rate(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -131,5 +133,5 @@ def mood_spend_correlation(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def goal_affordability(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each book's goal budget against its net income."""
-    goals = read_goal_budget(read_table(spark, snapshot, "goal_sheets"))
-    return lifestyle.goal_affordability(goals, income_summary(spark, snapshot))
+    sheets, ledger = read_tables(spark, snapshot, "goal_sheets", "historico")
+    return lifestyle.goal_affordability(read_goal_budget(sheets), income.income_summary(ledger))

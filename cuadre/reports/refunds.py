@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start
-from cuadre.functions.ledger import REFUNDS, is_expense, is_income, present
+from cuadre.functions.ledger import REFUNDS, is_expense, is_income
 from cuadre.functions.money import as_doubles, or_zero, total_or_zero
 from cuadre.operators.joins import lookup, union_all
 

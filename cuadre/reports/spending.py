@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_index, month_start
-from cuadre.functions.ledger import is_expense, is_income, is_positive_expense, present
+from cuadre.functions.ledger import is_expense, is_income, is_positive_expense
 from cuadre.functions.money import as_doubles, ratio, total, total_or_zero
 from cuadre.operators.joins import lookup
 from cuadre.operators.ranking import descending_ranks
+from cuadre.runtime import materialize
 
 _LEVELS = ["libro_id", "anio", "categoria", "subcategoria"]
 
@@ -24,11 +26,12 @@ def spend_rollup(ledger: DataFrame) -> DataFrame:
         .groupBy(*_LEVELS)
         .agg(F.count("*").alias("n_rows"), total("importe_soles").alias("spent"))
     )
-    groups = finest.rollup(*_LEVELS).agg(
+    subtotals = finest.rollup(*_LEVELS).agg(
         (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("spent").alias("spent"),
     )
+    groups = materialize(subtotals, "subtotals")
     depth = F.col("depth")
     parent_key = {
         "parent_depth": depth - 1,
@@ -60,6 +63,7 @@ def tag_spend(ledger: DataFrame) -> DataFrame:
             F.max("fecha").alias("last_date"),
         )
     )
+    values = materialize(values, "tag-totals")
     places = descending_ranks(values.groupBy(*tag, "spent").agg(F.count("*").alias("n")), tag, "spent")
     return as_doubles(lookup(values, places, [*tag, "spent"]))
 

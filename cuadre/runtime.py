@@ -21,12 +21,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     Only a local session may go without that setting; it is given a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cuadre-"))
-    return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
+        shared = tempfile.mkdtemp(prefix="cuadre-")
+        context.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -78,9 +79,3 @@ def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]])
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Before CPU-heavy work, deal a scan of few files out to all cores. Larger scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import period
-from cuadre.functions.ledger import is_expense, is_positive_expense, present, upper_category
+from cuadre.functions.ledger import is_expense, is_positive_expense, upper_category
 from cuadre.operators.joins import rows_within
 from cuadre.sources.warehouse import Warehouse
 

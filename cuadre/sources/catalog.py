@@ -31,10 +31,8 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(files.qualified(spark, location))}")
 
 
-def register(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str], folders: Mapping[str, str]
-) -> None:
-    """Create or replace the catalog entries of the table at ``path``."""
+def register(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str], rule: str) -> None:
+    """Create or replace the catalog entries of a table whose rows all meet ``rule``, as yet without partitions."""
     stored = f"{name}_files"
     if spark.catalog.tableExists(stored):
         if spark.catalog.getTable(stored).tableType != "EXTERNAL":
@@ -45,8 +43,7 @@ def register(
         f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
         f"LOCATION {_literal(files.qualified(spark, path))}"
     )
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(schema.names)} FROM {stored}")
-    repoint(spark, name, path, {}, folders)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(schema.names)} FROM {stored} WHERE {rule}")
 
 
 def repoint(spark: SparkSession, name: str, path: str, before: Mapping[str, str], after: Mapping[str, str]) -> None:

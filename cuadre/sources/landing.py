@@ -11,7 +11,6 @@ An empty upload is stored as one filler byte, and a long name continues in subfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.runtime import spread
 from cuadre.sources.files import write_objects
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,7 +29,7 @@ def _landing_path() -> Column:
 def land_uploads(uploads: DataFrame, landing: str) -> int:
     """Write each uploaded file into the landing folder; return how many. Landing one again is harmless."""
     content = F.when(F.length("file_bytes") > 0, F.col("file_bytes")).otherwise(F.lit(b"\0"))
-    return write_objects(spread(uploads).select(_landing_path().alias("path"), content.alias("content")), landing)
+    return write_objects(uploads.select(_landing_path().alias("path"), content.alias("content")), landing)
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuadre.runtime import scratch_folder
 from cuadre.sources import raw_zone, sheets, workbooks
 from cuadre.sources.landing import read_landing
-from cuadre.sources.snapshot import read_table, restore_landing
+from cuadre.sources.snapshot import read_table, read_uploads, restore_landing
 
 
 def read_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -15,13 +15,13 @@ def read_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def archive_raw_zone(spark: SparkSession, snapshot: str) -> DataFrame:
     """Archive every upload, with a CSV copy of its first sheet, and list what is stored."""
-    return raw_zone.archive_uploads(read_table(spark, snapshot, "workbooks"), scratch_folder(spark, "raw-zone"))
+    return raw_zone.archive_uploads(read_uploads(spark, snapshot), scratch_folder(spark, "raw-zone"))
 
 
 def read_csv_copies(spark: SparkSession, snapshot: str) -> DataFrame:
     """Archive the uploads, then read the CSV copies back as typed rows."""
     zone = scratch_folder(spark, "raw-zone")
-    raw_zone.archive_uploads(read_table(spark, snapshot, "workbooks"), zone)
+    raw_zone.archive_uploads(read_uploads(spark, snapshot), zone)
     return raw_zone.read_csv_copies(spark, zone)
 
 

@@ -15,24 +15,20 @@ from pyspark.sql import functions as F
 
 from cuadre import schemas
 from cuadre.functions import csv_text
+from cuadre.functions.columns import once
 from cuadre.functions.text import MISSING_TEXTS, finite_number
 from cuadre.operators.joins import union_all
 from cuadre.operators.validation import WORKBOOK_SUFFIX
-from cuadre.runtime import cached, ship_with_tasks, spread
+from cuadre.runtime import cached, ship_with_tasks
 from cuadre.schemas import BINARY, LONG, STRING, joined, schema
-from cuadre.sources.files import read_objects, write_objects
-from cuadre.sources.sheets import once
-from cuadre.sources.tables import Layout, Table, by_month
+from cuadre.sources.files import make_folder, read_objects, write_objects
 from cuadre.sources.xlsx import DAMAGE, Workbook, cell_text
 
 ship_with_tasks(__name__)
 
 _OBJECT = ["libro_id", "object_name"]
 _CONVERSION = schema(csv_bytes=BINARY, csv_rows=LONG, error=STRING)
-_UPLOAD_LOG = Layout(
-    joined(schemas.FILE_IDENTITY, schema(n_bytes=LONG, sha256=STRING, csv_rows=LONG, error=STRING)),
-    by_month("uploaded_at"),
-)
+_UPLOAD_LOG = joined(schemas.FILE_IDENTITY, schema(n_bytes=LONG, sha256=STRING, csv_rows=LONG, error=STRING))
 
 
 def workbooks_to_csv(uploads: DataFrame) -> DataFrame:
@@ -51,7 +47,7 @@ def workbooks_to_csv(uploads: DataFrame) -> DataFrame:
                 .append_column("error", pa.array(errors, pa.string()))
             )
 
-    files = spread(uploads.select(*schemas.UPLOADED_FILES.names))
+    files = uploads.select(*schemas.UPLOADED_FILES.names)
     return files.mapInArrow(convert, joined(schemas.UPLOADED_FILES, _CONVERSION))
 
 
@@ -70,8 +66,9 @@ def _convert(name: str, content: bytes) -> tuple[bytes | None, int | None, str |
     return copy.getvalue().encode(), len(lines), None
 
 
-def upload_log(spark: SparkSession, raw_zone: str) -> Table:
-    return Table(spark, f"{raw_zone}/uploads", _UPLOAD_LOG)
+def upload_log(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """Every upload that has been archived, with the ``error`` of those that could not be converted."""
+    return spark.read.schema(_UPLOAD_LOG).parquet(f"{raw_zone}/uploads")
 
 
 def archive_uploads(uploads: DataFrame, raw_zone: str) -> DataFrame:
@@ -80,8 +77,9 @@ def archive_uploads(uploads: DataFrame, raw_zone: str) -> DataFrame:
     An upload never displaces a later one of the same name, even if that came in an earlier run. The log
     is written last, so a run that dies is completed by the next, and a repeated run does nothing.
     """
-    log = upload_log(uploads.sparkSession, raw_zone)
-    known = log.read()
+    spark = uploads.sparkSession
+    make_folder(spark, f"{raw_zone}/uploads")
+    known = upload_log(spark, raw_zone)
     converted = workbooks_to_csv(uploads.join(known, "file_id", "left_anti")).withColumns(
         {"n_bytes": F.length("file_bytes").cast("bigint"), "sha256": F.sha2("file_bytes", 256)}
     )
@@ -94,8 +92,9 @@ def archive_uploads(uploads: DataFrame, raw_zone: str) -> DataFrame:
             _path("csv", _copy_name()), F.col("csv_bytes").alias("content")
         )
         write_objects(union_all([originals, copies]), raw_zone)
-        log.append(converted)
-    return manifest(log.read())
+        if not converted.isEmpty():
+            converted.select(*_UPLOAD_LOG.names).write.mode("append").parquet(f"{raw_zone}/uploads")
+    return manifest(upload_log(spark, raw_zone))
 
 
 def manifest(log: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:
     Cells follow the rules for workbooks, and so do files: a copy that lacks a header or has text in an
     amount column gives no rows. Copies are found through the log, as Spark would hide names with a ``_``.
     """
-    listing = manifest(upload_log(spark, raw_zone).read()).where(F.col("csv_name").isNotNull())
+    listing = manifest(upload_log(spark, raw_zone)).where(F.col("csv_name").isNotNull())
     listing = listing.select("libro_id", "csv_name", _path("csv", _copy_name()))
     copies = read_objects(listing.repartition(spark.sparkContext.defaultParallelism), raw_zone)
 

@@ -4,12 +4,13 @@ A sheet arrives as one row, ``(libro_id, csv_text)``. Owners reword the headers,
 position. A cell that does not fit its type becomes null and is counted; the rest of its row is kept.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre import schemas
 from cuadre.functions import csv_text, text
+from cuadre.functions.columns import once
 from cuadre.functions.dates import iso_date
 
 _READERS = {
@@ -47,11 +48,6 @@ def read_sheet(sheets: DataFrame, columns: StructType, skip: int) -> DataFrame:
     return filled.select("libro_id", "row_no", *typed, sum(failures).alias("bad_cells"))
 
 
-def once(value: Column, name: str) -> Column:
-    """Name a costly value through a generator, so that later filters use it instead of a copy of it."""
-    return F.explode(F.array(value)).alias(name)
-
-
 def read_budget(sheets: DataFrame) -> DataFrame:
     """Monthly budgets, below one header record."""
     return read_sheet(sheets, schemas.BUDGET_SHEET, skip=1)

@@ -38,6 +38,13 @@ def read_entry_tables(spark: SparkSession, snapshot: str) -> dict[str, DataFrame
     return {name: read_table(spark, snapshot, name) for name in schemas.ENTRY_TABLES}
 
 
+def read_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The uploaded files. They are much work for their size, so a small table is dealt out to all cores."""
+    uploads = read_table(spark, snapshot, "workbooks")
+    cores = spark.sparkContext.defaultParallelism
+    return uploads.repartition(cores, "file_id") if uploads.rdd.getNumPartitions() <= cores else uploads
+
+
 def restore_warehouse(spark: SparkSession, snapshot: str, *names: str) -> Warehouse:
     """A new warehouse in the scratch folder that holds the named tables of a snapshot.
 
@@ -50,5 +57,5 @@ def restore_warehouse(spark: SparkSession, snapshot: str, *names: str) -> Wareho
 def restore_landing(spark: SparkSession, snapshot: str) -> str:
     """A new landing folder in the scratch folder that holds the uploaded files of a snapshot."""
     landing = scratch_folder(spark, "landing")
-    land_uploads(read_table(spark, snapshot, "workbooks"), landing)
+    land_uploads(read_uploads(spark, snapshot), landing)
     return landing

@@ -12,6 +12,7 @@ again. Nothing is ever deleted here; :meth:`Table.superseded_folders` tells an o
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -77,7 +78,7 @@ class Table:
         """The current rows; with ``near``, only those of the partitions that its rows would fall in."""
         version = self.version()
         partitions = version.folders if near is None or not version.folders else self._partitions_of(near, version)
-        return self._scan(version, partitions).select(*self.layout.schema.names)
+        return self._scan(version, partitions).where(self._shard_rule(version)).select(*self.layout.schema.names)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table. Like the other writes, returns the number of rows added."""
@@ -85,10 +86,12 @@ class Table:
         return self._rewrite(version, version.folders, self._scan(version, ()), rows)
 
     def clear(self) -> None:
+        """Empty the table."""
         version = replace(self.version(), shards=self._shards)
         self._publish(version, {})
 
     def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` by column name. Their partitions are written anew, which keeps those compact."""
         version = self.version()
         touched = self._partitions_of(self._conform(rows), version)
         return self._rewrite(version, touched, self._scan(version, touched), rows) if touched else 0
@@ -106,7 +109,9 @@ class Table:
         return self._rewrite(version, touched, kept, rows) if touched else 0
 
     def delete(self, keys: Sequence[str], scope: DataFrame) -> None:
-        self.merge(self._empty(), keys, scope)
+        """Remove the rows whose ``keys`` occur in ``scope``."""
+        if self.version().folders:
+            self.merge(self._empty(), keys, scope)
 
     def update(self, change: Callable[[DataFrame], DataFrame], near: DataFrame) -> int:
         """Pass the partitions that the rows of ``near`` fall in through ``change``, which must move no row."""
@@ -122,15 +127,21 @@ class Table:
             self._save(replace(version, catalog_name=name))
         stored = self._placed(self._empty(), version).schema
         partition_by = list(self._placement(version))
-        catalog.register(self.spark, name, self.path, stored, partition_by, version.folders)
+        catalog.register(self.spark, name, self.path, stored, partition_by, self._shard_rule(version))
+        catalog.repoint(self.spark, name, self.path, {}, version.folders)
 
     def superseded_folders(self) -> list[str]:
-        """Partition folders that the current version does not use. Ask while nothing is writing."""
+        """Folders that the current version does not use. Ask while nothing is writing."""
         version = self.version()
-        root = files.qualified(self.spark, self.path)
-        in_use = {f"{root}/{write}/{partition}" for partition, write in version.folders.items()}
-        pattern = "/".join(f"{name}=*" for name in ["write", *self._placement(version)])
-        return [folder for folder in files.matching(self.spark, f"{root}/{pattern}") if folder not in in_use]
+        in_use = set(version.folders.values())
+        unused = []
+        for write in map(posixpath.basename, files.matching(self.spark, f"{self.path}/write=*")):
+            if write in in_use:
+                partitions = self._partitions_in(write, version)
+                unused += [f"{write}/{name}" for name in partitions if version.folders.get(name) != write]
+            else:
+                unused.append(write)
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         available = set(rows.columns)
@@ -146,6 +157,11 @@ class Table:
         shard = {"shard": f"int(pmod(xxhash64(bigint(libro_id)), {version.shards}))"} if has_books else {}
         return {**self.layout.partitions, **shard}
 
+    def _shard_rule(self, version: Version) -> str:
+        """A condition that every row meets. Stating it lets Spark turn a filter on a book into one on its shard."""
+        rule = self._placement(version).get("shard")
+        return f"shard = {rule}" if rule and version.shards > 1 else "true"
+
     def _placed(self, rows: DataFrame, version: Version) -> DataFrame:
         available = set(rows.columns)
         missing = {name: F.expr(rule) for name, rule in self._placement(version).items() if name not in available}
@@ -162,6 +178,11 @@ class Table:
         names = self._placed(rows, version).select(F.collect_set(self._partition_name(version)))
         return set(names.first()[0])
 
+    def _partitions_in(self, write: str, version: Version) -> set[str]:
+        pattern = "/".join(f"{name}=*" for name in self._placement(version))
+        folders = files.matching(self.spark, f"{self.path}/{write}/{pattern}")
+        return {folder.partition(f"/{write}/")[2] for folder in folders}
+
     def _scan(self, version: Version, partitions: Collection[str]) -> DataFrame:
         empty = self._placed(self._empty(), version)
         folders = [f"{self.path}/{version.folders[name]}/{name}" for name in partitions if name in version.folders]
@@ -176,29 +197,33 @@ class Table:
         Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
         """
         partition_by = list(self._placement(version))
-        write = f"write=w{uuid.uuid4().hex}"
-        written = Observation()
+        added = Observation()
         arranged = (
             self._placed(self._conform(rows), version)
             .withColumn("is_new", F.lit(True))
             .unionByName(kept, allowMissingColumns=True)
             .hint("rebalance", *partition_by)
-            .observe(written, F.count("is_new").alias("rows"), F.collect_set(self._partition_name(version)).alias("to"))
+            .observe(added, F.count("is_new").alias("rows"))
             .drop("is_new")
             .sortWithinPartitions(*partition_by, *self.layout.sort_by)
         )
+        write = f"write=w{uuid.uuid4().hex}"
         with many_small_files(arranged.sparkSession):
             arranged.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
-        outcome = written.get
+
+        written = self._partitions_in(write, version)
         untouched = {name: folder for name, folder in version.folders.items() if name not in replaced}
-        if strays := untouched.keys() & set(outcome["to"]):
+        if strays := untouched.keys() & written:
             raise ValueError(f"rows for {self.path} lie outside the partitions being replaced, in {min(strays)}")
-        self._publish(version, untouched | dict.fromkeys(outcome["to"], write))
-        return outcome["rows"]
+        self._publish(version, untouched | dict.fromkeys(written, write))
+        return added.get["rows"]
 
     def _publish(self, version: Version, folders: Mapping[str, str]) -> None:
+        resharded = version.catalog_name and version.shards != self.version().shards
         self._save(replace(version, folders=folders))
-        if version.catalog_name:
+        if resharded and self.spark.catalog.tableExists(version.catalog_name):
+            self.register(version.catalog_name)
+        elif version.catalog_name:
             catalog.repoint(self.spark, version.catalog_name, self.path, version.folders, folders)
 
     def _save(self, changed: Version) -> None:

@@ -48,7 +48,9 @@ class Warehouse:
         return cls(spark, location, ledger.shards)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", LAYOUTS[name], self.shards)
+        """The ledger dwarfs the other tables. They get the square root of its shards, lest their files be tiny."""
+        shards = self.shards if name == "historico" else math.ceil(math.sqrt(self.shards))
+        return Table(self.spark, f"{self.location}/{name}", LAYOUTS[name], shards)
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         return self.table(name).read(near)
@@ -93,7 +95,7 @@ class Warehouse:
 
     def delete_months(self, months: DataFrame) -> None:
         """Clear these book months from the ledger and both side tables. Absent months are no error."""
-        self.each(ENTRY_TABLES, lambda name, table: table.delete(BOOK_MONTH, months))
+        self.each([*ENTRY_TABLES, "month_sources"], lambda name, table: table.delete(BOOK_MONTH, months))
 
 
 def create_warehouse(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start, period, with_period
-from cuadre.functions.ledger import is_positive_expense, present, upper_category
+from cuadre.functions.ledger import is_positive_expense, upper_category
 from cuadre.functions.money import as_doubles, exact, total
 from cuadre.reports.budgets import ENVELOPE, monthly_budgets
 from cuadre.runtime import cached

@@ -8,7 +8,7 @@ from cuadre.operators.routing import stack_tables
 from cuadre.runtime import many_small_files, scratch_folder
 from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.landing import land_uploads
-from cuadre.sources.snapshot import read_table, read_tables, restore_warehouse
+from cuadre.sources.snapshot import read_table, read_tables, read_uploads, restore_warehouse
 from cuadre.streaming import activity, alerts, ingest
 from cuadre.streaming.batches import ordered_waves, replay
 
@@ -17,7 +17,7 @@ def ingest_workbook_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load workbooks as they land, in order of upload; all rows of the three tables afterwards."""
     warehouse = restore_warehouse(spark, snapshot, *ENTRY_TABLES)
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "checkpoint")
-    for wave in ordered_waves(read_table(spark, snapshot, "workbooks"), ["uploaded_at", "object_name", "file_id"]):
+    for wave in ordered_waves(read_uploads(spark, snapshot), ["uploaded_at", "object_name", "file_id"]):
         land_uploads(wave, landing)
         with many_small_files(spark):
             ingest.ingest_stream(spark, landing, warehouse.location, checkpoint).awaitTermination()

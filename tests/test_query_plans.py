@@ -6,9 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from cuadre.operators.joins import lookup
+from cuadre.plans.publishing import VIEW_MEASURES, register_views
 from cuadre.queries import all_queries
 from cuadre.runtime import many_small_files, materialize, scratch_folder
+from cuadre.sources.snapshot import read_table
+from cuadre.sources.warehouse import create_warehouse
 from tests.support.builders import entry, ledger_of
+from tests.support.compare import assert_same_rows, rows_of
 
 READ_ONLY = {
     name: query
@@ -33,6 +37,17 @@ def large(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def sharded_database(spark, odd_snapshot, tmp_path_factory):
+    """A registered warehouse that was afterwards replaced by one with another number of shards."""
+    location = str(tmp_path_factory.mktemp("sharded"))
+    create_warehouse(spark, location, shards=3).register("sharded")
+    history = {name: read_table(spark, odd_snapshot, name) for name in ("historico", "presupuesto")}
+    create_warehouse(spark, location, history, shards=8)
+    assert spark.table("sharded.historico").count() == history["historico"].count()
+    return "sharded"
+
+
 @pytest.mark.parametrize("name", sorted(READ_ONLY))
 def test_no_python_no_cross_join_no_forced_broadcast_and_no_single_partition(large, odd_snapshot, name):
     plan = plan_of(READ_ONLY[name](large, odd_snapshot))
@@ -45,9 +60,11 @@ def test_filters_and_column_choices_reach_the_scan(large, odd_snapshot):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(large, how):
-    rows = large.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS payload", "greatest(id, 30000) AS key")
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"], how)
+@pytest.mark.parametrize("keys", [["libro_id"], ["libro_id", "mes"]])
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(large, keys, how):
+    books = large.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS payload", "greatest(id, 30000) AS libro_id")
+    rows = materialize(books.selectExpr("*", "libro_id % 12 AS mes"), "skewed")
+    joined = lookup(rows, rows.groupBy(*keys).count(), keys, how)
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
@@ -60,6 +77,14 @@ def test_sql_on_one_month_reads_only_its_partitions(spark, warehouse):
     assert "/anio=2024/mes=2/" in file
 
 
+@pytest.mark.parametrize("view", VIEW_MEASURES)
+def test_a_view_of_one_book_reads_only_that_books_shard(spark, sharded_database, view):
+    register_views(*(spark.table(f"{sharded_database}.{name}") for name in ("historico", "presupuesto")))
+    one_book = spark.sql(f"SELECT * FROM {view} WHERE libro_id = 1")
+    assert len({re.search("shard=[0-9]+", file)[0] for file in one_book.inputFiles() if "/historico/" in file}) == 1
+    assert_same_rows(one_book, [row for row in rows_of(spark.table(view)) if row[0] == 1])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1), "rows").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

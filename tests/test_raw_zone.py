@@ -57,7 +57,7 @@ def test_files_keep_their_names_and_bytes(spark, tmp_path):
 
     assert (tmp_path / "1/xlsx/_mayo ñ.xlsx").read_bytes() == sound[:99]
     assert (tmp_path / "1/csv/_mayo ñ.csv").read_bytes() == b'a,b\r\n" ""x"",\r\ny ",3\r\n'
-    assert rows_of(upload_log(spark, str(tmp_path)).read().where("error IS NOT NULL"), "file_id") == [(2,)]
+    assert rows_of(upload_log(spark, str(tmp_path)).where("error IS NOT NULL"), "file_id") == [(2,)]
 
     before = contents(tmp_path)
     archive_uploads(uploads, str(tmp_path))

@@ -10,6 +10,7 @@ import pytest
 from cuadre.reports import queries
 from cuadre.reports.budgets import budget_burn, budget_rollover, budget_vs_actual
 from cuadre.reports.income import income_summary, subcategory_share
+from cuadre.reports.ordering import newest_first
 from cuadre.reports.pay import cost_in_hours, cost_in_hours_as_of, hourly_pay
 from cuadre.reports.properties import property_balance, property_return_rate
 from cuadre.reports.refunds import match_refunds
@@ -44,17 +45,21 @@ def budgets(spark):
     return budgets_of(spark, *BUDGETS)
 
 
+def shown(report, *columns):
+    return rows_of(newest_first(report).drop("libro_id", "anio", "mes", "fecha_carga"), *columns)
+
+
 def test_subcategory_share(ledger):
-    assert rows_of(subcategory_share(ledger), "fecha_trunc", "ingreso_total", "gasto_mujeres", "porc_mujeres") == [
+    assert shown(subcategory_share(ledger), "fecha_trunc", "ingreso_total", "gasto_mujeres", "porc_mujeres") == [
         (date(2025, 1, 1), 6000, 0, "0%"),
         (date(2024, 2, 1), 0, 0, None),
         (date(2024, 1, 1), 6000, 150, "2.5%"),
     ]
-    assert rows_of(subcategory_share(ledger, "Inmuebles"), "gasto_inmuebles", "porc_inmuebles")[-1] == (300, "5%")
+    assert shown(subcategory_share(ledger, "Inmuebles"), "gasto_inmuebles", "porc_inmuebles")[-1] == (300, "5%")
 
 
 def test_budget_vs_actual(ledger, budgets):
-    assert rows_of(budget_vs_actual(ledger, budgets).drop("libro_id")) == [
+    assert shown(budget_vs_actual(ledger, budgets)) == [
         (date(2025, 1, 1), "Comida", 40, 200),
         (date(2024, 2, 1), "Comida", 80, None),
         (date(2024, 1, 1), "Comida", 200, 400),
@@ -69,20 +74,20 @@ def test_a_second_budget_doubles_the_spending_and_the_larger_one_shows(spark, le
 
 
 def test_budget_burn_carries_january_on_unless_told_to_reset(ledger, budgets):
-    assert rows_of(budget_burn(ledger, budgets).drop("libro_id", "categoria")) == [
+    assert shown(budget_burn(ledger, budgets).drop("categoria")) == [
         (date(2025, 1, 7), 240, 200, 1.2, "120%"),
         (date(2024, 1, 10), 200, 400, 0.5, "50%"),
         (date(2024, 1, 5), 50, 400, 0.125, "12.5%"),
     ]
-    assert rows_of(budget_burn(ledger, budgets, reset_each_year=True))[0][3:] == (40, 200, 0.2, "20%")
+    assert shown(budget_burn(ledger, budgets, reset_each_year=True))[0][2:] == (40, 200, 0.2, "20%")
 
 
 def test_hourly_pay(ledger):
-    assert rows_of(hourly_pay(ledger).drop("libro_id", "anio", "mes", "fecha_carga")) == [
+    assert shown(hourly_pay(ledger)) == [
         (date(2025, 1, 31), 6000, 0, 6000, 30, 21.69, 173.52, 34.58),
         (date(2024, 1, 31), 5000, 500, 4500, 20, 14.46, 115.68, 38.9),
     ]
-    assert rows_of(hourly_pay(ledger, workday_factor=1, hours_per_day=7.5), "pago_por_hora") == [(26.67,), (30,)]
+    assert shown(hourly_pay(ledger, workday_factor=1, hours_per_day=7.5), "pago_por_hora") == [(26.67,), (30,)]
 
 
 def test_cost_in_hours_falls_back_to_the_latest_rate(ledger):
@@ -107,7 +112,7 @@ def test_as_of_costs_ignore_later_raises(ledger):
 
 
 def test_income_summary(ledger):
-    assert rows_of(income_summary(ledger).drop("libro_id", "anio", "mes")) == [
+    assert shown(income_summary(ledger)) == [
         (date(2025, 1, 1), 6000, 0, 6000, 6000),
         (date(2024, 2, 1), 0, 0, 0, 2600),
         (date(2024, 1, 1), 6000, 800, 5200, 2600),

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,7 +87,16 @@ def test_a_reader_keeps_its_rows_while_the_table_changes(spark, table):
     table.overwrite(ledger_of(spark, entry("2024-01-09", "Ocio", 7)))
     assert amounts(earlier) == [1, 2, 3, 4]
     assert amounts(table.read()) == [7]
-    assert len(table.superseded_folders()) == 4
+
+
+def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_used(spark, table):
+    def files_under(*folders):
+        return {file for folder in folders for file in Path(folder).rglob("*.parquet")}
+
+    for write in (table.append, table.overwrite):
+        write(ledger_of(spark, entry("2024-01-09", "Ocio", 7)))
+        in_use = {Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()}
+        assert files_under(*table.superseded_folders()) == files_under(table.path) - in_use != set()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
