@@ -17,6 +17,7 @@ from cuadre.queries import all_queries
 from cuadre.runtime import many_small_files
 from cuadre.sources import raw_zone, sheets
 from cuadre.sources.landing import land_uploads, read_landing
+from cuadre.sources.layouts import LAYOUTS
 from cuadre.sources.snapshot import read_table, read_tables
 from cuadre.sources.warehouse import BASE_TABLES, Warehouse, create_warehouse
 from cuadre.streaming.ingest import ingest_stream
@@ -109,6 +110,11 @@ def backfill_tags(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.backfill_tags(Warehouse.open(spark, args.warehouse))
 
 
+def reshard(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite all tables for another number of ledger partitions per month."""
+    Warehouse.open(spark, args.warehouse).reshard(args.shards)
+
+
 def superseded(spark: SparkSession, args: Arguments) -> None:
     """List the folders that no table uses any more. They may be removed once no job is reading them."""
     for folder in Warehouse.open(spark, args.warehouse).superseded_folders():
@@ -117,9 +123,10 @@ def superseded(spark: SparkSession, args: Arguments) -> None:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a statement over the tables, the seven report views and any sheets."""
-    publishing.publish_views(Warehouse.open(spark, args.warehouse), args.database)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse.each(LAYOUTS, lambda name, table: table.read().createOrReplaceTempView(name))
+    publishing.register_views(spark.table("historico"), spark.table("presupuesto"))
     publishing.register_sheet_views(spark, args.goal_sheets, args.tag_sheets)
-    spark.catalog.setCurrentDatabase(args.database)
     return spark.sql(args.statement)
 
 
@@ -174,11 +181,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(repair, "warehouse")
     add(backfill_tags, "warehouse")
+    add(reshard, "warehouse").add_argument("shards", type=int)
     add(superseded, "warehouse")
 
     options = add(sql, "warehouse")
     options.add_argument("statement")
-    options.add_argument("--database", default="finanzas")
     options.add_argument("--goal-sheets", help=_PLACES["sheets"])
     options.add_argument("--tag-sheets", help=_PLACES["sheets"])
 

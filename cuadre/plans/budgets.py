@@ -36,14 +36,12 @@ def load_budget_sheets(warehouse: Warehouse, sheet_rows: DataFrame) -> int:
     """Append the sound rows of the sheets as they are and quarantine the others; return the rows appended.
 
     Nothing is merged, so sheets that are loaded twice count twice. :func:`upsert_budgets` avoids that.
+    The append comes last, so a run that failed has appended nothing.
     """
     reason = F.when(F.col("bad_cells") > 0, "bad_cells").when(F.col("fecha").isNull(), "no_date")
     with cached(sheet_rows):
-        steps = {
-            "append": partial(write_budget, warehouse, sheet_rows.where(reason.isNull())),
-            "quarantine": partial(_quarantine, warehouse, reason, sheet=sheet_rows),
-        }
-        return run_together(warehouse.spark, steps)["append"]
+        _quarantine(warehouse, reason, sheet=sheet_rows)
+        return write_budget(warehouse, sheet_rows.where(reason.isNull()))
 
 
 def upsert_budgets(warehouse: Warehouse, sheet_rows: DataFrame) -> DataFrame:
@@ -90,7 +88,8 @@ def upsert_budgets(warehouse: Warehouse, sheet_rows: DataFrame) -> DataFrame:
             "quarantine": partial(_quarantine, warehouse, reason, sheet=sheet_rows, stored=stored),
         }
         merged = run_together(warehouse.spark, steps)["merge"]
-    warehouse.table("presupuesto").overwrite(with_period_texts(merged))
+    written = warehouse.table("presupuesto").overwrite(with_period_texts(merged))
+    log.info("presupuesto now holds %d budgets", written)
     return merged
 
 

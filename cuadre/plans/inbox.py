@@ -44,8 +44,8 @@ class Inbox:
     def entry_tables(self) -> dict[str, DataFrame]:
         """The ledger and side tables with every finished submission applied, consistent with each other.
 
-        The steps are in the reverse of a fold's order. Whatever a fold has put into any table by the time
-        it is read is either in all three or still among the submissions that are laid over them.
+        The order of the steps matters. Whatever a fold has put into any table by the time it is read was
+        either marked as folded before, and so is in all of them, or is among the submissions listed after.
         """
         folded = self._marked("FOLDED")
         sources = self.warehouse.read("month_sources")

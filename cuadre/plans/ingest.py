@@ -1,10 +1,11 @@
 """Load uploads into the ledger and its side tables.
 
 A load judges every upload before it touches anything, picks one upload per book and month, and replaces
-those months in all three tables. Its result depends only on its input and on ``month_sources``, which it
-writes last. So a load that died at any point is finished by running it again, and a repeat is harmless.
+those months in all three tables. Each table changes in one step, and an upload may always replace its own
+months. So a load that died at any point is finished by running it again, and a repeat is harmless.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import period
 from cuadre.operators.date_order import recover_dates
-from cuadre.operators.routing import route_accounts, stack_tables
+from cuadre.operators.routing import destination, route_accounts, stack_tables
 from cuadre.operators.validation import is_accepted, isolate_bad_files, judge_uploads, judge_workbooks
 from cuadre.operators.versions import month_winners, not_outranked, pending_months, touched_months, winning_entries
 from cuadre.runtime import cached, many_small_files, materialize, run_together
@@ -22,6 +23,8 @@ from cuadre.sources.landing import read_landing
 from cuadre.sources.warehouse import Warehouse
 from cuadre.sources.workbooks import decode_workbooks
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -72,24 +75,38 @@ def load_accepted(warehouse: Warehouse, verdicts: DataFrame, export_rows: DataFr
     """Replace the months of the accepted uploads, except those that a later upload already supplies."""
     winners = month_winners(touched_months(verdicts))
     months = materialize(not_outranked(winners, warehouse.read("month_sources", near=winners)), "months")
-    written = warehouse.replace_months(route_accounts(winning_entries(export_rows, months)), months)
-    warehouse.table("month_sources").merge(months, BOOK_MONTH)
-    return Load(months, written)
+    steps = {
+        "entries": lambda: warehouse.replace_months(route_accounts(winning_entries(export_rows, months)), months),
+        "sources": lambda: warehouse.table("month_sources").merge(months, BOOK_MONTH),
+    }
+    return Load(months, run_together(warehouse.spark, steps)["entries"])
 
 
 def append_new_months(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
-    """Load only the months that have no row in any of the three tables, and so restate nothing."""
+    """Load only the months that have no row in any of the three tables, and so restate nothing.
+
+    The months are claimed in ``month_sources`` first. If the run then dies between two tables, the next
+    one knows them for its own and fills in the tables that still lack them.
+    """
     winners = pending_months(events, export_rows)
-    stored = stack_tables(warehouse.entry_tables(near=winners)).select("libro_id", *period()).distinct()
-    months = materialize(winners.join(stored, BOOK_MONTH, "left_anti"), "months")
-    written = warehouse.append_entries(route_accounts(winning_entries(export_rows, months)))
-    warehouse.table("month_sources").merge(months, BOOK_MONTH)
-    return Load(months, written)
+    sources = warehouse.table("month_sources")
+    stored = stack_tables(warehouse.entry_tables(near=winners))
+    holders = stored.groupBy("libro_id", *period()).agg(F.collect_set("tabla").alias("held_by"))
+    claims = sources.read(near=winners).select(*BOOK_MONTH, F.col("upload_id").alias("claimed_by"))
+    is_new = F.col("held_by").isNull()
+    candidates = winners.join(holders, BOOK_MONTH, "left").join(claims, BOOK_MONTH, "left")
+    months = materialize(candidates.where(is_new | (F.col("claimed_by") == F.col("upload_id"))), "months")
+
+    sources.merge(months, BOOK_MONTH)
+    entries = winning_entries(export_rows, months).where(is_new | ~F.array_contains("held_by", destination()))
+    return Load(months.select(*winners.columns), warehouse.append_entries(route_accounts(entries)))
 
 
 def record_rejects(warehouse: Warehouse, verdicts: DataFrame) -> int:
     """Keep each rejected upload in ``rejected_uploads``, once, with its reason."""
-    return _record(warehouse, "rejected_uploads", verdicts.where(~is_accepted()), verdicts)
+    rejected = _record(warehouse, "rejected_uploads", verdicts.where(~is_accepted()), verdicts)
+    log.info("turned away %d uploads; rejected_uploads has the reasons", rejected)
+    return rejected
 
 
 def quarantine_rows(warehouse: Warehouse, verdicts: DataFrame, export_rows: DataFrame) -> int:

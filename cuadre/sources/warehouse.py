@@ -52,6 +52,10 @@ class Warehouse:
         shards = self.shards if name == "historico" else math.ceil(math.sqrt(self.shards))
         return Table(self.spark, f"{self.location}/{name}", LAYOUTS[name], shards)
 
+    def table_names(self) -> list[str]:
+        """The tables that have been created or written."""
+        return [name for name in LAYOUTS if self.table(name).version().number]
+
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         return self.table(name).read(near)
 
@@ -71,12 +75,15 @@ class Warehouse:
         """
         history = history or {}
         written = self.each(history, lambda name, table: table.overwrite(history[name]))
-        for name in LAYOUTS.keys() - history.keys():
-            table = self.table(name)
-            if name in BASE_TABLES or table.version().number:
-                table.clear()
+        for name in {*BASE_TABLES, *self.table_names()} - history.keys():
+            self.table(name).clear()
         return _reported(written)
 
+    def reshard(self, shards: int) -> None:
+        """Rewrite all tables, unchanged, for another number of shards."""
+        self.shards = shards
+        _reported(self.each(self.table_names(), lambda name, table: table.overwrite(table.read())))
+
     def register(self, database: str, names: Iterable[str] = BASE_TABLES) -> None:
         """Let SQL query tables as ``database.historico`` and so on."""
         catalog.create_database(self.spark, database, self.location)

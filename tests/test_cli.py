@@ -54,10 +54,14 @@ def test_from_upload_to_report(run, result, tmp_path, capsys):
     assert "/historico/write=" in capsys.readouterr().out
 
 
-def test_history_and_a_staged_backlog(spark, run, tmp_path, odd_snapshot):
+def test_history_and_a_staged_backlog(spark, run, result, tmp_path, odd_snapshot):
     run("create", tmp_path, "--history", odd_snapshot, "--shards", 4)
     with pytest.raises(SystemExit, match="--replace"):
         run("create", tmp_path)
     run("load-staged", odd_snapshot, tmp_path)
+    run("reshard", tmp_path, 2)
     loaded = stack_tables(Warehouse.open(spark, str(tmp_path)).entry_tables())
     assert_same_rows(loaded, by_sql("ingest_export_rows", odd_snapshot))
+    verdicts = rows_of(by_sql("validate_uploads", odd_snapshot), "upload_id", "status")
+    rejects = result("sql", tmp_path, "SELECT upload_id, status FROM rejected_uploads")
+    assert_same_rows(rejects, [verdict for verdict in verdicts if verdict[1] != "accepted"])

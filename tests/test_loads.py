@@ -131,6 +131,14 @@ def test_appending_skips_months_that_any_table_has(spark, warehouse, load):
     assert amounts(warehouse.entry_tables()) == [[1, 2, 40], [1, 2, 3], [1, 2]]
 
 
+def test_an_append_that_died_between_tables_is_finished_by_running_it_again(spark, warehouse):
+    backlog = staged(spark, FIRST)
+    with pytest.raises(StorageOutage):
+        append_new_months(PartlyDownWarehouse(warehouse, "emocional"), *backlog)
+    assert append_new_months(warehouse, *backlog).rows_written == {"historico": 0, "emocional": 2, "kilometraje": 0}
+    assert amounts(warehouse.entry_tables()) == [[1, 2]] * 3
+
+
 def test_readers_see_whole_uploads_while_handlers_and_a_fold_run(spark, warehouse, load):
     inbox = Inbox(warehouse)
 
