@@ -16,13 +16,13 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
-def raw_cells(record: Column) -> Column:
-    """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+def cells(record: Column) -> Column:
+    """The texts of a record's cells; an empty cell is null."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    return F.transform(quoted, _unquoted)
 
 
-def unquoted(cell: Column) -> Column:
-    """The text of a raw cell, null if it is empty."""
+def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     is_quoted = cell.startswith('"') & cell.endswith('"')
     return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import present
+from cuadre.functions.columns import once, present
 from cuadre.functions.dates import period
 from cuadre.functions.money import as_doubles, or_zero, total, total_or_zero
 from cuadre.functions.text import strip
@@ -73,7 +73,8 @@ def backfill_tags(warehouse: Warehouse) -> DataFrame:
     same_tag = F.col("clave").eqNullSafe(F.col("old_clave")) & F.col("valor").eqNullSafe(F.col("old_valor"))
     changes = materialize(
         _retagged(stack_tables(warehouse.entry_tables()))
-        .where(~same_tag)
+        .select("*", once(~same_tag, "has_changed"))
+        .where("has_changed")
         .select("tabla", "libro_id", "fecha", "comentario", "fecha_carga", "old_clave", "old_valor", "clave", "valor"),
         "tag-changes",
     )

@@ -141,11 +141,11 @@ def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:
     copy = ["libro_id", "csv_name"]
     records = F.col("records")
     split = copies.select(*copy, once(csv_text.records(F.col("content").cast("string")), "records"))
-    headed = split.select(*copy, "records", once(_cells(F.get(records, 0)), "headers"))
+    headed = split.select(*copy, "records", once(csv_text.cells(F.get(records, 0)), "headers"))
     located = headed.select(*copy, "records", once(_export_positions(F.col("headers")), "positions"))
     exports = located.where(~F.exists("positions", lambda position: position.isNull()))
 
-    body = F.transform(F.slice(records, 2, F.size(records)), lambda record: _cells(record))
+    body = F.transform(F.slice(records, 2, F.size(records)), csv_text.cells)
     picked = F.transform(body, lambda cells: F.transform("positions", lambda at: _unless_missing(F.get(cells, at))))
     filled = F.filter(picked, lambda cells: F.exists(cells, lambda cell: cell.isNotNull()))
     sound = exports.select(*copy, once(filled, "rows")).where(~F.exists("rows", _has_bad_amount))
@@ -159,10 +159,6 @@ def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:
     return rows.select(*copy, (F.col("index") + 1).alias("record_no"), *typed)
 
 
-def _cells(record: Column) -> Column:
-    return F.transform(csv_text.raw_cells(record), lambda cell: csv_text.unquoted(cell))
-
-
 def _export_positions(headers: Column) -> Column:
     """Where each export column stands, null if nowhere. A repeated header may carry a suffix like ``.1``."""
     numbered = F.transform(headers, lambda text, at: F.struct(text.alias("text"), at.alias("at")))

@@ -34,18 +34,18 @@ def read_sheet(sheets: DataFrame, columns: StructType, skip: int) -> DataFrame:
 
     ``row_no`` counts a sheet's records from 1, and ``bad_cells`` the row's cells that failed their type.
     """
-    cells = (
+    texts = F.slice(csv_text.cells(F.col("record")), 1, len(columns))
+    filled = (
         sheets.select("libro_id", F.posexplode(csv_text.records(F.col("csv_text"))).alias("index", "record"))
         .where(F.col("index") >= skip)
-        .select("libro_id", (F.col("index") + 1).alias("row_no"), once(csv_text.raw_cells(F.col("record")), "raw"))
+        .select("libro_id", (F.col("index") + 1).alias("row_no"), once(texts, "texts"))
+        .withColumn("n_filled", F.size(F.array_compact("texts")))
+        .where(F.col("n_filled") > 0)
     )
-    texts = {name: csv_text.unquoted(F.get("raw", position)) for position, name in enumerate(columns.names)}
-    filled = cells.withColumns(texts).where(F.coalesce(*columns.names).isNotNull())
-
-    values = {field.name: _READERS[field.dataType](F.col(field.name)) for field in columns}
-    failures = ((F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in values.items())
-    typed = (value.alias(name) for name, value in values.items())
-    return filled.select("libro_id", "row_no", *typed, sum(failures).alias("bad_cells"))
+    values = {field.name: _READERS[field.dataType](F.get("texts", at)) for at, field in enumerate(columns)}
+    n_read = sum(F.isnotnull(name).cast("int") for name in values)
+    bad_cells = (F.col("n_filled") - n_read).alias("bad_cells")
+    return filled.withColumns(values).select("libro_id", "row_no", *values, bad_cells)
 
 
 def read_budget(sheets: DataFrame) -> DataFrame:

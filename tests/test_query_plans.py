@@ -54,6 +54,15 @@ def test_no_python_no_cross_join_no_forced_broadcast_and_no_single_partition(lar
     assert not re.findall("EvalPython|InPandas|InArrow|CartesianProduct|Broadcast|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["incoming_entries", "read_goal_sheets", "goal_affordability"])
+def test_the_widest_projections_stay_small_enough_to_be_compiled(spark, odd_snapshot, name):
+    """The JVM leaves a method of more than 8000 bytes to its interpreter."""
+    rows = READ_ONLY[name](spark, odd_snapshot)
+    rows.collect()
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) < 8000
+
+
 def test_filters_and_column_choices_reach_the_scan(large, odd_snapshot):
     scans = re.findall("FileScan.*historico.*", plan_of(READ_ONLY["budget_vs_actual"](large, odd_snapshot)))
     assert len(scans) == 1 and "EqualTo(ingreso_gasto,Gastos)" in scans[0] and "comentario" not in scans[0]
