@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start
 from cuadre.functions.ledger import is_positive_expense
-from cuadre.functions.money import as_doubles, exact, ratio, times
+from cuadre.functions.money import as_doubles, exact_factor, ratio, times
 from cuadre.operators.joins import lookup
 from cuadre.operators.ranking import medians
 from cuadre.reports.currencies import median_rates, rate_observations
@@ -47,7 +47,7 @@ def unusual_expenses(ledger: DataFrame, min_rows: int = 20, min_score: int = 10)
     """
     group = ["libro_id", "categoria"]
     expenses = ledger.where(is_positive_expense() & present("categoria"))
-    amount = exact("importe_soles")
+    amount = exact_factor("importe_soles")
     histogram = materialize(
         expenses.groupBy(*group, "importe_soles").agg(F.count("*").alias("n")).withColumn("amount", amount), "amounts"
     )
@@ -79,7 +79,7 @@ def exchange_rate_outliers(ledger: DataFrame, tolerance: float = 0.1, min_rows:
     """Transactions whose rate is more than ``tolerance`` off the median that all books paid that month."""
     observations = rate_observations(ledger).withColumn("month", month_start())
     typical = median_rates(observations, "month").where(F.col("group_rows") >= min_rows)
-    difference = exact("tipo_cambio") - F.col("median")
+    difference = exact_factor("tipo_cambio") - F.col("median")
     outliers = lookup(observations, typical, ["moneda", "month"]).where(
         F.abs(difference) > F.col("median") * Decimal(str(tolerance))
     )

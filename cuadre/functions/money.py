@@ -13,17 +13,23 @@ from pyspark.sql.types import DecimalType
 
 from cuadre.functions.columns import as_column
 
-# Seventeen whole digits and nine places. The twelve digits left of Spark's 38 let an amount be
-# multiplied by a row count or a power of ten without Spark giving up any places.
-AMOUNT = DecimalType(26, 9)
+# Nine places. Spark gives up places when a result could need more than 38 digits, so an amount leaves
+# some spare: enough for sums and differences, and as a factor enough for products as well.
+AMOUNT = DecimalType(35, 9)
+_FACTOR = DecimalType(26, 9)
 _COUNT = DecimalType(11, 0)
 
 
 def exact(amount: Column | str) -> Column:
-    """The amount as a decimal."""
+    """An amount or a total as a decimal."""
     return as_column(amount).cast(AMOUNT)
 
 
+def exact_factor(amount: Column | str) -> Column:
+    """An amount below 10^17 as a decimal that can be halved or multiplied without losing a place."""
+    return as_column(amount).cast(_FACTOR)
+
+
 def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0))
 
@@ -45,7 +51,7 @@ def conditional_total(amount: Column | str, where: Column) -> Column:
 
 def times(amount: Column | str, count: Column | str) -> Column:
     """An amount multiplied by a whole number, exactly."""
-    return exact(exact(amount) * as_column(count).cast(_COUNT))
+    return exact(exact_factor(amount) * as_column(count).cast(_COUNT))
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
@@ -57,11 +63,14 @@ def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int) ->
     """Quotient to ``places`` with halves away from zero, null for a zero divisor.
 
     Decimal division rounds once by itself, and rounding that again can carry 0.00499999… over the
-    half. A quotient truncated one place further keeps the digit that decides.
+    half. A quotient truncated one place further keeps the digit that decides. That needs a bigint; a
+    quotient too large for one has more digits than a double can show, and is simply divided.
     """
-    scaled = exact(dividend) * 10 ** (places + 1)
-    truncated = F.call_function("div", scaled, F.nullif(exact(divisor), F.lit(0)))
-    return F.round(truncated * F.lit(Decimal(1).scaleb(-places - 1)), places)
+    shift = max(places + 1, 3)
+    size = F.abs(ratio(dividend, divisor))
+    dividend, divisor = exact(dividend), F.nullif(exact(divisor), F.lit(0))
+    truncated = F.call_function("div", dividend * 10**shift, divisor) * Decimal(1).scaleb(-shift)
+    return F.round(F.when(size < 10.0 ** (18 - shift), truncated).otherwise(dividend / divisor), places)
 
 
 def percent_label(part: Column | str, whole: Column | str) -> Column:

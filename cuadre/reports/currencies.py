@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.columns import present
 from cuadre.functions.ledger import BASE_CURRENCY, is_expense, is_income, signed
-from cuadre.functions.money import as_doubles, exact, total, total_or_zero
+from cuadre.functions.money import as_doubles, exact, exact_factor, total, total_or_zero
 from cuadre.operators.joins import as_of, lookup
 from cuadre.operators.ranking import medians
 
@@ -37,7 +37,7 @@ def rate_observations(ledger: DataFrame) -> DataFrame:
 def median_rates(observations: DataFrame, span: str) -> DataFrame:
     """The exact ``median`` rate and its ``group_rows`` per currency and value of the column ``span``."""
     histogram = observations.groupBy("moneda", span, "tipo_cambio").agg(F.count("*").alias("n"))
-    return medians(histogram.withColumn("rate", exact("tipo_cambio")), ["moneda", span], "rate")
+    return medians(histogram.withColumn("rate", exact_factor("tipo_cambio")), ["moneda", span], "rate")
 
 
 def daily_exchange_rates(ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import present
 from cuadre.functions.dates import period
 from cuadre.functions.ledger import is_expense, is_income, signed
-from cuadre.functions.money import as_doubles, exact, or_zero, ratio, total, total_or_zero
+from cuadre.functions.money import as_doubles, exact_factor, or_zero, ratio, total, total_or_zero
 from cuadre.schemas import BOOK_MONTH, NUMERIC
 
 # The category of getting about, and its subcategory for fuel.
@@ -82,7 +82,7 @@ def goal_affordability(goals: DataFrame, income: DataFrame) -> DataFrame:
         .groupBy("libro_id")
         .agg(F.max_by("ingreso_neto_promedio", "anio").alias("monthly_income"))
     )
-    left_per_year = exact("monthly_income") * 12 - F.col("yearly_cost")
+    left_per_year = exact_factor("monthly_income") * 12 - F.col("yearly_cost")
     report = costs.join(earnings, "libro_id", "left").select(
         "libro_id",
         "n_unpriced",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_expense
-from cuadre.functions.money import as_doubles, conditional_total, ratio, rounded_ratio, total
+from cuadre.functions.money import as_doubles, conditional_total, exact_factor, ratio, rounded_ratio, total
 from cuadre.operators.joins import as_of, lookup, union_all
 from cuadre.runtime import materialize
 from cuadre.schemas import BOOK_MONTH
@@ -36,7 +36,7 @@ def hourly_pay(ledger: DataFrame, workday_factor: float = 0.723, hours_per_day:
         )
     )
     net = F.col("bruto_mensual") - F.col("descuentos")
-    working_days = F.round(F.col("trabajo_mensual") * Decimal(str(workday_factor)), 2)
+    working_days = F.round(exact_factor("trabajo_mensual") * Decimal(str(workday_factor)), 2)
     hours = working_days * Decimal(str(hours_per_day))
     report = months.select(
         "libro_id",

@@ -19,7 +19,8 @@ def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
 
     Refunds are never paired with candidates, which would be quadratic for a popular shop. Each refund
     sends one probe to each day of its look-back. Sorted by amount among that day's expenses, a probe
-    reads off how many are large enough and which comes closest.
+    reads off how many are large enough and which comes closest. Equal amounts are counted beforehand, so
+    even the busiest day has only one row per amount.
     """
     rows = ledger.withColumn("shop", F.lower("nota"))
     refunds = rows.where(is_income() & (F.col("categoria") == REFUNDS))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_positive_expense, upper_category
-from cuadre.functions.money import as_doubles, exact, total
+from cuadre.functions.money import as_doubles, exact, times, total
 from cuadre.reports.budgets import ENVELOPE, monthly_budgets
 from cuadre.runtime import cached
 from cuadre.schemas import BOOK_MONTH
@@ -39,7 +39,7 @@ def budget_alerts(days: DataFrame, limits: DataFrame, thresholds: Sequence[int]
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
     )
     return as_doubles(
-        running.where(F.col("so_far") * 100 >= exact("presupuesto") * F.col("threshold"))
+        running.where(F.col("so_far") * 100 >= times("presupuesto", "threshold"))
         .groupBy(*ENVELOPE, "threshold", "presupuesto")
         .agg(F.min("fecha").alias("crossed_on"), F.min("so_far").alias("spent_then"))
         .select("libro_id", *period("month"), "categoria", "threshold", "presupuesto", "crossed_on", "spent_then")

@@ -45,3 +45,9 @@ def test_sums_and_multiples_lose_no_digit(spark):
     totals = amounts.agg(total("amount").alias("total")).selectExpr("total", "10000000001 AS n")
     multiples = totals.select("total", times("total", "n"))
     assert rows_of(multiples) == [(Decimal("0.300000001"), Decimal("3000000010.300000001"))]
+
+
+def test_totals_far_beyond_any_single_amount_do_not_overflow(spark):
+    totals = spark.range(1000).selectExpr("1e20 AS amount").agg(total("amount").alias("spent"))
+    report = totals.selectExpr("spent", "3.0 AS budget").select("spent", percent_label("spent", "budget"))
+    assert rows_of(report) == [(10**23, "3" * 25 + ".33%")]
