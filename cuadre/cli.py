@@ -73,8 +73,16 @@ def load_staged(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the workbooks that landed since the last run, and with --interval keep doing so."""
-    places = args.landing, args.warehouse, args.checkpoint
-    ingest_stream(spark, *places, args.interval, args.max_bytes_per_batch, args.slashed_dates).awaitTermination()
+    ingest_stream(
+        spark,
+        args.landing,
+        args.warehouse,
+        args.checkpoint,
+        interval=args.interval,
+        max_bytes_per_batch=args.max_bytes_per_batch,
+        slashed_dates=args.slashed_dates,
+        to_inbox=args.to_inbox,
+    ).awaitTermination()
 
 
 def fold_inbox(spark: SparkSession, args: Arguments) -> None:
@@ -122,10 +130,13 @@ def superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a statement over the tables, the seven report views and any sheets."""
+    """Run a statement over the tables with the inbox applied, the seven report views and any sheets."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    warehouse.each(LAYOUTS, lambda name, table: table.read().createOrReplaceTempView(name))
-    publishing.register_views(spark.table("historico"), spark.table("presupuesto"))
+    tables = Inbox(warehouse).entry_tables()
+    tables |= {name: warehouse.read(name) for name in LAYOUTS if name not in tables}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    publishing.register_views(tables["historico"], tables["presupuesto"])
     publishing.register_sheet_views(spark, args.goal_sheets, args.tag_sheets)
     return spark.sql(args.statement)
 
@@ -168,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     watching = add(watch, "landing", "warehouse", "checkpoint")
     watching.add_argument("--interval", help='such as "1 minute"')
     watching.add_argument("--max-bytes-per-batch", type=int)
+    watching.add_argument("--to-inbox", action="store_true", help="leave rewriting the tables to fold-inbox")
     for options in [*loads, watching]:
         options.add_argument("--slashed-dates", action="store_true", help="accept unambiguous dates like 25/03/2025")
 

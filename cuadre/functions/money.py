@@ -62,15 +62,19 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int) -> Column:
     """Quotient to ``places`` with halves away from zero, null for a zero divisor.
 
-    Decimal division rounds once by itself, and rounding that again can carry 0.00499999… over the
-    half. A quotient truncated one place further keeps the digit that decides. That needs a bigint; a
-    quotient too large for one has more digits than a double can show, and is simply divided.
+    A double quotient is cheap, and it is right unless it is huge or lies very near a half. Near a half even
+    decimal division will not do: it rounds once by itself, and rounding that again can carry 0.00499999…
+    over. A quotient that is cut off a place or more further on keeps the digit that decides.
     """
-    shift = max(places + 1, 3)
-    size = F.abs(ratio(dividend, divisor))
+    estimate = ratio(dividend, divisor) * 10**places
     dividend, divisor = exact(dividend), F.nullif(exact(divisor), F.lit(0))
-    truncated = F.call_function("div", dividend * 10**shift, divisor) * Decimal(1).scaleb(-shift)
-    return F.round(F.when(size < 10.0 ** (18 - shift), truncated).otherwise(dividend / divisor), places)
+    cut_at = max(places + 1, 3)
+    cut_off = F.call_function("div", dividend * 10**cut_at, divisor) * Decimal(1).scaleb(-cut_at)
+    return (
+        F.when(F.abs(estimate) > 1e11, F.round(dividend / divisor, places))
+        .when(F.abs(estimate - F.rint(estimate)) > 0.499, F.round(cut_off, places))
+        .otherwise(F.rint(estimate).cast("bigint") * Decimal(1).scaleb(-places))
+    )
 
 
 def percent_label(part: Column | str, whole: Column | str) -> Column:

@@ -20,26 +20,35 @@ from cuadre.operators.joins import lookup, rows_outside
 from cuadre.operators.routing import route_accounts
 from cuadre.operators.validation import judge_uploads
 from cuadre.operators.versions import month_winners, not_outranked, touched_months, winning_entries
-from cuadre.plans.ingest import Load, ingest_judged
+from cuadre.plans.ingest import Load, ingest_judged, judged_workbooks
+from cuadre.runtime import cached
+from cuadre.schemas import EXPORT_ROWS, STRING, VERDICTS, joined, schema
 from cuadre.sources import files
 from cuadre.sources.warehouse import Warehouse
 
+_PARTS = {
+    "verdicts": joined(VERDICTS, schema(submission=STRING)),
+    "rows": joined(EXPORT_ROWS, schema(submission=STRING)),
+}
+
 
 class Inbox:
+    """The submissions to one warehouse. Submitting costs only the submission's own rows; it rewrites nothing."""
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self._spark = warehouse.spark
         self._folder = f"{warehouse.location}/inbox"
 
     def submit(self, events: DataFrame, export_rows: DataFrame) -> None:
-        """Hand in the uploads of ``events``. They take effect in all three tables at one instant."""
-        submission = uuid.uuid4().hex
-        folder = f"{self._folder}/{submission}"
-        rows = export_rows.join(events, "upload_id", "left_semi").withColumn("submission", F.lit(submission))
-        rows.write.parquet(f"{folder}/rows")
-        verdicts = judge_uploads(events, self._spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
-        verdicts.withColumn("submission", F.lit(submission)).write.parquet(f"{folder}/verdicts")
-        files.create_text(self._spark, f"{folder}/READY", "")
+        """Hand in the staged uploads of ``events``. They take effect in all three tables at one instant."""
+        with cached(export_rows.join(events, "upload_id", "left_semi")) as rows:
+            self._publish(judge_uploads(events, rows), rows)
+
+    def submit_workbooks(self, uploads: DataFrame, slashed_dates: bool = False) -> None:
+        """Like :meth:`submit`, for uploaded files."""
+        with judged_workbooks(uploads, slashed_dates) as (verdicts, rows):
+            self._publish(verdicts, rows)
 
     def entry_tables(self) -> dict[str, DataFrame]:
         """The ledger and side tables with every finished submission applied, consistent with each other.
@@ -68,13 +77,21 @@ class Inbox:
             files.create_text(self._spark, f"{folder}/FOLDED", "")
         return load
 
+    def _publish(self, verdicts: DataFrame, rows: DataFrame) -> None:
+        submission = uuid.uuid4().hex
+        folder = f"{self._folder}/{submission}"
+        for (part, columns), content in zip(_PARTS.items(), (verdicts, rows)):
+            content.withColumn("submission", F.lit(submission)).to(columns).write.parquet(f"{folder}/{part}")
+        files.create_text(self._spark, f"{folder}/READY", "")
+
     def _marked(self, marker: str) -> set[str]:
         return {posixpath.dirname(path) for path in files.matching(self._spark, f"{self._folder}/*/{marker}")}
 
     def _read(self, submissions: set[str]) -> tuple[DataFrame, DataFrame]:
         """Verdicts and rows. An upload whose notice reached several handlers is taken from one of them."""
         verdicts, rows = (
-            self._spark.read.parquet(*(f"{folder}/{part}" for folder in submissions)) for part in ("verdicts", "rows")
+            self._spark.read.schema(columns).parquet(*(f"{folder}/{part}" for folder in submissions))
+            for part, columns in _PARTS.items()
         )
         copy = ["upload_id", "submission"]
         chosen = verdicts.groupBy("upload_id").agg(F.min("submission").alias("submission"))

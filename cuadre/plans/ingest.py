@@ -6,12 +6,15 @@ months. So a load that died at any point is finished by running it again, and a
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import present
 from cuadre.functions.dates import period
 from cuadre.operators.date_order import recover_dates
 from cuadre.operators.routing import destination, route_accounts, stack_tables
@@ -28,9 +31,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a load did: the book ``months`` that it wrote, each with its upload, and the rows per table."""
+    """What a load did: the book ``months`` that it wrote, each with its upload, and per table the new rows."""
 
     months: DataFrame
+    entries: dict[str, DataFrame]
     rows_written: dict[str, int]
 
 
@@ -40,19 +44,26 @@ def ingest_landing(spark: SparkSession, landing: str, location: str, slashed_dat
 
 
 def ingest_workbooks(warehouse: Warehouse, uploads: DataFrame, slashed_dates: bool = False) -> Load:
-    """Load uploaded files, decoding each once. Rejected files are recorded and change nothing.
+    """Load uploaded files. Rejected ones are recorded and change nothing; the files themselves keep their rows."""
+    with judged_workbooks(uploads, slashed_dates) as (verdicts, rows):
+        steps = {
+            "load": partial(load_accepted, warehouse, verdicts, rows),
+            "rejects": partial(record_rejects, warehouse, verdicts),
+        }
+        return run_together(warehouse.spark, steps)["load"]
+
+
+@contextmanager
+def judged_workbooks(uploads: DataFrame, slashed_dates: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The verdicts and rows of uploaded files, shaped like those of staged uploads. Each file is decoded once.
 
     With ``slashed_dates``, text such as 25/03/2025 is accepted in files that leave no doubt about its order.
     """
     with many_small_files(uploads.sparkSession), cached(decode_workbooks(uploads)) as decoded:
         dated = recover_dates(decoded, "file_id") if slashed_dates else decoded
-        rows = dated.select(F.col("file_id").alias("upload_id"), *EXPORT_CELLS.names)
+        rows = dated.where(present("row_no")).select(F.col("file_id").alias("upload_id"), "row_no", *EXPORT_CELLS.names)
         with cached(judge_workbooks(dated).withColumnRenamed("file_id", "upload_id")) as verdicts:
-            steps = {
-                "load": partial(load_accepted, warehouse, verdicts, rows),
-                "rejects": partial(record_rejects, warehouse, verdicts),
-            }
-            return run_together(warehouse.spark, steps)["load"]
+            yield verdicts, rows
 
 
 def ingest_export_rows(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
@@ -75,11 +86,12 @@ def load_accepted(warehouse: Warehouse, verdicts: DataFrame, export_rows: DataFr
     """Replace the months of the accepted uploads, except those that a later upload already supplies."""
     winners = month_winners(touched_months(verdicts))
     months = materialize(not_outranked(winners, warehouse.read("month_sources", near=winners)), "months")
+    entries = route_accounts(winning_entries(export_rows, months))
     steps = {
-        "entries": lambda: warehouse.replace_months(route_accounts(winning_entries(export_rows, months)), months),
-        "sources": lambda: warehouse.table("month_sources").merge(months, BOOK_MONTH),
+        "entries": partial(warehouse.replace_months, entries, months),
+        "sources": partial(warehouse.table("month_sources").merge, months, BOOK_MONTH),
     }
-    return Load(months, run_together(warehouse.spark, steps)["entries"])
+    return Load(months, entries, run_together(warehouse.spark, steps)["entries"])
 
 
 def append_new_months(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
@@ -98,8 +110,9 @@ def append_new_months(warehouse: Warehouse, events: DataFrame, export_rows: Data
     months = materialize(candidates.where(is_new | (F.col("claimed_by") == F.col("upload_id"))), "months")
 
     sources.merge(months, BOOK_MONTH)
-    entries = winning_entries(export_rows, months).where(is_new | ~F.array_contains("held_by", destination()))
-    return Load(months.select(*winners.columns), warehouse.append_entries(route_accounts(entries)))
+    is_missing = is_new | ~F.array_contains("held_by", destination())
+    entries = route_accounts(winning_entries(export_rows, months).where(is_missing))
+    return Load(months.select(*winners.columns), entries, warehouse.append_entries(entries))
 
 
 def record_rejects(warehouse: Warehouse, verdicts: DataFrame) -> int:

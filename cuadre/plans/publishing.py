@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.money import as_doubles, total_or_zero
 from cuadre.operators.joins import rows_within, union_all
-from cuadre.plans.ingest import ingest_landing
+from cuadre.plans.ingest import Load, ingest_landing
 from cuadre.reports.budgets import budget_burn, budget_vs_actual
 from cuadre.reports.income import income_summary, subcategory_share
 from cuadre.reports.ordering import newest_first
@@ -93,11 +93,13 @@ def store_budget_report(warehouse: Warehouse, budgets: DataFrame) -> None:
     warehouse.table("budget_vs_actual").overwrite(budget_vs_actual(warehouse.read("historico"), budgets))
 
 
-def refresh_budget_report(warehouse: Warehouse, budgets: DataFrame, reloaded: DataFrame) -> None:
-    """Recompute the ``reloaded`` months of the stored budget report. Categories that lost all rows go."""
-    entries = rows_within(warehouse.read("historico", near=reloaded), reloaded)
-    report = budget_vs_actual(entries, rows_within(budgets, reloaded))
-    warehouse.table("budget_vs_actual").merge(report, BOOK_MONTH, reloaded)
+def refresh_budget_report(warehouse: Warehouse, budgets: DataFrame, load: Load) -> None:
+    """Redo the months of a load in the stored budget report. Categories that lost all their rows go.
+
+    A load's rows are all that its months hold, so the ledger need not be read.
+    """
+    report = budget_vs_actual(load.entries["historico"], rows_within(budgets, load.months))
+    warehouse.table("budget_vs_actual").merge(report, BOOK_MONTH, load.months)
 
 
 def close_months(spark: SparkSession, landing: str, location: str, budgets: DataFrame | None = None) -> DataFrame:

@@ -49,14 +49,14 @@ def income_summary(
     )
     net = F.col("ingreso_bruto") - F.col("descuentos")
     year = Window.partitionBy("libro_id", F.year("fecha"))
-    report = months.select(
+    report = months.withColumns({"year_net": F.sum(net).over(year), "n_months": F.count(net).over(year)}).select(
         "libro_id",
         "fecha",
         *period(),
         "ingreso_bruto",
         "descuentos",
         net.alias("ingreso_neto"),
-        rounded_ratio(F.sum(net).over(year), F.count(net).over(year), 2).alias("ingreso_neto_promedio"),
+        rounded_ratio("year_net", "n_months", 2).alias("ingreso_neto_promedio"),
     )
     return as_doubles(report)
 

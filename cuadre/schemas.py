@@ -5,6 +5,7 @@ book, one owner's finances, and is part of every key.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -116,6 +117,10 @@ EXPORT_ROWS = joined(schema(row_id=LONG, upload_id=LONG, row_no=INT), EXPORT_CEL
 
 UPLOAD_EVENTS = schema(upload_id=LONG, libro_id=LONG, object_name=STRING, uploaded_at=TIMESTAMP)
 
+# What validation says about an upload; a verdict adds the months that the upload covers.
+UPLOAD_STATUS = joined(UPLOAD_EVENTS, schema(status=STRING, n_rows=LONG, first_bad_row=INT))
+VERDICTS = joined(UPLOAD_STATUS, schema(months=ArrayType(schema(anio=LONG, mes=LONG, n_rows=LONG))))
+
 FILE_IDENTITY = schema(file_id=LONG, libro_id=LONG, object_name=STRING, uploaded_at=TIMESTAMP)
 UPLOADED_FILES = joined(FILE_IDENTITY, schema(file_bytes=BINARY))
 

@@ -39,18 +39,25 @@ def register(spark: SparkSession, name: str, path: str, schema: StructType, part
             raise ValueError(f"{stored} exists and owns its data; choose another name")
         spark.sql(f"DROP TABLE {stored}")
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    root = _literal(files.qualified(spark, path))
     spark.sql(
         f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
-        f"LOCATION {_literal(files.qualified(spark, path))}"
+        f"LOCATION {root} COMMENT {root}"
     )
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(schema.names)} FROM {stored} WHERE {rule}")
 
 
-def repoint(spark: SparkSession, name: str, path: str, before: Mapping[str, str], after: Mapping[str, str]) -> None:
-    """Follow a change of the table's folders, if this session's catalog knows the table."""
+def shows(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether this session's catalog has ``name``, and has it for the table at ``path``."""
     stored = f"{name}_files"
     if not spark.catalog.tableExists(stored):
-        return
+        return False
+    return spark.catalog.getTable(stored).description == files.qualified(spark, path)
+
+
+def repoint(spark: SparkSession, name: str, path: str, before: Mapping[str, str], after: Mapping[str, str]) -> None:
+    """Follow a change of the table's folders, partition by partition."""
+    stored = f"{name}_files"
     root = files.qualified(spark, path)
     changed = {part: _literal(f"{root}/{write}/{part}") for part, write in after.items() if before.get(part) != write}
     if changed:

@@ -17,9 +17,7 @@ LAYOUTS = {
     "month_sources": Layout(
         joined(_BOOK_MONTH, schema(uploaded_at=TIMESTAMP, object_name=STRING, upload_id=LONG)), by_columns("anio")
     ),
-    "rejected_uploads": Layout(
-        joined(schemas.UPLOAD_EVENTS, schema(status=STRING, n_rows=LONG, first_bad_row=INT)), by_month("uploaded_at")
-    ),
+    "rejected_uploads": Layout(schemas.UPLOAD_STATUS, by_month("uploaded_at")),
     "quarantined_rows": Layout(
         joined(schemas.EXPORT_ROWS, schema(libro_id=LONG, uploaded_at=TIMESTAMP, status=STRING)),
         by_month("uploaded_at"),

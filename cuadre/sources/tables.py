@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,7 +61,7 @@ class Table:
     """A table at ``path``, empty until it is first written.
 
     A table with books also spreads them over ``shards`` partitions per period, so that changing one
-    book's month rewrites a small slice of that month. The number is fixed by the first write.
+    book's month rewrites a small slice of that month. The number changes only when the whole table does.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, shards: int = 1):
@@ -167,16 +167,12 @@ class Table:
         missing = {name: F.expr(rule) for name, rule in self._placement(version).items() if name not in available}
         return rows.withColumns(missing)
 
-    def _partition_name(self, version: Version) -> Column:
-        parts = (
-            f"'{name}=' || coalesce(string({name}), '{catalog.NULL_PARTITION}')" for name in self._placement(version)
-        )
-        return F.expr(" || '/' || ".join(parts))
-
     def _partitions_of(self, rows: DataFrame, version: Version) -> set[str]:
-        """The answer is bounded by the calendar times the shards, however many rows there are."""
-        names = self._placed(rows, version).select(F.collect_set(self._partition_name(version)))
-        return set(names.first()[0])
+        """What is collected here is bounded by the calendar times the shards, however many rows there are."""
+        names = list(self._placement(version))
+        distinct = self._placed(rows, version).select(*names).distinct()
+        texts = distinct.select(*(F.col(name).cast("string") for name in names)).fillna(catalog.NULL_PARTITION)
+        return {"/".join(f"{name}={value}" for name, value in zip(names, row)) for row in texts.collect()}
 
     def _partitions_in(self, write: str, version: Version) -> set[str]:
         pattern = "/".join(f"{name}=*" for name in self._placement(version))
@@ -219,11 +215,12 @@ class Table:
         return added.get["rows"]
 
     def _publish(self, version: Version, folders: Mapping[str, str]) -> None:
-        resharded = version.catalog_name and version.shards != self.version().shards
+        is_shown = version.catalog_name and catalog.shows(self.spark, version.catalog_name, self.path)
+        resharded = is_shown and version.shards != self.version().shards
         self._save(replace(version, folders=folders))
-        if resharded and self.spark.catalog.tableExists(version.catalog_name):
+        if resharded:
             self.register(version.catalog_name)
-        elif version.catalog_name:
+        elif is_shown:
             catalog.repoint(self.spark, version.catalog_name, self.path, version.folders, folders)
 
     def _save(self, changed: Version) -> None:

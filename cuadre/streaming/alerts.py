@@ -10,6 +10,7 @@ from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_positive_expense, upper_category
 from cuadre.functions.money import as_doubles, exact, times, total
+from cuadre.operators.joins import rows_within
 from cuadre.reports.budgets import ENVELOPE, monthly_budgets
 from cuadre.runtime import cached
 from cuadre.schemas import BOOK_MONTH
@@ -59,11 +60,13 @@ def stream_budget_alerts(
     No day is ever closed, so the daily sums would grow without end in a state store. They live in the
     table ``budgeted_spending`` instead, of which a batch reads only its own partitions. Each sum notes
     the last batch added to it, which is how a replay is recognised: keep table and checkpoint together.
+    Spending counts only if its budget exists by the time it arrives.
     """
-    limits = monthly_budgets(budgets.where(F.col("presupuesto") > 0))
     spending, alerts = warehouse.table("budgeted_spending"), warehouse.table("budget_alerts")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        months = batch.select("libro_id", *period()).distinct()
+        limits = monthly_budgets(rows_within(budgets.where(F.col("presupuesto") > 0), months))
         with cached(daily_spending(batch).withColumn("month", month_start()).join(limits, ENVELOPE)) as added:
             stored = spending.read(near=added).withColumnRenamed("spent", "before")
             spent = (

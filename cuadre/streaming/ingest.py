@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.plans.inbox import Inbox
 from cuadre.plans.ingest import ingest_export_rows, ingest_workbooks
 from cuadre.plans.publishing import refresh_budget_report, store_budget_report
 from cuadre.runtime import cached
@@ -16,19 +17,25 @@ def ingest_stream(
     landing: str,
     location: str,
     checkpoint: str,
+    *,
     interval: str | None = None,
     max_bytes_per_batch: int | None = None,
     slashed_dates: bool = False,
+    to_inbox: bool = False,
 ) -> StreamingQuery:
     """Watch a landing folder and load each workbook into the warehouse at ``location``.
 
     A bad file is recorded and the stream goes on. A storage error stops it, and the restart repeats
-    only the unfinished batch.
+    only the unfinished batch. Each batch rewrites the partitions that it touches; where that is too much
+    work too often, ``to_inbox`` leaves it to a periodic fold of the inbox.
     """
     warehouse = Warehouse.open(spark, location)
 
     def load(uploads: DataFrame, _: int) -> None:
-        ingest_workbooks(warehouse, uploads, slashed_dates)
+        if to_inbox:
+            Inbox(warehouse).submit_workbooks(uploads, slashed_dates)
+        else:
+            ingest_workbooks(warehouse, uploads, slashed_dates)
 
     return for_each_batch(watch_landing(spark, landing, max_bytes_per_batch), load, checkpoint, interval)
 
@@ -44,14 +51,14 @@ def ingest_event_stream(
     """Load the staged upload behind each notice, and keep the stored ``budget_vs_actual`` report current.
 
     Notices may repeat and come weeks out of order. The warehouse remembers which upload supplies each
-    month, so an older upload never replaces a newer one.
+    month, so an older upload never replaces a newer one. An upload's rows must be staged before its notice
+    is sent; pass ``export_rows`` as a catalog table if they keep arriving while the stream runs.
     """
     if not warehouse.table("budget_vs_actual").version().folders:
         store_budget_report(warehouse, budgets)
 
     def load(notices: DataFrame, _: int) -> None:
         with cached(export_rows.join(notices, "upload_id", "left_semi")) as announced:
-            reloaded = ingest_export_rows(warehouse, notices, announced).months
-        refresh_budget_report(warehouse, budgets, reloaded)
+            refresh_budget_report(warehouse, budgets, ingest_export_rows(warehouse, notices, announced))
 
     return for_each_batch(events, load, checkpoint, interval)

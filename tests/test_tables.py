@@ -129,6 +129,13 @@ def test_sql_follows_every_change_by_name(spark, warehouse, table):
     assert amounts(spark.sql("SELECT * FROM followed.historico")) == [1, 3, 4, 5, 6]
 
 
+def test_a_name_that_went_to_another_warehouse_is_left_alone(spark, warehouse, table, tmp_path):
+    warehouse.register("moved")
+    create_warehouse(spark, str(tmp_path / "other")).register("moved")
+    table.append(ledger_of(spark, *ROWS))
+    assert spark.table("moved.historico").isEmpty()
+
+
 def test_registering_never_drops_a_table_that_owns_its_data(spark, table):
     spark.range(3).write.saveAsTable("precious_files")
     with pytest.raises(ValueError, match="owns its data"):
