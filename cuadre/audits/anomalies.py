@@ -60,7 +60,8 @@ def unusual_expenses(ledger: DataFrame, min_rows: int = 20, min_score: int = 10)
         .where(F.col("mad_soles") > 0)
     )
     excess = amount - F.col("median_soles")
-    flagged = lookup(expenses, yardsticks, group).where(excess > F.col("mad_soles") * min_score)
+    measured = lookup(expenses, materialize(yardsticks, "yardsticks"), group)
+    flagged = measured.where(excess > F.col("mad_soles") * min_score)
     return as_doubles(
         flagged.select(
             "libro_id",
@@ -78,7 +79,7 @@ def unusual_expenses(ledger: DataFrame, min_rows: int = 20, min_score: int = 10)
 def exchange_rate_outliers(ledger: DataFrame, tolerance: float = 0.1, min_rows: int = 3) -> DataFrame:
     """Transactions whose rate is more than ``tolerance`` off the median that all books paid that month."""
     observations = rate_observations(ledger).withColumn("month", month_start())
-    typical = median_rates(observations, "month").where(F.col("group_rows") >= min_rows)
+    typical = materialize(median_rates(observations, "month").where(F.col("group_rows") >= min_rows), "month-rates")
     difference = exact_factor("tipo_cambio") - F.col("median")
     outliers = lookup(observations, typical, ["moneda", "month"]).where(
         F.abs(difference) > F.col("median") * Decimal(str(tolerance))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import as_column
+from cuadre.runtime import fan_out
 
 _BLOCK = 128
 
@@ -25,7 +26,8 @@ def one_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     text, width, start = F.col("text"), F.col("width"), F.col("start")
     blocks = (
-        texts.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
+        fan_out(texts, "node")
+        .withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(F.length(text) >= width)
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width, F.lit(_BLOCK))))
         .select(

@@ -8,6 +8,7 @@ from cuadre.functions.dates import month_start
 from cuadre.functions.ledger import REFUNDS, is_expense, is_income
 from cuadre.functions.money import as_doubles, or_zero, total_or_zero
 from cuadre.operators.joins import lookup, union_all
+from cuadre.runtime import fan_out, materialize
 
 
 def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
@@ -28,15 +29,15 @@ def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
     refund = ["libro_id", "shop", "fecha", "importe_soles"]
     shop_day = ["libro_id", "shop", "day"]
 
+    distinct_refunds = materialize(refunds.where(matchable).select(*refund).distinct(), "refunds")
+    shops = distinct_refunds.select("libro_id", "shop").distinct()
     expenses = (
-        rows.where(is_expense() & matchable)
+        lookup(rows.where(is_expense() & matchable), shops, shops.columns, "left_semi")
         .groupBy("libro_id", "shop", F.col("fecha").alias("day"), "importe_soles")
         .agg(F.count("*").alias("n"), F.min("categoria").alias("categoria"))
     )
     probes = (
-        refunds.where(matchable)
-        .select(*refund)
-        .distinct()
+        fan_out(distinct_refunds, *refund)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("day", F.date_sub("fecha", F.col("age")))
     )

@@ -31,12 +31,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage by writing ``rows`` to the shared scratch folder, where they outlive any executor."""
+    """Cut lineage by writing ``rows`` to the shared scratch folder, where they outlive any executor.
+
+    Spark then also knows their size, and need not shuffle the other side of a join to learn that they are few.
+    """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are small but about to grow or cost much. Left alone, Spark sizes tasks by input bytes."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lineage stays, so lost blocks are recomputed."""

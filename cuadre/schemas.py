@@ -112,6 +112,7 @@ EXPORT_COLUMNS = (
     ("Moneda", "moneda", "moneda_cambio", STRING),
     ("Cuentas", "cuentas_1", "importe_nativo", DOUBLE),
 )
+EXPORT_HEADERS = [header for header, *_ in EXPORT_COLUMNS]
 EXPORT_CELLS = schema(**{staged: kind for _, staged, _, kind in EXPORT_COLUMNS})
 EXPORT_ROWS = joined(schema(row_id=LONG, upload_id=LONG, row_no=INT), EXPORT_CELLS)
 

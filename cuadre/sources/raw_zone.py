@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre import schemas
-from cuadre.functions import csv_text
-from cuadre.functions.columns import once
-from cuadre.functions.text import MISSING_TEXTS, finite_number
 from cuadre.operators.joins import union_all
 from cuadre.operators.validation import WORKBOOK_SUFFIX
-from cuadre.runtime import cached, ship_with_tasks
+from cuadre.runtime import cached, fan_out, ship_with_tasks
 from cuadre.schemas import BINARY, LONG, STRING, joined, schema
+from cuadre.sources.csv_exports import read_csv_exports
 from cuadre.sources.files import make_folder, read_objects, write_objects
 from cuadre.sources.xlsx import DAMAGE, Workbook, cell_text
 
@@ -129,54 +127,11 @@ def _path(folder: str, name: Column) -> Column:
 
 
 def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The typed export rows of the zone's CSV copies; ``record_no`` counts a copy's non-blank rows from 1.
+    """The typed export rows of the zone's CSV copies, by book and ``csv_name``.
 
-    Cells follow the rules for workbooks, and so do files: a copy that lacks a header or has text in an
-    amount column gives no rows. Copies are found through the log, as Spark would hide names with a ``_``.
+    The copies are found through the log, because Spark's own listing would hide names that start with ``_``.
     """
     listing = manifest(upload_log(spark, raw_zone)).where(F.col("csv_name").isNotNull())
-    listing = listing.select("libro_id", "csv_name", _path("csv", _copy_name()))
-    copies = read_objects(listing.repartition(spark.sparkContext.defaultParallelism), raw_zone)
-
-    copy = ["libro_id", "csv_name"]
-    records = F.col("records")
-    split = copies.select(*copy, once(csv_text.records(F.col("content").cast("string")), "records"))
-    headed = split.select(*copy, "records", once(csv_text.cells(F.get(records, 0)), "headers"))
-    located = headed.select(*copy, "records", once(_export_positions(F.col("headers")), "positions"))
-    exports = located.where(~F.exists("positions", lambda position: position.isNull()))
-
-    body = F.transform(F.slice(records, 2, F.size(records)), csv_text.cells)
-    picked = F.transform(body, lambda cells: F.transform("positions", lambda at: _unless_missing(F.get(cells, at))))
-    filled = F.filter(picked, lambda cells: F.exists(cells, lambda cell: cell.isNotNull()))
-    sound = exports.select(*copy, once(filled, "rows")).where(~F.exists("rows", _has_bad_amount))
-
-    rows = sound.select(*copy, F.posexplode("rows").alias("index", "cells"))
-    cells = {field: F.col("cells")[position] for position, field in enumerate(schemas.EXPORT_CELLS)}
-    typed = (
-        (finite_number(cell) if field.dataType == schemas.DOUBLE else cell).alias(field.name)
-        for field, cell in cells.items()
-    )
-    return rows.select(*copy, (F.col("index") + 1).alias("record_no"), *typed)
-
-
-def _export_positions(headers: Column) -> Column:
-    """Where each export column stands, null if nowhere. A repeated header may carry a suffix like ``.1``."""
-    numbered = F.transform(headers, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-
-    def position(header: str, occurrence: int) -> Column:
-        return F.get(F.filter(numbered, lambda cell: cell["text"] == header), occurrence)["at"]
-
-    wanted = [header for header, *_ in schemas.EXPORT_COLUMNS]
-    repeats = [(header, wanted[:index].count(header)) for index, header in enumerate(wanted)]
-    return F.array(
-        *(F.coalesce(position(name, n), position(f"{name}.{n}", 0)) if n else position(name, 0) for name, n in repeats)
-    )
-
-
-def _unless_missing(cell: Column) -> Column:
-    return F.when(~cell.isin(*MISSING_TEXTS), cell)
-
-
-def _has_bad_amount(cells: Column) -> Column:
-    amounts = [cells[at] for at, field in enumerate(schemas.EXPORT_CELLS) if field.dataType == schemas.DOUBLE]
-    return F.exists(F.array(*amounts), lambda cell: cell.isNotNull() & finite_number(cell).isNull())
+    paths = listing.select("libro_id", "csv_name", _path("csv", _copy_name()))
+    copies = read_objects(fan_out(paths, "path"), raw_zone)
+    return read_csv_exports(copies.select("libro_id", "csv_name", F.col("content").cast("string").alias("csv_text")))

@@ -18,6 +18,7 @@ from cuadre import schemas
 from cuadre.functions.text import MISSING_TEXTS
 from cuadre.operators.validation import is_workbook_name
 from cuadre.runtime import ship_with_tasks
+from cuadre.schemas import EXPORT_HEADERS
 from cuadre.sources.xlsx import DAMAGE, Cell, Workbook, cell_text
 
 ship_with_tasks(__name__)
@@ -28,10 +29,9 @@ DECODED = schemas.joined(
     schemas.FILE_IDENTITY, schemas.schema(fault=schemas.STRING, row_no=schemas.INT), schemas.EXPORT_CELLS
 )
 
-_HEADERS = [header for header, *_ in schemas.EXPORT_COLUMNS]
 _IS_AMOUNT = [kind == schemas.DOUBLE for *_, kind in schemas.EXPORT_COLUMNS]
 _MISSING = frozenset((None, *MISSING_TEXTS))
-_NO_ROW = (None,) * (1 + len(_HEADERS))
+_NO_ROW = (None,) * (1 + len(EXPORT_HEADERS))
 _ROWS_PER_BATCH = 10_000
 
 
@@ -95,7 +95,7 @@ def _locate_headers(first_row: dict[int, Cell]) -> list[int | None]:
     found = defaultdict(list)
     for column, header in sorted(first_row.items()):
         found[header].append(column)
-    return [found[header].pop(0) if found[header] else None for header in _HEADERS]
+    return [found[header].pop(0) if found[header] else None for header in EXPORT_HEADERS]
 
 
 def _typed(cell: Cell | None, is_amount: bool) -> Cell | None:

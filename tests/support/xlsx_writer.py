@@ -7,7 +7,8 @@ from zipfile import ZIP_DEFLATED, ZipFile
 
 from cuadre import schemas
 
-HEADERS = [header for header, *_ in schemas.EXPORT_COLUMNS]
+HEADERS = ["Según un período", "Cuentas", "Categoría", "Subcategorías", "Nota", "PEN", "Ingreso/Gasto", "Descripción"]
+HEADERS += ["Importe", "Moneda", "Cuentas"]
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

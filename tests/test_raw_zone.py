@@ -4,12 +4,13 @@ from collections import defaultdict
 from hashlib import sha256
 
 from cuadre.sources import queries
+from cuadre.sources.csv_exports import read_csv_exports
 from cuadre.sources.raw_zone import archive_uploads, upload_log
 from tests.support import naive_workbooks as naive
 from tests.support.builders import files_of, uploaded_file
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import read_rows
-from tests.support.xlsx_writer import workbook
+from tests.support.xlsx_writer import HEADERS, workbook
 
 
 def named_uploads(snapshot):
@@ -49,6 +50,12 @@ def test_the_copies_read_back_as_their_sheets(spark, snapshot):
     assert_same_rows(queries.read_csv_copies(spark, snapshot), expected)
 
 
+def test_a_csv_export_may_number_its_repeated_header(spark):
+    text = ",".join(["Cuentas.1", *HEADERS[:-1]]) + "\n\n9,ayer,Banco,NA,,,1e1,,,,"
+    files = spark.createDataFrame([(text,), (text.replace("1e1", "diez"),), ("",)], "csv_text string")
+    assert rows_of(read_csv_exports(files)) == [(1, "ayer", "Banco", None, None, None, 10, None, None, None, None, 9)]
+
+
 def test_files_keep_their_names_and_bytes(spark, tmp_path):
     # The second upload is made up and cut off on purpose.
     sound = workbook({"Apuntes": [["a", "b"], [' "x",\r\ny ', 3.0]], "Sheet1": [["c"]]})
