@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre import schemas
+from cuadre.audits.loads import unreconciled_months
 from cuadre.operators.date_order import recover_dates
 from cuadre.plans import budgets, ingest, maintenance, publishing
 from cuadre.plans.inbox import Inbox
@@ -108,6 +109,12 @@ def delete_months(spark: SparkSession, args: Arguments) -> DataFrame:
     return report.where(report.libro_id == args.book)
 
 
+def verify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the months that a load left unfinished. Running that load again mends them."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    return unreconciled_months(warehouse.entry_tables(), warehouse.read("month_sources"))
+
+
 def repair(spark: SparkSession, args: Arguments) -> DataFrame:
     """Remove the older loads of months that hold several."""
     return maintenance.repair_double_loads(Warehouse.open(spark, args.warehouse))
@@ -191,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("book", type=int)
     options.add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
 
+    add(verify, "warehouse")
     add(repair, "warehouse")
     add(backfill_tags, "warehouse")
     add(reshard, "warehouse").add_argument("shards", type=int)

@@ -1,3 +1,3 @@
-SELECT libro_id, anio, mes, uploaded_at, object_name, upload_id
+SELECT libro_id, anio, mes, uploaded_at, object_name, upload_id, n_rows
 FROM {{month_versions}} JOIN (SELECT DISTINCT * FROM upload_events) USING (upload_id, libro_id)
 WHERE is_current

@@ -27,8 +27,9 @@ def touched_months(verdicts: DataFrame) -> DataFrame:
 
 
 def month_winners(claims: DataFrame) -> DataFrame:
-    """Per book and month, the highest-ranking of the uploads that claim it."""
-    return claims.groupBy(*BOOK_MONTH).agg(F.max(rank()).alias("best")).select(*BOOK_MONTH, "best.*")
+    """Per book and month, the highest-ranking of the uploads that claim it, with its ``n_rows`` there."""
+    best = F.max(F.struct(*RANK, "n_rows")).alias("best")
+    return claims.groupBy(*BOOK_MONTH).agg(best).select(*BOOK_MONTH, "best.*")
 
 
 def pending_months(events: DataFrame, export_rows: DataFrame) -> DataFrame:

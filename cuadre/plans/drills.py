@@ -43,14 +43,19 @@ class PartlyDownWarehouse(Warehouse):
         return _UnreachableTable(self.spark, table.path, table.layout) if name == self._unreachable else table
 
 
-def restart_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
-    """Let a load die with the ledger changed and the driving log not, then restart it from storage."""
+def interrupt_load(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> None:
+    """Let a load die with the ledger and the mood diary changed, and the driving log not."""
     try:
         ingest_export_rows(PartlyDownWarehouse(warehouse, "kilometraje"), events, export_rows)
     except StorageOutage as outage:
-        log.warning("the load stopped between its table writes (%s); restarting it", outage)
+        log.warning("the load stopped between its table writes: %s", outage)
     else:
         raise RuntimeError("the load did not report the storage failure")
+
+
+def restart_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
+    """Interrupt a load, then start it again with nothing but its input and what is in storage."""
+    interrupt_load(warehouse, events, export_rows)
     return ingest_export_rows(Warehouse.open(warehouse.spark, warehouse.location), events, export_rows)
 
 

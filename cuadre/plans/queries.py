@@ -5,6 +5,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.audits.loads import unreconciled_months
 from cuadre.operators.joins import lookup, rows_within
 from cuadre.operators.routing import stack_tables
 from cuadre.operators.validation import judge_uploads, judge_workbooks
@@ -64,6 +65,13 @@ def ingest_restart_after_failure(spark: SparkSession, snapshot: str) -> DataFram
     return month_totals(warehouse.entry_tables())
 
 
+def find_unfinished_months(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Let a load die between its table writes; the months that reconciliation then finds to be wrong."""
+    warehouse = restore_warehouse(spark, snapshot, *ENTRY_TABLES)
+    drills.interrupt_load(warehouse, *read_tables(spark, snapshot, *_STAGED))
+    return unreconciled_months(warehouse.entry_tables(), warehouse.read("month_sources"))
+
+
 def ingest_concurrent_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load through several handlers at once while a report reads; totals per table and month afterwards."""
     warehouse = restore_warehouse(spark, snapshot, *ENTRY_TABLES)

@@ -1,0 +1,12 @@
+-- The load has reached the ledger and the mood diary, but not the driving log.
+WITH entries AS (
+    FROM {{ingest_export_rows}} WHERE tabla <> 'kilometraje'
+    UNION ALL BY NAME FROM kilometraje
+)
+SELECT winner.libro_id, anio, mes, upload_id, n_rows AS rows_uploaded, count(fecha) AS rows_stored,
+       count(*) FILTER (fecha_carga <> valid_from - INTERVAL 5 HOUR) > 0 AS has_other_loads
+FROM {{month_versions}} winner
+LEFT JOIN entries ON entries.libro_id = winner.libro_id AND year(fecha) = anio AND month(fecha) = mes
+WHERE is_current
+GROUP BY ALL
+HAVING has_other_loads OR rows_stored <> rows_uploaded

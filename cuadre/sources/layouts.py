@@ -13,9 +13,10 @@ LAYOUTS = {
         for name, columns in schemas.ENTRY_TABLES.items()
     },
     "presupuesto": Layout(schemas.BUDGET, by_columns("fecha"), sort_by=["categoria", "libro_id"]),
-    # The upload that each loaded month came from.
+    # The upload that each loaded month came from, and how many rows it brought.
     "month_sources": Layout(
-        joined(_BOOK_MONTH, schema(uploaded_at=TIMESTAMP, object_name=STRING, upload_id=LONG)), by_columns("anio")
+        joined(_BOOK_MONTH, schema(uploaded_at=TIMESTAMP, object_name=STRING, upload_id=LONG, n_rows=LONG)),
+        by_columns("anio"),
     ),
     "rejected_uploads": Layout(schemas.UPLOAD_STATUS, by_month("uploaded_at")),
     "quarantined_rows": Layout(

@@ -46,6 +46,7 @@ def test_from_upload_to_report(run, result, tmp_path, capsys):
     assert rows_of(result("close", landing, warehouse), "n_rows", "reloaded", "over_budget") == [(1, True, 0)]
     assert rows_of(result("query", "budget_rollover", warehouse), "carry_out") == [(355,)]
     assert rows_of(result("sql", warehouse, "SELECT posicion FROM claves", "--tag-sheets", sheets)) == [("comida",)]
+    assert result("verify", warehouse).num_rows == 0
     assert result("repair", warehouse).num_rows == result("backfill-tags", warehouse).num_rows == 0
     assert rows_of(result("delete-months", warehouse, 7, "2024-01", "2024-02"), "rows_deleted") == [(1,)]
     assert rows_of(result("sql", warehouse, "SELECT count(*) AS n FROM historico")) == [(0,)]

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark import TaskContext
 
+from cuadre.audits.loads import unreconciled_months
 from cuadre.operators.routing import stack_tables
 from cuadre.plans import maintenance
 from cuadre.plans.drills import PartlyDownWarehouse, StorageOutage
@@ -96,8 +97,10 @@ def test_a_load_that_dies_between_writes_is_finished_by_running_it_again(spark,
     with pytest.raises(StorageOutage):
         ingest_export_rows(PartlyDownWarehouse(warehouse, unreachable), *staged(spark, second))
     assert amounts(warehouse.entry_tables()) == [[1, 2] if name == unreachable else [1, 7] for name in ENTRY_TABLES]
+    assert rows_of(unreconciled_months(warehouse.entry_tables(), warehouse.read("month_sources")), "mes") == [(2,)]
     load(second)
     assert amounts(warehouse.entry_tables()) == [[1, 7]] * 3
+    assert unreconciled_months(warehouse.entry_tables(), warehouse.read("month_sources")).isEmpty()
 
 
 def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, load):
