@@ -68,17 +68,22 @@ def stream_budget_alerts(
         months = batch.select("libro_id", *period()).distinct()
         limits = monthly_budgets(rows_within(budgets.where(F.col("presupuesto") > 0), months))
         with cached(daily_spending(batch).withColumn("month", month_start()).join(limits, ENVELOPE)) as added:
-            stored = spending.read(near=added).withColumnRenamed("spent", "before")
-            spent = (
-                F.when(F.col("before").isNull(), F.col("spent"))
-                .when(F.col("batch_id") < batch_id, F.col("before") + F.col("spent"))
-                .otherwise(F.col("before"))
-            )
-            sums = added.join(stored, _DAY, "left").withColumns({"spent": exact(spent), "batch_id": F.lit(batch_id)})
-            spending.merge(sums, _DAY, added)
-
+            spending.merge(_accumulate(spending.read(near=added), added, batch_id), _DAY, added)
             touched = added.select(*ENVELOPE, "presupuesto").distinct()
             raised = budget_alerts(spending.read(near=added), touched, thresholds)
             alerts.merge(raised, [*BOOK_MONTH, "categoria"], with_period(added))
 
     return for_each_batch(entries, update, checkpoint, interval)
+
+
+def _accumulate(stored: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    """The new sums of the days in ``added``. A sum that already holds this batch stays as it is."""
+    before, last_batch = F.col("before"), F.col("batch_id")
+    spent = (
+        F.when(before.isNull(), F.col("spent"))
+        .when(last_batch < batch_id, before + F.col("spent"))
+        .when(last_batch == batch_id, before)
+        .otherwise(F.raise_error("budgeted_spending is ahead of the checkpoint; clear the table to start afresh"))
+    )
+    both = added.join(stored.withColumnRenamed("spent", "before"), _DAY, "left")
+    return both.withColumns({"spent": exact(spent), "batch_id": F.lit(batch_id)})

@@ -99,10 +99,16 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    chosen = []
+
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "rows")
+        scratch_folder(session("yarn"), "rows")
+    assert scratch_folder(session("local[2]"), "rows").startswith(*chosen)
 
 
 def test_tuning_respects_and_restores_the_users_settings(spark):

@@ -119,6 +119,9 @@ def test_a_replayed_batch_counts_once_and_a_late_row_revises_the_alert(spark, wa
     deliver(ledger_of(spark, entry("2024-01-03", "ocio", 85)), job)
     assert alerts() == [(80, date(2024, 1, 3), 85), (100, date(2024, 1, 20), 165)]
 
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        deliver(half, lambda stream, checkpoint: job(stream, f"{checkpoint}-lost"))
+
 
 def test_a_repeat_is_recognised_across_a_failure(spark, warehouse, deliver):
     job = partial(stream_upload_activity, warehouse=warehouse)
