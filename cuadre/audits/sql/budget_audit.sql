@@ -1,3 +1,4 @@
+-- Budget rows that multiply spending, match nothing, or make reports disagree.
 WITH checked AS (
     SELECT *, try_cast(regexp_extract(year_text, '^ *(\d+) *$', 1) AS BIGINT) AS y,
            try_cast(regexp_extract(month_text, '^ *(\d+) *$', 1) AS BIGINT) AS m,

@@ -1,3 +1,4 @@
+-- Per book, the number of ledger rows with each kind of defect.
 SELECT libro_id, count(*) AS n_rows,
        count(*) FILTER (fecha IS NULL) AS n_undated,
        count(*) FILTER (importe_soles IS NULL) AS n_no_amount,

@@ -1,5 +1,7 @@
+-- Stretches of months that a book never uploaded.
 WITH steps AS (
-    SELECT libro_id, lag(fecha) OVER (PARTITION BY libro_id ORDER BY fecha) AS last_date_before, fecha AS first_date_after
+    SELECT libro_id, lag(fecha) OVER (PARTITION BY libro_id ORDER BY fecha) AS last_date_before,
+           fecha AS first_date_after
     FROM {{stored_entries}} WHERE fecha IS NOT NULL
 )
 SELECT libro_id, last_day(last_date_before) + 1 AS first_missing,

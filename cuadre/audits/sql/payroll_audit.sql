@@ -1,3 +1,4 @@
+-- Payroll months whose hourly pay is missing or cannot be right.
 WITH months AS (
     SELECT *, row_number() OVER (PARTITION BY libro_id ORDER BY fecha DESC NULLS LAST) = 1 AS is_fallback
     FROM {{hourly_pay}}

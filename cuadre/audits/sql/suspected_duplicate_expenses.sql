@@ -1,3 +1,4 @@
+-- Expenses that were probably typed more than once.
 WITH expenses AS (
     SELECT libro_id, cuenta, lower(nota) AS nota, importe_soles, fecha,
            fecha - lag(fecha) OVER (PARTITION BY libro_id, cuenta, lower(nota), importe_soles ORDER BY fecha) AS gap

@@ -45,8 +45,10 @@ def tag_kind(key: Column) -> Column:
 
 
 def word_after_key(comment: Column) -> Column:
+    """The first word after the key of a tagged comment."""
     return F.regexp_extract(comment, rf"{_KEY}([^{WHITE_SPACE_CLASS}]++)", 2)
 
 
 def line_after_key(comment: Column) -> Column:
+    """What follows the key of a tagged comment, up to the next line feed."""
     return F.regexp_extract(comment, rf"{_KEY}([^\n]++)", 2)

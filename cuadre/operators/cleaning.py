@@ -26,6 +26,7 @@ def rename_columns(raw: DataFrame) -> DataFrame:
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
+    """Turn the text in ``fecha`` into a date, dropping the time of day."""
     return rows.withColumn("fecha", export_date("fecha"))
 
 

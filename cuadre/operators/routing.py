@@ -19,10 +19,12 @@ def destination(account: str = "cuenta") -> Column:
 
 
 def ledger_projection(entries: DataFrame) -> DataFrame:
+    """The ledger's columns, in their declared order."""
     return entries.select(*schemas.LEDGER.names)
 
 
 def side_projection(entries: DataFrame) -> DataFrame:
+    """A side table's columns: those of the ledger without currency details and days worked."""
     return entries.select(*schemas.SIDE_TABLE.names)
 
 

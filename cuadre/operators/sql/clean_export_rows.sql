@@ -1,3 +1,4 @@
+-- Export rows with ledger names, dates, trimmed text, account currency and exchange rate.
 WITH stripped AS (
     SELECT *, [regexp_replace(cell, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
                FOR cell IN [categoria, subcategorias, nota, ingreso_gasto, descripcion]] AS texts

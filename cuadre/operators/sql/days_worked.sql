@@ -1,3 +1,4 @@
+-- The comments that state days worked, with the number if it can be read.
 WITH folded AS (
     SELECT row_id, upload_id, lower(replace(descripcion, 'í', 'i')) AS comment FROM export_rows
 ), remainders AS (

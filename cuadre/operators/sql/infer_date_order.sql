@@ -1,3 +1,4 @@
+-- Dates recovered from uploads that were written day first or month first.
 WITH slashed AS (
     SELECT row_id, upload_id, regexp_extract(segun_un_periodo, '^(\d{1,2})/(\d{1,2})/(\d{4})', ['a', 'b', 'y']) AS part
     FROM export_rows WHERE regexp_matches(segun_un_periodo, '^\d{1,2}/\d{1,2}/\d{4}( |$)')
@@ -7,7 +8,8 @@ WITH slashed AS (
            try_cast(concat_ws('-', part.y, part.a, part.b) AS DATE) AS month_first
     FROM slashed
 ), judged AS (
-    SELECT *, bool_and(day_first IS NOT NULL) OVER upload AS by_day, bool_and(month_first IS NOT NULL) OVER upload AS by_month
+    SELECT *, bool_and(day_first IS NOT NULL) OVER upload AS by_day,
+           bool_and(month_first IS NOT NULL) OVER upload AS by_month
     FROM readings WINDOW upload AS (PARTITION BY upload_id)
 )
 SELECT row_id, upload_id,

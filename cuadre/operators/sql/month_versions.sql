@@ -1,3 +1,4 @@
+-- Which upload supplied each month, how late it came and which version is current.
 WITH claims AS (
     SELECT libro_id, year(fecha) AS anio, month(fecha) AS mes, upload_id, uploaded_at, object_name, count(*) AS n_rows
     FROM {{clean_export_rows}} JOIN (SELECT DISTINCT * FROM upload_events) USING (upload_id)

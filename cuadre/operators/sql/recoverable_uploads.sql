@@ -1,3 +1,4 @@
+-- The uploads with slashed dates, and the verdict that each gets once those are recovered.
 WITH slashed AS {{infer_date_order}},
 recovered AS (
     SELECT export_rows.* REPLACE (coalesce(fecha::VARCHAR, segun_un_periodo) AS segun_un_periodo)

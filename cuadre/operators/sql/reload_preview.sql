@@ -1,3 +1,4 @@
+-- What each pending upload would do to each table.
 WITH sides AS (
     SELECT tabla, libro_id, fecha, importe_soles::DECIMAL(30, 9) AS soles, false AS is_new FROM {{stored_entries}}
     UNION ALL SELECT tabla, libro_id, fecha, importe_soles::DECIMAL(30, 9), true FROM {{incoming_entries}}

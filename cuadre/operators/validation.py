@@ -19,6 +19,7 @@ WORKBOOK_SUFFIX = ".xlsx"
 
 
 def is_workbook_name() -> Column:
+    """Case matters: ``.XLSX`` is not taken for a workbook."""
     return F.col("object_name").endswith(WORKBOOK_SUFFIX)
 
 

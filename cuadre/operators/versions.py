@@ -18,6 +18,7 @@ RANK = ["uploaded_at", "object_name", "upload_id"]
 
 
 def rank() -> Column:
+    """The later upload ranks higher; ties go to the greater name by code point, then to the greater id."""
     return F.struct(*RANK)
 
 

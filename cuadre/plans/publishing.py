@@ -73,6 +73,7 @@ def view_control_totals(spark: SparkSession) -> DataFrame:
 
 
 def store_income_summary(warehouse: Warehouse) -> None:
+    """Store the income summary of the whole ledger."""
     warehouse.table("income_summary").overwrite(income_summary(warehouse.read("historico")))
 
 
@@ -90,6 +91,7 @@ def refresh_income_summary(warehouse: Warehouse, reloaded: DataFrame) -> DataFra
 
 
 def store_budget_report(warehouse: Warehouse, budgets: DataFrame) -> None:
+    """Store spending against ``budgets`` for the whole ledger."""
     warehouse.table("budget_vs_actual").overwrite(budget_vs_actual(warehouse.read("historico"), budgets))
 
 

@@ -1,3 +1,4 @@
+-- Create and fill the four tables, then query them by name for totals per year.
 SELECT tabla, year(fecha) AS anio, count(*) AS n_rows, count(DISTINCT libro_id) AS n_books,
        min(fecha) AS first_date, max(fecha) AS last_date, coalesce(sum(amount::DECIMAL(30, 9)), 0)::DOUBLE AS total
 FROM (

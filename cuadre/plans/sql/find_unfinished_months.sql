@@ -1,3 +1,4 @@
+-- Let a load die between its table writes; the months that reconciliation then finds to be wrong.
 -- The load has reached the ledger and the mood diary, but not the driving log.
 WITH entries AS (
     FROM {{ingest_export_rows}} WHERE tabla <> 'kilometraje'

@@ -1,2 +1,3 @@
+-- Load through several handlers at once while a report reads; totals per table and month afterwards.
 -- Handlers that run at once leave what a single load does.
 SELECT * FROM {{loaded_month_totals}}

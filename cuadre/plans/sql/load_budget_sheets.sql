@@ -1,3 +1,4 @@
+-- Append the budget sheets to the budget table; all its rows afterwards.
 SELECT * FROM presupuesto
 UNION ALL
 SELECT libro_id, fecha, coalesce(year_text, year(fecha)::VARCHAR), coalesce(month_text, month(fecha)::VARCHAR),

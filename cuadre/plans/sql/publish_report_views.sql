@@ -1,3 +1,4 @@
+-- Publish the seven report views; control totals from each.
 SELECT view_name, libro_id, count(*) AS n_rows, count(*) - count(measure) AS n_null,
        coalesce(sum(measure::DECIMAL(30, 9)), 0)::DOUBLE AS total
 FROM (

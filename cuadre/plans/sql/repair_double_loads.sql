@@ -1,3 +1,4 @@
+-- Remove the older loads of months that hold several; what was removed.
 WITH dated AS (
     SELECT *, max(fecha_carga) OVER (PARTITION BY libro_id, date_trunc('month', fecha)) AS kept_load,
            fecha_carga < kept_load AS stale

@@ -1,3 +1,4 @@
+-- Merge the budget sheets into the budget table; every budget with what happened to it.
 WITH sheet AS (
     SELECT libro_id, date_trunc('month', fecha)::DATE AS first_day, upper(categoria) AS categoria,
            arg_max(presupuesto, row_no) AS latest

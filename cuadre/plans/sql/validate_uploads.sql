@@ -1,3 +1,4 @@
+-- Whether each staged upload may be loaded, and why not. The rows of rejects are quarantined.
 WITH faults AS (
     SELECT cleaned.upload_id, count(*) AS n_rows,
            count(*) FILTER (fecha IS NULL) AS n_bad_dates, count(*) FILTER (NOT is_valid) AS n_bad_days,

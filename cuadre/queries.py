@@ -35,6 +35,7 @@ def sql_definitions() -> dict[str, str]:
         for folder in folders
         if folder.is_dir()
         for file in folder.iterdir()
+        if file.name.endswith(".sql")
     }
 
     def expanded(name: str) -> str:

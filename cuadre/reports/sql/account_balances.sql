@@ -1,3 +1,4 @@
+-- Each account's daily running balance in its own currency.
 WITH days AS (
     SELECT libro_id, cuenta, moneda_nativo, fecha,
            sum(if(ingreso_gasto = 'Ingreso', importe_nativo::DECIMAL(30, 9), 0)) AS paid_in,

@@ -1,3 +1,4 @@
+-- Running spending and share of budget used, accumulated per month number.
 WITH days AS (
     SELECT expense.libro_id, expense.fecha, expense.categoria, budget.presupuesto, sum(soles) AS soles
     FROM {{exact_ledger}} expense

@@ -1,3 +1,4 @@
+-- Unspent budget carried from month to month.
 WITH RECURSIVE months AS (
     SELECT libro_id, categoria, first_day, largest, coalesce(soles, 0) AS paid,
            largest::DECIMAL(30, 9) - coalesce(soles, 0) AS surplus,
@@ -9,6 +10,7 @@ WITH RECURSIVE months AS (
     SELECT months.*, greatest(carried.brought + carried.surplus, 0)
     FROM carried JOIN months USING (libro_id, categoria) WHERE months.step = carried.step + 1
 )
-SELECT libro_id, categoria, first_day AS fecha, largest AS presupuesto, paid::DOUBLE AS spent, brought::DOUBLE AS carry_in,
+SELECT libro_id, categoria, first_day AS fecha, largest AS presupuesto, paid::DOUBLE AS spent,
+       brought::DOUBLE AS carry_in,
        greatest(brought + surplus, 0)::DOUBLE AS carry_out, greatest(-brought - surplus, 0)::DOUBLE AS overrun
 FROM carried

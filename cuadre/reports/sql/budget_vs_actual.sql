@@ -1,3 +1,4 @@
+-- Each category's monthly spending beside its budget.
 SELECT expense.libro_id, first_day AS fecha, expense.categoria,
        sum(soles)::DOUBLE AS gasto_acumulado_mes, max(budget.presupuesto) AS presupuesto
 FROM {{exact_ledger}} expense

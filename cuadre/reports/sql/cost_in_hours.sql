@@ -1,3 +1,4 @@
+-- Every expense in hours of work, falling back to the latest hourly pay.
 WITH pay AS {{hourly_pay}},
 latest AS (SELECT DISTINCT ON (libro_id) * FROM pay ORDER BY libro_id, fecha DESC NULLS LAST),
 rated AS (

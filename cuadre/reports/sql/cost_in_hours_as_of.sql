@@ -1,3 +1,4 @@
+-- Every expense in hours of work, at the hourly pay known at its time.
 WITH rates AS (
     SELECT libro_id, date_trunc('month', fecha)::DATE AS rate_month, pago_por_hora
     FROM {{hourly_pay}} WHERE fecha IS NOT NULL AND pago_por_hora > 0

@@ -1,5 +1,7 @@
+-- Monthly transport spending per kilometre of the driving log.
 WITH trips AS (
-    SELECT libro_id, date_trunc('month', fecha)::DATE AS first_day, count(*) AS n_trips, sum(importe_soles::DECIMAL(30, 9))::DOUBLE AS km
+    SELECT libro_id, date_trunc('month', fecha)::DATE AS first_day, count(*) AS n_trips,
+           sum(importe_soles::DECIMAL(30, 9))::DOUBLE AS km
     FROM kilometraje WHERE fecha IS NOT NULL AND importe_soles > 0 GROUP BY ALL
 ), transport AS (
     SELECT libro_id, first_day, sum(soles) AS paid, sum(soles) FILTER (subcategoria = 'Combustible') AS fuel

@@ -1,3 +1,4 @@
+-- A gap-free table of daily exchange rates.
 WITH observed AS (
     SELECT upper(moneda_cambio) AS moneda, fecha AS observed_on, median(tipo_cambio) AS rate, count(*) AS n
     FROM historico WHERE fecha IS NOT NULL AND tipo_cambio > 0 AND upper(moneda_cambio) <> 'PEN' GROUP BY ALL

@@ -1,3 +1,4 @@
+-- Each month's net salary per hour worked.
 WITH months AS (
     SELECT libro_id, first_day, max(fecha) AS fecha,
            sum(if(categoria = 'Salario', soles, 0)) AS gross, sum(if(categoria <> 'Salario', soles, 0)) AS withheld,
@@ -14,6 +15,7 @@ WITH months AS (
 )
 SELECT libro_id, fecha, year(fecha) AS anio, month(fecha) AS mes,
        gross::DOUBLE AS bruto_mensual, withheld::DOUBLE AS descuentos, (gross - withheld)::DOUBLE AS neto_mensual,
-       days_paid::DOUBLE AS trabajo_mensual, working_days::DOUBLE AS trabajo_neto, (working_days * 8)::DOUBLE AS horas_trabajadas,
+       days_paid::DOUBLE AS trabajo_mensual, working_days::DOUBLE AS trabajo_neto,
+       (working_days * 8)::DOUBLE AS horas_trabajadas,
        round(rate, 2)::DOUBLE AS pago_por_hora, fecha_carga
 FROM worked

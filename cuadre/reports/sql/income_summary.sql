@@ -1,3 +1,4 @@
+-- Monthly gross income, deductions and net income, with the year's average.
 WITH months AS (
     SELECT libro_id, first_day,
            sum(if(categoria IN ('Salario', 'Freelance', 'Negocios'), soles, 0)) AS gross,

@@ -1,3 +1,4 @@
+-- Monthly spending per category, net of the refunds traced to it.
 WITH spending AS (
     SELECT libro_id, first_day, categoria, coalesce(sum(soles), 0) AS paid
     FROM {{exact_ledger}} WHERE ingreso_gasto = 'Gastos' GROUP BY ALL

@@ -1,7 +1,9 @@
+-- Monthly spending on one subcategory as a share of income.
 WITH months AS (
     SELECT libro_id, first_day,
            sum(if(ingreso_gasto = 'Ingreso' AND categoria <> 'Cuotas de terceros', soles, 0)) AS earned,
-           sum(if(ingreso_gasto = 'Gastos' AND subcategoria = 'Mujeres' AND categoria <> 'Préstamos', soles, 0)) AS spent
+           sum(if(ingreso_gasto = 'Gastos' AND subcategoria = 'Mujeres' AND categoria <> 'Préstamos', soles,
+               0)) AS spent
     FROM {{exact_ledger}} GROUP BY ALL
 ), shares AS (
     SELECT *, ((spent * 1_000_000_000)::HUGEINT * 1_000_000

@@ -1,3 +1,4 @@
+-- Money spent on and received from each tagged person, trip, project or property.
 WITH totals AS (
     SELECT libro_id, clave, valor, count(*) AS n_rows,
            coalesce(sum(soles) FILTER (ingreso_gasto = 'Gastos'), 0)::DOUBLE AS spent,

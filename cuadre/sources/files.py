@@ -38,6 +38,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob, if any does."""
     file_system, location = _hadoop(spark, pattern)
     found = file_system.globStatus(location)
     return found[len(found) - 1].getPath().toString() if found else None

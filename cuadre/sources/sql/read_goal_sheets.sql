@@ -1,3 +1,4 @@
+-- The goal budget sheets, with exact decimals and booleans.
 WITH readings AS (
     SELECT libro_id, row_no, cells,
            [CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

@@ -4,7 +4,8 @@ WITH sheets AS (
     UNION ALL SELECT 'goal', * FROM goal_sheets
     UNION ALL SELECT 'tag', * FROM tag_sheets
 ), split AS (
-    SELECT kind, libro_id, regexp_extract_all(csv_text || chr(10), '((?:"[^"]*"|[^"\r\n])*)(?:\r\n|\n|\r)', 1) AS records
+    SELECT kind, libro_id,
+           regexp_extract_all(csv_text || chr(10), '((?:"[^"]*"|[^"\r\n])*)(?:\r\n|\n|\r)', 1) AS records
     FROM sheets
 ), numbered AS (
     SELECT kind, libro_id, generate_subscripts(records, 1)::INTEGER AS row_no, unnest(records) AS record FROM split

@@ -40,10 +40,12 @@ class Layout:
 
 
 def by_month(day: str) -> dict[str, str]:
+    """Partitions for the calendar month of a date or time column."""
     return {"anio": f"year({day})", "mes": f"month({day})"}
 
 
 def by_columns(*names: str) -> dict[str, str]:
+    """Partitions for some of the table's own columns."""
     return {name: name for name in names}
 
 
@@ -71,6 +73,7 @@ class Table:
         self._shards = shards
 
     def version(self) -> Version:
+        """The current state, read from storage each time. Its number is 0 if the table was never written."""
         latest = files.last_matching(self.spark, f"{self.path}/_versions/*.json")
         return Version(**json.loads(files.read_text(self.spark, latest))) if latest else Version(shards=self._shards)
 

@@ -57,6 +57,7 @@ class Warehouse:
         return [name for name in LAYOUTS if self.table(name).version().number]
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's current rows; see :meth:`Table.read`."""
         return self.table(name).read(near)
 
     def entry_tables(self, near: DataFrame | None = None) -> dict[str, DataFrame]:
