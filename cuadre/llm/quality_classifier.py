@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from cuadre.operators.joins import lookup
 
 MAX_EXAMPLES = 20_000
 
-_HASHED_WORDS = 1 << 16
+_HASHED_TERMS = 1 << 16
 # Probabilities stay this far from 0 and 1, so that their odds exist.
 _MARGIN = 1e-6
 # A prior counts as at least and at most this many documents.
@@ -87,8 +87,9 @@ def shrink_by_site(scored: DataFrame, training_rate: float) -> DataFrame:
     sites = lookup(paths, hosts.select("host", n.alias("host_n"), good.alias("host_good")), ["host"], "left")
     host_n, host_good = F.col("host_n"), F.col("host_good")
     other_paths = posterior(overall, host_strength, host_good - good, host_n - n)
-    placed = lookup(scored, sites, ["host", "path"], "left").select(
-        *scored.columns,
+    rows = scored.select(F.struct("*").alias("row"), "host", "path", own)
+    placed = lookup(rows, sites, ["host", "path"], "left").select(
+        "row.*",
         posterior(overall, host_strength, host_good - own, host_n - 1).alias("host_score"),
         posterior(other_paths, path_strength, good - own, n - 1).alias("path_score"),
     )
@@ -106,20 +107,19 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_ex
 
 
 def _features(docs: DataFrame, carried: Column) -> DataFrame:
-    """``carried`` as ``row``, and ``features``: the text's signals on a log scale, and which words it holds."""
+    """``carried`` as ``row``, and ``features``: the words that the text holds and the levels its signals reach."""
     measured = text_signals(docs, carried)
     signals = F.col("signals")
-    rates = [
-        F.log((signals[name] + 0.5) / (signals.n_words + 1) + 0.02)
-        for name in measured.schema["signals"].dataType.names
-        if name != "n_words"
-    ]
-    shape = F.array(*rates, F.log(signals.n_words + 1) / 2, 20 / (signals.n_words + 10))
-    terms = F.regexp_extract_all(F.lower(F.concat_ws(" ", "words")), F.lit(r"\p{L}+"), 0)
-    parts = measured.select("row", array_to_vector(shape).alias("shape"), terms.alias("terms"))
-    hashed = HashingTF(inputCol="terms", outputCol="bag", numFeatures=_HASHED_WORDS, binary=True).transform(parts)
-    sized = hashed.withMetadata("shape", {"ml_attr": {"num_attrs": len(rates) + 2}})
-    return VectorAssembler(inputCols=["shape", "bag"], outputCol="features").transform(sized).select("row", "features")
+
+    def levels(name: str) -> Column:
+        amount = signals[name] if name == "n_words" else 32 * signals[name] / (signals.n_words + 1)
+        reached = F.sequence(F.lit(0), (3 * F.log1p(amount)).cast("int"))
+        return F.transform(reached, lambda level: F.concat_ws(" ", F.lit(name), level))
+
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "words")), F.lit(r"\p{L}+"), 0)
+    terms = F.concat(words, *map(levels, measured.schema["signals"].dataType.names))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    return hashing.transform(measured.select("row", terms.alias("terms"))).drop("terms")
 
 
 def _fit(examples: DataFrame) -> tuple[_Scorer, float]:
@@ -130,7 +130,7 @@ def _fit(examples: DataFrame) -> tuple[_Scorer, float]:
         return lambda rows, name: rows.withColumn(name, F.lit(rate)), rate
 
     penalty = 0.05 / math.sqrt(count)
-    regression = LogisticRegression(regParam=penalty, elasticNetParam=0.9, standardization=False, maxIter=40)
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=0.9, standardization=False, maxIter=30)
     model = regression.fit(examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
 
     def score(rows: DataFrame, name: str) -> DataFrame:
