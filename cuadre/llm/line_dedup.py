@@ -5,7 +5,7 @@ into one segment more than the edits allowed, so every near copy holds one of th
 it stood. Only the substrings at those few places are looked up, in an index by line length and segment.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import once
@@ -54,7 +54,7 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, tile_rows: int =
     The index holds hashes and ids only; texts are fetched just for the lines that share a segment.
     """
     members = _shared_segments(lines, max_edits)
-    suspects = lines.join(members.select("line_id").distinct(), "line_id", "left_semi")
+    suspects = lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id", "left_semi")
     suspects = checkpoint(suspects.select("line_id", "line", gram_sketch(F.col("line")).alias("sketch")), "suspects")
     sketched = lookup(members, suspects.select("line_id", F.length("line").alias("length"), "sketch"), ["line_id"])
     pairs = _candidates(checkpoint(sketched, "segment-members"), max_edits, tile_rows)
@@ -106,11 +106,19 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return checkpoint(removals, "removed-lines")
 
 
-def _segment_key(segment: int, max_edits: int, shorter_by: int = 0, shift: int = 0) -> Column:
-    """The index key of a segment of a line ``shorter_by`` code points shorter, were it found here at ``shift``."""
-    length = F.col("length") - shorter_by
-    start, end = (F.floor(length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.substr("line", start + (shift + 1), end - start))
+def _segment_keys(lines: DataFrame, max_edits: int, lookups: list[tuple[int, int, int]]) -> DataFrame:
+    """``(key, line_id, indexed)`` for each line and each ``(segment, gap, shift)``.
+
+    The key is that of the segment of a line ``gap`` code points shorter, were it found here moved by ``shift``.
+    With neither gap nor shift it is the line's own, ``indexed``. In UTF-32 a substring needs no scan to its start.
+    """
+    places = ", ".join(f"({segment}L AS segment, {gap} AS gap, {shift} AS shift)" for segment, gap, shift in lookups)
+    encoded = lines.select("line_id", F.encode("line", "UTF-32").alias("points"))
+    length, segment = F.shiftright(F.length("points"), 2) - F.col("gap"), F.col("segment")
+    start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
+    key = F.xxhash64(length, segment, F.substr("points", 4 * (start + F.col("shift")) + 1, 4 * (end - start)))
+    placed = encoded.selectExpr("*", f"inline(array({places}))")
+    return placed.select(key.alias("key"), "line_id", F.expr("gap = 0 AND shift = 0").alias("indexed"))
 
 
 def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -118,19 +126,17 @@ def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
 
     Some matching segment has no more edits to its left than segments, nor to its right, which bounds its shift.
     """
-    measured = lines.select("line_id", "line", once(F.length("line").cast("long"), "length"))
     segments = range(max_edits + 1)
-    keys = F.array(*(_segment_key(segment, max_edits) for segment in segments))
-    index = measured.select("line_id", F.explode(keys).alias("key")).groupBy("key").agg(F.min("line_id").alias("owner"))
-
+    own = _segment_keys(lines, max_edits, [(segment, 0, 0) for segment in segments])
+    index = own.groupBy("key").agg(F.min("line_id").alias("owner"))
     probes = [
-        F.struct(_segment_key(segment, max_edits, gap, shift).alias("key"), F.lit(gap == shift == 0).alias("indexed"))
+        (segment, gap, shift)
         for gap in range(max_edits + 1)
         for segment in segments
         for shift in range(-segment, segment + 1)
         if abs(gap - shift) <= max_edits - segment
     ]
-    hits = lookup(measured.select("line_id", F.inline(F.array(*probes))), index, ["key"])
+    hits = lookup(_segment_keys(lines, max_edits, probes), index, ["key"], "left")
     hits = checkpoint(hits.where("line_id != owner"), "segment-hits")
     owners = hits.select("key", "owner", F.lit(True)).distinct()
     return hits.select("key", "line_id", "indexed").union(owners)
