@@ -1,24 +1,27 @@
 """Byte-level BPE encoding through a table of distinct words, and decoding through a join to the pieces.
 
-Spark splits the texts into words, each distinct word of the corpus is encoded once, and a join brings the
-ids back. Joining every occurrence would shuffle many times the corpus, with "the" as a hot key. So documents
-are first packed into blocks that list each of their words once and keep, for every position in a text, its
-slot in that list. Only the lists take part in the join, and no word has more than one row per block.
+Spark splits the texts into words, gathers a table of the distinct words with the places that need them, encodes
+each once, and joins the ids back. Listing every occurrence would shuffle many times the corpus, with "the" as a
+hot key. So documents are first packed into blocks that list each of their words once and keep, for every
+position in a text, its slot in that list. A word's places are then its slots, one per block at most.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import once
 from cuadre.llm.arrays import as_lists, bounded_slices, list_lengths, offsets_of, run_sums
 from cuadre.llm.corpus import text_or_empty
 from cuadre.llm.vocabularies import ByteLevelVocabulary
@@ -26,9 +29,12 @@ from cuadre.runtime import fan_out, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 8_000_000
 
+# A word has one row in the table for each so many input partitions, which bounds the places in a row.
+_PARTITIONS_PER_ROW = 4096
 _WORDS_AT_ONCE = 1 << 18
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | Path, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -41,17 +47,17 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, block_words: int = BLOC
     # Sorting makes a task that is run again cut the same blocks, in whatever order its rows arrive.
     texts = docs.select("doc_id", text_or_empty().alias("text")).sortWithinPartitions("doc_id", "text")
     split = texts.select("doc_id", vocabulary.words(F.col("text")).alias("words"))
-    blocks = split.mapInArrow(partial(_pack, block_words=block_words), "block long, words binary, documents binary")
-    blocks = fan_out(blocks, "block")
+    pack = partial(_pack, block_words=block_words)
+    blocks = fan_out(split.mapInArrow(pack, "block long, salt int, words binary, documents binary"), "block")
 
-    listed = blocks.mapInArrow(_list_words, "home long, slot int, word string")
-    encoded = listed.join(word_table(listed, vocabulary), "word", "left").drop("word")
+    table = word_table(blocks.mapInArrow(_list_words, "word string, salt int, home long, slot int"), vocabulary)
+    bundles = table.select("ids", F.inline("places")).mapInArrow(_bundle, "home long, bundle binary")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    return blocks.groupBy("block").cogroup(encoded.groupBy("home")).applyInArrow(_place_ids, schema)
+    return blocks.groupBy("block").cogroup(bundles.groupBy("home")).applyInArrow(_place_ids, schema)
 
 
-def word_table(words: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``ids``. The table grows with the corpus and is never collected."""
+def word_table(listed: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
+    """Each distinct ``word`` with its ``places`` and ``ids``. The table grows with the corpus and is never collected."""
 
     @F.arrow_udf("array<int>")
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -59,7 +65,8 @@ def word_table(words: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
         for batch in batches:
             yield pa.array(encode(batch.to_pylist()), pa.list_(pa.int32()))
 
-    return words.select("word").distinct().withColumn("ids", merge("word"))
+    places = F.collect_list(F.struct("home", "slot")).alias("places")
+    return fan_out(listed, "word", "salt").groupBy("word", "salt").agg(places).withColumn("ids", merge("word"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str | Path) -> DataFrame:
@@ -67,16 +74,17 @@ def decode_ids(encoded: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     Special tokens are spelled out. Null and unknown ids are skipped, bytes that are not UTF-8 read as U+FFFD,
     and a null or empty list gives an empty text. The pieces are as many as the vocabulary, so they are
-    broadcast, and a document's tokens pass through the join in order without leaving their task.
+    broadcast, and a document's tokens pass through the join in order without leaving their task. The other
+    columns ride along as JSON on the first token, because a nested column would cost every token dearly.
     """
-    rest = encoded.drop("text").withColumn("text", F.lit(""))
-    rows = rest.select(F.struct("*").dropFields("ids").alias("row"), "ids")
+    others = encoded.drop("ids", "text").schema
+    row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others.names))
+    rows = encoded.select(once(F.to_json(row, _EXACT_JSON), "row"), "ids")
     tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
     joined = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row"))
-    pieces = joined.select(opening.alias("opening"), F.coalesce("piece", F.lit(b"")).alias("piece"))
-    spelled = pieces.mapInArrow(_spell, rows.select("row", F.lit("").alias("text")).schema)
-    return spelled.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
+    spelled = joined.select(opening.alias("opening"), "piece").mapInArrow(_spell, "row string, text string")
+    return spelled.select(F.from_json("row", others, _EXACT_JSON).alias("row"), "text").select("row.*", "text")
 
 
 def piece_table(spark: SparkSession, tokenizer: str | Path) -> DataFrame:
@@ -96,43 +104,75 @@ def ids_digest(ids: Column | str) -> Column:
     return sha256(ids)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.Table]:
+def _regrouped(
+    batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.Table], np.ndarray], limit: int
+) -> Iterator[pa.Table]:
+    """The same rows in tables whose ``sizes`` sum to ``limit`` at most, however they were batched."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        docs = pa.Table.from_batches([*waiting, batch])
-        *full, last = bounded_slices(list_lengths(docs["words"]) + 1, block_words)
-        yield from (docs[run] for run in full)
-        waiting = docs[last].to_batches()
+        rows = pa.Table.from_batches([*waiting, batch])
+        *full, last = bounded_slices(sizes(rows), limit)
+        yield from (rows[run] for run in full)
+        waiting = rows[last].to_batches()
     if waiting:
         yield pa.Table.from_batches(waiting)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
-    for number, docs in enumerate(_blocks(batches, block_words)):
-        coded = docs["words"].combine_chunks().flatten().dictionary_encode()
-        # With the commonest words in the first slots, the upper bytes of a slot compress to almost nothing.
-        by_count = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
-        slots = pa.array(np.argsort(by_count), pa.int32()).take(coded.indices)
-        words = _compressed({"word": coded.dictionary.take(by_count)})
-        documents = _compressed({"doc_id": docs["doc_id"], "slots": as_lists(slots, list_lengths(docs["words"]))})
-        # The name depends on the word list, so that ids can never be placed in a block they were not made for.
-        name = hashlib.sha256(f"{TaskContext.get().partitionId()} {number} ".encode() + words).digest()
-        block = pa.array([int.from_bytes(name[:8], signed=True)], pa.int64())
-        yield pa.record_batch({"block": block, "words": [words], "documents": [documents]})
+    blocks = _regrouped(batches, lambda docs: list_lengths(docs["words"]) + 1, block_words)
+    yield from starmap(_block, enumerate(blocks))
+    # The worker lives on beside those of later stages.
+    pa.default_memory_pool().release_unused()
+
+
+def _block(number: int, docs: pa.Table) -> pa.RecordBatch:
+    coded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
+    # With the commonest words in the first slots, the upper bytes of a slot compress to almost nothing.
+    by_count = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
+    slots = pa.array(np.argsort(by_count), pa.int32()).take(coded.indices)
+    words = _compressed({"word": coded.dictionary.take(by_count)})
+    documents = _compressed({"doc_id": docs["doc_id"], "slots": as_lists(slots, list_lengths(docs["words"]))})
+    # The name depends on the word list, so that ids can never be placed in a block they were not made for.
+    partition = TaskContext.get().partitionId()
+    name = hashlib.sha256(f"{partition} {number} ".encode() + words).digest()
+    block, salt = np.frombuffer(name[:8], np.int64), np.int32([partition // _PARTITIONS_PER_ROW])
+    return pa.record_batch({"block": block, "salt": salt, "words": [words], "documents": [documents]})
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, packed in zip(batch["block"], batch["words"]):
+        for block, salt, packed in zip(batch["block"], batch["salt"], batch["words"]):
             words = _expanded(packed)["word"].combine_chunks()
-            slots = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"home": pa.repeat(block, len(words)), "slot": slots, "word": words})
-
-
-def _place_ids(block: pa.Table, encoded: pa.Table) -> pa.Table:
-    if len(block) != 1 or len(encoded) != len(_expanded(block["words"][0])):
+            shared = {"salt": pa.repeat(salt, len(words)), "home": pa.repeat(block, len(words))}
+            yield pa.record_batch({"word": words, **shared, "slot": np.arange(len(words), dtype=np.int32)})
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the ids home in compressed bundles: a count, as many slots, their numbers of ids, and the ids."""
+    for rows in _regrouped(batches, lambda words: list_lengths(words["ids"]), 4 * _WORDS_AT_ONCE):
+        rows = rows.sort_by([("home", "ascending"), ("slot", "ascending")])
+        homes, starts, counts = np.unique(rows["home"], return_index=True, return_counts=True)
+        bundles = []
+        for own in map(rows.slice, starts, counts):
+            parts = [[len(own)], np.diff(own["slot"], prepend=0), list_lengths(own["ids"]), pc.list_flatten(own["ids"])]
+            bundles.append(zstandard.compress(np.concatenate(parts).astype("<i4").tobytes()))
+        yield pa.record_batch({"home": homes, "bundle": bundles})
+
+
+def _ids_by_slot(bundles: pa.ChunkedArray) -> pa.ListArray:
+    slots, ids = [np.empty(0, int)], [pa.array([], pa.list_(pa.int32()))]
+    for bundle in bundles:
+        numbers = np.frombuffer(zstandard.decompress(bundle.as_py()), "<i4")
+        steps, lengths, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
+        slots.append(np.cumsum(steps))
+        ids.append(as_lists(values, lengths))
+    return pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
+
+
+def _place_ids(block: pa.Table, bundles: pa.Table) -> pa.Table:
+    ids_by_slot = _ids_by_slot(bundles["bundle"])
+    if len(block) != 1 or len(ids_by_slot) != len(_expanded(block["words"][0])):
         raise RuntimeError("the documents changed while they were encoded; write them to a table first")
-    ids_by_slot = encoded.sort_by("slot")["ids"].combine_chunks()
     docs, placed = _expanded(block["documents"][0]), []
     for run in bounded_slices(list_lengths(docs["slots"]), _WORDS_AT_ONCE):
         slots = docs["slots"][run].combine_chunks()
@@ -157,11 +197,11 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished, content = None, bytearray()
     for batch in batches:
         opens = np.flatnonzero(batch["opening"].is_valid().to_numpy(zero_copy_only=False))
-        runs = as_lists(batch["piece"], np.diff(opens, prepend=0, append=len(batch)))
+        runs = as_lists(batch["piece"].fill_null(b""), np.diff(opens, prepend=0, append=len(batch)))
         continued, *opened = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
         content += continued
         if opened:
-            rows = batch["opening"].flatten()
+            rows = batch["opening"].drop_null()
             if unfinished is not None:
                 rows, opened = pa.concat_arrays([unfinished, rows]), [content, *opened]
             yield _spelled(rows[:-1], opened[:-1])
