@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import once
@@ -29,7 +29,7 @@ from cuadre.runtime import fan_out, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_WORDS = 8_000_000
+BLOCK_WORDS = 3_000_000
 
 # A word has one row in the table for each so many input partitions, which bounds the places in a row.
 _PARTITIONS_PER_ROW = 4096
@@ -40,6 +40,7 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZ
 def encode_texts(docs: DataFrame, tokenizer: str | Path, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` that the ``tokenizers`` library gives for its text.
 
+    ``ids_sha256`` is their checksum, in hex, as little-endian unsigned 32-bit integers.
     No special token is added, but one that is written in a text is recognised. An empty text has no ids.
     A block holds ``block_words`` words of whole documents, or one longer document.
     """
@@ -52,7 +53,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, block_words: int = BLOC
 
     table = word_table(blocks.mapInArrow(_list_words, "word string, salt int, home long, slot int"), vocabulary)
     bundles = table.select("ids", F.inline("places")).mapInArrow(_bundle, "home long, bundle binary")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, ids_sha256 string"
     return blocks.groupBy("block").cogroup(bundles.groupBy("home")).applyInArrow(_place_ids, schema)
 
 
@@ -93,17 +94,6 @@ def piece_table(spark: SparkSession, tokenizer: str | Path) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())}))
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """The SHA-256, in hex, of token ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def sha256(lists: pa.Array) -> pa.Array:
-        values, cuts = lists.flatten().to_numpy().astype("<u4"), offsets_of(list_lengths(lists))
-        return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(cuts, cuts[1:])], pa.string())
-
-    return sha256(ids)
-
-
 def _regrouped(
     batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.Table], np.ndarray], limit: int
 ) -> Iterator[pa.Table]:
@@ -144,7 +134,9 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, salt, packed in zip(batch["block"], batch["salt"], batch["words"]):
             words = _expanded(packed)["word"].combine_chunks()
             shared = {"salt": pa.repeat(salt, len(words)), "home": pa.repeat(block, len(words))}
-            yield pa.record_batch({"word": words, **shared, "slot": np.arange(len(words), dtype=np.int32)})
+            # Words in alphabetical order compress better in the shuffle.
+            slots = pc.sort_indices(words).cast(pa.int32())
+            yield pa.record_batch({"word": words.take(slots), **shared, "slot": slots})
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,14 +147,16 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundles = []
         for own in map(rows.slice, starts, counts):
             parts = [[len(own)], np.diff(own["slot"], prepend=0), list_lengths(own["ids"]), pc.list_flatten(own["ids"])]
-            bundles.append(zstandard.compress(np.concatenate(parts).astype("<i4").tobytes()))
+            by_byte = np.concatenate(parts).astype("<i4").view(np.uint8).reshape(-1, 4).T
+            bundles.append(zstandard.compress(by_byte.tobytes()))
         yield pa.record_batch({"home": homes, "bundle": bundles})
 
 
 def _ids_by_slot(bundles: pa.ChunkedArray) -> pa.ListArray:
     slots, ids = [np.empty(0, int)], [pa.array([], pa.list_(pa.int32()))]
     for bundle in bundles:
-        numbers = np.frombuffer(zstandard.decompress(bundle.as_py()), "<i4")
+        by_byte = np.frombuffer(zstandard.decompress(bundle.as_py()), np.uint8).reshape(4, -1)
+        numbers = by_byte.T.ravel().view("<i4")
         steps, lengths, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
         slots.append(np.cumsum(steps))
         ids.append(as_lists(values, lengths))
@@ -178,7 +172,9 @@ def _place_ids(block: pa.Table, bundles: pa.Table) -> pa.Table:
         slots = docs["slots"][run].combine_chunks()
         words = ids_by_slot.take(slots.flatten())
         placed.append(as_lists(words.flatten(), run_sums(list_lengths(words), list_lengths(slots))))
-    return pa.table({"doc_id": docs["doc_id"], "ids": pa.chunked_array(placed)})
+    ids = pa.chunked_array(placed)
+    checksums = [hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids]
+    return pa.table({"doc_id": docs["doc_id"], "ids": ids, "ids_sha256": checksums})
 
 
 def _compressed(columns: dict[str, pa.Array]) -> bytes:

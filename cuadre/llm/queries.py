@@ -5,7 +5,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.bpe import decode_ids, encode_texts, ids_digest
+from cuadre.llm.bpe import decode_ids, encode_texts
 from cuadre.llm.corpus import read_table
 from cuadre.llm.decontamination import find_contamination
 from cuadre.llm.html_extraction import extract_main_text
@@ -34,7 +34,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, giving the number of tokens and a digest of both forms."""
     tokenizer = tokenizer_path(BYTE_BPE)
     encoded = encode_texts(read_table(spark, folder, "documents"), tokenizer)
-    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_digest("ids")})
+    counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "ids")
     return decode_ids(counted, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 

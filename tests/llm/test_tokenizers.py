@@ -35,7 +35,7 @@ def rows():
 
 def test_ids_equal_the_librarys_in_blocks_of_any_size(spark, library, rows):
     expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
-    assert_same_rows(encode_texts(with_clashes(spark, rows), BYTE_BPE, block_words=200), expected)
+    assert_same_rows(encode_texts(with_clashes(spark, rows), BYTE_BPE, block_words=200).drop("ids_sha256"), expected)
 
 
 def test_words_are_split_where_the_library_splits_every_code_point(spark, library):
