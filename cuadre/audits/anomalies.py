@@ -5,12 +5,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions import floating
 from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start
 from cuadre.functions.ledger import is_positive_expense
-from cuadre.functions.money import as_doubles, exact_factor, ratio, times
+from cuadre.functions.money import as_doubles, exact, ratio, times
 from cuadre.operators.joins import lookup
-from cuadre.operators.ranking import medians
+from cuadre.operators.ranking import middle_values
 from cuadre.reports.currencies import median_rates, rate_observations
 from cuadre.runtime import materialize
 
@@ -47,32 +48,26 @@ def unusual_expenses(ledger: DataFrame, min_rows: int = 20, min_score: int = 10)
     """
     group = ["libro_id", "categoria"]
     expenses = ledger.where(is_positive_expense() & present("categoria"))
-    amount = exact_factor("importe_soles")
-    histogram = materialize(
-        expenses.groupBy(*group, "importe_soles").agg(F.count("*").alias("n")).withColumn("amount", amount), "amounts"
-    )
-    centres = medians(histogram, group, "amount").where(F.col("group_rows") >= min_rows)
-    centres = materialize(centres.select(*group, F.col("median").alias("median_soles")), "medians")
-    deviations = lookup(histogram, centres, group).withColumn("away", F.abs(F.col("amount") - F.col("median_soles")))
-    yardsticks = (
-        medians(deviations, [*group, "median_soles"], "away")
-        .withColumnRenamed("median", "mad_soles")
-        .where(F.col("mad_soles") > 0)
-    )
-    excess = amount - F.col("median_soles")
-    measured = lookup(expenses, materialize(yardsticks, "yardsticks"), group)
-    flagged = measured.where(excess > F.col("mad_soles") * min_score)
-    return as_doubles(
-        flagged.select(
-            "libro_id",
-            "fecha",
-            "categoria",
-            "nota",
-            "importe_soles",
-            "median_soles",
-            "mad_soles",
-            ratio(excess, "mad_soles").alias("score"),
-        )
+    histogram = materialize(expenses.groupBy(*group, "importe_soles").agg(F.count("*").alias("n")), "amounts")
+
+    # Halving would need further places, so the median is kept doubled, and the deviation fourfold.
+    both = exact(exact("low") + exact("high"))
+    twice_excess = exact(exact("importe_soles") + exact("importe_soles")) - F.col("twice_median")
+    centres = middle_values(histogram, group, "importe_soles").where(F.col("group_rows") >= min_rows)
+    centres = materialize(centres.select(*group, both.alias("twice_median")), "medians")
+    deviations = lookup(histogram, centres, group).withColumn("away", F.abs(twice_excess))
+    yardsticks = middle_values(deviations, [*group, "twice_median"], "away").where(F.col("high") > 0)
+    yardsticks = materialize(yardsticks.select(*group, "twice_median", both.alias("four_mads")), "yardsticks")
+    flagged = lookup(expenses, yardsticks, group).where(times(twice_excess, 2) > times("four_mads", min_score))
+    return flagged.select(
+        "libro_id",
+        "fecha",
+        "categoria",
+        "nota",
+        "importe_soles",
+        ratio("twice_median", F.lit(2)).alias("median_soles"),
+        ratio("four_mads", F.lit(4)).alias("mad_soles"),
+        (2 * ratio(twice_excess, "four_mads")).alias("score"),
     )
 
 
@@ -80,19 +75,19 @@ def exchange_rate_outliers(ledger: DataFrame, tolerance: float = 0.1, min_rows:
     """Transactions whose rate is more than ``tolerance`` off the median that all books paid that month."""
     observations = rate_observations(ledger).withColumn("month", month_start())
     typical = materialize(median_rates(observations, "month").where(F.col("group_rows") >= min_rows), "month-rates")
-    difference = exact_factor("tipo_cambio") - F.col("median")
-    outliers = lookup(observations, typical, ["moneda", "month"]).where(
-        F.abs(difference) > F.col("median") * Decimal(str(tolerance))
-    )
-    return as_doubles(
-        outliers.select(
-            "libro_id",
-            "fecha",
-            "moneda",
-            "importe_soles",
-            "importe_cambio",
-            "tipo_cambio",
-            F.col("median").alias("month_rate"),
-            ratio(difference, "median").alias("deviation"),
-        )
+    typical = typical.withColumn("power", floating.magnitude("median"))
+    typical = typical.withColumn("centre", floating.mantissa("median", F.col("power"), 22))
+    # Null for a rate so far above the median that their digits do not meet.
+    difference = floating.mantissa("tipo_cambio", F.col("power")) - F.col("centre")
+    is_off = F.coalesce(F.abs(difference) > F.col("centre") * Decimal(str(tolerance)), F.lit(True))
+    outliers = lookup(observations, typical, ["moneda", "month"]).where(is_off)
+    return outliers.select(
+        "libro_id",
+        "fecha",
+        "moneda",
+        "importe_soles",
+        "importe_cambio",
+        "tipo_cambio",
+        F.col("median").cast("double").alias("month_rate"),
+        F.coalesce(ratio(difference, "centre"), ratio("tipo_cambio", "median") - 1).alias("deviation"),
     )

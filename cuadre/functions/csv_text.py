@@ -8,17 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"\G(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r\n|\n|\r|\z)"
+CELL_AND_COMMA = rf"\G({_CELL}),"
+RECORD = rf"\G(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r\n|\n|\r|\z)"
 
 
 def records(text: Column) -> Column:
     """The records of a CSV text, in order. Quoted cells may span lines; an empty line is a record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(RECORD), 1)
 
 
 def cells(record: Column) -> Column:
     """The texts of a record's cells; an empty cell is null."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(CELL_AND_COMMA), 1)
     return F.transform(quoted, _unquoted)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "America/Lima"
 
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]++)?)?"
 
 
@@ -14,7 +14,7 @@ def iso_date(text: Column, allow_time: bool = False) -> Column:
 
     With ``allow_time`` a valid time of day without zone may follow; it is dropped.
     """
-    pattern = rf"{_DATE}(?:[ T]{_TIME})?\z" if allow_time else rf"{_DATE}\z"
+    pattern = rf"{ISO_DATE}(?:[ T]{_TIME})?\z" if allow_time else rf"{ISO_DATE}\z"
     return F.when(text.rlike(pattern), F.substring(text, 1, 10).try_cast("date"))
 
 

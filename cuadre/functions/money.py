@@ -13,11 +13,9 @@ from pyspark.sql.types import DecimalType
 
 from cuadre.functions.columns import as_column
 
-# Nine places. Spark gives up places when a result could need more than 38 digits, so an amount leaves
-# some spare: enough for sums and differences, and as a factor enough for products as well.
-AMOUNT = DecimalType(35, 9)
-_FACTOR = DecimalType(26, 9)
-_COUNT = DecimalType(11, 0)
+# Nine places, and amounts or totals below 10^28. The one digit short of Spark's 38 keeps a sum or a
+# difference of two exact; with none to spare, Spark would give up a place.
+AMOUNT = DecimalType(37, 9)
 
 
 def exact(amount: Column | str) -> Column:
@@ -25,11 +23,6 @@ def exact(amount: Column | str) -> Column:
     return as_column(amount).cast(AMOUNT)
 
 
-def exact_factor(amount: Column | str) -> Column:
-    """An amount below 10^17 as a decimal that can be halved or multiplied without losing a place."""
-    return as_column(amount).cast(_FACTOR)
-
-
 def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0))
 
@@ -49,9 +42,10 @@ def conditional_total(amount: Column | str, where: Column) -> Column:
     return exact(F.sum(F.when(where, exact(amount)).otherwise(0)))
 
 
-def times(amount: Column | str, count: Column | str) -> Column:
-    """An amount multiplied by a whole number, exactly."""
-    return exact(exact_factor(amount) * as_column(count).cast(_COUNT))
+def times(amount: Column | str, count: Column | str | int) -> Column:
+    """An amount multiplied by a whole number, exactly. Taken in one piece, the product would lose places."""
+    amount, count = exact(amount), (F.lit(count) if isinstance(count, int) else as_column(count)).cast("bigint")
+    return exact(exact(F.floor(amount) * count) + exact(F.pmod(amount, F.lit(1)) * count))
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
@@ -60,21 +54,19 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 
 
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int) -> Column:
-    """Quotient to ``places`` with halves away from zero, null for a zero divisor.
+    """The exact quotient to ``places`` with halves away from zero, null for a zero divisor.
 
-    A double quotient is cheap, and it is right unless it is huge or lies very near a half. Near a half even
-    decimal division will not do: it rounds once by itself, and rounding that again can carry 0.00499999…
-    over. A quotient that is cut off a place or more further on keeps the digit that decides.
+    Decimal division rounds once by itself, and rounding that again can carry 0.00499999… over. Taking off the
+    remainder's share leaves a quotient that is cut off a place or more further on, with the digit that decides.
+    That work is skipped where a double quotient is further from a half than its own error, and so rounds alike.
     """
     estimate = ratio(dividend, divisor) * 10**places
-    dividend, divisor = exact(dividend), F.nullif(exact(divisor), F.lit(0))
+    is_clear = F.abs(estimate - F.rint(estimate)) < 0.499 - F.abs(estimate) * 1e-14
     cut_at = max(places + 1, 3)
-    cut_off = F.call_function("div", dividend * 10**cut_at, divisor) * Decimal(1).scaleb(-cut_at)
-    return (
-        F.when(F.abs(estimate) > 1e11, F.round(dividend / divisor, places))
-        .when(F.abs(estimate - F.rint(estimate)) > 0.499, F.round(cut_off, places))
-        .otherwise(F.rint(estimate).cast("bigint") * Decimal(1).scaleb(-places))
-    )
+    scaled, divisor = exact(dividend) * 10**cut_at, F.nullif(exact(divisor), F.lit(0))
+    cut_off = F.round(scaled / divisor - scaled % divisor / divisor) * Decimal(1).scaleb(-cut_at)
+    nearest = F.rint(estimate).cast("bigint") * Decimal(1).scaleb(-places)
+    return F.when(is_clear, nearest).otherwise(F.round(cut_off, places))
 
 
 def percent_label(part: Column | str, whole: Column | str) -> Column:

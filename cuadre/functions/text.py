@@ -22,8 +22,8 @@ WHITE_SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 # Cell texts by which spreadsheets and their users say that there is no value.
 MISSING_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_DIGITS = r"\A *+[0-9]++ *+\z"
+NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+DIGITS = r"\A *+[0-9]++ *+\z"
 
 
 def strip(text: Column) -> Column:
@@ -34,7 +34,7 @@ def strip(text: Column) -> Column:
 def finite_number(text: Column) -> Column:
     """A finite number in plain or exponent notation, optionally signed and padded with spaces."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    return F.when(text.rlike(NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def decimal_number(text: Column, kind: DecimalType) -> Column:
@@ -43,12 +43,12 @@ def decimal_number(text: Column, kind: DecimalType) -> Column:
     Zeros are settled first, since the cast would refuse ``0e99`` and labour over ``1e-999999999``.
     """
     number = F.when(text.try_cast("double") == 0, F.lit(0).cast(kind)).otherwise(text.try_cast(kind))
-    return F.when(text.rlike(_NUMBER), number)
+    return F.when(text.rlike(NUMBER), number)
 
 
 def whole_number(text: Column) -> Column:
     """ASCII digits, optionally padded with spaces, as a bigint."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
 
 
 def true_or_false(text: Column) -> Column:

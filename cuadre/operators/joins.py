@@ -27,11 +27,10 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
         return matched.select(*rows.columns, F.inline(F.when(present("_match"), F.array("_match"))))
 
     aliases = {key: f"_side_{key}" for key in keys}
-    # Plain equality lets a later filter on one book reach the scans of both inputs.
-    same_key = [
-        F.col(key) == F.col(alias) if key == "libro_id" and len(keys) > 1 else F.col(key).eqNullSafe(F.col(alias))
-        for key, alias in aliases.items()
-    ]
+    same_key = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys if key != "libro_id" or len(keys) == 1]
+    if "libro_id" in keys:
+        # Plain equality lets a later filter on one book reach the scans of both inputs.
+        same_key.insert(0, F.col("libro_id") == F.col(aliases["libro_id"]))
     return rows.join(side.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -6,7 +6,6 @@ a few thousand per group at the very most, meet in one place.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from cuadre.operators.joins import lookup
 _BANDS_PER_DOUBLING = 32
 
 
-def _band(value: str) -> Column:
+def value_band(value: str) -> Column:
+    """A band number that never falls as the value grows. A band spans about two percent."""
     number = F.col(value).cast("double")
     return (F.signum(number) * F.log2(F.abs(number) + 1) * _BANDS_PER_DOUBLING).cast("int")
 
@@ -28,7 +28,7 @@ def _rows_before(keys: Sequence[str], order: str) -> Column:
 
 def _positions(histogram: DataFrame, keys: Sequence[str], value: str, wanted: Column) -> DataFrame:
     """Add ``rows_below`` and ``group_rows``, keeping first the bands and then the values ``wanted``."""
-    banded = histogram.withColumn("band", _band(value))
+    banded = histogram.withColumn("band", value_band(value))
     bands = (
         banded.groupBy(*keys, "band")
         .agg(F.sum("n").alias("n"))
@@ -51,18 +51,15 @@ def descending_ranks(histogram: DataFrame, keys: Sequence[str], value: str) -> D
     return _positions(histogram, keys, value, F.lit(True)).select(*keys, value, place.alias("place"))
 
 
-def medians(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, ``group_rows`` and the exact ``median`` of a decimal value.
+def middle_values(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, ``group_rows`` and the two values ``low`` and ``high`` whose mean is the median, as stored.
 
-    An even count takes the mean of the middle two. A value may be spread over several histogram rows.
+    For an odd count they are the same. A value may be spread over several histogram rows.
     """
     below, size = F.col("rows_below"), F.col("group_rows")
     touches_middle = (2 * below <= size) & (2 * (below + F.col("n")) >= size)
     return (
         _positions(histogram, keys, value, touches_middle)
         .groupBy(*keys)
-        .agg(
-            F.max("group_rows").alias("group_rows"),
-            ((F.min(value) + F.max(value)) * F.lit(Decimal("0.5"))).alias("median"),
-        )
+        .agg(F.max("group_rows").alias("group_rows"), F.min(value).alias("low"), F.max(value).alias("high"))
     )

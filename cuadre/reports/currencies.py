@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions import floating
 from cuadre.functions.columns import present
 from cuadre.functions.ledger import BASE_CURRENCY, is_expense, is_income, signed
-from cuadre.functions.money import as_doubles, exact, exact_factor, total, total_or_zero
+from cuadre.functions.money import as_doubles, exact, total, total_or_zero
 from cuadre.operators.joins import as_of, lookup
-from cuadre.operators.ranking import medians
+from cuadre.operators.ranking import middle_values
 
 
 def account_balances(ledger: DataFrame) -> DataFrame:
@@ -35,9 +36,10 @@ def rate_observations(ledger: DataFrame) -> DataFrame:
 
 
 def median_rates(observations: DataFrame, span: str) -> DataFrame:
-    """The exact ``median`` rate and its ``group_rows`` per currency and value of the column ``span``."""
+    """The exact ``median`` rate, as decimal text, and its ``group_rows`` per currency and value of ``span``."""
     histogram = observations.groupBy("moneda", span, "tipo_cambio").agg(F.count("*").alias("n"))
-    return medians(histogram.withColumn("rate", exact_factor("tipo_cambio")), ["moneda", span], "rate")
+    middle = middle_values(histogram, ["moneda", span], "tipo_cambio")
+    return middle.select("moneda", span, "group_rows", floating.midpoint("low", "high").alias("median"))
 
 
 def daily_exchange_rates(ledger: DataFrame) -> DataFrame:
@@ -76,9 +78,12 @@ def revalue_foreign_balances(ledger: DataFrame) -> DataFrame:
         running("importe_nativo").alias("balance_native"), running("importe_soles").alias("cost_soles")
     )
     observed = median_rates(rate_observations(ledger), "fecha").select(
-        "moneda", F.col("fecha").alias("month_end"), F.col("median").cast("double").alias("rate")
+        "moneda", F.col("fecha").alias("month_end"), F.col("median").alias("rate")
     )
-    rates = as_of(months, observed, ["moneda"], "month_end")
-    value = exact(F.col("balance_native") * F.col("rate"))
-    valued = lookup(balances, rates, ["moneda", "month_end"], "left")
-    return as_doubles(valued.withColumns({"value_soles": value, "gain_soles": value - F.col("cost_soles")}))
+    valued = (
+        lookup(balances, as_of(months, observed, ["moneda"], "month_end"), ["moneda", "month_end"], "left")
+        .withColumn("value_soles", floating.product("rate", "balance_native"))
+        .withColumn("gain_soles", floating.difference("value_soles", "cost_soles"))
+    )
+    texts = ["rate", "value_soles", "gain_soles"]
+    return as_doubles(valued.withColumns({name: F.col(name).cast("double") for name in texts}))

@@ -14,8 +14,10 @@ from cuadre.functions.money import as_doubles, conditional_total, percent_label,
 EARNINGS = ("Salario", "Freelance", "Negocios")
 DEDUCTIONS = ("Impuestos", "Jubilación", "Inversiones")
 
+TRACKED_SUBCATEGORY = "Mujeres"
 
-def subcategory_share(ledger: DataFrame, subcategory: str = "Mujeres") -> DataFrame:
+
+def subcategory_share(ledger: DataFrame, subcategory: str = TRACKED_SUBCATEGORY) -> DataFrame:
     """Each month's spending on one subcategory, loans aside, as a share of the owner's own income.
 
     The spending and share columns are named after the subcategory. Undated rows form a month of their own.

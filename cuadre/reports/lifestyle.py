@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions import floating
 from cuadre.functions.columns import present
 from cuadre.functions.dates import period
 from cuadre.functions.ledger import is_expense, is_income, signed
-from cuadre.functions.money import as_doubles, exact_factor, or_zero, ratio, total, total_or_zero
-from cuadre.schemas import BOOK_MONTH, NUMERIC
+from cuadre.functions.money import as_doubles, exact, or_zero, ratio, times, total, total_or_zero
+from cuadre.schemas import BOOK_MONTH
 
 # The category of getting about, and its subcategory for fuel.
 TRANSPORT = "Transporte"
@@ -70,19 +71,19 @@ def goal_affordability(goals: DataFrame, income: DataFrame) -> DataFrame:
     recurs = F.coalesce("recurrente", F.lit(False))
     price = F.coalesce("importe_real", "importe")
     frequency = F.col("frecuencia_anual")
-    times_a_year = F.when(frequency.rlike(r"\A *[0-9]+(?:\.[0-9]+)? *\z"), frequency.try_cast("double"))
+    times_a_year = F.when(frequency.rlike(r"\A *[0-9]+(?:\.[0-9]+)? *\z"), F.trim(frequency))
     costs = goals.groupBy("libro_id").agg(
         F.count_if(price.isNull() | (recurs & times_a_year.isNull())).alias("n_unpriced"),
         or_zero(F.sum(F.when(~recurs, price))).alias("one_off_cost"),
         or_zero(F.sum(F.when(~recurs & F.col("indispensable"), price))).alias("essential_one_off"),
-        or_zero(F.sum(F.when(recurs, price * times_a_year).cast(NUMERIC))).alias("yearly_cost"),
+        total_or_zero(floating.product(price, times_a_year), recurs).alias("yearly_cost"),
     )
     earnings = (
         income.where(present("anio"))
         .groupBy("libro_id")
         .agg(F.max_by("ingreso_neto_promedio", "anio").alias("monthly_income"))
     )
-    left_per_year = exact_factor("monthly_income") * 12 - F.col("yearly_cost")
+    left_per_year = times("monthly_income", 12) - exact("yearly_cost")
     report = costs.join(earnings, "libro_id", "left").select(
         "libro_id",
         "n_unpriced",

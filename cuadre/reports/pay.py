@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import present
-from cuadre.functions.dates import month_start, period, with_period
+from cuadre.functions.dates import month_index, month_start, period, with_period
 from cuadre.functions.ledger import is_expense
-from cuadre.functions.money import as_doubles, conditional_total, exact_factor, ratio, rounded_ratio, total
-from cuadre.operators.joins import as_of, lookup, union_all
+from cuadre.functions.money import as_doubles, conditional_total, ratio, rounded_ratio, times, total
+from cuadre.operators.joins import as_of, lookup
 from cuadre.runtime import materialize
-from cuadre.schemas import BOOK_MONTH
 
 # The category of wages, and the notes of what is withheld from them: pension, its insurance, and tax.
 SALARY = "Salario"
 WITHHOLDINGS = ("Aporte AFP", "Seguro AFP", "Quinta categoría")
 
+# The share of calendar days that are working days, and the length of one.
+WORKDAY_FACTOR = 0.723
+HOURS_PER_DAY = 8
 
-def hourly_pay(ledger: DataFrame, workday_factor: float = 0.723, hours_per_day: float = 8) -> DataFrame:
+
+def hourly_pay(
+    ledger: DataFrame, workday_factor: float = WORKDAY_FACTOR, hours_per_day: float = HOURS_PER_DAY
+) -> DataFrame:
     """Each month's net salary per hour worked.
 
     Payslips count calendar days; ``workday_factor`` is the share of those that are working days.
@@ -36,9 +41,10 @@ def hourly_pay(ledger: DataFrame, workday_factor: float = 0.723, hours_per_day:
         )
     )
     net = F.col("bruto_mensual") - F.col("descuentos")
-    working_days = F.round(exact_factor("trabajo_mensual") * Decimal(str(workday_factor)), 2)
-    hours = working_days * Decimal(str(hours_per_day))
-    report = months.select(
+    worked, out_of = Decimal(str(workday_factor)).as_integer_ratio()
+    working_days = rounded_ratio(times("trabajo_mensual", worked), F.lit(out_of), 2)
+    hours = F.col("trabajo_neto") * Decimal(str(hours_per_day))
+    report = months.withColumn("trabajo_neto", working_days).select(
         "libro_id",
         "latest.fecha",
         "anio",
@@ -47,7 +53,7 @@ def hourly_pay(ledger: DataFrame, workday_factor: float = 0.723, hours_per_day:
         "descuentos",
         net.alias("neto_mensual"),
         "trabajo_mensual",
-        working_days.alias("trabajo_neto"),
+        "trabajo_neto",
         hours.alias("horas_trabajadas"),
         rounded_ratio(net, hours, 2).alias("pago_por_hora"),
         "latest.fecha_carga",
@@ -59,25 +65,20 @@ def cost_in_hours(ledger: DataFrame, pay: DataFrame) -> DataFrame:
     """Every expense in hours of work, for the books that have any row in ``pay`` (see :func:`hourly_pay`).
 
     Hours and rate come from the expense's month. Each falls back on its own to the book's latest payroll
-    month, even a later one. The fallback is settled per month, so the expenses are joined only once.
+    month, even a later one. A book's payslips, which the calendar bounds, travel as one row, so the expenses
+    are read and joined only once.
     """
-    expenses = with_period(ledger.where(is_expense()))
     measures = ["horas_trabajadas", "pago_por_hora"]
-    months = union_all(
-        [
-            expenses.select(*BOOK_MONTH).distinct(),
-            pay.select(*BOOK_MONTH, F.struct("anio", "mes", *measures).alias("payslip")),
-        ]
+    payslip = F.struct(month_index().alias("month"), F.struct(*measures).alias("rates"))
+    books = pay.groupBy("libro_id").agg(
+        F.map_from_entries(F.collect_list(F.when(present("fecha"), payslip))).alias("by_month"),
+        F.max(payslip).rates.alias("latest"),
     )
-    own = F.when(present("anio"), F.max("payslip").over(Window.partitionBy(*BOOK_MONTH)))
-    rates = (
-        months.withColumn("latest", F.max("payslip").over(Window.partitionBy("libro_id")))
-        .where(present("latest"))
-        .withColumn("own", own)
-        .where(F.col("payslip").isNull())
-        .select(*BOOK_MONTH, *(F.coalesce(f"own.{name}", f"latest.{name}").alias(name) for name in measures))
+    own = F.try_element_at("by_month", month_index())
+    report = lookup(with_period(ledger.where(is_expense())), books, ["libro_id"]).withColumns(
+        {name: F.coalesce(own[name], f"latest.{name}") for name in measures}
     )
-    report = lookup(expenses, rates, BOOK_MONTH).select(
+    report = report.select(
         "libro_id",
         "fecha",
         "anio",

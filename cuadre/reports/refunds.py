@@ -1,6 +1,6 @@
 """Trace refunds to the expenses that they repay."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import present
@@ -8,7 +8,8 @@ from cuadre.functions.dates import month_start
 from cuadre.functions.ledger import REFUNDS, is_expense, is_income
 from cuadre.functions.money import as_doubles, or_zero, total_or_zero
 from cuadre.operators.joins import lookup, union_all
-from cuadre.runtime import fan_out, materialize
+from cuadre.operators.ranking import value_band
+from cuadre.runtime import materialize
 
 
 def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
@@ -18,40 +19,49 @@ def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
     days older. The likeliest is the smallest, then the latest, then the first by category. One expense
     may serve several refunds.
 
-    Refunds are never paired with candidates, which would be quadratic for a popular shop. Each refund
-    sends one probe to each day of its look-back. Sorted by amount among that day's expenses, a probe
-    reads off how many are large enough and which comes closest. Equal amounts are counted beforehand, so
-    even the busiest day has only one row per amount.
+    Refunds are never paired with candidates, which would be quadratic for a popular shop. A refund probes
+    each day of its look-back on which the shop has an expense. Amounts are cut into narrow bands: those above
+    the refund's answer from their totals, and only within its own band is it sorted among the expenses. So
+    even the busiest shop and day is spread over many tasks.
     """
-    rows = ledger.withColumn("shop", F.lower("nota"))
+    rows = ledger.withColumns({"shop": F.lower("nota"), "band": value_band("importe_soles")})
     refunds = rows.where(is_income() & (F.col("categoria") == REFUNDS))
     matchable = present("fecha", "nota", "importe_soles")
     refund = ["libro_id", "shop", "fecha", "importe_soles"]
     shop_day = ["libro_id", "shop", "day"]
 
-    distinct_refunds = materialize(refunds.where(matchable).select(*refund).distinct(), "refunds")
+    distinct_refunds = materialize(refunds.where(matchable).select(*refund, "band").distinct(), "refunds")
     shops = distinct_refunds.select("libro_id", "shop").distinct()
-    expenses = (
+    expenses = materialize(
         lookup(rows.where(is_expense() & matchable), shops, shops.columns, "left_semi")
-        .groupBy("libro_id", "shop", F.col("fecha").alias("day"), "importe_soles")
-        .agg(F.count("*").alias("n"), F.min("categoria").alias("categoria"))
+        .groupBy("libro_id", "shop", F.col("fecha").alias("day"), "band", "importe_soles")
+        .agg(F.count("*").alias("n"), F.struct("importe_soles", F.min("categoria").alias("categoria")).alias("expense")),
+        "shop-expenses",
     )
+    bands = expenses.groupBy(*shop_day, "band").agg(F.sum("n").alias("n"), F.min("expense").alias("expense"))
+    open_days = bands.groupBy(*shop_day).agg(F.collect_list(F.struct("band", "n", "expense")).alias("bands"))
+
+    def stretch(day: str) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    higher = F.filter("bands", lambda other: other.band > F.col("band"))
     probes = (
-        fan_out(distinct_refunds, *refund)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-        .withColumn("day", F.date_sub("fecha", F.col("age")))
+        distinct_refunds.withColumn("stretch", F.explode(F.array(stretch("fecha") - 1, stretch("fecha"))))
+        .join(open_days.withColumn("stretch", stretch("day")), ["libro_id", "shop", "stretch"])
+        .withColumn("age", F.datediff("fecha", "day"))
+        .where(F.col("age").between(0, days))
+        .withColumn("n_higher", F.aggregate(higher.n, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n))
+        .withColumn("least_higher", F.array_min(higher.expense))
+        .drop("bands")
     )
     larger_first = (
-        Window.partitionBy(*shop_day)
+        Window.partitionBy(*shop_day, "band")
         .orderBy(F.desc("importe_soles"), F.desc_nulls_last("n"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    expense = F.when(present("n"), F.struct("importe_soles", "categoria"))
-    answers = (
-        union_all([expenses, probes])
-        .withColumns({"found": F.sum("n").over(larger_first), "closest": F.last(expense, True).over(larger_first)})
-        .where(present("age", "found"))
-    )
+    found = F.col("n_higher") + or_zero(F.sum("n").over(larger_first))
+    closest = F.coalesce(F.last("expense", True).over(larger_first), "least_higher")
+    answers = union_all([expenses, probes]).withColumns({"found": found, "closest": closest}).where("found > 0")
     matches = answers.groupBy(*refund).agg(
         F.sum("found").alias("n_candidates"),
         F.min(F.struct("closest.importe_soles", "age", "day", "closest.categoria")).alias("best"),

@@ -6,30 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import present
-from cuadre.functions.dates import period
+from cuadre.functions.dates import month_start, period
 from cuadre.functions.money import as_doubles, or_zero, total, total_or_zero
 from cuadre.operators.routing import stack_tables
 from cuadre.reports.budgets import budget_vs_actual
 from cuadre.reports.income import income_summary
 from cuadre.reports.pay import cost_in_hours, hourly_pay
+from cuadre.runtime import materialize
 from cuadre.schemas import BOOK_MONTH
 
 
 def monthly_statement(ledger: DataFrame, budgets: DataFrame, reloaded: DataFrame) -> DataFrame:
     """One line per book and month: net income, hourly pay, hours spent and the number of budgets exceeded.
 
-    ``reloaded`` lists the book months that the latest load replaced.
+    ``reloaded`` lists the book months that uploads have replaced. Whatever only adds amounts up shares one
+    monthly aggregate; payroll rows and expenses, which are rounded one by one, are read apart.
     """
-    pay = hourly_pay(ledger)
+    sums = ledger.where(present("fecha")).groupBy("libro_id", month_start().alias("fecha"), "categoria", "ingreso_gasto")
+    sums = materialize(sums.agg(total("importe_soles").alias("importe_soles"), F.count("*").alias("n")), "month-sums")
+    pay = materialize(hourly_pay(ledger), "pay")
     is_over = F.col("gasto_acumulado_mes") > F.col("presupuesto")
     sections = [
         reloaded.select(*BOOK_MONTH, F.lit(True).alias("reloaded")),
-        income_summary(ledger).select(*BOOK_MONTH, "ingreso_neto", "ingreso_neto_promedio"),
+        income_summary(sums).select(*BOOK_MONTH, "ingreso_neto", "ingreso_neto_promedio"),
         pay.select(*BOOK_MONTH, "pago_por_hora"),
         cost_in_hours(ledger, pay).groupBy(*BOOK_MONTH).agg(total("costo_en_horas").alias("horas_gastadas")),
-        budget_vs_actual(ledger, budgets).groupBy("libro_id", *period()).agg(F.count_if(is_over).alias("over_budget")),
+        budget_vs_actual(sums, budgets).groupBy("libro_id", *period()).agg(F.count_if(is_over).alias("over_budget")),
     ]
-    statement = ledger.where(present("fecha")).groupBy("libro_id", *period()).agg(F.count("*").alias("n_rows"))
+    statement = sums.groupBy("libro_id", *period()).agg(F.sum("n").alias("n_rows"))
     for section in sections:
         statement = statement.join(section, BOOK_MONTH, "left")
     return as_doubles(statement.withColumns({"reloaded": present("reloaded"), "over_budget": or_zero("over_budget")}))
@@ -52,6 +56,14 @@ def month_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def month_origins(tables: Mapping[str, DataFrame], sources: DataFrame, finished: DataFrame) -> DataFrame:
+    """Rows and soles per entry table, book and month, with the file that supplied the month and the load that read it."""
+    loads = finished.groupBy(F.col("file_id").alias("upload_id")).agg(F.min("load_no").alias("loaded_in"))
+    origins = sources.join(loads, "upload_id", "left").select(*BOOK_MONTH, "object_name", "loaded_in")
+    totals = month_totals(tables).join(origins, BOOK_MONTH, "left")
+    return totals.select("tabla", *BOOK_MONTH, "n_rows", "total_soles", "object_name", "loaded_in")
+
+
 def year_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, books, date range and amount per table and year, to check a copy against its source."""
     as_amount = {"importe_soles": "amount", "presupuesto": "amount"}

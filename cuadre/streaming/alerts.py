@@ -40,7 +40,7 @@ def budget_alerts(days: DataFrame, limits: DataFrame, thresholds: Sequence[int]
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
     )
     return as_doubles(
-        running.where(F.col("so_far") * 100 >= times("presupuesto", "threshold"))
+        running.where(times("so_far", 100) >= times("presupuesto", "threshold"))
         .groupBy(*ENVELOPE, "threshold", "presupuesto")
         .agg(F.min("fecha").alias("crossed_on"), F.min("so_far").alias("spent_then"))
         .select("libro_id", *period("month"), "categoria", "threshold", "presupuesto", "crossed_on", "spent_then")

@@ -6,7 +6,11 @@ from random import Random
 
 import pytest
 
+from cuadre.functions import floating
 from cuadre.functions.money import percent_label, rounded_ratio, times, total
+from cuadre.reports.budgets import budget_burn, budget_vs_actual
+from cuadre.reports.pay import cost_in_hours, hourly_pay
+from tests.support.builders import budget, budgets_of, entry, income, ledger_of
 from tests.support.compare import rows_of
 
 
@@ -15,6 +19,7 @@ def test_ratios_round_halves_away_from_zero(spark, places):
     dice = Random(places)
     pairs = [(dice.randint(-99_999, 99_999) / 1000, dice.choice([1, -1, 0.4, 8, 3, 0.07, 160])) for _ in range(3000)]
     pairs += [(1.005, 1), (4_999_999_999.99, 1e12), (5_000_000_000, 1e12), (1e-9, 2e-7), (123_456_789_012.345, 1)]
+    pairs += [(2.0049996, 1), (2_000_000_000.0049996, 1), (-2_000_000_000.005, 1), (1e20, 3), (1e20, 7e-6)]
 
     def expected(dividend, divisor):
         scaled = Fraction(str(dividend)) / Fraction(str(divisor)) * 10**places
@@ -51,3 +56,31 @@ def test_totals_far_beyond_any_single_amount_do_not_overflow(spark):
     totals = spark.range(1000).selectExpr("1e20 AS amount").agg(total("amount").alias("spent"))
     report = totals.selectExpr("spent", "3.0 AS budget").select("spent", percent_label("spent", "budget"))
     assert rows_of(report) == [(10**23, "3" * 25 + ".33%")]
+
+
+def test_one_books_absurd_cells_give_right_rows_for_every_book(spark):
+    ledger = ledger_of(
+        spark,
+        income("2024-01-31", "Salario", 1.1568e18, dias_trabajados=1e17),
+        entry("2024-01-05", "Ocio", 1e20),
+        income("2024-01-31", "Salario", 1156.8, dias_trabajados=20, libro_id=2),
+        entry("2024-01-05", "Ocio", 50, libro_id=2),
+    )
+    budgets = budgets_of(spark, *(budget("2024-01-01", "Ocio", 100, libro_id=book) for book in (1, 1, 2)))
+
+    def by_book(report, *columns):
+        return [row[1:] for row in sorted(rows_of(report, "libro_id", *columns))]
+
+    assert by_book(hourly_pay(ledger), "horas_trabajadas", "pago_por_hora") == [(5.784e17, 2), (115.68, 10)]
+    assert by_book(cost_in_hours(ledger, hourly_pay(ledger)), "costo_en_horas") == [(5e19,), (5,)]
+    assert by_book(budget_vs_actual(ledger, budgets), "gasto_acumulado_mes") == [(2e20,), (50,)]
+    assert by_book(budget_burn(ledger, budgets), "porc_consumido_str") == [(f"{2 * 10**20}%",), ("50%",)]
+
+
+def test_floating_decimals_are_exact_at_any_size(spark):
+    pairs = [(0.1, 0.2), (4e-10, 0.0000881234567), (1.1e150, 3.3e150), (1e-300, 1e300), (0.0, 0.0), (-3.7, 1000.0)]
+    numbers = spark.createDataFrame(pairs, "a double, b double")
+    operations = (floating.midpoint, floating.difference, floating.product)
+    results = numbers.select(*(operation("a", "b").cast("double").alias(operation.__name__) for operation in operations))
+    exact = [(Fraction(str(a)), Fraction(str(b))) for a, b in pairs]
+    assert rows_of(results) == [(float((a + b) / 2), float(a - b), float(a * b)) for a, b in exact]

@@ -4,13 +4,13 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations, product
 from random import Random
-from statistics import median
+from statistics import median_high, median_low
 
 from cuadre.audits import queries as audits
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import as_of
 from cuadre.operators.near_text import one_edit_links
-from cuadre.operators.ranking import descending_ranks, medians
+from cuadre.operators.ranking import descending_ranks, middle_values
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import read_rows
 
@@ -40,8 +40,8 @@ def test_medians_and_ranks_are_exact(spark):
     rows = [(group, value, n) for group, values in groups.items() for value, n in Counter(values).items()]
     histogram = spark.createDataFrame(rows, "key int, value decimal(26, 9), n bigint")
 
-    expected = [(group, len(values), median(values)) for group, values in groups.items()]
-    assert_same_rows(medians(histogram, ["key"], "value"), expected)
+    expected = [(group, len(values), median_low(values), median_high(values)) for group, values in groups.items()]
+    assert_same_rows(middle_values(histogram, ["key"], "value"), expected)
     expected = [(group, value, 1 + sum(other > value for other in groups[group])) for group, value, _ in rows]
     assert_same_rows(descending_ranks(histogram, ["key"], "value"), expected)
 
