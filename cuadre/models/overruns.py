@@ -15,14 +15,12 @@ from cuadre.reports.budgets import ENVELOPE, monthly_budgets
 from cuadre.runtime import materialize
 
 MID_MONTH = 15
-_HISTORY_MONTHS = 24
-_MIN_EXAMPLES_PER_OUTCOME = 10
 
 
 def overrun_cases(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
     """Each positive budget of a month that the book recorded, with its outcome and what mid-month knew.
 
-    ``late_before`` is what the category's earlier budgeted months added after mid-month.
+    ``late_before`` is what each of the category's earlier budgeted months added after mid-month.
     """
     is_early = F.day("fecha") <= MID_MONTH
     halves = (
@@ -36,7 +34,8 @@ def overrun_cases(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
     recorded = ledger.select("libro_id", month_start().alias("month")).distinct()
     limits = monthly_budgets(budgets.where(F.col("presupuesto") > 0))
     early, late = or_zero("early"), or_zero("late")
-    earlier_months = Window.partitionBy("libro_id", "categoria").orderBy("month").rowsBetween(-_HISTORY_MONTHS, -1)
+    earlier_months = Window.partitionBy("libro_id", "categoria").orderBy("month")
+    earlier_months = earlier_months.rowsBetween(Window.unboundedPreceding, -1)
     return as_doubles(
         limits.join(halves, ENVELOPE, "left")
         .join(recorded, ["libro_id", "month"], "left_semi")
@@ -69,7 +68,7 @@ def _features() -> list[Column]:
 def _fitted_chance(examples: DataFrame) -> Column:
     """Fit the regression and return it as an expression, so that scoring is an ordinary projection."""
     exceeded = F.col("exceeded")
-    if min(examples.agg(F.count_if(exceeded), F.count_if(~exceeded)).first()) < _MIN_EXAMPLES_PER_OUTCOME:
+    if 0 in tuple(examples.agg(F.count_if(exceeded), F.count_if(~exceeded)).first()):
         return _chance_from_history()
     features = _features()
     points = examples.withColumns({"label": exceeded.cast("double"), "features": array_to_vector(F.array(features))})
@@ -82,8 +81,8 @@ def predict_budget_overrun(ledger: DataFrame, budgets: DataFrame, cutoff: date)
     """Train on the months before that of ``cutoff``, and give every later case its ``probability``.
 
     A budget that is already exceeded at mid-month is certain to stay so. For the others a logistic
-    regression weighs the category's own history against the share used. With too few examples of either
-    outcome, the history stands alone.
+    regression weighs the category's own history against the share used. If an outcome has no example,
+    there is nothing to fit and the history stands alone.
     """
     cases = materialize(overrun_cases(ledger, budgets), "overrun-cases")
     is_past = F.col("fecha") < month_start(F.lit(cutoff))

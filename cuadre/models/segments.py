@@ -1,19 +1,20 @@
 """Group books by what their owners spend on, so that each can be compared with its peers."""
 
 from functools import partial
+from itertools import accumulate
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import present
 from cuadre.functions.ledger import is_expense, upper_category
 from cuadre.operators.joins import lookup
 from cuadre.runtime import cached, materialize, run_together
+from cuadre.schemas import LONG, schema
 
-# The commonest categories get a coordinate each; any others share as many again, by hash.
-_OWN_COORDINATES = 128
+_INDEX_BUCKETS = 1024
 _STARTS = 4
 
 
@@ -21,7 +22,7 @@ def segment_books(ledger: DataFrame, segments: int = 5, min_rows: int = 20) -> D
     """Give each book with enough expenses a ``segment`` and its ``distance`` from that segment's mean.
 
     A book's profile is the share of its expenses in each category, and segments are k-means clusters of
-    the profiles. Distances are computed on the full profiles, however many categories there are.
+    the profiles. Profiles are sparse and hold every category, however many there are.
     """
     counts = ledger.where(is_expense() & present("categoria")).groupBy("libro_id", upper_category()).count()
     books = counts.groupBy("libro_id").agg(F.sum("count").alias("n_rows")).where(F.col("n_rows") >= min_rows)
@@ -33,28 +34,30 @@ def segment_books(ledger: DataFrame, segments: int = 5, min_rows: int = 20) -> D
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    weights = shares.groupBy("categoria").agg(F.sum("count").alias("weight"))
-    commonest = [row.categoria for row in weights.orderBy(F.desc("weight"), "categoria").take(_OWN_COORDINATES)]
-    shared = _OWN_COORDINATES if len(commonest) == _OWN_COORDINATES else 1
-    own = F.array_position(F.lit(commonest).cast("array<string>"), F.col("categoria"))
-    coordinate = F.when(own > 0, own - 1).otherwise(len(commonest) + F.pmod(F.xxhash64("categoria"), shared))
-    sparse = (
-        shares.groupBy("libro_id", "n_rows", coordinate.cast("int").alias("coordinate"))
-        .agg((F.sum("count") / F.col("n_rows")).alias("share"))
-        .groupBy("libro_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("shares"))
-    )
-    coordinates = F.sequence(F.lit(0), F.lit(len(commonest) + shared - 1))
-    dense = F.transform(coordinates, lambda at: F.coalesce(F.try_element_at("shares", at), F.lit(0.0)))
-    return sparse.select("libro_id", dense.alias("profile"))
+    """Each book's shares as the sparse vector ``features``.
+
+    Categories are numbered within hash buckets, and only the buckets' sizes meet in one place.
+    """
+    bucket = F.pmod(F.xxhash64("categoria"), F.lit(_INDEX_BUCKETS))
+    categories = materialize(shares.select("categoria").distinct().withColumn("bucket", bucket), "categories")
+    sizes = dict(categories.groupBy("bucket").count().collect())
+    *starts, size = accumulate((sizes.get(at, 0) for at in range(_INDEX_BUCKETS)), initial=0)
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("categoria")) - 1
+    start = F.expr(f"array({', '.join(map(str, starts))})[bucket]")
+    coordinates = categories.select("categoria", (start + place).alias("at"))
+
+    books = lookup(shares, coordinates, ["categoria"]).groupBy("libro_id")
+    books = books.agg(F.sort_array(F.collect_list(F.struct("at", "share"))).alias("entries"))
+    # The form in which Spark stores a sparse vector, so that reading it back yields one.
+    stored = f"named_struct('type', 0Y, 'size', {size}, 'indices', entries.at, 'values', entries.share) AS features"
+    return materialize(books.selectExpr("libro_id", stored), "vectors", schema(libro_id=LONG, features=VectorUDT()))
 
 
-def _assign(profiles: DataFrame, segments: int) -> DataFrame:
+def _assign(points: DataFrame, segments: int) -> DataFrame:
     """Run k-means to a standstill from several starts, and keep the tightest result that uses most segments."""
-    segments = profiles.select("profile").distinct().limit(segments).count()
+    segments = points.select(F.unwrap_udt("features")).distinct().limit(segments).count()
     if segments < 2:
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+        return points.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails if a start happens to find fewer than k centres.

@@ -2,18 +2,25 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# How many running blocks rely on each default that the library has put into a session.
+_default_holders: Counter[tuple[str, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that ``spark.checkpoint.dir`` names.
@@ -30,14 +37,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -> DataFrame:
     """Cut lineage by writing ``rows`` to the shared scratch folder, where they outlive any executor.
 
     Spark then also knows their size, and need not shuffle the other side of a join to learn that they are few.
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -58,25 +65,49 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, suit the settings that the user left unset to work on many small files.
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """For the length of a block, give values to those of some settings that the user left unset.
 
-    By default Spark lists every path in a task of its own, reads at most 32 files per task, and writes a
-    small table in a single task however many partitions it has. None of this bears on any result.
+    Blocks may nest or run side by side. A setting is withdrawn only when the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _defaults_lock:
+        held = [key for key in defaults if _default_holders[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, defaults[key])
+            _default_holders[session, key] += 1
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in held:
+                _default_holders[session, key] -= 1
+                if not _default_holders[session, key]:
+                    del _default_holders[session, key]
+                    spark.conf.unset(key)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Defaults that suit work on many small files. None of them bears on any result.
+
+    Left alone, Spark lists every path in a task of its own, reads at most 32 files per task, and writes a
+    small table in a single task however many partitions it has.
     """
     tuned = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     }
-    unset = [key for key in tuned if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, tuned[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return session_defaults(spark, tuned)
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same catalog and SQL settings, and none of this one's views."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
 
 
 def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

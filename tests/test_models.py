@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cuadre.models import queries
 from cuadre.models.categories import predict_category
 from cuadre.models.forecast import forecast_category_spend
-from cuadre.models.overruns import predict_budget_overrun
+from cuadre.models.overruns import overrun_cases, predict_budget_overrun
 from cuadre.models.segments import segment_books
 from cuadre.sources.snapshot import read_table, read_tables
 from tests.support.builders import budget, budgets_of, entry, ledger_of
@@ -172,10 +172,26 @@ def test_few_distinct_profiles_get_a_segment_each(spark, mixes):
     assert assert_sound_segments(segment_books(ledger_of(spark, *rows)), rows) < 1e-9
 
 
-def test_books_can_have_more_categories_than_there_are_coordinates(spark):
+def test_books_can_have_very_many_categories(spark):
     rows = [
         entry(None, name, 1, libro_id=book, label=name)
         for book in range(40)
         for name in [f"HABIT {book % 5}"] * 15 + [f"OWN {book} {n}" for n in range(10)]
     ]
     assert assert_sound_segments(segment_books(ledger_of(spark, *rows)), rows) < 0.1
+
+
+def test_profiles_that_differ_only_in_their_rarest_category_get_a_segment_each(spark):
+    rows = [entry("2024-01-05", f"común {n}", 1, libro_id=book) for book in range(5) for n in range(128)]
+    rows += [entry("2024-01-05", f"rara {book}", 1, libro_id=book) for book in range(5)]
+    assert sorted(rows_of(segment_books(ledger_of(spark, *rows)), "segment", "distance")) == [(n, 0) for n in range(5)]
+
+
+def test_overruns_use_every_earlier_month_and_fit_on_few_examples(spark):
+    months = [f"{year}-{month:02}" for year in range(2022, 2026) for month in range(1, 13)][:37]
+    budgets = budgets_of(spark, *(budget(f"{month}-01", "Ocio", 100) for month in months))
+    ledger = ledger_of(spark, *(entry(f"{month}-20", "Ocio", 150 if month == "2022-06" else 50) for month in months))
+    assert max(len(earlier) for (earlier,) in rows_of(overrun_cases(ledger, budgets), "late_before")) == 36
+    ((probability,),) = rows_of(predict_budget_overrun(ledger, budgets, date(2025, 1, 1)), "probability")
+    from_history_alone = 1.5 / 37.5
+    assert 0 < probability < 0.2 and probability != pytest.approx(from_history_alone)
