@@ -1,15 +1,53 @@
-"""Check the stored entries against the record of what was loaded."""
+"""Check that uploads arrived whole, and the stored entries against the record of what was loaded."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import local_time, period
+from cuadre.operators.joins import lookup
 from cuadre.operators.routing import stack_tables
 from cuadre.schemas import BOOK_MONTH
 
 
+def reconcile_upload_notices(events: DataFrame) -> DataFrame:
+    """Pair the notice of each ``xlsx/<stem>.xlsx`` with that of the ``csv/<stem>.csv`` which directly follows it.
+
+    ``no_copy`` is an upload that stopped halfway, and ``no_original`` a lost notice that never started a load.
+    A name may be reused without end, so its notices are ordered within each day and the days are then chained.
+    """
+    name = F.col("object_name")
+    is_original, is_copy = name.like("xlsx/%.xlsx"), name.like("csv/%.csv")
+    affix = F.when(is_copy, 4).otherwise(5)
+    notice = F.struct("uploaded_at", is_copy.alias("is_copy"), "upload_id").alias("notice")
+    stem = F.substr(name, affix + 1, F.length(name) - 2 * affix).alias("stem")
+    notices = events.where(is_original | is_copy).select("libro_id", stem, F.to_date("uploaded_at").alias("day"), notice)
+
+    day = ["libro_id", "stem", "day"]
+    by_day, within_day = Window.partitionBy("libro_id", "stem").orderBy("day"), Window.partitionBy(*day).orderBy("notice")
+    edges = notices.groupBy(*day).agg(
+        F.lag(F.max("notice")).over(by_day).alias("before"), F.lead(F.min("notice")).over(by_day).alias("after")
+    )
+    chained = lookup(notices.distinct(), edges, day, "left").withColumns(
+        {
+            "before": F.coalesce(F.lag("notice").over(within_day), "before"),
+            "after": F.coalesce(F.lead("notice").over(within_day), "after"),
+        }
+    )
+    own, after = F.col("notice"), F.col("after")
+    original, copy = F.when(~own.is_copy, own), F.when(own.is_copy, own).when(after.is_copy, after)
+    return chained.where(~own.is_copy | F.coalesce("before.is_copy", F.lit(True))).select(
+        "libro_id",
+        "stem",
+        F.when(own.is_copy, "no_original").when(after.is_copy, "paired").otherwise("no_copy").alias("status"),
+        original.upload_id.alias("original_id"),
+        original.uploaded_at.alias("original_at"),
+        copy.upload_id.alias("copy_id"),
+        copy.uploaded_at.alias("copy_at"),
+    )
+
+
 def unreconciled_months(tables: Mapping[str, DataFrame], sources: DataFrame) -> DataFrame:
     """The loaded months that do not hold exactly the rows of the upload that ``sources`` names for them.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.audits import anomalies, quality, spelling
+from cuadre.audits import anomalies, loads, quality, spelling
 from cuadre.reports.pay import hourly_pay
 from cuadre.sources.sheets import read_tag_dictionary
 from cuadre.sources.snapshot import read_entry_tables, read_table
@@ -28,6 +28,11 @@ def missing_months(spark: SparkSession, snapshot: str) -> DataFrame:
     return quality.missing_months(read_entry_tables(spark, snapshot))
 
 
+def reconcile_upload_notices(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each workbook's notice paired with that of its CSV copy, and the notices that lack their partner."""
+    return loads.reconcile_upload_notices(read_table(spark, snapshot, "upload_events"))
+
+
 def tag_dictionary_coverage(spark: SparkSession, snapshot: str) -> DataFrame:
     """The tag keys that each book uses, against those that it documents."""
     dictionary = read_tag_dictionary(read_table(spark, snapshot, "tag_sheets"))

@@ -13,11 +13,12 @@ from cuadre import schemas
 from cuadre.audits.loads import unreconciled_months
 from cuadre.operators.date_order import recover_dates
 from cuadre.plans import budgets, ingest, maintenance, publishing
-from cuadre.plans.inbox import Inbox
 from cuadre.queries import all_queries
+from cuadre.reports.views import report_views
 from cuadre.runtime import many_small_files
 from cuadre.sources import raw_zone, sheets
-from cuadre.sources.landing import land_uploads, read_landing
+from cuadre.sources.history_export import export_history
+from cuadre.sources.landing import land_uploads
 from cuadre.sources.layouts import LAYOUTS
 from cuadre.sources.snapshot import read_table, read_tables
 from cuadre.sources.warehouse import BASE_TABLES, Warehouse, create_warehouse
@@ -41,9 +42,19 @@ def create(spark: SparkSession, args: Arguments) -> None:
     if Warehouse.exists(spark, args.warehouse) and not args.replace:
         raise SystemExit(f"there is a warehouse at {args.warehouse}; pass --replace to start it afresh")
     history = {name: read_table(spark, args.history, name) for name in BASE_TABLES} if args.history else None
-    warehouse = create_warehouse(spark, args.warehouse, history, args.shards)
+    create_warehouse(spark, args.warehouse, history, args.shards)
     if args.database:
-        warehouse.register(args.database)
+        publishing.deploy_database(spark, args.warehouse, args.database)
+
+
+def deploy(spark: SparkSession, args: Arguments) -> None:
+    """Put the tables and the seven report views in a database of the catalog, for other sessions to query."""
+    publishing.deploy_database(spark, args.warehouse, args.database)
+
+
+def export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the stored history as workbooks that can be corrected and uploaded again."""
+    return export_history(Warehouse.open(spark, args.warehouse).entry_tables(), args.folder)
 
 
 def upload(spark: SparkSession, args: Arguments) -> None:
@@ -57,11 +68,11 @@ def upload(spark: SparkSession, args: Arguments) -> None:
 
 def archive(spark: SparkSession, args: Arguments) -> DataFrame:
     """Archive the landed files, each workbook with a CSV copy of its first sheet."""
-    return raw_zone.archive_uploads(read_landing(spark, args.landing), args.raw_zone)
+    return raw_zone.archive_landing(spark, args.landing, args.raw_zone)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Load all landed workbooks, replacing the months that they cover."""
+    """Load the new and overwritten workbooks, replacing the months that they cover."""
     ingest.ingest_landing(spark, args.landing, args.warehouse, args.slashed_dates)
 
 
@@ -82,17 +93,11 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         interval=args.interval,
         max_bytes_per_batch=args.max_bytes_per_batch,
         slashed_dates=args.slashed_dates,
-        to_inbox=args.to_inbox,
     ).awaitTermination()
 
 
-def fold_inbox(spark: SparkSession, args: Arguments) -> None:
-    """Move what concurrent handlers have submitted into the tables."""
-    Inbox(Warehouse.open(spark, args.warehouse)).fold()
-
-
 def close(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load all landed workbooks, then store every book's monthly statement."""
+    """Load the new workbooks, then store every book's monthly statement."""
     return publishing.close_months(spark, args.landing, args.warehouse)
 
 
@@ -137,13 +142,14 @@ def superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a statement over the tables with the inbox applied, the seven report views and any sheets."""
+    """Run a statement over the tables, the seven report views and any sheets."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    tables = Inbox(warehouse).entry_tables()
-    tables |= {name: warehouse.read(name) for name in LAYOUTS if name not in tables}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    publishing.register_views(tables["historico"], tables["presupuesto"])
+    for name in LAYOUTS:
+        warehouse.read(name).createOrReplaceTempView(name)
+    for name, statement in report_views("historico", "presupuesto").items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+    if args.budget_sheets:
+        publishing.serve_budget_sheets(warehouse.read("historico"), args.budget_sheets)
     publishing.register_sheet_views(spark, args.goal_sheets, args.tag_sheets)
     return spark.sql(args.statement)
 
@@ -173,9 +179,12 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(create, "warehouse")
     options.add_argument("--history", help="snapshot folder or warehouse to fill the tables from")
     options.add_argument("--shards", type=int, help="partitions per month; by default chosen from the history")
-    options.add_argument("--database", help="also register the tables in this catalog database")
+    options.add_argument("--database", help="also put the tables and report views in this catalog database")
     options.add_argument("--replace", action="store_true", help="replace existing tables")
 
+    add(deploy, "warehouse").add_argument("database")
+    add(export, "warehouse").add_argument("folder", help="new folder for the workbooks")
+
     options = add(upload, "landing")
     options.add_argument("book", type=int)
     options.add_argument("files", type=Path, nargs="+")
@@ -186,11 +195,9 @@ def build_parser() -> argparse.ArgumentParser:
     watching = add(watch, "landing", "warehouse", "checkpoint")
     watching.add_argument("--interval", help='such as "1 minute"')
     watching.add_argument("--max-bytes-per-batch", type=int)
-    watching.add_argument("--to-inbox", action="store_true", help="leave rewriting the tables to fold-inbox")
     for options in [*loads, watching]:
         options.add_argument("--slashed-dates", action="store_true", help="accept unambiguous dates like 25/03/2025")
 
-    add(fold_inbox, "warehouse")
     add(close, "landing", "warehouse")
     add(load_budgets, "sheets", "warehouse").add_argument("--append", action="store_true", help="add, do not merge")
 
@@ -206,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = add(sql, "warehouse")
     options.add_argument("statement")
+    options.add_argument("--budget-sheets", help=f"instead of the stored budgets, a {_PLACES['sheets']}")
     options.add_argument("--goal-sheets", help=_PLACES["sheets"])
     options.add_argument("--tag-sheets", help=_PLACES["sheets"])
 

@@ -41,11 +41,12 @@ def pending_months(events: DataFrame, export_rows: DataFrame) -> DataFrame:
 def not_outranked(winners: DataFrame, loaded: DataFrame) -> DataFrame:
     """The winners that rank at least as high as the upload already ``loaded`` for their month.
 
-    An equal rank is the same upload. It passes, so that running a load again completes it.
+    An equal rank is the same upload. Such a month ``is_due`` to be written only if it was never settled.
     """
-    standing = loaded.select(*BOOK_MONTH, rank().alias("standing"))
-    compared = winners.join(standing, BOOK_MONTH, "left")
-    return compared.where(F.col("standing").isNull() | (rank() >= F.col("standing"))).drop("standing")
+    standing = loaded.select(*BOOK_MONTH, rank().alias("standing"), "settled")
+    compared = winners.join(standing, BOOK_MONTH, "left").where(F.isnull("standing") | (rank() >= F.col("standing")))
+    is_done = (rank() == F.col("standing")) & F.col("settled")
+    return compared.select(*winners.columns, (~is_done.eqNullSafe(True)).alias("is_due"))
 
 
 def winning_entries(export_rows: DataFrame, winners: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import month_start
 from cuadre.functions.ledger import upper_category
-from cuadre.operators.joins import union_all
+from cuadre.operators.joins import lookup, union_all
 from cuadre.reports.budgets import ENVELOPE, monthly_budgets
 from cuadre.runtime import cached, materialize, run_together
 from cuadre.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def upsert_budgets(warehouse: Warehouse, sheet_rows: DataFrame) -> DataFrame:
 
     A sheet's last word on a budget beats the largest stored value. Returns every budget with its
     ``previous`` value and the ``outcome``. Rows without date, category or amount go to quarantine before
-    the table is replaced. The whole table is rewritten, because any stored row may need normalising.
+    the table changes. Only the partitions in which a row is new, changed or not yet normalised are written.
     """
     stored = warehouse.read("presupuesto")
     reason = (
@@ -88,8 +88,12 @@ def upsert_budgets(warehouse: Warehouse, sheet_rows: DataFrame) -> DataFrame:
             "quarantine": partial(_quarantine, warehouse, reason, sheet=sheet_rows, stored=stored),
         }
         merged = run_together(warehouse.spark, steps)["merge"]
-    written = warehouse.table("presupuesto").overwrite(with_period_texts(merged))
-    log.info("presupuesto now holds %d budgets", written)
+    wanted = with_period_texts(merged).select(*stored.columns)
+    both = union_all([wanted.withColumn("side", F.lit(1)), stored.withColumn("side", F.lit(-1))])
+    differing = both.groupBy(*stored.columns).agg(F.sum("side").alias("surplus")).where("surplus != 0")
+    changed = materialize(differing.select("libro_id", "fecha").distinct(), "changed-budgets")
+    rewritten = lookup(wanted, changed, changed.columns, "left_semi")
+    log.info("wrote %d rows to presupuesto", warehouse.table("presupuesto").merge(rewritten, changed.columns, changed))
     return merged
 
 

@@ -1,18 +1,11 @@
-"""Drills that rehearse, on a copy of real data, what a load must withstand in production."""
+"""Rehearse, on a copy of real data, a load that loses its storage halfway."""
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cuadre.functions.dates import period
-from cuadre.operators.routing import stack_tables
-from cuadre.plans.inbox import Inbox
 from cuadre.plans.ingest import Load, ingest_export_rows
-from cuadre.runtime import materialize, run_together
-from cuadre.schemas import BOOK_MONTH
 from cuadre.sources.tables import Table
 from cuadre.sources.warehouse import Warehouse
 
@@ -57,27 +50,3 @@ def restart_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFram
     """Interrupt a load, then start it again with nothing but its input and what is in storage."""
     interrupt_load(warehouse, events, export_rows)
     return ingest_export_rows(Warehouse.open(warehouse.spark, warehouse.location), events, export_rows)
-
-
-def concurrency_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame, handlers: int = 3) -> None:
-    """Deal the notices out to handlers that run at once, then fold the inbox. A report reads during both.
-
-    Repeats of a notice may reach different handlers. Raises if the report sees a month half loaded.
-    """
-    inbox = Inbox(warehouse)
-    mixed_before = materialize(_months_of_several_loads(warehouse.entry_tables()), "mixed-months")
-
-    def report() -> None:
-        if not _months_of_several_loads(inbox.entry_tables()).join(mixed_before, BOOK_MONTH, "left_anti").isEmpty():
-            raise RuntimeError("a report saw a month with both old and new rows")
-
-    dealt = materialize(events.withColumn("handler", F.floor(F.rand(seed=0) * handlers)), "notices")
-    submissions = {n: partial(inbox.submit, dealt.where(F.col("handler") == n), export_rows) for n in range(handlers)}
-    run_together(warehouse.spark, submissions | {"report": report})
-    run_together(warehouse.spark, {"fold": inbox.fold, "report": report})
-
-
-def _months_of_several_loads(tables: dict[str, DataFrame]) -> DataFrame:
-    dated = stack_tables(tables).where(F.col("fecha").isNotNull())
-    months = dated.groupBy("libro_id", *period()).agg((F.min("fecha_carga") < F.max("fecha_carga")).alias("mixed"))
-    return months.where("mixed")

@@ -1,13 +1,11 @@
 """Load uploads into the ledger and its side tables.
 
 A load judges every upload before it touches anything, picks one upload per book and month, and replaces
-those months in all three tables. Each table changes in one step, and an upload may always replace its own
-months. So a load that died at any point is finished by running it again, and a repeat is harmless.
+those months in all three tables. Only then does it record the months as settled and the files as finished.
+So a load that died at any point is completed by running it again, and a repeat finds nothing to do.
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,12 +15,12 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import present
 from cuadre.functions.dates import period
 from cuadre.operators.date_order import recover_dates
-from cuadre.operators.routing import destination, route_accounts, stack_tables
+from cuadre.operators.routing import destination, ledger_projection, route_accounts, stack_tables
 from cuadre.operators.validation import is_accepted, isolate_bad_files, judge_uploads, judge_workbooks
 from cuadre.operators.versions import month_winners, not_outranked, pending_months, touched_months, winning_entries
 from cuadre.runtime import cached, many_small_files, materialize, run_together
-from cuadre.schemas import BOOK_MONTH, EXPORT_CELLS
-from cuadre.sources.landing import read_landing
+from cuadre.schemas import BOOK_MONTH, ENTRY_TABLES, EXPORT_CELLS, FILE_IDENTITY
+from cuadre.sources.landing import list_landing, open_uploads
 from cuadre.sources.warehouse import Warehouse
 from cuadre.sources.workbooks import decode_workbooks
 
@@ -31,67 +29,72 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a load did: the book ``months`` that it wrote, each with its upload, and per table the new rows."""
+    """The book ``months`` that a load's uploads supply, now or from before, and the new rows per table."""
 
     months: DataFrame
-    entries: dict[str, DataFrame]
     rows_written: dict[str, int]
 
 
-def ingest_landing(spark: SparkSession, landing: str, location: str, slashed_dates: bool = False) -> Load:
-    """Load all workbooks of a landing folder into the warehouse at ``location``."""
-    return ingest_workbooks(Warehouse.open(spark, location), read_landing(spark, landing), slashed_dates)
+def ingest_landing(spark: SparkSession, landing: str, location: str, slashed_dates: bool = False) -> Load | None:
+    """Load the new and overwritten files of a landing folder into the warehouse at ``location``.
 
+    Other files are not opened. If there is none to load, nothing is written and None is returned.
+    """
+    return ingest_listed(Warehouse.open(spark, location), list_landing(spark, landing), landing, slashed_dates)
 
-def ingest_workbooks(warehouse: Warehouse, uploads: DataFrame, slashed_dates: bool = False) -> Load:
-    """Load uploaded files. Rejected ones are recorded and change nothing; the files themselves keep their rows."""
-    with judged_workbooks(uploads, slashed_dates) as (verdicts, rows):
-        steps = {
-            "load": partial(load_accepted, warehouse, verdicts, rows),
-            "rejects": partial(record_rejects, warehouse, verdicts),
-        }
-        return run_together(warehouse.spark, steps)["load"]
+
+def ingest_listed(warehouse: Warehouse, listed: DataFrame, landing: str, slashed_dates: bool = False) -> Load | None:
+    """Load those of some ``listed`` files of a landing folder that no load has finished with."""
+    waiting, finished = materialize(listed, "landed"), warehouse.table("finished_uploads")
+    if finished.version().folders:
+        waiting = materialize(waiting.join(finished.read(near=waiting), "file_id", "left_anti"), "waiting")
+    return None if waiting.isEmpty() else ingest_workbooks(warehouse, open_uploads(waiting, landing), slashed_dates)
 
 
-@contextmanager
-def judged_workbooks(uploads: DataFrame, slashed_dates: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The verdicts and rows of uploaded files, shaped like those of staged uploads. Each file is decoded once.
+def ingest_workbooks(warehouse: Warehouse, uploads: DataFrame, slashed_dates: bool = False) -> Load:
+    """Load uploaded files, decoding each once. Rejected ones are recorded and change nothing.
 
     With ``slashed_dates``, text such as 25/03/2025 is accepted in files that leave no doubt about its order.
     """
     with many_small_files(uploads.sparkSession), cached(decode_workbooks(uploads)) as decoded:
         dated = recover_dates(decoded, "file_id") if slashed_dates else decoded
         rows = dated.where(present("row_no")).select(F.col("file_id").alias("upload_id"), "row_no", *EXPORT_CELLS.names)
-        with cached(judge_workbooks(dated).withColumnRenamed("file_id", "upload_id")) as verdicts:
-            yield verdicts, rows
+        judged = materialize(judge_workbooks(dated), "verdicts")
+        verdicts = judged.withColumnRenamed("file_id", "upload_id")
+        finished = warehouse.table("finished_uploads")
+        steps = {
+            "load": partial(load_accepted, warehouse, verdicts, rows),
+            "rejects": partial(record_rejects, warehouse, verdicts),
+            "last": lambda: finished.read().agg(F.max("load_no")).first()[0] or 0,
+        }
+        done = run_together(warehouse.spark, steps)
+        finished.append(judged.select(*FILE_IDENTITY.names, F.lit(done["last"] + 1).alias("load_no")))
+        return done["load"]
 
 
 def ingest_export_rows(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
     """Load staged uploads. Rejected ones are recorded, with their rows in quarantine, and change nothing."""
-    with cached(judge_uploads(events, export_rows)) as verdicts:
-        return ingest_judged(warehouse, verdicts, export_rows)
-
-
-def ingest_judged(warehouse: Warehouse, verdicts: DataFrame, export_rows: DataFrame) -> Load:
-    """:func:`ingest_export_rows` for uploads that already have their verdicts."""
-    steps = {
-        "load": partial(load_accepted, warehouse, verdicts, export_rows),
-        "rejects": partial(record_rejects, warehouse, verdicts),
-        "quarantine": partial(quarantine_rows, warehouse, verdicts, export_rows),
-    }
-    return run_together(warehouse.spark, steps)["load"]
+    with many_small_files(events.sparkSession):
+        verdicts = materialize(judge_uploads(events, export_rows), "verdicts")
+        steps = {
+            "load": partial(load_accepted, warehouse, verdicts, export_rows),
+            "rejects": partial(record_rejects, warehouse, verdicts),
+            "quarantine": partial(quarantine_rows, warehouse, verdicts, export_rows),
+        }
+        return run_together(warehouse.spark, steps)["load"]
 
 
 def load_accepted(warehouse: Warehouse, verdicts: DataFrame, export_rows: DataFrame) -> Load:
-    """Replace the months of the accepted uploads, except those that a later upload already supplies."""
+    """Replace the months of the accepted uploads, except those that they or a later upload already supply."""
+    sources = warehouse.table("month_sources")
     winners = month_winners(touched_months(verdicts))
-    months = materialize(not_outranked(winners, warehouse.read("month_sources", near=winners)), "months")
-    entries = route_accounts(winning_entries(export_rows, months))
-    steps = {
-        "entries": partial(warehouse.replace_months, entries, months),
-        "sources": partial(warehouse.table("month_sources").merge, months, BOOK_MONTH),
-    }
-    return Load(months, entries, run_together(warehouse.spark, steps)["entries"])
+    months = materialize(not_outranked(winners, sources.read(near=winners)), "months")
+    due, written = months.where("is_due"), dict.fromkeys(ENTRY_TABLES, 0)
+    if not due.isEmpty():
+        with cached(ledger_projection(winning_entries(export_rows, due))) as entries:
+            written = warehouse.replace_months(route_accounts(entries), due)
+        sources.merge(due.withColumn("settled", F.lit(True)), BOOK_MONTH)
+    return Load(months.drop("is_due"), written)
 
 
 def append_new_months(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:
@@ -109,10 +112,10 @@ def append_new_months(warehouse: Warehouse, events: DataFrame, export_rows: Data
     candidates = winners.join(holders, BOOK_MONTH, "left").join(claims, BOOK_MONTH, "left")
     months = materialize(candidates.where(is_new | (F.col("claimed_by") == F.col("upload_id"))), "months")
 
-    sources.merge(months, BOOK_MONTH)
+    sources.merge(months.where(is_new).withColumn("settled", F.lit(False)), BOOK_MONTH)
     is_missing = is_new | ~F.array_contains("held_by", destination())
-    entries = route_accounts(winning_entries(export_rows, months).where(is_missing))
-    return Load(months.select(*winners.columns), entries, warehouse.append_entries(entries))
+    with cached(ledger_projection(winning_entries(export_rows, months).where(is_missing))) as entries:
+        return Load(months.select(*winners.columns), warehouse.append_entries(route_accounts(entries)))
 
 
 def record_rejects(warehouse: Warehouse, verdicts: DataFrame) -> int:
@@ -128,8 +131,14 @@ def quarantine_rows(warehouse: Warehouse, verdicts: DataFrame, export_rows: Data
 
 
 def _record(warehouse: Warehouse, name: str, rows: DataFrame, verdicts: DataFrame) -> int:
-    """A new verdict replaces an earlier one, as when an upload's missing notice has come at last."""
+    """A new verdict replaces an earlier one, as when an upload's missing notice has come at last.
+
+    An earlier one lies in the month of the upload or, for want of a notice, in none. Only those are read.
+    """
     table = warehouse.table(name)
-    upload = ["upload_id", "libro_id", "uploaded_at"]
-    judged_before = table.read().select(*upload).distinct().join(verdicts, "upload_id", "left_semi")
-    return table.merge(rows, ["upload_id"], verdicts.where(~is_accepted()).select(*upload).union(judged_before))
+    verdict = ["upload_id", "libro_id", "uploaded_at", "status"]
+    places = verdicts.selectExpr("stack(2, libro_id, uploaded_at, null, null) AS (libro_id, uploaded_at)")
+    before = table.read(near=places).select(*verdict).distinct().join(verdicts, "upload_id", "left_semi")
+    both = verdicts.where(~is_accepted()).select(*verdict).union(before)
+    changed = materialize(both.groupBy(*verdict).count().where("count = 1"), "changed-verdicts")
+    return table.merge(rows.join(changed, "upload_id", "left_semi"), ["upload_id"], changed)

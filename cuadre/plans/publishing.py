@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.money import as_doubles, total_or_zero
 from cuadre.operators.joins import rows_within, union_all
-from cuadre.plans.ingest import Load, ingest_landing
-from cuadre.reports.budgets import budget_burn, budget_vs_actual
-from cuadre.reports.income import income_summary, subcategory_share
-from cuadre.reports.ordering import newest_first
-from cuadre.reports.pay import cost_in_hours, hourly_pay
-from cuadre.reports.properties import property_balance
+from cuadre.plans.ingest import ingest_landing
+from cuadre.reports.budgets import budget_vs_actual
+from cuadre.reports.income import income_summary
 from cuadre.reports.statements import monthly_statement
+from cuadre.reports.views import report_views
 from cuadre.schemas import BOOK_MONTH
-from cuadre.sources.sheets import read_goal_budget, read_tag_dictionary, scan_sheet_files
+from cuadre.sources.sheets import live_budget_sql, read_goal_budget, read_tag_dictionary, scan_sheet_files
 from cuadre.sources.warehouse import Warehouse
 
 # Each view, and the column whose sum serves as its control total.
@@ -28,26 +26,34 @@ VIEW_MEASURES = {
 }
 
 
-def register_views(ledger: DataFrame, budgets: DataFrame) -> None:
-    """Create or replace the seven report views in the session.
+def deploy_database(spark: SparkSession, location: str, database: str) -> None:
+    """Make the warehouse's tables and the seven report views lasting members of ``database``.
 
-    The views hold no rows. Over catalog tables, as in ``spark.table("finanzas.historico")``, they show
-    each later load without being registered again.
+    Any session that shares the catalog can query them by SQL alone. The views store no rows and show each
+    later load. Deploying again replaces the definitions and keeps the rows.
     """
-    spark = ledger.sparkSession
-    newest_first(subcategory_share(ledger)).createOrReplaceTempView("mujeres_agg")
-    newest_first(budget_vs_actual(ledger, budgets)).createOrReplaceTempView("agregado")
-    newest_first(budget_burn(ledger, budgets)).createOrReplaceTempView("acumulado")
-    newest_first(hourly_pay(ledger)).createOrReplaceTempView("pago_por_hora")
-    newest_first(cost_in_hours(ledger, spark.table("pago_por_hora"))).createOrReplaceTempView("costo_en_vida")
-    newest_first(income_summary(ledger)).createOrReplaceTempView("ingresos_resumen")
-    newest_first(property_balance(ledger)).createOrReplaceTempView("inmuebles")
+    Warehouse.open(spark, location).register(database)
+    sources = (f"{database}.{name}" for name in ("historico", "presupuesto", "pago_por_hora"))
+    for name, statement in report_views(*sources).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {statement}")
 
 
 def publish_views(warehouse: Warehouse, database: str) -> None:
-    """Register the warehouse's tables in ``database``, and the seven views over them."""
-    warehouse.register(database)
-    register_views(*(warehouse.spark.table(f"{database}.{name}") for name in ("historico", "presupuesto")))
+    """:func:`deploy_database`, and let this session call the seven views by their bare names."""
+    deploy_database(warehouse.spark, warehouse.location, database)
+    for name in VIEW_MEASURES:
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {database}.{name}")
+
+
+def serve_budget_sheets(ledger: DataFrame, folder: str) -> None:
+    """Publish, for this session, ``presupuesto`` over the exports ``<folder>/<libro_id>.csv``, and the two budget
+    reports over it and the ledger. A budget that is added, changed or removed in a sheet shows without any load.
+    """
+    ledger.createOrReplaceTempView("budgeted_ledger")
+    reports = report_views("budgeted_ledger", "presupuesto")
+    views = {"presupuesto": live_budget_sql(folder), "agregado": reports["agregado"], "acumulado": reports["acumulado"]}
+    for name, statement in views.items():
+        ledger.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
 
 
 def register_sheet_views(spark: SparkSession, goal_folder: str | None, tag_folder: str | None) -> None:
@@ -58,11 +64,11 @@ def register_sheet_views(spark: SparkSession, goal_folder: str | None, tag_folde
         read_tag_dictionary(scan_sheet_files(spark, tag_folder)).createOrReplaceTempView("claves")
 
 
-def view_control_totals(spark: SparkSession) -> DataFrame:
+def view_control_totals(spark: SparkSession, database: str) -> DataFrame:
     """Query each view by its name and return, per view and book, its rows and the sum of its measure."""
 
     def totals(view: str, measure: str) -> DataFrame:
-        rows = spark.sql(f"SELECT '{view}' AS view_name, libro_id, {measure} FROM {view}")
+        rows = spark.sql(f"SELECT '{view}' AS view_name, libro_id, {measure} FROM {database}.{view}")
         return rows.groupBy("view_name", "libro_id").agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col(measure).isNull()).alias("n_null"),
@@ -95,13 +101,10 @@ def store_budget_report(warehouse: Warehouse, budgets: DataFrame) -> None:
     warehouse.table("budget_vs_actual").overwrite(budget_vs_actual(warehouse.read("historico"), budgets))
 
 
-def refresh_budget_report(warehouse: Warehouse, budgets: DataFrame, load: Load) -> None:
-    """Redo the months of a load in the stored budget report. Categories that lost all their rows go.
-
-    A load's rows are all that its months hold, so the ledger need not be read.
-    """
-    report = budget_vs_actual(load.entries["historico"], rows_within(budgets, load.months))
-    warehouse.table("budget_vs_actual").merge(report, BOOK_MONTH, load.months)
+def refresh_budget_report(warehouse: Warehouse, budgets: DataFrame, months: DataFrame) -> None:
+    """Redo some book months in the stored budget report. Categories that lost all their rows go."""
+    entries = rows_within(warehouse.read("historico", near=months), months)
+    warehouse.table("budget_vs_actual").merge(budget_vs_actual(entries, rows_within(budgets, months)), BOOK_MONTH, months)
 
 
 def close_months(spark: SparkSession, landing: str, location: str, budgets: DataFrame | None = None) -> DataFrame:
@@ -109,9 +112,9 @@ def close_months(spark: SparkSession, landing: str, location: str, budgets: Data
 
     Spending is held against ``budgets``, by default those of the warehouse.
     """
-    load = ingest_landing(spark, landing, location)
+    ingest_landing(spark, landing, location)
     warehouse = Warehouse.open(spark, location)
     budgets = warehouse.read("presupuesto") if budgets is None else budgets
     table = warehouse.table("monthly_close")
-    table.overwrite(monthly_statement(warehouse.read("historico"), budgets, load.months))
+    table.overwrite(monthly_statement(warehouse.read("historico"), budgets, warehouse.read("month_sources")))
     return table.read()

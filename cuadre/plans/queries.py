@@ -1,18 +1,17 @@
 """The batch jobs, each run on a scratch warehouse that is restored from a snapshot folder."""
 
-import zlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.audits.loads import unreconciled_months
 from cuadre.operators.joins import lookup, rows_within
 from cuadre.operators.routing import stack_tables
 from cuadre.operators.validation import judge_uploads, judge_workbooks
 from cuadre.operators.versions import touched_months
 from cuadre.plans import budgets, drills, ingest, maintenance, publishing
 from cuadre.reports.statements import month_totals, year_totals
-from cuadre.runtime import materialize
+from cuadre.runtime import materialize, scratch_folder, sibling_session
 from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.sheets import read_budget
 from cuadre.sources.snapshot import read_table, read_tables, read_uploads, restore_landing, restore_warehouse
@@ -22,9 +21,13 @@ from cuadre.sources.workbooks import decode_workbooks
 _STAGED = ("upload_events", "export_rows")
 
 
+def _new_database() -> str:
+    return f"snapshot_{uuid.uuid4().hex[:12]}"
+
+
 def create_warehouse_tables(spark: SparkSession, snapshot: str) -> DataFrame:
     """Create and fill the four tables, then query them by name for totals per year."""
-    database = f"snapshot_{zlib.crc32(str(snapshot).encode()):08x}"
+    database = _new_database()
     restore_warehouse(spark, snapshot, *BASE_TABLES).register(database)
     return year_totals({name: spark.table(f"{database}.{name}") for name in BASE_TABLES})
 
@@ -65,20 +68,6 @@ def ingest_restart_after_failure(spark: SparkSession, snapshot: str) -> DataFram
     return month_totals(warehouse.entry_tables())
 
 
-def find_unfinished_months(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Let a load die between its table writes; the months that reconciliation then finds to be wrong."""
-    warehouse = restore_warehouse(spark, snapshot, *ENTRY_TABLES)
-    drills.interrupt_load(warehouse, *read_tables(spark, snapshot, *_STAGED))
-    return unreconciled_months(warehouse.entry_tables(), warehouse.read("month_sources"))
-
-
-def ingest_concurrent_uploads(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Load through several handlers at once while a report reads; totals per table and month afterwards."""
-    warehouse = restore_warehouse(spark, snapshot, *ENTRY_TABLES)
-    drills.concurrency_drill(warehouse, *read_tables(spark, snapshot, *_STAGED))
-    return month_totals(warehouse.entry_tables())
-
-
 def append_new_months(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load only the months that are not stored yet; the rows that were appended."""
     warehouse = restore_warehouse(spark, snapshot, *ENTRY_TABLES)
@@ -117,8 +106,25 @@ def upsert_budgets(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def publish_report_views(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish the seven report views; control totals from each."""
-    publishing.register_views(*read_tables(spark, snapshot, "historico", "presupuesto"))
-    return publishing.view_control_totals(spark)
+    database = _new_database()
+    publishing.publish_views(restore_warehouse(spark, snapshot, "historico", "presupuesto"), database)
+    return publishing.view_control_totals(spark, database)
+
+
+def deploy_report_database(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Deploy tables and views as a database; control totals that other sessions see before and after a load."""
+    warehouse, database = restore_warehouse(spark, snapshot, *BASE_TABLES), _new_database()
+    publishing.deploy_database(spark, warehouse.location, database)
+    seen = scratch_folder(spark, "control-totals")
+
+    def look(stage: str) -> None:
+        totals = publishing.view_control_totals(sibling_session(spark), database)
+        totals.select(F.lit(stage).alias("stage"), "*").write.mode("append").parquet(seen)
+
+    look("before")
+    ingest.ingest_export_rows(warehouse, *read_tables(spark, snapshot, *_STAGED))
+    look("after")
+    return spark.read.parquet(seen)
 
 
 def refresh_income_summary(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -17,18 +17,19 @@ from cuadre.sources import files
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _spec(partition: str) -> str:
     pairs = (part.split("=") for part in partition.split("/"))
-    values = (f"{name} = {'null' if value == NULL_PARTITION else _literal(value)}" for name, value in pairs)
+    values = (f"{name} = {'null' if value == NULL_PARTITION else literal(value)}" for name, value in pairs)
     return f"PARTITION ({', '.join(values)})"
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(files.qualified(spark, location))}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(files.qualified(spark, location))}")
 
 
 def register(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str], rule: str) -> None:
@@ -39,7 +40,7 @@ def register(spark: SparkSession, name: str, path: str, schema: StructType, part
             raise ValueError(f"{stored} exists and owns its data; choose another name")
         spark.sql(f"DROP TABLE {stored}")
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-    root = _literal(files.qualified(spark, path))
+    root = literal(files.qualified(spark, path))
     spark.sql(
         f"CREATE TABLE {stored} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) "
         f"LOCATION {root} COMMENT {root}"
@@ -59,7 +60,7 @@ def repoint(spark: SparkSession, name: str, path: str, before: Mapping[str, str]
     """Follow a change of the table's folders, partition by partition."""
     stored = f"{name}_files"
     root = files.qualified(spark, path)
-    changed = {part: _literal(f"{root}/{write}/{part}") for part, write in after.items() if before.get(part) != write}
+    changed = {part: literal(f"{root}/{write}/{part}") for part, write in after.items() if before.get(part) != write}
     if changed:
         additions = " ".join(f"{_spec(part)} LOCATION {folder}" for part, folder in changed.items())
         spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {additions}")
@@ -67,3 +68,4 @@ def repoint(spark: SparkSession, name: str, path: str, before: Mapping[str, str]
         spark.sql(f"ALTER TABLE {stored} {_spec(part)} SET LOCATION {changed[part]}")
     if emptied := before.keys() - after.keys():
         spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(map(_spec, emptied))}")
+    spark.catalog.refreshTable(stored)

@@ -5,8 +5,11 @@ their exact name and bytes, which no Spark sink allows, are written and read by
 """
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre import schemas
-from cuadre.runtime import ship_with_tasks
+from cuadre.runtime import fan_out, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_DRAFT = re.compile(r"\.draft-[0-9a-f]{32}")
+
 
 def _hadoop(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,11 +42,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def last_matching(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob, if any does."""
-    file_system, location = _hadoop(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _hadoop(spark, path)
+    return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -77,36 +80,113 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _task_file_system(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+class Folder:
+    """A task's access to the objects under a qualified path."""
+
+    def __init__(self, qualified_path: str):
+        scheme, _, rest = qualified_path.partition(":")
+        uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+        local = scheme == "file"
+        self._store, self._root = (arrow_fs.LocalFileSystem(), rest) if local else arrow_fs.FileSystem.from_uri(uri)
+
+    def entries(self, path: str, recursive: bool) -> Iterator[dict]:
+        """What lies in a subfolder, or with an empty ``path`` in this one. Unfinished objects are left out."""
+        selector = arrow_fs.FileSelector(posixpath.join(self._root, path), allow_not_found=True, recursive=recursive)
+        for entry in self._store.get_file_info(selector):
+            if not _DRAFT.fullmatch(entry.base_name):
+                found = {"path": entry.path[len(self._root) :].lstrip("/"), "is_file": entry.is_file}
+                yield found | {"length": entry.size, "modified": (entry.mtime_ns or 0) // 1_000_000}
+
+    def read(self, path: str) -> bytes:
+        with self._store.open_input_stream(f"{self._root}/{path}", compression=None) as stream:
+            return stream.readall()
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream to an object that takes its name only once it is complete, so a watcher never sees half of it."""
+        draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+        self._store.create_dir(posixpath.dirname(f"{self._root}/{path}"))
+        with self._store.open_output_stream(f"{self._root}/{draft}", compression=None) as stream:
+            yield stream
+        self._store.move(f"{self._root}/{draft}", f"{self._root}/{path}")
+
+    def move(self, source: str, target: str) -> None:
+        """Give an object its name. That an earlier attempt of the task has already done so is no error."""
+        source, target = f"{self._root}/{source}", f"{self._root}/{target}"
+        self._store.create_dir(posixpath.dirname(target))
+        if self._store.get_file_info(source).is_file or not self._store.get_file_info(target).is_file:
+            self._store.move(source, target)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new subfolder of ``parent``, which is removed after the block with what is left in it."""
+    name = f".staging-{uuid.uuid4().hex}"
+    file_system, location = _hadoop(spark, f"{parent}/{name}")
+    file_system.mkdirs(location)
+    try:
+        yield name
+    finally:
+        file_system.delete(location, True)
+
+
+def _for_each(rows: DataFrame, folder: str, action: Callable[..., None]) -> int:
+    """Call ``action`` with the folder and the values of each row, in the task that holds it; return how often."""
+    folder = qualified(rows.sparkSession, folder)
+    make_folder(rows.sparkSession, folder)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        objects = Folder(folder)
+        for batch in batches:
+            for values in zip(*batch.columns):
+                action(objects, *(value.as_py() for value in values))
+            yield pa.record_batch({"done": [batch.num_rows]})
+
+    return rows.mapInArrow(run, "done bigint").agg(F.sum("done")).first()[0] or 0
 
 
 def write_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to its relative ``path`` under ``folder``; return how many.
 
-    An object takes its name only once it is complete, so a watcher never sees half of one, and a task
-    that is run again writes the same objects again.
+    A task that is run again writes the same objects again.
     """
-    folder = qualified(objects.sparkSession, folder)
-    make_folder(objects.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _task_file_system(folder)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                parent = posixpath.dirname(f"{root}/{path}")
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                file_system.move(draft, f"{root}/{path}")
-            yield pa.record_batch({"written": [batch.num_rows]})
+    def write(target: Folder, path: str, content: bytes) -> None:
+        with target.create(path) as stream:
+            stream.write(content)
+
+    return _for_each(objects.select("path", "content"), folder, write)
+
+
+def move_objects(moves: DataFrame, folder: str) -> int:
+    """Move each row's ``staged`` object to its ``path``, both relative to ``folder``; return how many."""
+    return _for_each(moves.select("staged", "path"), folder, Folder.move)
+
+
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path``, the ``length`` and the time ``modified``, in epoch milliseconds, of every file.
+
+    Tasks list the subfolders, so the names never gather in one process. Unlike Spark's own listing, this one
+    shows empty files and names that start with ``_`` or ``.``.
+    """
+    if not exists(spark, folder):
+        raise FileNotFoundError(folder)
+    folder = qualified(spark, folder)
+
+    def opened(places: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            objects = Folder(folder)
+            for batch in batches:
+                yield batch.filter(batch["is_file"])
+                subfolders = (place["path"] for place in batch.to_pylist() if not place["is_file"])
+                for found in batched((entry for path in subfolders for entry in objects.entries(path, recursive)), 10_000):
+                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+        return places.mapInArrow(expand, "path string, is_file boolean, length bigint, modified bigint")
 
-    counts = objects.select("path", "content").mapInArrow(write, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    top = spark.sql("SELECT '' AS path, false AS is_file, bigint(null) AS length, bigint(null) AS modified")
+    below = opened(fan_out(opened(top, recursive=False), "path"), recursive=True)
+    return below.where("is_file").drop("is_file")
 
 
 def read_objects(listing: DataFrame, folder: str) -> DataFrame:
@@ -114,11 +194,9 @@ def read_objects(listing: DataFrame, folder: str) -> DataFrame:
     folder = qualified(listing.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _task_file_system(folder)
+        objects = Folder(folder)
         for batch in batches:
             for index, path in enumerate(batch["path"].to_pylist()):
-                with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                    content = pa.array([stream.readall()], pa.binary())
-                yield batch.slice(index, 1).append_column("content", content)
+                yield batch.slice(index, 1).append_column("content", pa.array([objects.read(path)], pa.binary()))
 
     return listing.mapInArrow(read, schemas.joined(listing.schema, schemas.schema(content=schemas.BINARY)))

@@ -1,20 +1,28 @@
 """The landing folder, where uploads wait as files for a batch or streaming load.
 
-Spark's file sources skip a path they have seen before, names that start with ``_`` or ``.``, and empty
-files. Owners reuse names and send all of those, and each must get its verdict. So an upload lands as::
+A workbook may simply be dropped into its book's folder. Its modification time is then its upload time, and
+overwriting it makes a new upload::
+
+    <book>/<name>
+
+A stream skips a path it has seen before, names that start with ``_`` or ``.``, and empty files. Owners reuse
+names and send all of those. So that each gets its verdict there too, :func:`land_uploads` stamps the name::
 
     <upload month>/<book>_<file id>_<upload time>_<size>_<URL-encoded name>
 
-An empty upload is stored as one filler byte, and a long name continues in subfolders.
+An empty upload is then stored as one filler byte, and a long name continues in subfolders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.sources.files import write_objects
+from cuadre.runtime import fan_out
+from cuadre.schemas import FILE_IDENTITY
+from cuadre.sources.files import list_objects, qualified, read_objects, write_objects
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMP = r"/(-?[0-9]+)_(-?[0-9]+)_([0-9-]+T[0-9h.]+)_([0-9]+)_([^/]*(?:/~[^/]*)*)\z"
+_PLAIN = r"\A(-?[0-9]+)/([^/]+)\z"
 _CONTINUED = "/~"
 
 
@@ -32,29 +40,46 @@ def land_uploads(uploads: DataFrame, landing: str) -> int:
     return write_objects(uploads.select(_landing_path().alias("path"), content.alias("content")), landing)
 
 
+def list_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """The identity and the ``path`` of every upload in the landing folder. No file is opened."""
+    return _identified(list_objects(spark, landing))
+
+
+def open_uploads(listed: DataFrame, landing: str) -> DataFrame:
+    """The uploads behind some rows of :func:`list_landing`."""
+    is_filler = (F.regexp_extract("path", _STAMP, 4) == "0") & (F.length("content") == 1)
+    content = F.when(is_filler, F.lit(b"")).otherwise(F.col("content"))
+    return read_objects(fan_out(listed, "path"), landing).select(*FILE_IDENTITY.names, content.alias("file_bytes"))
+
+
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """All uploads in the landing folder."""
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _as_uploads(reader.load(landing))
+    return open_uploads(list_landing(spark, landing), landing)
 
 
 def watch_landing(spark: SparkSession, landing: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The uploads in the landing folder as a stream. No file is too old to be picked up."""
+    """Like :func:`list_landing`, as a stream of new paths. No file is too old to be picked up."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _as_uploads(reader.load(landing))
-
-
-def _as_uploads(landed: DataFrame) -> DataFrame:
-    """Undo :func:`land_uploads`. A stray file keeps its path as name and has no book, so it cannot load."""
-    book, file_id, uploaded_at, size, name = (F.regexp_extract("path", _STAMP, group) for group in range(1, 6))
-    object_name = F.when(F.col("path").rlike(_STAMP), F.try_url_decode(F.replace(name, F.lit(_CONTINUED))))
-    return landed.select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        book.try_cast("bigint").alias("libro_id"),
-        F.coalesce(object_name, "path").alias("object_name"),
-        F.translate(uploaded_at, "h", ":").try_cast("timestamp_ntz").alias("uploaded_at"),
-        F.when(size == "0", F.lit(b"")).otherwise(F.col("content")).alias("file_bytes"),
-    )
+    relative = F.substr("path", F.lit(len(qualified(spark, landing)) + 2))
+    landed = reader.load(landing).withColumns({"path": relative, "modified": F.unix_millis("modificationTime")})
+    return _identified(landed.select("path", "length", "modified"))
+
+
+def _identified(landed: DataFrame) -> DataFrame:
+    """Tell from its path which upload a file is. A stray keeps its path as name and has no book, so it cannot load."""
+    book, file_id, uploaded_at, _, name = (F.regexp_extract("path", _STAMP, group) for group in range(1, 6))
+    plain_book, plain_name = (F.regexp_extract("path", _PLAIN, group) for group in (1, 2))
+    is_stamped = F.col("path").rlike(_STAMP) & ~F.col("path").rlike(_PLAIN)
+    modified = F.timestamp_add("MILLISECOND", F.col("modified") % 86_400_000, F.col("modified_day").cast("timestamp_ntz"))
+    stamped_or_plain = {
+        "file_id": (file_id.try_cast("bigint"), F.xxhash64("path", "modified", "length")),
+        "libro_id": (book.try_cast("bigint"), plain_book.try_cast("bigint")),
+        "object_name": (F.try_url_decode(F.replace(name, F.lit(_CONTINUED))), F.nullif(plain_name, F.lit("")), "path"),
+        "uploaded_at": (F.translate(uploaded_at, "h", ":").try_cast("timestamp_ntz"), modified),
+    }
+    dated = landed.withColumn("modified_day", F.date_from_unix_date((F.col("modified") / 86_400_000).cast("int")))
+    identity = [F.coalesce(F.when(is_stamped, own), *rest).alias(key) for key, (own, *rest) in stamped_or_plain.items()]
+    return dated.select(*identity, *landed.columns)

@@ -13,11 +13,17 @@ LAYOUTS = {
         for name, columns in schemas.ENTRY_TABLES.items()
     },
     "presupuesto": Layout(schemas.BUDGET, by_columns("fecha"), sort_by=["categoria", "libro_id"]),
-    # The upload that each loaded month came from, and how many rows it brought.
+    # The upload that each loaded month came from, how many of its rows the month holds, and whether the
+    # month is settled, that is, known to be complete in all three tables.
     "month_sources": Layout(
-        joined(_BOOK_MONTH, schema(uploaded_at=TIMESTAMP, object_name=STRING, upload_id=LONG, n_rows=LONG)),
+        joined(
+            _BOOK_MONTH,
+            schema(uploaded_at=TIMESTAMP, object_name=STRING, upload_id=LONG, n_rows=LONG, settled=BOOLEAN),
+        ),
         by_columns("anio"),
     ),
+    # The landed files that a load has dealt with, loaded or not. Loads that found any are numbered from 1.
+    "finished_uploads": Layout(joined(schemas.FILE_IDENTITY, schema(load_no=INT)), by_month("uploaded_at")),
     "rejected_uploads": Layout(schemas.UPLOAD_STATUS, by_month("uploaded_at")),
     "quarantined_rows": Layout(
         joined(schemas.EXPORT_ROWS, schema(libro_id=LONG, uploaded_at=TIMESTAMP, status=STRING)),

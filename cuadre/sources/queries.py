@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.runtime import scratch_folder
 from cuadre.sources import raw_zone, sheets, workbooks
+from cuadre.sources.history_export import export_history
 from cuadre.sources.landing import read_landing
-from cuadre.sources.snapshot import read_table, read_uploads, restore_landing
+from cuadre.sources.snapshot import read_entry_tables, read_table, read_uploads, restore_landing
 
 
 def read_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -15,7 +16,8 @@ def read_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def archive_raw_zone(spark: SparkSession, snapshot: str) -> DataFrame:
     """Archive every upload, with a CSV copy of its first sheet, and list what is stored."""
-    return raw_zone.archive_uploads(read_uploads(spark, snapshot), scratch_folder(spark, "raw-zone"))
+    stored = raw_zone.archive_uploads(read_uploads(spark, snapshot), scratch_folder(spark, "raw-zone"))
+    return stored.drop("path", "csv_path")
 
 
 def read_csv_copies(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -25,6 +27,13 @@ def read_csv_copies(spark: SparkSession, snapshot: str) -> DataFrame:
     return raw_zone.read_csv_copies(spark, zone)
 
 
+def export_history_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Write the stored history as workbooks in the upload format, then read those back as typed rows."""
+    folder = scratch_folder(spark, "history")
+    export_history(read_entry_tables(spark, snapshot), folder)
+    return workbooks.read_workbooks(read_landing(spark, folder)).drop("file_id", "row_no")
+
+
 def read_budget_sheets(spark: SparkSession, snapshot: str) -> DataFrame:
     """The monthly budget sheets as typed rows."""
     return sheets.read_budget(read_table(spark, snapshot, "budget_sheets"))

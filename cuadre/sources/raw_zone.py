@@ -3,6 +3,9 @@
     <raw zone>/<book>/xlsx/<name>         the latest upload of that name, byte for byte
     <raw zone>/<book>/csv/<stem>.csv      from the latest upload of that name that opens as a workbook
     <raw zone>/uploads/                   a table of all uploads seen, with the reason if conversion failed
+
+A name that no file can have, such as ``../x`` or one of 300 bytes, is URL-encoded and stored under ``~/``, as
+much of it as fits in each subfolder. The manifest gives the path of every object.
 """
 
 import csv
@@ -16,56 +19,69 @@ from pyspark.sql import functions as F
 from cuadre import schemas
 from cuadre.operators.joins import union_all
 from cuadre.operators.validation import WORKBOOK_SUFFIX
-from cuadre.runtime import cached, fan_out, ship_with_tasks
-from cuadre.schemas import BINARY, LONG, STRING, joined, schema
+from cuadre.runtime import fan_out, materialize, ship_with_tasks
+from cuadre.schemas import LONG, STRING, joined, schema
 from cuadre.sources.csv_exports import read_csv_exports
-from cuadre.sources.files import make_folder, read_objects, write_objects
-from cuadre.sources.xlsx import DAMAGE, Workbook, cell_text
+from cuadre.sources.files import Folder, make_folder, move_objects, qualified, read_objects, staging_folder
+from cuadre.sources.landing import list_landing, open_uploads
+from cuadre.sources.xlsx import Workbook, cell_text
 
 ship_with_tasks(__name__)
 
 _OBJECT = ["libro_id", "object_name"]
-_CONVERSION = schema(csv_bytes=BINARY, csv_rows=LONG, error=STRING)
-_UPLOAD_LOG = joined(schemas.FILE_IDENTITY, schema(n_bytes=LONG, sha256=STRING, csv_rows=LONG, error=STRING))
+_CONVERSION = schema(csv_rows=LONG, error=STRING)
+_UPLOAD_LOG = joined(schemas.FILE_IDENTITY, schema(n_bytes=LONG, sha256=STRING), _CONVERSION)
 
 
-def workbooks_to_csv(uploads: DataFrame) -> DataFrame:
-    """Add each workbook's first sheet as ``csv_bytes`` with its ``csv_rows``, or else the ``error``.
+def workbooks_to_csv(uploads: DataFrame, folder: str) -> DataFrame:
+    """Store each upload as ``<file_id>.xlsx`` and its first sheet as ``<file_id>.csv``, from the task that holds it.
 
-    Nothing is cleaned or validated. Files that are not named .xlsx get three nulls.
+    Returns a log row for each, with the copy's ``csv_rows`` or else the ``error``. Nothing is cleaned or
+    validated. A file that is not named .xlsx gets neither a copy nor an error.
     """
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = qualified(uploads.sparkSession, folder)
+
+    def store(target: Folder, file_id: int, name: str, content: bytes) -> tuple[int | None, str | None]:
+        with target.create(f"{file_id}.xlsx") as stream:
+            stream.write(content)
+        if not name.endswith(WORKBOOK_SUFFIX):
+            return None, None
+        try:
+            copy, rows = _first_sheet_as_csv(content)
+        except Exception as error:
+            return None, ascii(error)
+        with target.create(f"{file_id}.csv") as stream:
+            stream.write(copy)
+        return rows, None
+
+    def store_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = Folder(folder)
         for batch in filter(len, batches):
-            files = zip(batch["object_name"].to_pylist(), batch["file_bytes"].to_pylist())
-            copies, row_counts, errors = zip(*(_convert(name, content) for name, content in files))
-            yield (
-                batch.append_column("csv_bytes", pa.array(copies, pa.binary()))
-                .append_column("csv_rows", pa.array(row_counts, pa.int64()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
-
-    files = uploads.select(*schemas.UPLOADED_FILES.names)
-    return files.mapInArrow(convert, joined(schemas.UPLOADED_FILES, _CONVERSION))
-
-
-def _convert(name: str, content: bytes) -> tuple[bytes | None, int | None, str | None]:
-    if not name.endswith(WORKBOOK_SUFFIX):
-        return None, None, None
-    try:
-        book = Workbook(content)
-        lines = dict(book.rows(next(iter(book.sheets))))
-    except DAMAGE as error:
-        return None, None, repr(error)
-    rows = [lines.pop(1, {}), *lines.values()]
-    columns = range(1 + max(max(row, default=0) for row in rows))
-    copy = io.StringIO()
-    csv.writer(copy).writerows([cell_text(row.get(column, "")) for column in columns] for row in rows)
-    return copy.getvalue().encode(), len(lines), None
+            files = zip(batch["file_id"], batch["object_name"], batch["file_bytes"])
+            rows, errors = zip(*(store(target, *(value.as_py() for value in file)) for file in files))
+            logged = batch.drop_columns("file_bytes").append_column("csv_rows", pa.array(rows, pa.int64()))
+            yield logged.append_column("error", pa.array(errors, pa.string()))
+
+    measures = [F.length("file_bytes").cast("bigint").alias("n_bytes"), F.sha2("file_bytes", 256).alias("sha256")]
+    return uploads.select(*schemas.UPLOADED_FILES.names, *measures).mapInArrow(store_all, _UPLOAD_LOG)
+
+
+def _first_sheet_as_csv(content: bytes) -> tuple[bytes, int]:
+    """The copy and its number of rows below the header. Rows wait as text until the widest of them is known."""
+    book, records = Workbook(content), []
+    for number, cells in book.rows(next(iter(book.sheets))):
+        if number > 1 and not records:
+            records.append((b'""', 1))
+        record = io.StringIO()
+        csv.writer(record).writerow(cell_text(cells.get(column, "")) for column in range(max(cells) + 1))
+        records.append((record.getvalue().removesuffix("\r\n").encode(), max(cells) + 1))
+    widest = max((width for _, width in records), default=0)
+    return b"".join(text + b"," * (widest - width) + b"\r\n" for text, width in records), len(records[1:])
 
 
 def upload_log(spark: SparkSession, raw_zone: str) -> DataFrame:
     """Every upload that has been archived, with the ``error`` of those that could not be converted."""
+    make_folder(spark, f"{raw_zone}/uploads")
     return spark.read.schema(_UPLOAD_LOG).parquet(f"{raw_zone}/uploads")
 
 
@@ -73,30 +89,34 @@ def archive_uploads(uploads: DataFrame, raw_zone: str) -> DataFrame:
     """Archive uploads and their CSV copies, and return the :func:`manifest` of the whole zone.
 
     An upload never displaces a later one of the same name, even if that came in an earlier run. The log
-    is written last, so a run that dies is completed by the next, and a repeated run does nothing.
+    is written last, so a run that dies is completed by the next, and a repeated run changes nothing.
+    Tasks stage the files' bytes, and the winners are then moved into place, so no join carries any.
     """
     spark = uploads.sparkSession
-    make_folder(spark, f"{raw_zone}/uploads")
     known = upload_log(spark, raw_zone)
-    converted = workbooks_to_csv(uploads.join(known, "file_id", "left_anti")).withColumns(
-        {"n_bytes": F.length("file_bytes").cast("bigint"), "sha256": F.sha2("file_bytes", 256)}
-    )
-    with cached(converted):
-        current = manifest(known.unionByName(converted.select(*known.columns)))
-        originals = converted.join(current.select("file_id"), "file_id", "left_semi").select(
-            _path("xlsx", F.col("object_name")), F.col("file_bytes").alias("content")
-        )
-        copies = converted.join(current.select(F.col("csv_file_id").alias("file_id")), "file_id", "left_semi").select(
-            _path("csv", _copy_name()), F.col("csv_bytes").alias("content")
+    with staging_folder(spark, raw_zone) as staging:
+        stored = materialize(workbooks_to_csv(uploads, f"{raw_zone}/{staging}"), "archived")
+        new = stored.join(known, "file_id", "left_anti")
+        current = manifest(known.unionByName(new))
+        moves = union_all(
+            current.select(F.col(file_id).alias("file_id"), F.col(path).alias("path"), F.lit(suffix).alias("suffix"))
+            for file_id, path, suffix in [("file_id", "path", "xlsx"), ("csv_file_id", "csv_path", "csv")]
         )
-        write_objects(union_all([originals, copies]), raw_zone)
-        if not converted.isEmpty():
-            converted.select(*_UPLOAD_LOG.names).write.mode("append").parquet(f"{raw_zone}/uploads")
+        staged = F.format_string(f"{staging}/%s.%s", "file_id", "suffix")
+        if not new.isEmpty():
+            move_objects(moves.join(new, "file_id", "left_semi").withColumn("staged", staged), raw_zone)
+            new.write.mode("append").parquet(f"{raw_zone}/uploads")
     return manifest(upload_log(spark, raw_zone))
 
 
+def archive_landing(spark: SparkSession, landing: str, raw_zone: str) -> DataFrame:
+    """:func:`archive_uploads` for a landing folder. Files that are already archived are not opened."""
+    new = list_landing(spark, landing).join(upload_log(spark, raw_zone), "file_id", "left_anti")
+    return archive_uploads(open_uploads(new, landing), raw_zone)
+
+
 def manifest(log: DataFrame) -> DataFrame:
-    """Per book and file name: its number of uploads, the stored original, and the CSV copy if any."""
+    """Per book and file name: its number of uploads, the stored original, the CSV copy if any, and their paths."""
     original = F.struct("uploaded_at", "file_id", "n_bytes", "sha256")
     copy = F.when(F.col("csv_rows").isNotNull(), F.struct("uploaded_at", "file_id", "csv_rows"))
     latest = log.groupBy(*_OBJECT).agg(
@@ -111,6 +131,8 @@ def manifest(log: DataFrame) -> DataFrame:
         F.when(F.col("copy").isNotNull(), F.concat(F.lit("csv/"), _copy_name())).alias("csv_name"),
         F.col("copy.file_id").alias("csv_file_id"),
         "copy.csv_rows",
+        _path("xlsx", F.col("object_name")).alias("path"),
+        F.when(F.col("copy").isNotNull(), _path("csv", _copy_name())).alias("csv_path"),
     )
 
 
@@ -120,10 +142,9 @@ def _copy_name() -> Column:
 
 
 def _path(folder: str, name: Column) -> Column:
-    """Where an object lives. A name that is no plain file name, such as ``../x``, is stored by its digest."""
-    is_plain = (F.octet_length(name) <= 255) & ~name.rlike(r"[/\\\x00]|\A\.{0,2}\z")
-    file_name = F.when(is_plain, name).otherwise(F.sha2(name, 256))
-    return F.concat_ws("/", "libro_id", F.lit(folder), file_name).alias("path")
+    is_plain = (F.octet_length(name) <= 255) & ~name.rlike(r"[/\\\x00]|\A(?:\.{0,2}|~)\z")
+    encoded = F.concat(F.lit("~/"), F.regexp_replace(F.url_encode(name), "(.{200})(?=.)", "$1~/"), F.lit("="))
+    return F.concat_ws("/", "libro_id", F.lit(folder), F.when(is_plain, name).otherwise(encoded))
 
 
 def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -132,6 +153,6 @@ def read_csv_copies(spark: SparkSession, raw_zone: str) -> DataFrame:
     The copies are found through the log, because Spark's own listing would hide names that start with ``_``.
     """
     listing = manifest(upload_log(spark, raw_zone)).where(F.col("csv_name").isNotNull())
-    paths = listing.select("libro_id", "csv_name", _path("csv", _copy_name()))
+    paths = listing.select("libro_id", "csv_name", F.col("csv_path").alias("path"))
     copies = read_objects(fan_out(paths, "path"), raw_zone)
     return read_csv_exports(copies.select("libro_id", "csv_name", F.col("content").cast("string").alias("csv_text")))

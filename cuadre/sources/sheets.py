@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cuadre import schemas
 from cuadre.functions import csv_text, text
 from cuadre.functions.columns import once
-from cuadre.functions.dates import iso_date
+from cuadre.functions.dates import ISO_DATE, iso_date
 
 _READERS = {
     schemas.STRING: lambda cell: cell,
@@ -53,6 +53,29 @@ def read_budget(sheets: DataFrame) -> DataFrame:
     return read_sheet(sheets, schemas.BUDGET_SHEET, skip=1)
 
 
+def live_budget_sql(folder: str) -> str:
+    """A Spark SQL statement for the budgets of :func:`read_budget` in the files ``<folder>/<libro_id>.csv``.
+
+    A DataFrame keeps the files that it first saw. A view made from text lists them anew for every query.
+    """
+    return rf"""
+        SELECT libro_id, if(trim(day) RLIKE r'{ISO_DATE}\z', try_cast(day AS date), NULL) AS fecha,
+            get(cells, 1) AS year_text, get(cells, 2) AS month_text, get(cells, 3) AS categoria,
+            if(get(cells, 4) RLIKE r'{text.NUMBER}' AND abs(amount) < double('inf'), amount, NULL) AS presupuesto
+        FROM (
+            SELECT try_cast(regexp_extract(path, '/(-?[0-9]+)[.]csv$') AS bigint) AS libro_id, cells,
+                get(cells, 0) AS day, try_cast(get(cells, 4) AS double) AS amount
+            FROM binaryFile.`{folder.replace("`", "``")}`
+            LATERAL VIEW posexplode(regexp_extract_all(string(content), r'{csv_text.RECORD}')) sheet AS above, record
+            LATERAL VIEW explode(array(transform(
+                slice(regexp_extract_all(record || ',', r'{csv_text.CELL_AND_COMMA}'), 1, {len(schemas.BUDGET_SHEET)}),
+                cell -> nullif(if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell), '')
+            ))) line AS cells
+            WHERE above > 0 AND size(array_compact(cells)) > 0
+        )
+        WHERE libro_id IS NOT NULL"""
+
+
 def read_goal_budget(sheets: DataFrame) -> DataFrame:
     """What living on one's own would cost, item by item, below four leading records."""
     return read_sheet(sheets, schemas.GOAL_SHEET, skip=4)

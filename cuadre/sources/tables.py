@@ -1,27 +1,30 @@
-"""Partitioned Parquet tables that are changed by writing new partitions and then pointing at them.
+"""Partitioned Parquet tables whose partitions are replaced without deleting a file.
 
 Overwriting a partition in place deletes its files before the new ones are there: a crash at that
-moment loses other books' rows, and running reports lose their input. So every write goes to a new
+moment loses other books' rows, and running reports lose their input. So a replacement goes to a new
 folder, and a small version file then names the folder that holds each partition::
 
     historico/write=5f0c…/anio=2025/mes=6/shard=0/part-….parquet
     historico/_versions/0000000007.json
 
-A DataFrame that was read from a table keeps its rows for good, also when Spark has to compute it
-again. Nothing is ever deleted here; :meth:`Table.superseded_folders` tells an operator what may go.
+An append is Spark's own, into those folders. A DataFrame that was read from a table keeps its rows for good,
+also when Spark has to compute it again. :meth:`Table.superseded_folders` tells an operator what may go.
 """
 
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, union_all
 from cuadre.runtime import many_small_files
 from cuadre.sources import catalog, files
 
@@ -49,6 +52,10 @@ def by_columns(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+def _new_folder() -> str:
+    return f"write=w{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``folders`` maps each partition to the write that holds it."""
@@ -74,8 +81,12 @@ class Table:
 
     def version(self) -> Version:
         """The current state, read from storage each time. Its number is 0 if the table was never written."""
-        latest = files.last_matching(self.spark, f"{self.path}/_versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, latest))) if latest else Version(shards=self._shards)
+        # Versions are numbered without gaps, so a binary search finds the last without listing them.
+        beyond = next(2**power for power in count() if self._lacks_version(2**power))
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks_version) - 1
+        if not latest:
+            return Version(shards=self._shards)
+        return Version(**json.loads(files.read_text(self.spark, self._version_path(latest))))
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only those of the partitions that its rows would fall in."""
@@ -94,10 +105,18 @@ class Table:
         self._publish(version, {})
 
     def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` by column name. Their partitions are written anew, which keeps those compact."""
-        version = self.version()
+        """Add ``rows`` by column name, as new files beside the stored ones."""
+        version, fresh = self.version(), _new_folder()
         touched = self._partitions_of(self._conform(rows), version)
-        return self._rewrite(version, touched, self._scan(version, touched), rows) if touched else 0
+        if not touched:
+            return 0
+        homes = {name: version.folders.get(name, fresh) for name in touched}
+        writes = pa.table({"home": list(homes), "write": [home.removeprefix("write=") for home in homes.values()]})
+        placed = self._placed(self._conform(rows), version).withColumn("home", self._partition_name(version))
+        routed = placed.join(self.spark.createDataFrame(writes), "home", "left").drop("home")
+        added = self._write(routed.withColumn("is_new", F.lit(True)), self.path, ["write", *self._placement(version)])
+        self._publish(version, {**version.folders, **homes})
+        return added
 
     def merge(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> int:
         """Remove the rows whose ``keys`` occur in ``scope``, by default in ``rows``, and add ``rows``.
@@ -172,10 +191,18 @@ class Table:
 
     def _partitions_of(self, rows: DataFrame, version: Version) -> set[str]:
         """What is collected here is bounded by the calendar times the shards, however many rows there are."""
-        names = list(self._placement(version))
-        distinct = self._placed(rows, version).select(*names).distinct()
-        texts = distinct.select(*(F.col(name).cast("string") for name in names)).fillna(catalog.NULL_PARTITION)
-        return {"/".join(f"{name}={value}" for name, value in zip(names, row)) for row in texts.collect()}
+        distinct = self._placed(rows, version).select(*self._placement(version)).distinct()
+        return {name for (name,) in distinct.select(self._partition_name(version)).collect()}
+
+    def _partition_name(self, version: Version) -> Column:
+        parts = (f"'{name}=' || coalesce(string({name}), '{catalog.NULL_PARTITION}')" for name in self._placement(version))
+        return F.expr(f"concat_ws('/', {', '.join(parts)})")
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _lacks_version(self, number: int) -> bool:
+        return not files.exists(self.spark, self._version_path(number))
 
     def _partitions_in(self, write: str, version: Version) -> set[str]:
         pattern = "/".join(f"{name}=*" for name in self._placement(version))
@@ -190,32 +217,26 @@ class Table:
         with many_small_files(self.spark):
             return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*folders).drop("write")
 
-    def _rewrite(self, version: Version, replaced: Collection[str], kept: DataFrame, rows: DataFrame) -> int:
-        """Write ``kept`` and ``rows`` to a new folder and publish it in place of the ``replaced`` partitions.
-
-        Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
-        """
-        partition_by = list(self._placement(version))
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
+        """Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs."""
         added = Observation()
-        arranged = (
-            self._placed(self._conform(rows), version)
-            .withColumn("is_new", F.lit(True))
-            .unionByName(kept, allowMissingColumns=True)
-            .hint("rebalance", *partition_by)
-            .observe(added, F.count("is_new").alias("rows"))
-            .drop("is_new")
-            .sortWithinPartitions(*partition_by, *self.layout.sort_by)
-        )
-        write = f"write=w{uuid.uuid4().hex}"
+        counted = rows.hint("rebalance", *partition_by).observe(added, F.count("is_new").alias("rows")).drop("is_new")
+        arranged = counted.sortWithinPartitions(*partition_by, *self.layout.sort_by)
         with many_small_files(arranged.sparkSession):
-            arranged.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
+            arranged.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        return added.get["rows"]
+
+    def _rewrite(self, version: Version, replaced: Collection[str], kept: DataFrame, rows: DataFrame) -> int:
+        """Write ``kept`` and ``rows`` to a new folder and publish it in place of the ``replaced`` partitions."""
+        write, new = _new_folder(), self._placed(self._conform(rows), version).withColumn("is_new", F.lit(True))
+        added = self._write(union_all([new, kept]), f"{self.path}/{write}", list(self._placement(version)))
 
         written = self._partitions_in(write, version)
         untouched = {name: folder for name, folder in version.folders.items() if name not in replaced}
         if strays := untouched.keys() & written:
             raise ValueError(f"rows for {self.path} lie outside the partitions being replaced, in {min(strays)}")
         self._publish(version, untouched | dict.fromkeys(written, write))
-        return added.get["rows"]
+        return added
 
     def _publish(self, version: Version, folders: Mapping[str, str]) -> None:
         is_shown = version.catalog_name and catalog.shows(self.spark, version.catalog_name, self.path)
@@ -229,7 +250,7 @@ class Table:
     def _save(self, changed: Version) -> None:
         following = replace(changed, number=changed.number + 1)
         try:
-            path = f"{self.path}/_versions/{following.number:010d}.json"
+            path = self._version_path(following.number)
             files.create_text(self.spark, path, json.dumps(asdict(following), sort_keys=True))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer") from error

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadre.runtime import Result, many_small_files, run_together
 from cuadre.schemas import BOOK_MONTH, ENTRY_TABLES
@@ -102,8 +103,14 @@ class Warehouse:
         return _reported(self.each(entries, lambda name, table: table.merge(entries[name], BOOK_MONTH, months)))
 
     def delete_months(self, months: DataFrame) -> None:
-        """Clear these book months from the ledger and both side tables. Absent months are no error."""
-        self.each([*ENTRY_TABLES, "month_sources"], lambda name, table: table.delete(BOOK_MONTH, months))
+        """Clear these book months from the ledger and both side tables. Absent months are no error.
+
+        Each month keeps its source, now with no rows, so that only a later upload can fill it again.
+        """
+        self.each(ENTRY_TABLES, lambda name, table: table.delete(BOOK_MONTH, months))
+        sources = self.table("month_sources")
+        cleared = sources.read(near=months).join(months, BOOK_MONTH, "left_semi")
+        sources.merge(cleared.withColumns({"n_rows": F.lit(0), "settled": F.lit(True)}), BOOK_MONTH)
 
 
 def create_warehouse(

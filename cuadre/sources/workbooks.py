@@ -7,7 +7,7 @@ file; dates, validation and cleaning are Spark's work afterwards.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from cuadre.functions.text import MISSING_TEXTS
 from cuadre.operators.validation import is_workbook_name
 from cuadre.runtime import ship_with_tasks
 from cuadre.schemas import EXPORT_HEADERS
-from cuadre.sources.xlsx import DAMAGE, Cell, Workbook, cell_text
+from cuadre.sources.xlsx import Cell, Workbook, cell_text
 
 ship_with_tasks(__name__)
 
@@ -31,7 +31,7 @@ DECODED = schemas.joined(
 
 _IS_AMOUNT = [kind == schemas.DOUBLE for *_, kind in schemas.EXPORT_COLUMNS]
 _MISSING = frozenset((None, *MISSING_TEXTS))
-_NO_ROW = (None,) * (1 + len(EXPORT_HEADERS))
+_ROWS = to_arrow_schema(schemas.joined(schemas.schema(row_no=schemas.INT), schemas.EXPORT_CELLS))
 _ROWS_PER_BATCH = 10_000
 
 
@@ -44,16 +44,14 @@ def decode_workbooks(uploads: DataFrame, sheet: str = EXPORT_SHEET) -> DataFrame
     """
     arrow_schema = to_arrow_schema(DECODED)
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for upload in zip(*batch.columns):
-                *identity, content = (value.as_py() for value in upload)
-                fault, rows = _read_export(content, sheet)
-                yield from ((*identity, fault, *row) for row in rows or [_NO_ROW])
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(records(batches), _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        no_row = pa.RecordBatch.from_pylist([{}], _ROWS)
+        for batch in batches:
+            for *identity, content in zip(*batch.columns):
+                fault, chunks = _read_export(content.as_py(), sheet)
+                for rows in chunks or [no_row]:
+                    shared = [pa.repeat(value, len(rows)) for value in (*identity, pa.scalar(fault, pa.string()))]
+                    yield pa.record_batch(shared + rows.columns, schema=arrow_schema)
 
     content = F.when(is_workbook_name() & F.col("libro_id").isNotNull(), F.col("file_bytes")).alias("content")
     return uploads.select(*schemas.FILE_IDENTITY.names, content).mapInArrow(decode, DECODED)
@@ -65,29 +63,30 @@ def read_workbooks(uploads: DataFrame, sheet: str = EXPORT_SHEET) -> DataFrame:
     return rows.select("file_id", "libro_id", "row_no", *schemas.EXPORT_CELLS.names)
 
 
-def _read_export(content: bytes | None, sheet: str) -> tuple[str | None, list[tuple]]:
+def _read_export(content: bytes | None, sheet: str) -> tuple[str | None, list[pa.RecordBatch]]:
     """One file's fault, or else its rows."""
     if content is None:
         return "ignored", []
     try:
         book = Workbook(content)
-        if sheet not in book.sheets:
-            return "no_sheet", []
-        lines = dict(book.rows(sheet))
-    except DAMAGE:
+        return _export_rows(book.rows(sheet)) if sheet in book.sheets else ("no_sheet", [])
+    except Exception:
         return "unreadable", []
 
-    columns = _locate_headers(lines.pop(1, {}))
-    if None in columns:
-        return "no_header", []
-    rows = []
-    for number, cells in lines.items():
-        values = [_typed(cells.get(column), is_amount) for column, is_amount in zip(columns, _IS_AMOUNT)]
-        if any(is_amount and isinstance(value, str) for value, is_amount in zip(values, _IS_AMOUNT)):
-            return "bad_amount", []
-        if values.count(None) < len(values):
-            rows.append((number, *values))
-    return None, rows
+
+def _export_rows(lines: Iterator[tuple[int, dict[int, Cell]]]) -> tuple[str | None, list[pa.RecordBatch]]:
+    """Read a sheet to its end, since damage anywhere outranks other faults. Rows wait in compact Arrow form."""
+    number, first_row = next(lines, (1, {}))
+    columns = _locate_headers(first_row if number == 1 else {})
+    fault, chunks = "no_header" if None in columns else None, []
+    typed = ((number, *map(_typed, map(cells.get, columns), _IS_AMOUNT)) for number, cells in lines)
+    for chunk in batched((row for row in typed if row.count(None) < len(columns)), _ROWS_PER_BATCH):
+        numbers, *cells = zip(*chunk)
+        if not fault and any(isinstance(amount, str) for amount in chain(*compress(cells, _IS_AMOUNT))):
+            fault = "bad_amount"
+        if not fault:
+            chunks.append(pa.record_batch([numbers, *cells], schema=_ROWS))
+    return fault, [] if fault else chunks
 
 
 def _locate_headers(first_row: dict[int, Cell]) -> list[int | None]:

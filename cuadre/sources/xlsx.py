@@ -4,12 +4,10 @@ import io
 import math
 import posixpath
 import re
-import struct
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 from cuadre.runtime import ship_with_tasks
 
@@ -17,8 +15,7 @@ ship_with_tasks(__name__)
 
 Cell = str | float
 
-# What a cut-off, encrypted or otherwise damaged file raises on its way through zipfile and the XML parser.
-DAMAGE = (BadZipFile, EOFError, LookupError, OSError, RuntimeError, SyntaxError, ValueError, struct.error, zlib.error)
+MAX_ROWS = 1_048_576
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -34,7 +31,11 @@ def cell_text(cell: Cell) -> str:
 
 
 class Workbook:
-    """An opened file. ``sheets`` has the sheet names in tab order."""
+    """An opened file. ``sheets`` has the sheet names in tab order.
+
+    Damaged bytes can make the archive, its codecs or the XML parser raise nearly anything. Nothing here
+    touches storage, so every exception is the file's own fault.
+    """
 
     def __init__(self, content: bytes):
         self._archive = ZipFile(io.BytesIO(content))
@@ -70,7 +71,9 @@ class Workbook:
             for _, row in ElementTree.iterparse(part):
                 if row.tag != row_tag:
                     continue
-                number = int(row.get("r", number + 1))
+                above, number = number, int(row.get("r", number + 1))
+                if not above < number <= MAX_ROWS:
+                    raise ValueError(f"row {number} is outside the sheet or out of order")
                 cells, column = {}, -1
                 for cell in row:
                     column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1

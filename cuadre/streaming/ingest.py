@@ -1,12 +1,12 @@
 """Load uploads as they arrive. Each batch is an ordinary load, so streams and backlogs give equal tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cuadre.plans.inbox import Inbox
-from cuadre.plans.ingest import ingest_export_rows, ingest_workbooks
+from cuadre.plans.ingest import ingest_export_rows, ingest_listed
 from cuadre.plans.publishing import refresh_budget_report, store_budget_report
-from cuadre.runtime import cached
+from cuadre.runtime import cached, materialize
 from cuadre.sources.landing import watch_landing
 from cuadre.sources.warehouse import Warehouse
 from cuadre.streaming.batches import for_each_batch
@@ -21,21 +21,17 @@ def ingest_stream(
     interval: str | None = None,
     max_bytes_per_batch: int | None = None,
     slashed_dates: bool = False,
-    to_inbox: bool = False,
 ) -> StreamingQuery:
     """Watch a landing folder and load each workbook into the warehouse at ``location``.
 
     A bad file is recorded and the stream goes on. A storage error stops it, and the restart repeats
-    only the unfinished batch. Each batch rewrites the partitions that it touches; where that is too much
-    work too often, ``to_inbox`` leaves it to a periodic fold of the inbox.
+    only the unfinished batch. The stream carries names alone, and files that any load has finished with are
+    not opened, so its checkpoint can be dropped and begun afresh when it has grown large.
     """
     warehouse = Warehouse.open(spark, location)
 
-    def load(uploads: DataFrame, _: int) -> None:
-        if to_inbox:
-            Inbox(warehouse).submit_workbooks(uploads, slashed_dates)
-        else:
-            ingest_workbooks(warehouse, uploads, slashed_dates)
+    def load(listed: DataFrame, _: int) -> None:
+        ingest_listed(warehouse, listed, landing, slashed_dates)
 
     return for_each_batch(watch_landing(spark, landing, max_bytes_per_batch), load, checkpoint, interval)
 
@@ -58,7 +54,10 @@ def ingest_event_stream(
         store_budget_report(warehouse, budgets)
 
     def load(notices: DataFrame, _: int) -> None:
-        with cached(export_rows.join(notices, "upload_id", "left_semi")) as announced:
-            refresh_budget_report(warehouse, budgets, ingest_export_rows(warehouse, notices, announced))
+        # The bounds reach the scan, which skips the staged files of older and newer uploads.
+        first, last = notices.agg(F.min("upload_id"), F.max("upload_id")).first()
+        nearby = export_rows.where(F.col("upload_id").between(F.lit(first), F.lit(last)))
+        with cached(nearby.join(notices, "upload_id", "left_semi")) as announced:
+            refresh_budget_report(warehouse, budgets, ingest_export_rows(warehouse, notices, announced).months)
 
     return for_each_batch(events, load, checkpoint, interval)

@@ -3,9 +3,10 @@
 import io
 from datetime import datetime
 from xml.sax.saxutils import escape
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_LZMA, ZipFile
 
 from cuadre import schemas
+from tests.support.builders import export_row
 
 HEADERS = ["Según un período", "Cuentas", "Categoría", "Subcategorías", "Nota", "PEN", "Ingreso/Gasto", "Descripción"]
 HEADERS += ["Importe", "Moneda", "Cuentas"]
@@ -77,3 +78,18 @@ def export_sheet(*rows):
 
 def export_workbook(*rows, **options):
     return workbook({"Sheet1": export_sheet(*rows)}, **options)
+
+
+def treacherous_workbooks():
+    """Two made-up files, broken on purpose: one has a corrupt LZMA member, the other a row far beyond any sheet."""
+    sound = ZipFile(io.BytesIO(export_workbook(export_row("2024-01-05", 1))))
+
+    def repacked(compression, last_row):
+        content = io.BytesIO()
+        with ZipFile(content, "w", compression) as archive:
+            for name in sorted(sound.namelist(), reverse=True):
+                archive.writestr(name, sound.read(name).replace(b'<row r="2"', b'<row r="%d"' % last_row))
+        return content.getvalue()
+
+    packed = repacked(ZIP_LZMA, 2)
+    return [packed[:70] + b"\xff" * 30 + packed[100:], repacked(ZIP_DEFLATED, 3_000_000_000)]

@@ -33,7 +33,9 @@ def test_loading_appends_sound_rows_and_quarantines_the_rest(warehouse, sheet_ro
 
 def test_merging_again_changes_nothing(warehouse, sheet_rows):
     for outcome in ["updated", "unchanged"]:
+        files = warehouse.read("presupuesto").inputFiles()
         merged = upsert_budgets(warehouse, sheet_rows)
+        assert (warehouse.read("presupuesto").inputFiles() == files) == (outcome == "unchanged")
         assert dict(rows_of(merged, "categoria", "outcome")) == {"OCIO": outcome, "LUZ": "kept"}
         stored = warehouse.read("presupuesto").select("year_text", "month_text", "categoria", "presupuesto")
         assert_same_rows(stored, [("2026", "1", "OCIO", 80), ("2026", "1", "LUZ", 5)])

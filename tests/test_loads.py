@@ -1,7 +1,8 @@
-"""What a load replaces and spares, and that it can be repeated, reordered, interrupted and shared."""
+"""What a load replaces and spares, and that it can be repeated, reordered and interrupted."""
 
+import os
 from datetime import date, datetime
-from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -10,9 +11,7 @@ from cuadre.audits.loads import unreconciled_months
 from cuadre.operators.routing import stack_tables
 from cuadre.plans import maintenance
 from cuadre.plans.drills import PartlyDownWarehouse, StorageOutage
-from cuadre.plans.inbox import Inbox
-from cuadre.plans.ingest import append_new_months, ingest_export_rows, ingest_workbooks
-from cuadre.runtime import run_together
+from cuadre.plans.ingest import append_new_months, ingest_export_rows, ingest_landing, ingest_workbooks
 from cuadre.schemas import ENTRY_TABLES
 from cuadre.sources.snapshot import read_entry_tables, restore_warehouse
 from tests.support.builders import export_row, files_of, staged, upload, uploaded_file
@@ -33,6 +32,10 @@ def amounts(tables):
     return [sorted(amount for table, amount in rows if table == name) for name in ENTRY_TABLES]
 
 
+def stored_files(warehouse):
+    return set(Path(warehouse.location).rglob("*"))
+
+
 @pytest.fixture
 def load(spark, warehouse):
     """Loads uploads into a warehouse that starts with January and February in all three tables."""
@@ -45,8 +48,9 @@ def load(spark, warehouse):
 
 
 def test_loading_twice_equals_loading_once(warehouse, load):
-    once = stack_tables(warehouse.entry_tables())
+    once, stored = stack_tables(warehouse.entry_tables()), stored_files(warehouse)
     load(FIRST)
+    assert stored_files(warehouse) == stored
     assert_same_rows(stack_tables(warehouse.entry_tables()), once)
 
 
@@ -142,35 +146,41 @@ def test_an_append_that_died_between_tables_is_finished_by_running_it_again(spar
     assert amounts(warehouse.entry_tables()) == [[1, 2]] * 3
 
 
-def test_readers_see_whole_uploads_while_handlers_and_a_fold_run(spark, warehouse, load):
-    inbox = Inbox(warehouse)
-
-    def hand_in(*upload_ids):
-        for upload_id in upload_ids:
-            inbox.submit(*staged(spark, upload(upload_id, *in_all_tables("2024-02-09", upload_id))))
-
-    hand_in(3)
-    steps = {
-        "one handler": partial(hand_in, 4, 9),
-        "another": partial(hand_in, 9, 5),
-        "folding": lambda: [inbox.fold() for _ in range(2)],
-        "reading": lambda: [amounts(inbox.entry_tables()) for _ in range(5)],
-    }
-    for ledger, diary, log in run_together(spark, steps)["reading"]:
-        assert ledger == diary == log and len(ledger) == 2
-    assert amounts(inbox.entry_tables()) == [[1, 9]] * 3
-    inbox.fold()
-    assert inbox.fold() is None
-    assert amounts(warehouse.entry_tables()) == [[1, 9]] * 3
+def test_a_deleted_month_stays_deleted_until_a_later_upload(spark, warehouse, load):
+    warehouse.delete_months(spark.sql("SELECT 1L AS libro_id, 2024L AS anio, 2L AS mes"))
+    load(FIRST)
+    assert amounts(warehouse.entry_tables()) == [[1]] * 3
+    assert unreconciled_months(warehouse.entry_tables(), warehouse.read("month_sources")).isEmpty()
+    load(upload(2, *in_all_tables("2024-02-09", 7)))
+    assert amounts(warehouse.entry_tables()) == [[1, 7]] * 3
 
 
-def test_readers_do_not_notice_a_fold_that_died_halfway(spark, warehouse, load):
-    inbox = Inbox(warehouse)
-    inbox.submit(*staged(spark, upload(2, *in_all_tables("2024-02-09", 7))))
-    with pytest.raises(StorageOutage):
-        Inbox(PartlyDownWarehouse(warehouse, "emocional")).fold()
-    assert amounts(warehouse.entry_tables()) == [[1, 7], [1, 2], [1, 7]]
-    assert amounts(inbox.entry_tables()) == [[1, 7]] * 3
+def test_plainly_named_files_are_opened_only_when_new_or_overwritten(spark, warehouse, tmp_path):
+    def drop(name, content, modified):
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (modified, modified))
+
+    def sync():
+        return ingest_landing(spark, str(tmp_path / "landing"), warehouse.location)
+
+    january = export_workbook(export_row("2024-01-05", 1))
+    drop("7/_enero ñ.xlsx", january, 1_750_000_000)
+    drop("7/.vacío.xlsx", b"", 1_750_000_000)
+    assert sync().rows_written["historico"] == 1
+    assert rows_of(warehouse.read("historico"), "libro_id", "fecha_carga") == [(7, datetime(2025, 6, 15, 10, 6, 40))]
+
+    # Made-up damage with the same size and time, which only opening the file could reveal.
+    drop("7/_enero ñ.xlsx", bytes(len(january)), 1_750_000_000)
+    stored = stored_files(warehouse)
+    assert sync() is None and stored_files(warehouse) == stored
+
+    drop("7/_enero ñ.xlsx", export_workbook(export_row("2024-02-05", 2)), 1_750_000_001)
+    sync()
+    assert amounts(warehouse.entry_tables())[0] == [1, 2]
+    assert rows_of(warehouse.read("rejected_uploads"), "object_name", "status") == [(".vacío.xlsx", "unreadable")]
+    assert sorted(rows_of(warehouse.read("finished_uploads"), "load_no")) == [(1,), (1,), (2,)]
 
 
 def test_repairing_removes_what_it_reports_and_then_finds_nothing(spark, odd_snapshot):

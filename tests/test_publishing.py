@@ -1,10 +1,14 @@
 """Views and stored reports follow the ledger."""
 
-from cuadre.plans import publishing
+from cuadre.plans import publishing, queries
 from cuadre.plans.ingest import ingest_export_rows
 from cuadre.reports.income import income_summary
-from tests.support.builders import export_row, staged, upload
+from cuadre.sources.sheets import read_budget
+from cuadre.sources.snapshot import read_table
+from cuadre.sources.warehouse import Warehouse
+from tests.support.builders import budget, entry, export_row, ledger_of, staged, upload
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.snapshots import write_snapshot
 
 
 def salary(day, amount):
@@ -14,13 +18,42 @@ def salary(day, amount):
 def test_views_show_later_loads_without_being_published_again(spark, warehouse):
     for _ in range(2):
         publishing.publish_views(warehouse, "published")
-    assert publishing.view_control_totals(spark).isEmpty()
+    assert publishing.view_control_totals(spark, "published").isEmpty()
     for upload_id, wage, hours in [(1, 1156.8, 5.0), (2, 2313.6, 2.5)]:
         january = upload(upload_id, salary("2024-01-31", wage), export_row("2024-01-05", 50))
         ingest_export_rows(warehouse, *staged(spark, january))
         assert rows_of(spark.sql("SELECT costo_en_horas FROM costo_en_vida")) == [(hours,)]
 
 
+def test_the_publishing_query_leaves_views_that_any_session_sees_a_load_in(spark, tmp_path):
+    snapshot = write_snapshot(tmp_path, {"presupuesto": [budget("2024-01-01", "Comida", 100)]})
+    earlier = spark.catalog.listDatabases()
+    assert queries.publish_report_views(spark, snapshot).isEmpty()
+    (database,) = (database for database in spark.catalog.listDatabases() if database not in earlier)
+
+    january = upload(1, salary("2024-01-31", 1000), export_row("2024-01-05", 50, descripcion="Inm/ Casa"))
+    ingest_export_rows(Warehouse.open(spark, database.locationUri), *staged(spark, january))
+    assert [spark.table(view).count() for view in publishing.VIEW_MEASURES] == [1] * 7
+    totals = publishing.view_control_totals(spark.newSession(), database.name)
+    assert dict(rows_of(totals, "view_name", "n_rows")) == dict.fromkeys(publishing.VIEW_MEASURES, 1)
+
+
+def test_budget_reports_follow_edited_sheets_without_a_load(spark, tmp_path):
+    publishing.serve_budget_sheets(ledger_of(spark, entry("2024-01-05", "Ocio", 30)), str(tmp_path))
+    for record, limit in [("2024-01-01,2024,1,ocio,100", 100), ("2024-01-01,2024,1,ocio,60", 60), ("", None)]:
+        (tmp_path / "1.csv").write_text(f"fecha,year,month,categoria,presupuesto\n{record}")
+        assert rows_of(spark.sql("SELECT gasto_acumulado_mes, presupuesto FROM agregado")) == [(30, limit)]
+        assert rows_of(spark.sql("SELECT porc_consumido FROM acumulado")) == ([(30 / limit,)] if limit else [])
+
+
+def test_live_sheets_are_read_like_loaded_ones(spark, snapshot, tmp_path):
+    sheets = read_table(spark, snapshot, "budget_sheets")
+    for book, text in rows_of(sheets):
+        (tmp_path / f"{book}.csv").write_bytes(text.encode())
+    publishing.serve_budget_sheets(ledger_of(spark), str(tmp_path))
+    assert_same_rows(spark.table("presupuesto"), read_budget(sheets).drop("row_no", "bad_cells"))
+
+
 def test_a_refresh_rewrites_only_the_years_that_were_reloaded(spark, warehouse):
     first = upload(1, salary("2023-05-31", 50), salary("2024-01-31", 100), salary("2024-02-29", 300))
     ingest_export_rows(warehouse, *staged(spark, first))

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from cuadre.operators.joins import lookup
-from cuadre.plans.publishing import VIEW_MEASURES, register_views
+from cuadre.plans.publishing import VIEW_MEASURES, deploy_database
 from cuadre.queries import all_queries
+from cuadre.reports.refunds import match_refunds
 from cuadre.runtime import many_small_files, materialize, scratch_folder
 from cuadre.sources.snapshot import read_table
 from cuadre.sources.warehouse import create_warehouse
-from tests.support.builders import entry, ledger_of
+from tests.support.builders import entry, income, ledger_of
 from tests.support.compare import assert_same_rows, rows_of
 
 READ_ONLY = {
@@ -19,6 +20,15 @@ READ_ONLY = {
     for name, query in all_queries().items()
     if query.__module__.split(".")[1] in ("operators", "reports", "audits") or re.fullmatch("read_.*_sheets", name)
 }
+VIEW_REPORTS = {
+    "mujeres_agg": "subcategory_share",
+    "agregado": "budget_vs_actual",
+    "acumulado": "budget_burn",
+    "pago_por_hora": "hourly_pay",
+    "costo_en_vida": "cost_in_hours",
+    "ingresos_resumen": "income_summary",
+    "inmuebles": "property_balance",
+}
 
 
 def plan_of(rows):
@@ -41,7 +51,8 @@ def large(spark):
 def sharded_database(spark, odd_snapshot, tmp_path_factory):
     """A registered warehouse that was afterwards replaced by one with another number of shards."""
     location = str(tmp_path_factory.mktemp("sharded"))
-    create_warehouse(spark, location, shards=3).register("sharded")
+    create_warehouse(spark, location, shards=3)
+    deploy_database(spark, location, "sharded")
     history = {name: read_table(spark, odd_snapshot, name) for name in ("historico", "presupuesto")}
     create_warehouse(spark, location, history, shards=8)
     assert spark.table("sharded.historico").count() == history["historico"].count()
@@ -88,12 +99,32 @@ def test_sql_on_one_month_reads_only_its_partitions(spark, warehouse):
 
 @pytest.mark.parametrize("view", VIEW_MEASURES)
 def test_a_view_of_one_book_reads_only_that_books_shard(spark, sharded_database, view):
-    register_views(*(spark.table(f"{sharded_database}.{name}") for name in ("historico", "presupuesto")))
+    view = f"{sharded_database}.{view}"
     one_book = spark.sql(f"SELECT * FROM {view} WHERE libro_id = 1")
     assert len({re.search("shard=[0-9]+", file)[0] for file in one_book.inputFiles() if "/historico/" in file}) == 1
     assert_same_rows(one_book, [row for row in rows_of(spark.table(view)) if row[0] == 1])
 
 
+@pytest.mark.parametrize(("view", "report"), VIEW_REPORTS.items())
+def test_each_view_is_its_report(spark, odd_snapshot, sharded_database, view, report):
+    shown, expected = spark.table(f"{sharded_database}.{view}"), READ_ONLY[report](spark, odd_snapshot)
+    assert shown.dtypes == expected.dtypes
+    assert_same_rows(shown, expected)
+
+
+@pytest.mark.parametrize(("name", "table", "scans"), [("cost_in_hours", "historico", 2), ("budget_burn", "presupuesto", 1)])
+def test_a_table_is_not_scanned_more_often_than_needed(large, odd_snapshot, name, table, scans):
+    assert len(re.findall(f"FileScan.*/{table}", plan_of(READ_ONLY[name](large, odd_snapshot)))) == scans
+
+
+def test_a_busy_shops_day_is_sorted_band_by_band(large):
+    purchases = [entry("2024-01-05", "Ropa", amount, nota="Tienda") for amount in range(2, 2001, 2)]
+    refunds = [income("2024-01-06", "Reembolsos", amount, nota="tienda") for amount in range(1, 2001)]
+    matched = match_refunds(ledger_of(large, *purchases, *refunds)).select("importe_soles", "n_candidates", "expense_soles")
+    assert all("band" in spec for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan_of(matched)))
+    assert_same_rows(matched, [(amount, (2002 - amount) // 2, amount + amount % 2) for amount in range(1, 2001)])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1), "rows").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -115,7 +146,10 @@ def test_tuning_respects_and_restores_the_users_settings(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", "1m")
     before = session.conf.getAll
+    earlier = many_small_files(session)
+    earlier.__enter__()
     with many_small_files(session):
+        earlier.__exit__(None, None, None)
         assert session.conf.get("spark.sql.files.openCostInBytes") == "1m"
         assert session.conf.getAll != before
     assert session.conf.getAll == before

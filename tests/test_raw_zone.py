@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from hashlib import sha256
+from urllib.parse import unquote_plus
 
 from cuadre.sources import queries
 from cuadre.sources.csv_exports import read_csv_exports
@@ -79,9 +80,12 @@ def test_an_older_upload_in_a_later_run_displaces_nothing(spark, tmp_path):
     assert (tmp_path / "1/xlsx/a.xlsx").read_bytes() == new
 
 
-def test_a_name_cannot_lead_out_of_its_folder(spark, tmp_path):
-    names = ["../../../escaped.xlsx", "..", "", "x" * 300]
+def test_a_name_cannot_lead_out_of_its_folder_and_can_be_read_from_its_path(spark, tmp_path):
+    names = ["../../../escaped.xlsx", "..", "", "x" * 300, "ñ" * 150, "~"]
     uploads = files_of(spark, *(uploaded_file(n, b"x", name) for n, name in enumerate(names, start=1)))
-    archive_uploads(uploads, str(tmp_path / "zone"))
+    manifest = archive_uploads(uploads, str(tmp_path / "zone"))
     assert [path.name for path in tmp_path.iterdir()] == ["zone"]
     assert len(contents(tmp_path / "zone/1/xlsx")) == len(names)
+    for name, path in rows_of(manifest, "object_name", "path"):
+        assert (tmp_path / "zone" / path).read_bytes() == b"x"
+        assert unquote_plus(path.replace("~/", "")) == f"1/xlsx/{name}="

@@ -7,11 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cuadre import schemas
-from cuadre.operators.routing import stack_tables
 from cuadre.plans.drills import PartlyDownWarehouse
-from cuadre.plans.inbox import Inbox
+from cuadre.plans.ingest import ingest_landing
 from cuadre.sources.landing import land_uploads
-from cuadre.sources.snapshot import read_table, restore_landing, restore_warehouse
+from cuadre.sources.snapshot import read_table
 from cuadre.streaming.activity import stream_upload_activity
 from cuadre.streaming.alerts import stream_budget_alerts
 from cuadre.streaming.batches import ordered_waves
@@ -28,9 +27,8 @@ from tests.support.builders import (
     upload,
     uploaded_file,
 )
-from tests.support.compare import assert_same_rows, by_sql, rows_of
-from tests.support.naive_workbooks import as_staged
-from tests.support.xlsx_writer import export_workbook
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.xlsx_writer import export_workbook, treacherous_workbooks
 
 
 @pytest.fixture
@@ -66,21 +64,17 @@ def test_a_restart_loads_only_new_files_and_a_replay_changes_nothing(spark, ware
     assert rows_of(warehouse.read("rejected_uploads"), "upload_id", "status") == [(2, "unreadable")]
 
 
-def test_a_stream_into_the_inbox_rewrites_nothing_until_it_is_folded(spark, odd_snapshot, tmp_path):
-    warehouse = restore_warehouse(spark, odd_snapshot, *schemas.ENTRY_TABLES)
-    landing = restore_landing(spark, odd_snapshot)
-    stored = warehouse.table("historico").version()
-    for checkpoint, limit in [("in several batches", 60_000), ("all over again", None)]:
-        options = {"max_bytes_per_batch": limit, "to_inbox": True}
-        stream = ingest_stream(spark, landing, warehouse.location, str(tmp_path / checkpoint), **options)
-        stream.awaitTermination()
-        assert (stream.lastProgress.batchId > 0) == bool(limit)
-    assert warehouse.table("historico").version() == stored
-
-    expected = by_sql("ingest_export_rows", odd_snapshot, **as_staged(odd_snapshot))
-    assert_same_rows(stack_tables(Inbox(warehouse).entry_tables()), expected)
-    Inbox(warehouse).fold()
-    assert_same_rows(stack_tables(warehouse.entry_tables()), expected)
+def test_a_plainly_named_file_loads_beside_others_that_cannot_be_read(spark, warehouse, tmp_path):
+    landing = tmp_path / "land ing"
+    for book, content in enumerate([export_workbook(export_row("2024-01-05", 5)), *treacherous_workbooks()], start=7):
+        (landing / str(book)).mkdir(parents=True)
+        (landing / str(book) / "enero 100%.xlsx").write_bytes(content)
+    stream = ingest_stream(spark, str(landing), warehouse.location, str(tmp_path / "checkpoint"), max_bytes_per_batch=4000)
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId > 0
+    assert rows_of(warehouse.read("historico"), "libro_id", "importe_soles") == [(7, 5)]
+    assert sorted(rows_of(warehouse.read("rejected_uploads"), "libro_id", "status")) == [(8, "unreadable"), (9, "unreadable")]
+    assert ingest_landing(spark, str(landing), warehouse.location) is None
 
 
 def test_late_and_repeated_notices_never_bring_back_an_older_upload(spark, warehouse, deliver):

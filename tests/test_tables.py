@@ -1,6 +1,7 @@
 """Stored tables and their catalog entries."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -42,7 +43,9 @@ def months(spark, *book_months):
 
 def test_appending_goes_by_column_name_and_keeps_repeats(spark, table):
     shuffled = ledger_of(spark, ROWS[0], ROWS[3]).select(*reversed(schemas.LEDGER.names), F.lit(9).alias("anio"))
+    stored = set(table.read().inputFiles())
     assert table.append(shuffled) == 2
+    assert stored < set(table.read().inputFiles())
     assert table.read().schema == schemas.LEDGER
     assert amounts(table.read()) == [1, 1, 2, 3, 4, 4]
     assert amounts(table.read(near=months(spark, (1, 2024, 1)))) == [1, 1]
@@ -59,7 +62,7 @@ def test_merging_rewrites_only_the_partitions_in_scope(spark, table):
     before = set(table.read().inputFiles())
     assert table.merge(ledger_of(spark, entry("2024-01-09", "Ocio", 7)), BOOK_MONTH, months(spark, (1, 2024, 1))) == 1
     assert amounts(table.read()) == [2, 3, 4, 7, *range(20, 120, 10)]
-    assert len(before - set(table.read().inputFiles())) == 1
+    assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
 
 
 def test_a_scope_with_narrower_number_types_finds_the_same_rows(spark, warehouse):
@@ -93,7 +96,7 @@ def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_used(spark
     def files_under(*folders):
         return {file for folder in folders for file in Path(folder).rglob("*.parquet")}
 
-    for write in (table.append, table.overwrite):
+    for write in (partial(table.merge, keys=["libro_id", "fecha"]), table.overwrite):
         write(ledger_of(spark, entry("2024-01-09", "Ocio", 7)))
         in_use = {Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()}
         assert files_under(*table.superseded_folders()) == files_under(table.path) - in_use != set()

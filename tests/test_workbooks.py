@@ -6,18 +6,21 @@ from datetime import datetime
 import pyarrow.compute as pc
 import pytest
 
+from cuadre.operators.validation import judge_workbooks
 from cuadre.plans import queries as plans
+from cuadre.plans.ingest import ingest_workbooks
 from cuadre.sources import queries as sources
 from cuadre.sources.landing import land_uploads, read_landing
+from cuadre.sources.raw_zone import archive_uploads, upload_log
 from cuadre.sources.snapshot import read_table
 from cuadre.sources.workbooks import decode_workbooks, read_workbooks
-from cuadre.sources.xlsx import DAMAGE, Workbook
+from cuadre.sources.xlsx import Workbook
 from cuadre.streaming import queries as streaming
 from tests.support import naive_workbooks as naive
 from tests.support.builders import export_row, files_of, uploaded_file
 from tests.support.compare import assert_same_rows, by_sql, rows_of
 from tests.support.snapshots import read_rows
-from tests.support.xlsx_writer import HEADERS, Xml, export_sheet, export_workbook, workbook
+from tests.support.xlsx_writer import HEADERS, Xml, export_sheet, export_workbook, treacherous_workbooks, workbook
 
 
 @pytest.mark.parametrize(
@@ -50,16 +53,24 @@ def test_dates_follow_the_workbooks_epoch(from_1904):
     assert list(Workbook(content).rows("Sheet1")) == [(1, {0: "2024-02-29 23:59:59"})]
 
 
-def test_no_damaged_byte_raises_an_unforeseen_error():
+def test_no_damaged_byte_fails_the_scan(spark):
     # A made-up file, corrupted on purpose in each byte in turn.
     content = export_workbook(export_row("2024-01-05", 1.0))
-    failures = 0
-    for position, byte in enumerate(content):
-        try:
-            list(Workbook(content[:position] + bytes([byte ^ 0x5B]) + content[position + 1 :]).rows("Sheet1"))
-        except DAMAGE:
-            failures += 1
-    assert failures > len(content) / 2
+    damaged = (content[:at] + bytes([byte ^ 0x5B]) + content[at + 1 :] for at, byte in enumerate(content))
+    faults = rows_of(decode_workbooks(files_of(spark, *(uploaded_file(1, file) for file in damaged))), "fault")
+    assert len(faults) == len(content) and faults.count(("unreadable",)) > len(content) / 2
+
+
+def test_treacherous_files_are_unreadable_to_every_job_and_spare_the_good_one(spark, warehouse, tmp_path):
+    contents = [export_workbook(export_row("2024-01-05", 5)), *treacherous_workbooks()]
+    files = files_of(spark, *(uploaded_file(n, content, libro_id=n) for n, content in enumerate(contents, start=1)))
+    broken = [(2, "unreadable"), (3, "unreadable")]
+    assert rows_of(read_workbooks(files), "file_id", "pen") == [(1, 5)]
+    assert_same_rows(judge_workbooks(decode_workbooks(files)).select("file_id", "status"), [(1, "accepted"), *broken])
+    assert ingest_workbooks(warehouse, files).rows_written["historico"] == 1
+    assert_same_rows(warehouse.read("rejected_uploads").select("upload_id", "status"), broken)
+    assert_same_rows(archive_uploads(files, str(tmp_path)).select("csv_rows"), [(1,), (None,), (None,)])
+    assert_same_rows(upload_log(spark, str(tmp_path)).where("error IS NOT NULL").select("file_id"), [(2,), (3,)])
 
 
 def test_columns_are_matched_by_header(spark):
