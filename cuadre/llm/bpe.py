@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import once
-from cuadre.llm.arrays import as_lists, bounded_slices, list_lengths, offsets_of, run_sums
+from cuadre.llm.arrays import as_lists, bounded_slices, list_lengths, run_sums
 from cuadre.llm.corpus import text_or_empty
 from cuadre.llm.vocabularies import ByteLevelVocabulary
 from cuadre.runtime import fan_out, ship_with_tasks
@@ -58,7 +58,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, block_words: int = BLOC
 
 
 def word_table(listed: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``places`` and ``ids``. The table grows with the corpus and is never collected."""
+    """Each distinct ``word`` with its ``places`` and ``ids``. It grows with the corpus and is never collected."""
 
     @F.arrow_udf("array<int>")
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.runtime import scratch_folder
+from cuadre.runtime import scratch_folder, session_defaults
 
 # ASCII white space, for use inside a character class.
 BLANK = r"\x20\x09-\x0D"
@@ -56,12 +56,6 @@ def checkpoint(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    undecided = spark.conf.get(_RELEASE_SHUFFLES, None) is None
-    if undecided:
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_defaults(spark, {_RELEASE_SHUFFLES: "true"}):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        if undecided:
-            spark.conf.unset(_RELEASE_SHUFFLES)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -187,7 +187,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 totals[_GRAMS:] += np.bincount(words.scripts[words.codes], words.sizes, _MARK)
     for language, totals in counts.items():
         seen = np.flatnonzero(totals).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "seen": totals[seen].astype(int)})
+        languages = pa.repeat(language, len(seen))
+        yield pa.record_batch({"lang": languages, "feature": seen, "seen": totals[seen].astype(int)})
 
 
 def _identify(spark: SparkSession, model: LanguageModel, switch_penalty: float) -> Column:

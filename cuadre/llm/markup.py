@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BOXES = set("article center div main table".split())
-_FURNITURE = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _BLOCKS = _BOXES | set(
     """address aside blockquote body br caption dd details dialog dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup hr html legend li menu nav ol p pre section summary td th tr ul""".split()
@@ -31,7 +31,7 @@ _FURNITURE_HINTS = set(
     reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes its element's surroundings or topic, not the element.
-_DESCRIBING = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
+_DESCRIBING = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]|content[-_]sidebar")
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -42,6 +42,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*+(\d{1,8})\d*+|(?<=&#)(0)0*+")
 
 
@@ -56,6 +57,7 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     hidden: bool = False
+    in_form: bool = False
     linked: bool = False
     standing: int = 0
     boxes: int = 0
@@ -111,7 +113,7 @@ class _Page:
 
     def add_text(self, source: str) -> None:
         element = self._stack[-1]
-        if not source or element.hidden:
+        if not source or element.hidden or element.in_form:
             return
         text = unescape(_OVERLONG_NUMBER.sub(r"\1\2", source) if "&#" in source else source)
         if not self._pieces:
@@ -138,17 +140,25 @@ def _element(tag: str, source: str, parent: _Element, in_title: bool) -> _Elemen
     if parent.hidden:
         return parent._replace(tag=tag)
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
-    hints = {word for name in names.lower().split() if not _DESCRIBING.search(name) for word in re.findall("[a-z]+", name)}
     declared = 2 if tag == "article" else int(tag == "main" or attributes.get("role") == "main")
-    named = hints & ({"comment", "reply", "sponsored"} if declared else _FURNITURE_HINTS) and tag not in ("html", "body")
-    page_header = (tag == "header" or "header" in hints) and not (parent.standing or hints & {"article", "entry", "post"})
-    invisible = "hidden" in attributes or re.search(r"display:\s*none|visibility:\s*hidden", attributes.get("style", ""))
     standing = max(parent.standing, declared)
     return _Element(
         tag,
-        hidden=bool(tag in _FURNITURE or named or invisible or page_header and tag not in ("html", "body")),
+        hidden=tag not in ("html", "body") and _is_furniture(tag, attributes, declared > 0, parent.standing > 0),
+        # Some sites wrap the whole page in one form, which then does not hide a declared article.
+        in_form=tag == "form" or parent.in_form and not declared,
         linked=parent.linked or tag == "a" and "href" in attributes and not (in_title and standing),
         standing=standing,
         boxes=parent.boxes + (tag in _BOXES and parent.standing < max(declared, 1)),
     )
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], is_content: bool, in_content: bool) -> bool:
+    if tag in _FURNITURE or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        return True
+    names = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+    hints = set(re.findall("[a-z]+", " ".join(name for name in names.lower().split() if not _DESCRIBING.search(name))))
+    if is_content:
+        return bool(hints & {"comment", "reply", "sponsored"})
+    heads_the_page = "header" in {tag, *hints} and not (in_content or hints & {"article", "entry", "post"})
+    return heads_the_page or bool(hints & _FURNITURE_HINTS)

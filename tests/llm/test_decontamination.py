@@ -44,7 +44,9 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([1, 2, 2, 5, 70_000]), max_size=200), st.lists(st.integers(0, 6), min_size=1, max_size=4))
+@given(
+    st.lists(st.sampled_from([1, 2, 2, 5, 70_000]), max_size=200), st.lists(st.integers(0, 6), min_size=1, max_size=4)
+)
 def test_the_index_locates_exactly_the_occurrences(text, pattern):
     ended = [*text, 0]
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda at: ended[at:])
@@ -70,7 +72,9 @@ def test_shards_and_blocks_do_not_change_the_result(spark, sizes):
     dice = Random(0)
 
     def noise(size):
-        return "".join(word + dice.choice([" ", ", ", "\n"]) for word in dice.choices(["a", "B", "b", "é", "7"], k=size))
+        return "".join(
+            word + dice.choice([" ", ", ", "\n"]) for word in dice.choices(["a", "B", "b", "é", "7"], k=size)
+        )
 
     items = [(item_id, noise(dice.randint(3, 9))) for item_id in range(5, 17)]
     items += [items[0], (99, items[1][1]), (5, "two words"), (None, "ONE"), (1, None), (2, "?!"), (3, "one two")]

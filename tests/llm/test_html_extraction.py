@@ -14,7 +14,8 @@ from tests.llm.support import prose, sample_rows
 from tests.support.compare import assert_same_rows, rows_of
 
 ONE, TWO, THREE, ASIDE = prose(0, 160).split("\n")
-BODY, STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>{THREE}</p><p>End.</p>", f"Title\n{ONE}\nShort.\n{TWO}\n{THREE}\nEnd."
+BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>{THREE}</p><p>End.</p>"
+STORY = f"Title\n{ONE}\nShort.\n{TWO}\n{THREE}\nEnd."
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(12))
 
 PAGES = {
@@ -29,13 +30,15 @@ PAGES = {
         STORY,
     ),
     "no hints at all": (
-        f"<div><ul>{LINKS}</ul></div><div>We use biscuits.</div><div>{BODY}</div><div><p>{ASIDE}</p></div><div>© Us</div>",
+        f"<div><ul>{LINKS}</ul></div><div>We use biscuits.</div><div>{BODY}</div>"
+        f"<div><p>{ASIDE}</p></div><div>© Us</div>",
         STORY,
     ),
     "flat": (f"<p>Welcome</p><ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><p>© Us</p>", STORY),
     "interrupted": (
-        f'<article><header><h1><a href="/">Title</a></h1></header><div><div><p>{ONE}</p></div></div><div class="ad">Buy</div>'
-        f'<aside>{ASIDE}</aside><p hidden>no</p><p style="display: none">no</p><div><p>End.</p></div></article>',
+        f'<article><header><h1><a href="/">Title</a></h1></header><div><div><p>{ONE}</p></div></div>'
+        f'<div class="ad">Buy</div><aside>{ASIDE}</aside><p hidden>no</p>'
+        '<p style="display: none">no</p><div><p>End.</p></div></article>',
         f"Title\n{ONE}\nEnd.",
     ),
     "boxes as paragraphs": (f"<div><div>{ONE}</div><div>Short.</div><div>{TWO}</div></div>", f"{ONE}\nShort.\n{TWO}"),
@@ -45,12 +48,15 @@ PAGES = {
         '<P title="a>b">caf&eacute; &amp;lt; <b>bo</b>ld\n\t&#x1F382;&nbsp; 1 < 2 <a href=x>link</a><br>next<p>last',
         "café &lt; bold 🎂 1 < 2 link\nnext\nlast",
     ),
-    "scripts": ('<title>T</title><script>a="</p><p>no"</script><!-- <p>no --><style>p{}</style><p>Yes<script>no', "Yes"),
+    "scripts": (
+        '<title>T</title><script>a="</p><p>no"</script><!-- <p>no --><style>p{}</style><p>Yes<script>no', "Yes"
+    ),
     "overlong reference": (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
     "plain text": ("just words", "just words"),
     "deep": ("<div>" * 50_000 + "Deep." + "</span>" * 50_000, "Deep."),
     "long": (f"<p>{ONE}</p>" * 20_000, "\n".join([ONE] * 20_000)),
     "unfinished": ("<p>Text" + '<a b="' * 50_000, "Text"),
+    "page in a form": (f"<form><p>Search</p><article>{BODY}<form>Reply</form></article></form>", STORY),
     "menu only": (f"<ul>{LINKS}</ul>", ""),
     "empty": ("", ""),
     "null": (None, ""),
@@ -80,6 +86,8 @@ def test_sample_pages_give_exactly_their_article(spark, sample_snapshot):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ /> <p> <div </div> <a <li> <script> <!-- --> <![ = \" ' &# 9 x article".split())))
+@given(
+    st.lists(st.sampled_from("< > </ /> <p> <div </div> <a <li> <script> <!-- --> <![ = \" ' &# 9 x article".split()))
+)
 def test_no_markup_is_too_broken(pieces):
     assert all(line.text == " ".join(line.text.split()) for line in page_lines("".join(pieces), blanks_per_box=2))

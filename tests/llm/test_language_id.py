@@ -19,7 +19,9 @@ def labelled(sample_snapshot):
 
 @pytest.fixture(scope="module")
 def model(spark, labelled):
-    rows = [*labelled[:500], ("Привет, как дела у тебя сегодня", "ru"), (None, "en"), ("unlabelled", None), ("12", "xx")]
+    rows = [
+        *labelled[:500], ("Привет, как дела у тебя сегодня", "ru"), (None, "en"), ("unlabelled", None), ("12", "xx")
+    ]
     return learn_languages(spark.createDataFrame(rows, "text string, lang string"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from cuadre.llm import queries
 from cuadre.llm.licenses import WORD, Signature, license_spans, scan_licenses, standard_signatures
 from tests.llm.support import ODD_TEXTS, by_sql, documents, sample_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 SIGNATURES = standard_signatures()
 
@@ -41,7 +41,9 @@ def test_base_phrases_equal_their_sql(spark, sample_snapshot):
     expected = by_sql("base_license_phrases", sample_rows(sample_snapshot))
     assert_same_rows(queries.license_scan(spark, sample_snapshot).select(*expected.column_names), expected)
 
-    texts = [*ODD_TEXTS, "CC-BY cc\nby", "acc by cc byé cc cc by", "GENERAL_public.License", "All rights reserved. " * 30_000]
+    texts = [
+        *ODD_TEXTS, "CC-BY cc\nby", "acc by cc byé cc cc by", "GENERAL_public.License", "All rights reserved. " * 30_000
+    ]
     expected = by_sql("base_license_phrases", list(enumerate(texts)))
     assert_same_rows(scan_licenses(documents(spark, texts)).select(*expected.column_names), expected)
 

@@ -35,7 +35,8 @@ def test_sites_improve_on_weak_evidence_and_sparse_ones_are_shrunk(spark):
     scored = spark.createDataFrame(rows, "host string, path string, text_score double, good boolean")
     result = shrink_by_site(scored, training_rate=0.5).toArrow()
 
-    alone, together = np.mean([((p > 0.5) == good, kept == good) for p, kept, good in rows_of(result, "text_score", "kept", "good")], axis=0)
+    verdicts = rows_of(result, "text_score", "kept", "good")
+    alone, together = np.mean([((score > 0.5) == good, kept == good) for score, kept, good in verdicts], axis=0)
     assert together > alone + 0.02
     rates, overall = dict(rows_of(result, "host", "path_score")), np.mean([row[2] for row in rows])
     assert rates["one"] == pytest.approx(overall, abs=1e-3) and rates[None] == pytest.approx(overall, abs=1e-3)

@@ -61,7 +61,9 @@ def test_chains_and_crowds_of_fingerprints_are_linked_however_they_are_tiled(spa
 
 def test_the_query_equals_the_naive_one(spark, sample_snapshot):
     fingerprints = {doc_id: naive_fingerprint(text) for doc_id, text in sample_rows(sample_snapshot)}
-    expected = [(doc_id, f"{fingerprints[doc_id]:016x}", root) for doc_id, root in naive_groups(fingerprints, 3).items()]
+    expected = [
+        (doc_id, f"{fingerprints[doc_id]:016x}", root) for doc_id, root in naive_groups(fingerprints, 3).items()
+    ]
     assert_same_rows(queries.simhash_groups(spark, sample_snapshot), expected)
 
 

@@ -48,7 +48,9 @@ def test_words_are_split_where_the_library_splits_every_code_point(spark, librar
 def test_any_ids_decode_as_in_the_library(spark, library):
     dice = Random(0)
     lists = [None, [], [50256], [99_999, 64], *(dice.choices(range(400), k=size) for size in [*range(50), 25_000])]
-    encoded = spark.createDataFrame([(n, ids, "old", 1) for n, ids in enumerate(lists)], "id int, ids array<int>, text string, row int")
+    encoded = spark.createDataFrame(
+        [(n, ids, "old", 1) for n, ids in enumerate(lists)], "id int, ids array<int>, text string, row int"
+    )
     decoded = decode_ids(encoded, BYTE_BPE)
     assert decoded.columns == ["id", "row", "text"]
     assert_same_rows(decoded, [(n, 1, library.decode(ids or [], False)) for n, ids in enumerate(lists)])
