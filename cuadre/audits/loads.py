@@ -22,10 +22,13 @@ def reconcile_upload_notices(events: DataFrame) -> DataFrame:
     affix = F.when(is_copy, 4).otherwise(5)
     notice = F.struct("uploaded_at", is_copy.alias("is_copy"), "upload_id").alias("notice")
     stem = F.substr(name, affix + 1, F.length(name) - 2 * affix).alias("stem")
-    notices = events.where(is_original | is_copy).select("libro_id", stem, F.to_date("uploaded_at").alias("day"), notice)
+    notices = events.where(is_original | is_copy).select(
+        "libro_id", stem, F.to_date("uploaded_at").alias("day"), notice
+    )
 
     day = ["libro_id", "stem", "day"]
-    by_day, within_day = Window.partitionBy("libro_id", "stem").orderBy("day"), Window.partitionBy(*day).orderBy("notice")
+    by_day = Window.partitionBy("libro_id", "stem").orderBy("day")
+    within_day = Window.partitionBy(*day).orderBy("notice")
     edges = notices.groupBy(*day).agg(
         F.lag(F.max("notice")).over(by_day).alias("before"), F.lead(F.min("notice")).over(by_day).alias("after")
     )

@@ -104,7 +104,9 @@ def store_budget_report(warehouse: Warehouse, budgets: DataFrame) -> None:
 def refresh_budget_report(warehouse: Warehouse, budgets: DataFrame, months: DataFrame) -> None:
     """Redo some book months in the stored budget report. Categories that lost all their rows go."""
     entries = rows_within(warehouse.read("historico", near=months), months)
-    warehouse.table("budget_vs_actual").merge(budget_vs_actual(entries, rows_within(budgets, months)), BOOK_MONTH, months)
+    warehouse.table("budget_vs_actual").merge(
+        budget_vs_actual(entries, rows_within(budgets, months)), BOOK_MONTH, months
+    )
 
 
 def close_months(spark: SparkSession, landing: str, location: str, budgets: DataFrame | None = None) -> DataFrame:

@@ -86,7 +86,9 @@ def budget_burn(ledger: DataFrame, budgets: DataFrame, reset_each_year: bool = F
     )
     cycle = ["anio", "mes"] if reset_each_year else ["mes"]
     so_far = Window.partitionBy("libro_id", "categoria", *cycle).orderBy("fecha")
-    limits = limits.groupBy(*match).agg(F.count("*").alias("copies"), F.collect_set(F.struct("presupuesto")).alias("all"))
+    limits = limits.groupBy(*match).agg(
+        F.count("*").alias("copies"), F.collect_set(F.struct("presupuesto")).alias("all")
+    )
     running = days.join(limits, match).withColumn("gasto_acumulado_mes", F.sum(times("spent", "copies")).over(so_far))
     report = running.select("*", F.inline("all")).select(
         "libro_id",

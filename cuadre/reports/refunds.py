@@ -35,7 +35,9 @@ def match_refunds(ledger: DataFrame, days: int = 60) -> DataFrame:
     expenses = materialize(
         lookup(rows.where(is_expense() & matchable), shops, shops.columns, "left_semi")
         .groupBy("libro_id", "shop", F.col("fecha").alias("day"), "band", "importe_soles")
-        .agg(F.count("*").alias("n"), F.struct("importe_soles", F.min("categoria").alias("categoria")).alias("expense")),
+        .agg(
+            F.count("*").alias("n"), F.struct("importe_soles", F.min("categoria").alias("categoria")).alias("expense")
+        ),
         "shop-expenses",
     )
     bands = expenses.groupBy(*shop_day, "band").agg(F.sum("n").alias("n"), F.min("expense").alias("expense"))

@@ -22,7 +22,9 @@ def monthly_statement(ledger: DataFrame, budgets: DataFrame, reloaded: DataFrame
     ``reloaded`` lists the book months that uploads have replaced. Whatever only adds amounts up shares one
     monthly aggregate; payroll rows and expenses, which are rounded one by one, are read apart.
     """
-    sums = ledger.where(present("fecha")).groupBy("libro_id", month_start().alias("fecha"), "categoria", "ingreso_gasto")
+    sums = ledger.where(present("fecha")).groupBy(
+        "libro_id", month_start().alias("fecha"), "categoria", "ingreso_gasto"
+    )
     sums = materialize(sums.agg(total("importe_soles").alias("importe_soles"), F.count("*").alias("n")), "month-sums")
     pay = materialize(hourly_pay(ledger), "pay")
     is_over = F.col("gasto_acumulado_mes") > F.col("presupuesto")
@@ -57,7 +59,7 @@ def month_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def month_origins(tables: Mapping[str, DataFrame], sources: DataFrame, finished: DataFrame) -> DataFrame:
-    """Rows and soles per entry table, book and month, with the file that supplied the month and the load that read it."""
+    """Rows and soles per entry table, book and month, with the file that supplied it and the load that read that."""
     loads = finished.groupBy(F.col("file_id").alias("upload_id")).agg(F.min("load_no").alias("loaded_in"))
     origins = sources.join(loads, "upload_id", "left").select(*BOOK_MONTH, "object_name", "loaded_in")
     totals = month_totals(tables).join(origins, BOOK_MONTH, "left")

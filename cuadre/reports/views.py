@@ -59,13 +59,16 @@ def _budget_vs_actual(ledger: str, budgets: str) -> str:
 
 
 def _budget_burn(ledger: str, budgets: str) -> str:
-    year, month = (f"if({cell} RLIKE r'{DIGITS}', try_cast({cell} AS bigint), NULL)" for cell in ("year_text", "month_text"))
+    year, month = (
+        f"if({cell} RLIKE r'{DIGITS}', try_cast({cell} AS bigint), NULL)" for cell in ("year_text", "month_text")
+    )
     return f"""
         SELECT libro_id, fecha, categoria, double(so_far) AS gasto_acumulado_mes, presupuesto,
             double({_rounded_ratio("so_far", "presupuesto", 3)}) AS porc_consumido,
             {_percent_label("so_far", "presupuesto")} AS porc_consumido_str
         FROM (
-            SELECT *, sum({_times("spent", "copies")}) OVER (PARTITION BY libro_id, categoria, mes ORDER BY fecha) so_far
+            SELECT *, sum({_times("spent", "copies")})
+                OVER (PARTITION BY libro_id, categoria, mes ORDER BY fecha) AS so_far
             FROM (
                 SELECT libro_id, fecha, categoria, {_period()}, upper(categoria) AS category_key, {_total()} AS spent
                 FROM {ledger} WHERE {_IS_EXPENSE} GROUP BY 1, 2, 3
@@ -110,7 +113,10 @@ def _cost_in_hours(ledger: str, pay: str) -> str:
         ) LEFT JOIN (
             SELECT libro_id AS book, max(payslip).rates AS latest,
                 map_from_entries(collect_list(payslip) FILTER (WHERE anio IS NOT NULL)) AS by_month
-            FROM (SELECT *, struct(anio * 12 + mes, struct(horas_trabajadas, pago_por_hora) AS rates) payslip FROM {pay})
+            FROM (
+                SELECT *, struct(anio * 12 + mes, struct(horas_trabajadas, pago_por_hora) AS rates) AS payslip
+                FROM {pay}
+            )
             GROUP BY ALL
         ) ON libro_id = book AND libro_id <=> book
         LATERAL VIEW inline(if(book IS NULL, NULL, array(struct(

@@ -179,7 +179,8 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
             for batch in batches:
                 yield batch.filter(batch["is_file"])
                 subfolders = (place["path"] for place in batch.to_pylist() if not place["is_file"])
-                for found in batched((entry for path in subfolders for entry in objects.entries(path, recursive)), 10_000):
+                entries = (entry for path in subfolders for entry in objects.entries(path, recursive))
+                for found in batched(entries, 10_000):
                     yield pa.RecordBatch.from_pylist(found, batch.schema)
 
         return places.mapInArrow(expand, "path string, is_file boolean, length bigint, modified bigint")

@@ -75,7 +75,9 @@ def export_history(tables: Mapping[str, DataFrame], folder: str, rows_per_file:
     xml = F.concat(F.lit("<row>"), *(F.coalesce(cell, F.lit("<c/>")) for cell in cells), F.lit("</row>"))
     rows = fan_out(placed, "path").sortWithinPartitions("path", "fecha").select("path", xml.cast("binary").alias("xml"))
     target = qualified(entries.sparkSession, folder)
-    return materialize(rows.mapInArrow(lambda batches: _write(batches, target), "path string, n_rows bigint"), "exported")
+    return materialize(
+        rows.mapInArrow(lambda batches: _write(batches, target), "path string, n_rows bigint"), "exported"
+    )
 
 
 def _number(name: str) -> Column:

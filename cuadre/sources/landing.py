@@ -73,7 +73,9 @@ def _identified(landed: DataFrame) -> DataFrame:
     book, file_id, uploaded_at, _, name = (F.regexp_extract("path", _STAMP, group) for group in range(1, 6))
     plain_book, plain_name = (F.regexp_extract("path", _PLAIN, group) for group in (1, 2))
     is_stamped = F.col("path").rlike(_STAMP) & ~F.col("path").rlike(_PLAIN)
-    modified = F.timestamp_add("MILLISECOND", F.col("modified") % 86_400_000, F.col("modified_day").cast("timestamp_ntz"))
+    modified = F.timestamp_add(
+        "MILLISECOND", F.col("modified") % 86_400_000, F.col("modified_day").cast("timestamp_ntz")
+    )
     stamped_or_plain = {
         "file_id": (file_id.try_cast("bigint"), F.xxhash64("path", "modified", "length")),
         "libro_id": (book.try_cast("bigint"), plain_book.try_cast("bigint")),

@@ -195,7 +195,9 @@ class Table:
         return {name for (name,) in distinct.select(self._partition_name(version)).collect()}
 
     def _partition_name(self, version: Version) -> Column:
-        parts = (f"'{name}=' || coalesce(string({name}), '{catalog.NULL_PARTITION}')" for name in self._placement(version))
+        parts = (
+            f"'{name}=' || coalesce(string({name}), '{catalog.NULL_PARTITION}')" for name in self._placement(version)
+        )
         return F.expr(f"concat_ws('/', {', '.join(parts)})")
 
     def _version_path(self, number: int) -> str:

@@ -81,6 +81,8 @@ def test_floating_decimals_are_exact_at_any_size(spark):
     pairs = [(0.1, 0.2), (4e-10, 0.0000881234567), (1.1e150, 3.3e150), (1e-300, 1e300), (0.0, 0.0), (-3.7, 1000.0)]
     numbers = spark.createDataFrame(pairs, "a double, b double")
     operations = (floating.midpoint, floating.difference, floating.product)
-    results = numbers.select(*(operation("a", "b").cast("double").alias(operation.__name__) for operation in operations))
+    results = numbers.select(
+        *(operation("a", "b").cast("double").alias(operation.__name__) for operation in operations)
+    )
     exact = [(Fraction(str(a)), Fraction(str(b))) for a, b in pairs]
     assert rows_of(results) == [(float((a + b) / 2), float(a - b), float(a * b)) for a, b in exact]

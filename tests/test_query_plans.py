@@ -112,7 +112,9 @@ def test_each_view_is_its_report(spark, odd_snapshot, sharded_database, view, re
     assert_same_rows(shown, expected)
 
 
-@pytest.mark.parametrize(("name", "table", "scans"), [("cost_in_hours", "historico", 2), ("budget_burn", "presupuesto", 1)])
+@pytest.mark.parametrize(
+    ("name", "table", "scans"), [("cost_in_hours", "historico", 2), ("budget_burn", "presupuesto", 1)]
+)
 def test_a_table_is_not_scanned_more_often_than_needed(large, odd_snapshot, name, table, scans):
     assert len(re.findall(f"FileScan.*/{table}", plan_of(READ_ONLY[name](large, odd_snapshot)))) == scans
 
@@ -120,7 +122,9 @@ def test_a_table_is_not_scanned_more_often_than_needed(large, odd_snapshot, name
 def test_a_busy_shops_day_is_sorted_band_by_band(large):
     purchases = [entry("2024-01-05", "Ropa", amount, nota="Tienda") for amount in range(2, 2001, 2)]
     refunds = [income("2024-01-06", "Reembolsos", amount, nota="tienda") for amount in range(1, 2001)]
-    matched = match_refunds(ledger_of(large, *purchases, *refunds)).select("importe_soles", "n_candidates", "expense_soles")
+    matched = match_refunds(ledger_of(large, *purchases, *refunds)).select(
+        "importe_soles", "n_candidates", "expense_soles"
+    )
     assert all("band" in spec for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan_of(matched)))
     assert_same_rows(matched, [(amount, (2002 - amount) // 2, amount + amount % 2) for amount in range(1, 2001)])
 

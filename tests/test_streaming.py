@@ -69,11 +69,14 @@ def test_a_plainly_named_file_loads_beside_others_that_cannot_be_read(spark, war
     for book, content in enumerate([export_workbook(export_row("2024-01-05", 5)), *treacherous_workbooks()], start=7):
         (landing / str(book)).mkdir(parents=True)
         (landing / str(book) / "enero 100%.xlsx").write_bytes(content)
-    stream = ingest_stream(spark, str(landing), warehouse.location, str(tmp_path / "checkpoint"), max_bytes_per_batch=4000)
+    stream = ingest_stream(
+        spark, str(landing), warehouse.location, str(tmp_path / "checkpoint"), max_bytes_per_batch=4000
+    )
     stream.awaitTermination()
     assert stream.lastProgress.batchId > 0
     assert rows_of(warehouse.read("historico"), "libro_id", "importe_soles") == [(7, 5)]
-    assert sorted(rows_of(warehouse.read("rejected_uploads"), "libro_id", "status")) == [(8, "unreadable"), (9, "unreadable")]
+    rejected = rows_of(warehouse.read("rejected_uploads"), "libro_id", "status")
+    assert sorted(rejected) == [(8, "unreadable"), (9, "unreadable")]
     assert ingest_landing(spark, str(landing), warehouse.location) is None
 
 

@@ -69,7 +69,9 @@ def test_month_versions_count_lateness_by_the_local_month(check):
 
 def test_reload_preview(check):
     expected = [(1, "historico", 3, 2, 24, 21, 1), (2, "emocional", 0, 1, 0, 20, 0)]
-    check("reload_preview", RELOAD, "mes tabla rows_stored rows_incoming soles_stored soles_incoming days_lost", expected)
+    check(
+        "reload_preview", RELOAD, "mes tabla rows_stored rows_incoming soles_stored soles_incoming days_lost", expected
+    )
 
 
 def test_reload_change_feed_leaves_out_what_is_reloaded_unchanged(check):
@@ -78,7 +80,9 @@ def test_reload_change_feed_leaves_out_what_is_reloaded_unchanged(check):
 
 
 def test_recoverable_uploads_need_a_day_above_twelve(check):
-    tables = staged(*(upload(n, export_row(text, 1)) for n, text in enumerate(["13/1/2024", "1/13/2024", "12/1/2024"], 1)))
+    tables = staged(
+        *(upload(n, export_row(text, 1)) for n, text in enumerate(["13/1/2024", "1/13/2024", "12/1/2024"], 1))
+    )
     expected = [(1, "accepted", 0), (2, "accepted", 0), (3, "bad_date", 1)]
     check("recoverable_uploads", tables, "upload_id status n_bad_dates", expected)
 
@@ -94,13 +98,17 @@ def test_notices_pair_only_with_their_direct_neighbour(check):
 
 def test_exported_texts_come_back_intact(check):
     texts = [" =1+1 <b>&\r\n🎂 ", "_x000D_ _x005F_x0041_", "x" * 40_000]
-    tables = ledger(*(entry("2024-01-05", "N/A", 1e-7, comentario=text) for text in [*texts, "a\x00"]), entry(None, "", 1))
+    tables = ledger(
+        *(entry("2024-01-05", "N/A", 1e-7, comentario=text) for text in [*texts, "a\x00"]), entry(None, "", 1)
+    )
     expected = [("2024-01-05 00:00:00", None, 1e-7, text) for text in [*texts, "a�"]]
     check("export_history_workbooks", tables, "segun_un_periodo categoria pen descripcion", expected)
 
 
 def test_the_savings_span_is_twelve_calendar_months(check):
-    tables = ledger(entry("2023-01-31", "Ocio", 40), income("2023-12-01", "Salario", 100), entry("2024-01-01", "Ocio", 25))
+    tables = ledger(
+        entry("2023-01-31", "Ocio", 40), income("2023-12-01", "Salario", 100), entry("2024-01-01", "Ocio", 25)
+    )
     expected = [(day("2023-01-01"), 1, None, None), (day("2023-12-01"), 2, 0.6, None), (day("2024-01-01"), 2, 0.75, 40)]
     check("savings_rate_trend", tables, "fecha months_present savings_rate spent_year_before", expected)
 
@@ -122,7 +130,9 @@ def test_spending_exactly_the_budget_is_within_it(check):
 
 
 def test_top_categories_break_ties_by_code_point_and_share_all_hours(check):
-    tables = ledger(wage("2024-01-31"), entry("2024-01-05", "z", 50), *(entry("2024-01-05", name, 10) for name in "aBcDe"))
+    tables = ledger(
+        wage("2024-01-31"), entry("2024-01-05", "z", 50), *(entry("2024-01-05", name, 10) for name in "aBcDe")
+    )
     expected = [(1, "z", 5, 0.5), (2, "B", 1, 0.1), (3, "D", 1, 0.1), (4, "a", 1, 0.1), (5, "c", 1, 0.1)]
     check("top_categories_in_hours", tables, "place categoria horas share_of_hours", expected)
 
@@ -138,7 +148,9 @@ def test_tied_tag_values_share_a_place(check):
     spending = [("Ana", 0.1), ("Ana", 0.2), ("Luis", 0.3), (None, 9)]
     rows = [entry("2024-01-05", "Ocio", amount, clave="C/", valor=name) for name, amount in spending]
     tables = ledger(*rows, income(None, "Regalos", 5, clave="C/", valor="Eva"))
-    check("tag_spend", tables, "valor spent received place", [("Ana", 0.3, 0, 1), ("Luis", 0.3, 0, 1), ("Eva", 0, 5, 3)])
+    check(
+        "tag_spend", tables, "valor spent received place", [("Ana", 0.3, 0, 1), ("Luis", 0.3, 0, 1), ("Eva", 0, 5, 3)]
+    )
 
 
 def test_three_months_running_make_a_subscription(check):
@@ -149,7 +161,9 @@ def test_three_months_running_make_a_subscription(check):
 
 
 def test_a_refund_reaches_back_exactly_sixty_days(check):
-    refunds = [income("2024-03-01", "Reembolsos", 30, nota="TIENDA"), income("2024-03-02", "Reembolsos", 5, nota="tienda")]
+    refunds = [
+        income("2024-03-01", "Reembolsos", 30, nota="TIENDA"), income("2024-03-02", "Reembolsos", 5, nota="tienda")
+    ]
     tables = ledger(entry("2024-01-01", "Ropa", 30, nota="Tienda"), entry("2024-01-02", "Ropa", 8), *refunds)
     check("net_spending", tables, "fecha spent n_refunds net_spent", [(day("2024-01-01"), 38, 1, 8)])
 
@@ -175,7 +189,9 @@ def test_holdings_are_valued_at_the_last_rate_known(check):
     def bought(fecha, native, soles):
         return income(fecha, "Ahorro", soles, importe_nativo=native, moneda_nativo="USD")
 
-    tables = ledger(bought("2024-01-10", 1, 3), bought("2024-03-10", 2, 8), dollars("2024-02-01", 3.7), dollars("2024-04-01", 9))
+    tables = ledger(
+        bought("2024-01-10", 1, 3), bought("2024-03-10", 2, 8), dollars("2024-02-01", 3.7), dollars("2024-04-01", 9)
+    )
     expected = [(1, None, None, None), (3, 3.7, 11.1, 0.1)]
     check("revalue_foreign_balances", tables, "balance_native rate value_soles gain_soles", expected)
 
@@ -189,7 +205,9 @@ def test_a_deviation_of_exactly_a_tenth_is_no_outlier(check):
 
 def test_cost_per_kilometre_needs_a_trip(check):
     trips = [entry("2024-01-05", None, 150), entry("2024-01-06", None, 50), entry("2024-02-01", None, 0)]
-    spending = [entry("2024-01-05", "Transporte", 80, subcategoria="Combustible"), entry("2024-01-09", "Transporte", 20)]
+    spending = [
+        entry("2024-01-05", "Transporte", 80, subcategoria="Combustible"), entry("2024-01-09", "Transporte", 20)
+    ]
     tables = ledger(*spending, entry("2024-02-01", "Transporte", 5), kilometraje=[*trips, entry("2024-03-01", None, 7)])
     check("cost_per_kilometre", tables, "mes km soles_per_km fuel_per_km", [(1, 200, 0.5, 0.4), (3, 7, 0, 0)])
 
@@ -233,7 +251,9 @@ def test_payroll_findings(check):
 
 
 def test_a_side_table_fills_a_month_and_a_gap_may_span_the_new_year(check):
-    tables = ledger(entry("2023-10-01", "Ocio", 1), entry("2024-02-09", "Ocio", 1), emocional=[entry("2023-11-30", None, 1)])
+    tables = ledger(
+        entry("2023-10-01", "Ocio", 1), entry("2024-02-09", "Ocio", 1), emocional=[entry("2023-11-30", None, 1)]
+    )
     expected = [(day("2023-12-01"), day("2024-01-01"), 2, day("2023-11-30"), day("2024-02-09"))]
     check("missing_months", tables, "first_missing last_missing n_months last_date_before first_date_after", expected)
 
@@ -253,10 +273,14 @@ def test_a_gap_of_three_days_chains_and_one_of_four_does_not(check):
 
 def test_unusual_expenses_need_twenty_rows_and_a_score_above_ten(check):
     amounts = [0.1] * 10 + [0.3] * 8 + [1.2, 1.21]
-    rows = [entry(None, "Ocio", amount) for amount in amounts] + [entry(None, "Luz", amount) for amount in [*amounts[2:], 1e20]]
+    rows = [entry(None, "Ocio", amount) for amount in amounts] + [
+        entry(None, "Luz", amount) for amount in [*amounts[2:], 1e20]
+    ]
     check("unusual_expenses", ledger(*rows), "importe_soles median_soles mad_soles score", [(1.21, 0.2, 0.1, 10.1)])
 
 
 def test_the_commonest_spelling_is_canonical_and_ties_go_by_code_point(check):
     tables = ledger(*(entry(None, name, 2) for name in ["Educación", "Educación", " educacion", "ocio", "Ocio", "Luz"]))
-    check("category_spellings", tables, "categoria canonical soles", [(" educacion", "Educación", 2), ("ocio", "Ocio", 2)])
+    check(
+        "category_spellings", tables, "categoria canonical soles", [(" educacion", "Educación", 2), ("ocio", "Ocio", 2)]
+    )
