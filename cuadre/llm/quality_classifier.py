@@ -116,7 +116,7 @@ def _features(docs: DataFrame, carried: Column) -> DataFrame:
         reached = F.sequence(F.lit(0), (3 * F.log1p(amount)).cast("int"))
         return F.transform(reached, lambda level: F.concat_ws(" ", F.lit(name), level))
 
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "words")), F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "vocabulary")), F.lit(r"\p{L}+"), 0)
     terms = F.concat(words, *map(levels, measured.schema["signals"].dataType.names))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
     return hashing.transform(measured.select("row", terms.alias("terms"))).drop("terms")

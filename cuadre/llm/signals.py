@@ -1,21 +1,23 @@
 """Counts that describe how much a text looks like prose. Built-in expressions only, within one row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import BLANK, text_or_empty
+from cuadre.llm.corpus import BLANK, let, text_or_empty
 
-_WORD_START, _WORD_END = f"(?<![^{BLANK}])", f"(?![^{BLANK}])"
-_PLAIN_WORD = r"\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[\p{Pe}\p{Pf}\x22]?\p{P}?"
+_PLAIN_WORD = r"[\x22'(\[«“‘„¿¡]?+\p{L}[a-z\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?…।]?+(?:[\x22)\]»”][.,;:!?]?+)?+"
+# Skips plain words, so that its group is the next word of another kind.
+_NEXT_ODD_WORD = rf"\G[{BLANK}]*+(?:{_PLAIN_WORD}(?:[{BLANK}]++|\z))*+([^{BLANK}]*+)"
+_SENTENCE_END = r"[.!?।](?<=[\p{Ll}\p{Lo}\p{M}].)(?: [\p{Lu}\p{Lo}]|\r?\n|\z)"
 
-# Each signal counts the matches of its pattern.
-_PATTERNS = {
+# Each of these signals counts the matches of its pattern. No plain word has any, so only the others are searched.
+_FLAWS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_odd_words": f"{_WORD_START}(?!{_PLAIN_WORD}{_WORD_END})[^{BLANK}]",
-    "n_letterless_words": rf"{_WORD_START}[^{BLANK}\p{{L}}]++{_WORD_END}",
+    "n_letterless_words": r"(?<![^ ])[^ \p{L}]++(?![^ ])",
     "n_capital_runs": r"\p{Lu}\p{Lu}+",
     "n_exclamations": r"[!?][!?]+",
-    "n_sentences": r"[.!?।](?<=[\p{Ll}\p{Lo}\p{M}].)(?: [\p{Lu}\p{Lo}]|\r?\n|\z)",
 }
 
 # The commonest function words of English, Spanish, French, German, Portuguese and Italian.
@@ -29,7 +31,7 @@ STOP_WORDS = """
 
 
 def text_signals(docs: DataFrame, carried: Column) -> DataFrame:
-    """One row per document: ``carried`` as the column ``row``, its ``words``, and the struct ``signals``.
+    """One row per document: ``carried`` as the column ``row``, its ``vocabulary``, and the struct ``signals``.
 
     Words are runs of anything but ASCII white space. The signals are longs, and all 0 for an empty text:
 
@@ -45,37 +47,46 @@ def text_signals(docs: DataFrame, carried: Column) -> DataFrame:
     split = texts.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(f"[^{BLANK}]+"), 0),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANK}]")),
+            "odd_words": F.array_remove(F.regexp_extract_all("text", F.lit(_NEXT_ODD_WORD)), ""),
         }
-    )
+    ).withColumn("vocabulary", F.array_distinct("words"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANK}]"))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("windows")),
-        "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_stop_words": F.size(F.array_intersect("words", F.split(F.lit(" ".join(STOP_WORDS)), " "))),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _PATTERNS.items()},
+        "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_distinct_words": F.size("vocabulary"),
+        "n_stop_words": F.size(F.array_intersect("vocabulary", F.split(F.lit(" ".join(STOP_WORDS)), " "))),
+        "n_sentences": F.regexp_count("text", F.lit(_SENTENCE_END)),
+        "n_odd_words": F.size("odd_words"),
+        **{name: F.regexp_count(F.concat_ws(" ", "odd_words"), F.lit(pattern)) for name, pattern in _FLAWS.items()},
     }
     signals = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-    return split.withColumn("windows", _sorted_windows(F.col("words"))).select("row", "words", signals.alias("signals"))
+    return split.select("row", "vocabulary", signals.alias("signals"))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Sorting hashes, which is quick, rules out most windows. The rest are compared by their words."""
+
+    def hashed(word: Column, start: Column) -> Column:
+        window = F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(window.cast("long"), 32).bitwiseOR(start)
 
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, start + at) for at in range(3)))
+        return F.struct(window.alias("key"), start.alias("at"))
 
-def _sorted_windows(words: Column) -> Column:
-    """All three-word windows with their start, sorted so that equal ones are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    members = [F.slice(words, place, count).alias(name) for place, name in enumerate(("one", "two", "three"), 1)]
-    starts = F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")
-    return F.sort_array(F.arrays_zip(*members, starts))
+    suspects = _with_twins(F.transform(words, hashed), lambda packed: F.shiftright(packed, 32))
+    starts = F.transform(suspects, lambda packed: packed.bitwiseAND(0xFFFFFFFF).cast("int"))
+    repeats = _with_twins(F.transform(starts, spelled), lambda window: window.key).at
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def _repeated_words(windows: Column) -> Column:
-    def same_as_previous(place: Column) -> Column:
-        this, previous = F.get(windows, place), F.get(windows, place - 1)
-        return (this.three == previous.three) & (this.two == previous.two) & (this.one == previous.one)
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. Sorting must bring equal keys together."""
 
-    def covered(place: Column) -> Column:
-        return F.array(*(F.get(windows, place - back).start + word for back in range(2) for word in range(3)))
+    def has_twin(ordered: Column, item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
 
-    repeats = F.filter(F.sequence(F.lit(0), F.size(windows)), same_as_previous)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+    return let(F.sort_array(items), lambda ordered: F.filter(ordered, lambda item, at: has_twin(ordered, item, at)))
