@@ -5,29 +5,30 @@ good documents is shrunk towards that of the corpus, and each path's towards tha
 the data show sites to be alike. The path's posterior then replaces the classifier's prior.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import once
 from cuadre.llm.corpus import checkpoint
 from cuadre.llm.signals import text_signals
 from cuadre.operators.joins import lookup
 
 MAX_EXAMPLES = 20_000
 
-_HASHED_TERMS = 1 << 16
+# The regression weighs the terms that tell the classes apart best, if their chi-squared has p < 0.001.
+_MODEL_TERMS, _SIGNIFICANT = 1024, 10.83
 # Probabilities stay this far from 0 and 1, so that their odds exist.
 _MARGIN = 1e-6
 # A prior counts as at least and at most this many documents.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 1e6
 
-# Adds a probability, under the given name, to rows that have ``features``.
+# Adds a probability, under the given name, to rows that have ``terms``.
 _Scorer = Callable[[DataFrame, str], DataFrame]
 
 
@@ -53,15 +54,15 @@ def classify_quality(
 
     ``labels`` has ``doc_id`` and a 0/1 ``quality``. Null labels and ids are ignored, and repeated labels are
     settled by majority, a tie as 1. The classifier is fitted on at most ``max_examples`` labelled documents,
-    chosen by a hash of their id; everything else covers all documents. Without examples of both classes
+    chosen by a hash of their id; everything else covers all documents. If no term tells the classes apart,
     every text scores the smoothed rate of the labels. An empty text is scored like any other.
     """
     targets = {"quality": "text_score"} | {flag: f"{flag}_score" for flag in flags}
     site = F.struct("doc_id", host.cast("string").alias("host"), path.cast("string").alias("path"))
     examples = _examples(docs, labels, list(targets), max_examples)
-    scored, rates = _features(docs, site), {}
+    scored, rates = _terms(docs, site), {}
     for label, score in targets.items():
-        scorer, rates[label] = _fit(examples.select("features", F.col("row")[label].alias("label")).dropna())
+        scorer, rates[label] = _fit(examples.select("terms", F.col("row")[label].alias("label")).dropna())
         scored = scorer(scored, score)
     return shrink_by_site(checkpoint(scored.select("row.*", *targets.values()), "text-scores"), rates["quality"])
 
@@ -103,11 +104,11 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_ex
     present = settled.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return checkpoint(_features(labelled, F.struct(*targets)), "examples")
+    return checkpoint(_terms(labelled, F.struct(*targets)), "examples")
 
 
-def _features(docs: DataFrame, carried: Column) -> DataFrame:
-    """``carried`` as ``row``, and ``features``: the words that the text holds and the levels its signals reach."""
+def _terms(docs: DataFrame, carried: Column) -> DataFrame:
+    """``carried`` as ``row``, and ``terms``: the words that the text holds and the levels its signals reach."""
     measured = text_signals(docs, carried)
     signals = F.col("signals")
 
@@ -118,23 +119,33 @@ def _features(docs: DataFrame, carried: Column) -> DataFrame:
 
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "vocabulary")), F.lit(r"\p{L}+"), 0)
     terms = F.concat(words, *map(levels, measured.schema["signals"].dataType.names))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    return hashing.transform(measured.select("row", terms.alias("terms"))).drop("terms")
+    return measured.select("row", once(F.array_distinct(terms), "terms"))
+
+
+def _telling_terms(examples: DataFrame, count: int, ones: int) -> list[str]:
+    uses = examples.select(F.explode("terms").alias("term"), "label")
+    terms = uses.groupBy("term").agg(F.count("*").cast("double").alias("n"), F.sum("label").alias("ones"))
+    n, rate = F.col("n"), ones / count
+    chi_squared = F.try_divide((F.col("ones") - n * rate) ** 2, n * (1 - n / count) * rate * (1 - rate))
+    best = terms.where(chi_squared > _SIGNIFICANT).orderBy(chi_squared.desc(), "term")
+    return [row.term for row in best.take(_MODEL_TERMS)]
 
 
 def _fit(examples: DataFrame) -> tuple[_Scorer, float]:
     """A scorer for the 0/1 ``label``, and the smoothed rate of ones among the examples."""
     count, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (ones + 1) / (count + 2)
-    if ones in (0, count):
+    terms = _telling_terms(examples, count, ones) if 0 < ones < count else []
+    if not terms:
         return lambda rows, name: rows.withColumn(name, F.lit(rate)), rate
 
-    penalty = 0.05 / math.sqrt(count)
-    regression = LogisticRegression(regParam=penalty, elasticNetParam=0.9, standardization=False, maxIter=30)
-    model = regression.fit(examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
+    vectors = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+    points = vectors.transform(examples).coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    model = LogisticRegression(regParam=0.1 / count, standardization=False, maxIter=20, tol=1e-4).fit(points)
 
     def score(rows: DataFrame, name: str) -> DataFrame:
-        return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        judged = model.transform(vectors.transform(rows))
+        return judged.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
     return score, rate
 

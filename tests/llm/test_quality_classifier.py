@@ -40,7 +40,10 @@ def test_sites_improve_on_weak_evidence_and_sparse_ones_are_shrunk(spark):
     assert together > alone + 0.02
     rates, overall = dict(rows_of(result, "host", "path_score")), np.mean([row[2] for row in rows])
     assert rates["one"] == pytest.approx(overall, abs=1e-3) and rates[None] == pytest.approx(overall, abs=1e-3)
-    assert overall < rates["few"] < 0.7 and 0.88 < rates["many"] < 0.9
+    assert overall < rates["few"] < 0.7 < rates["many"] < 0.9
+    # The pull of a site against that of the prior grows in proportion to its other documents.
+    few, many = ((rates[host] - rates["one"]) / (0.9 - rates[host]) for host in ("few", "many"))
+    assert many == pytest.approx(299 * few)
 
 
 def test_odd_rows_with_labels_of_one_class_get_the_smoothed_rate(spark):
