@@ -25,7 +25,7 @@ from cuadre.functions.columns import once
 from cuadre.llm.arrays import as_lists, bounded_slices, list_lengths, run_sums
 from cuadre.llm.corpus import text_or_empty
 from cuadre.llm.vocabularies import ByteLevelVocabulary
-from cuadre.runtime import fan_out, ship_with_tasks
+from cuadre.runtime import fan_out, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -34,6 +34,7 @@ BLOCK_WORDS = 3_000_000
 # A word has one row in the table for each so many input partitions, which bounds the places in a row.
 _PARTITIONS_PER_ROW = 4096
 _WORDS_AT_ONCE = 1 << 18
+_IDS_PER_ROW = 6
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -51,47 +52,43 @@ def encode_texts(docs: DataFrame, tokenizer: str | Path, block_words: int = BLOC
     pack = partial(_pack, block_words=block_words)
     blocks = fan_out(split.mapInArrow(pack, "block long, salt int, words binary, documents binary"), "block")
 
-    table = word_table(blocks.mapInArrow(_list_words, "word string, salt int, home long, slot int"), vocabulary)
-    bundles = table.select("ids", F.inline("places")).mapInArrow(_bundle, "home long, bundle binary")
+    # The table of distinct words. It grows with the corpus, and is neither collected nor broadcast.
+    listed = fan_out(blocks.mapInArrow(_list_words, "word string, salt int, home long, slot int"), "word", "salt")
+    table = listed.groupBy("word", "salt").agg(F.collect_list(F.struct("home", "slot")).alias("places")).drop("salt")
+    bundles = table.mapInArrow(partial(_encode_words, vocabulary=vocabulary), "home long, bundle binary")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, ids_sha256 string"
     return blocks.groupBy("block").cogroup(bundles.groupBy("home")).applyInArrow(_place_ids, schema)
 
 
-def word_table(listed: DataFrame, vocabulary: ByteLevelVocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``places`` and ``ids``. It grows with the corpus and is never collected."""
-
-    @F.arrow_udf("array<int>")
-    def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = vocabulary.encoder()
-        for batch in batches:
-            yield pa.array(encode(batch.to_pylist()), pa.list_(pa.int32()))
-
-    places = F.collect_list(F.struct("home", "slot")).alias("places")
-    return fan_out(listed, "word", "salt").groupBy("word", "salt").agg(places).withColumn("ids", merge("word"))
-
-
 def decode_ids(encoded: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it spells; a column of that name gives way.
 
     Special tokens are spelled out. Null and unknown ids are skipped, bytes that are not UTF-8 read as U+FFFD,
     and a null or empty list gives an empty text. The pieces are as many as the vocabulary, so they are
-    broadcast, and a document's tokens pass through the join in order without leaving their task. The other
-    columns ride along as JSON on the first token, because a nested column would cost every token dearly.
+    broadcast, and a document's tokens pass through the join in order without leaving their task. A row
+    costs far more than a probe, so each holds a run of several ids, and the other columns ride along as JSON
+    on a document's first run only.
     """
     others = encoded.drop("ids", "text").schema
     row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others.names))
     rows = encoded.select(once(F.to_json(row, _EXACT_JSON), "row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    spelled = joined.select(opening.alias("opening"), "piece").mapInArrow(_spell, "row string, text string")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    cut = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    runs, pieces = rows.select("row", F.posexplode(cut).alias("position", "run")), []
+    table = F.broadcast(piece_table(encoded.sparkSession, tokenizer))
+    for at in range(_IDS_PER_ROW):
+        runs = runs.join(table.toDF(f"id_{at}", f"piece_{at}"), F.get("run", at) == F.col(f"id_{at}"), "left")
+        pieces.append(F.coalesce(f"piece_{at}", F.lit(b"")))
+    opening = F.when(F.col("position") == 0, F.col("row")).alias("opening")
+    spelled = runs.select(opening, F.concat(*pieces).alias("piece")).mapInArrow(_spell, "row string, text string")
     return spelled.select(F.from_json("row", others, _EXACT_JSON).alias("row"), "text").select("row.*", "text")
 
 
 def piece_table(spark: SparkSession, tokenizer: str | Path) -> DataFrame:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
     pieces = ByteLevelVocabulary(tokenizer).pieces()
-    return spark.createDataFrame(pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())}))
+    table = pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
+    return materialize(spark.createDataFrame(table), "pieces")
 
 
 def _regrouped(
@@ -111,14 +108,21 @@ def _regrouped(
 def _pack(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     blocks = _regrouped(batches, lambda docs: list_lengths(docs["words"]) + 1, block_words)
     yield from starmap(_block, enumerate(blocks))
-    # The worker lives on beside those of later stages.
-    pa.default_memory_pool().release_unused()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker lives on beside those of later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _block(number: int, docs: pa.Table) -> pa.RecordBatch:
     coded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
     # With the commonest words in the first slots, the upper bytes of a slot compress to almost nothing.
-    by_count = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
+    # Most words tie, and in alphabetical order they and their ids compress well too.
+    counted = pa.table({"uses": np.bincount(coded.indices.to_numpy()), "word": coded.dictionary})
+    by_count = pc.sort_indices(counted, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     slots = pa.array(np.argsort(by_count), pa.int32()).take(coded.indices)
     words = _compressed({"word": coded.dictionary.take(by_count)})
     documents = _compressed({"doc_id": docs["doc_id"], "slots": as_lists(slots, list_lengths(docs["words"]))})
@@ -134,22 +138,36 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, salt, packed in zip(batch["block"], batch["salt"], batch["words"]):
             words = _expanded(packed)["word"].combine_chunks()
             shared = {"salt": pa.repeat(salt, len(words)), "home": pa.repeat(block, len(words))}
-            # Words in alphabetical order compress better in the shuffle.
-            slots = pc.sort_indices(words).cast(pa.int32())
-            yield pa.record_batch({"word": words.take(slots), **shared, "slot": slots})
+            yield pa.record_batch({"word": words, **shared, "slot": np.arange(len(words), dtype=np.int32)})
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch], vocabulary: ByteLevelVocabulary) -> Iterator[pa.RecordBatch]:
+    """Encode each ``word`` of the table, and address its ids to all its ``places``."""
+    encode = vocabulary.encoder()
+
+    def addressed(table: pa.RecordBatch) -> pa.RecordBatch:
+        ids = pa.array(encode(table["word"].to_pylist()), pa.list_(pa.int32()))
+        places = pa.RecordBatch.from_struct_array(table["places"].flatten())
+        return places.append_column("ids", ids.take(pc.list_parent_indices(table["places"])))
+
+    def sizes(rows: pa.Table) -> np.ndarray:
+        return list_lengths(rows["ids"])
+
+    parts = (batch[run] for batch in batches for run in bounded_slices(list_lengths(batch["places"]), _WORDS_AT_ONCE))
+    yield from map(_bundles, _regrouped(map(addressed, parts), sizes, 8 * _WORDS_AT_ONCE))
+    _release_memory()
 
 
-def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send the ids home in compressed bundles: a count, as many slots, their numbers of ids, and the ids."""
-    for rows in _regrouped(batches, lambda words: list_lengths(words["ids"]), 4 * _WORDS_AT_ONCE):
-        rows = rows.sort_by([("home", "ascending"), ("slot", "ascending")])
-        homes, starts, counts = np.unique(rows["home"], return_index=True, return_counts=True)
-        bundles = []
-        for own in map(rows.slice, starts, counts):
-            parts = [[len(own)], np.diff(own["slot"], prepend=0), list_lengths(own["ids"]), pc.list_flatten(own["ids"])]
-            by_byte = np.concatenate(parts).astype("<i4").view(np.uint8).reshape(-1, 4).T
-            bundles.append(zstandard.compress(by_byte.tobytes()))
-        yield pa.record_batch({"home": homes, "bundle": bundles})
+def _bundles(rows: pa.Table) -> pa.RecordBatch:
+    """One compressed bundle for each ``home``: a count, as many slots, their numbers of ids, and the ids."""
+    rows = rows.sort_by([("home", "ascending"), ("slot", "ascending")])
+    homes, starts, counts = np.unique(rows["home"], return_index=True, return_counts=True)
+    bundles = []
+    for own in map(rows.slice, starts, counts):
+        parts = [[len(own)], np.diff(own["slot"], prepend=0), list_lengths(own["ids"]), pc.list_flatten(own["ids"])]
+        by_byte = np.concatenate(parts).astype("<i4").view(np.uint8).reshape(-1, 4).T
+        bundles.append(zstandard.compress(by_byte.tobytes()))
+    return pa.record_batch({"home": homes, "bundle": bundles})
 
 
 def _ids_by_slot(bundles: pa.ChunkedArray) -> pa.ListArray:
@@ -179,8 +197,8 @@ def _place_ids(block: pa.Table, bundles: pa.Table) -> pa.Table:
 
 def _compressed(columns: dict[str, pa.Array]) -> bytes:
     sink = pa.BufferOutputStream()
-    by_byte = {"slots.list.element": "BYTE_STREAM_SPLIT"}
-    pq.write_table(pa.table(columns), sink, compression="zstd", use_dictionary=False, column_encoding=by_byte)
+    encodings = {"word": "DELTA_BYTE_ARRAY", "slots.list.element": "BYTE_STREAM_SPLIT"}
+    pq.write_table(pa.table(columns), sink, compression="zstd", use_dictionary=False, column_encoding=encodings)
     return sink.getvalue().to_pybytes()
 
 
@@ -193,7 +211,7 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished, content = None, bytearray()
     for batch in batches:
         opens = np.flatnonzero(batch["opening"].is_valid().to_numpy(zero_copy_only=False))
-        runs = as_lists(batch["piece"].fill_null(b""), np.diff(opens, prepend=0, append=len(batch)))
+        runs = as_lists(batch["piece"], np.diff(opens, prepend=0, append=len(batch)))
         continued, *opened = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
         content += continued
         if opened:

@@ -64,7 +64,7 @@ def test_the_round_trip_gives_back_every_document_and_splits_it_once(spark, libr
         expected.append((doc_id, len(ids), *digests))
     result = queries.bpe_round_trip(spark, sample_snapshot)
     assert_same_rows(result.collect(), expected)
-    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan parquet [doc_id") == 1
 
 
 def test_counts_equal_the_libraries(spark, library, rows):
