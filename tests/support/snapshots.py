@@ -60,7 +60,7 @@ def odd_tables(seed):
         "emocional": _repeated(dice, [_entry(dice) | {"cuenta": "Personal"} for _ in range(80)]),
         "kilometraje": _repeated(dice, [_entry(dice) | {"cuenta": "Kilometraje"} for _ in range(80)]),
         "presupuesto": _repeated(dice, [_budget(dice) for _ in range(300)]),
-        "upload_events": _repeated(dice, notices),
+        "upload_events": _repeated(dice, notices) + _unstaged_notices(Random(seed)),
         "export_rows": [row | {"row_id": n} for n, row in enumerate(rows)],
         "workbooks": [_identity(dice) | {"file_id": n, "file_bytes": _file(dice)} for n in range(-2, 60)],
         "budget_sheets": _sheets(dice, _BUDGET_CELLS),
@@ -127,6 +127,11 @@ def _identity(dice):
     return _draw(dice, libro_id=BOOKS + [9], object_name=NAMES, uploaded_at=TIMES)
 
 
+def _unstaged_notices(dice):
+    names = ["xlsx/a.xlsx", "csv/a.csv"] * 3 + ["xlsx/.xlsx", "csv/.csv", "xlsx/a\n.xlsx", "xlsx/a.XLSX", "csv/a.xlsx"]
+    return _repeated(dice, [_identity(dice) | _draw(dice, upload_id=[n], object_name=names) for n in range(100, 160)])
+
+
 def _export(dice):
     is_faulty = dice.random() < 0.35
     days = [_day(dice), dice.choice([_day(dice), date(2025, 8, 31)])]
