@@ -63,7 +63,7 @@ def _assign(points: DataFrame, segments: int) -> DataFrame:
         # The block solver fails if a start happens to find fewer than k centres.
         return KMeans(k=segments, seed=seed, initSteps=segments, maxIter=200, tol=1e-6, solver="row").fit(points)
 
-    models = run_together(profiles.sparkSession, {seed: partial(fit, seed) for seed in range(_STARTS)}).values()
+    models = run_together(points.sparkSession, {seed: partial(fit, seed) for seed in range(_STARTS)}).values()
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
     return best.transform(points).withColumnRenamed("prediction", "segment")
 
