@@ -37,13 +37,14 @@ class PartlyDownWarehouse(Warehouse):
 
 
 def interrupt_load(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> None:
-    """Let a load die with the ledger and the mood diary changed, and the driving log not."""
+    """Let a load, if it has any month to write, die with the ledger and the mood diary changed but not the log."""
     try:
-        ingest_export_rows(PartlyDownWarehouse(warehouse, "kilometraje"), events, export_rows)
+        load = ingest_export_rows(PartlyDownWarehouse(warehouse, "kilometraje"), events, export_rows)
     except StorageOutage as outage:
         log.warning("the load stopped between its table writes: %s", outage)
     else:
-        raise RuntimeError("the load did not report the storage failure")
+        if not load.months.isEmpty():
+            raise RuntimeError("the load did not report the storage failure")
 
 
 def restart_drill(warehouse: Warehouse, events: DataFrame, export_rows: DataFrame) -> Load:

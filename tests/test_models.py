@@ -10,10 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.models import queries
+from cuadre.models import overruns, queries
 from cuadre.models.categories import predict_category
 from cuadre.models.forecast import forecast_category_spend
-from cuadre.models.overruns import overrun_cases, predict_budget_overrun
+from cuadre.models.overruns import predict_budget_overrun
 from cuadre.models.segments import segment_books
 from cuadre.sources.snapshot import read_table, read_tables
 from tests.support.builders import budget, budgets_of, entry, ledger_of
@@ -191,7 +191,7 @@ def test_overruns_use_every_earlier_month_and_fit_on_few_examples(spark):
     months = [f"{year}-{month:02}" for year in range(2022, 2026) for month in range(1, 13)][:37]
     budgets = budgets_of(spark, *(budget(f"{month}-01", "Ocio", 100) for month in months))
     ledger = ledger_of(spark, *(entry(f"{month}-20", "Ocio", 150 if month == "2022-06" else 50) for month in months))
-    assert max(len(earlier) for (earlier,) in rows_of(overrun_cases(ledger, budgets), "late_before")) == 36
+    assert max(len(earlier) for (earlier,) in rows_of(overruns.overrun_cases(ledger, budgets), "late_before")) == 36
     ((probability,),) = rows_of(predict_budget_overrun(ledger, budgets, date(2025, 1, 1)), "probability")
     from_history_alone = 1.5 / 37.5
     assert 0 < probability < 0.2 and probability != pytest.approx(from_history_alone)
