@@ -14,14 +14,15 @@ from cuadre.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BOXES = set("article center div main table".split())
+_BOXES = set("article center div main td".split())
 _FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _BLOCKS = _BOXES | set(
     """address aside blockquote body br caption dd details dialog dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup hr html legend li menu nav ol p pre section summary td th tr ul""".split()
+    h1 h2 h3 h4 h5 h6 header hgroup hr html legend li menu nav ol p pre section summary table th tr ul""".split()
 )
 # An element that a new one closes if it was left open.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
 # Words in a class, id or role that mark what is not the article.
 _FURNITURE_HINTS = set(
@@ -56,6 +57,7 @@ class Line(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    block: str = ""
     hidden: bool = False
     in_form: bool = False
     linked: bool = False
@@ -92,7 +94,7 @@ class _Page:
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and tag != "br" and self._open["p"]:
             self.close("p")
-        if self._stack[-1].tag in _IMPLIED_ENDS.get(tag, ()):
+        while self._stack[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self.close(self._stack[-1].tag)
         if tag == "a":
             self.close("a")
@@ -128,11 +130,14 @@ class _Page:
     def end_line(self) -> None:
         if not self._pieces:
             return
-        # Two sibling boxes with bare text in them are paragraphs, not parts of the layout.
-        paragraphs = self._crossed == 2 and self._home == self._last_home and self._home.tag == "div"
-        blanks = 0 if paragraphs else min(self._crossed, 2) * self._blanks_per_box
-        self.lines += [Line("", 0, 0)] * blanks
-        self.lines.append(Line(" ".join("".join(self._pieces).split()), self._weight, self._home.standing))
+        home = self._home
+        # Two sibling boxes with bare text in them are paragraphs or cells, not parts of the layout.
+        paragraphs = home.boxes == self._last_home.boxes and {home.block, self._last_home.block} <= {"div", "td"}
+        boxes = 0 if paragraphs and self._crossed == 2 else min(self._crossed, 2)
+        self.lines += [Line("", 0, 0)] * boxes * self._blanks_per_box
+        # A list of links inside an article is a menu, but it does not end the article.
+        if self._weight or (home.block, home.standing) != ("li", 2):
+            self.lines.append(Line(" ".join("".join(self._pieces).split()), self._weight, home.standing))
         self._pieces, self._weight = [], 0
 
 
@@ -144,6 +149,7 @@ def _element(tag: str, source: str, parent: _Element, in_title: bool) -> _Elemen
     standing = max(parent.standing, declared)
     return _Element(
         tag,
+        block=tag if tag in _BLOCKS else parent.block,
         hidden=tag not in ("html", "body") and _is_furniture(tag, attributes, declared > 0, parent.standing > 0),
         # Some sites wrap the whole page in one form, which then does not hide a declared article.
         in_form=tag == "form" or parent.in_form and not declared,

@@ -41,7 +41,7 @@ PAGES = {
         '<p style="display: none">no</p><div><p>End.</p></div></article>',
         f"Title\n{ONE}\nEnd.",
     ),
-    "boxes as paragraphs": (f"<div><div>{ONE}</div><div>Short.</div><div>{TWO}</div></div>", f"{ONE}\nShort.\n{TWO}"),
+    "boxes as paragraphs": (f"<div><div>{ONE}</div><div><i>Short.</i></div><div>{TWO}</div></div>", f"{ONE}\nShort.\n{TWO}"),
     "two halves": (f"<div><p>{ONE}</p></div><ul>{LINKS}</ul><div><p>{TWO}</p></div>", f"{ONE}\n{TWO}"),
     "short article": (f'<div class="ad">{ASIDE}</div><article><p>Hi.</p></article><div>{ASIDE}</div>', "Hi."),
     "inline": (
@@ -57,6 +57,9 @@ PAGES = {
     "long": (f"<p>{ONE}</p>" * 20_000, "\n".join([ONE] * 20_000)),
     "unfinished": ("<p>Text" + '<a b="' * 50_000, "Text"),
     "page in a form": (f"<form><p>Search</p><article>{BODY}<form>Reply</form></article></form>", STORY),
+    "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td><p>{ASIDE}<tr><td>© Us</table>", STORY),
+    "data table": (f"<p>{ONE}<table><tr><td>1<td><b>2</b><tr><td>3</table><p>End.", f"{ONE}\n1\n2\n3\nEnd."),
+    "links in the article": (f"<article><p>{ONE}</p><ul>{LINKS}</ul><p>End.</p></article>", f"{ONE}\nEnd."),
     "menu only": (f"<ul>{LINKS}</ul>", ""),
     "empty": ("", ""),
     "null": (None, ""),
