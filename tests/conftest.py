@@ -12,14 +12,15 @@ from tests.support.snapshots import odd_tables, write_snapshot
 def spark(tmp_path_factory):
     """The session's zone is neither UTC nor Lima and has summer time, so that any reliance on it shows.
 
-    As on a cluster, a task that fails is tried again.
+    As on a cluster, a task that fails is tried again. The JVM compiles lightly, since every job is short.
     """
     session = (
-        SparkSession.builder.master("local[*,2]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
