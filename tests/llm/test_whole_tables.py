@@ -46,6 +46,10 @@ def test_each_input_row_gives_one_row(spark, tmp_path, name, rows):
     result = getattr(queries, name)(spark, write_tables(tmp_path, rows)).toArrow()
     assert_same_rows(result.select([0]), [(doc_id,) for doc_id, _ in rows])
     may_be_null = {"doc_id", "page_id", "url", "host", "path", "first_word", "last_word"}
+    if name == "simhash_groups":
+        # One of the two documents without an id is alone in its group, which then has no id either.
+        assert [doc_id for doc_id, _, group in rows_of(result) if group is None] == [None] * bool(rows)
+        may_be_null.add("component_id")
     assert {name for name in result.column_names if result[name].null_count} <= may_be_null
 
 
