@@ -109,7 +109,7 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_ex
 
 def _terms(docs: DataFrame, carried: Column) -> DataFrame:
     """``carried`` as ``row``, and ``terms``: the words that the text holds and the levels its signals reach."""
-    measured = text_signals(docs, carried)
+    measured = text_signals(docs, carried, without=("n_repeat_words", "n_sentences"))
     signals = F.col("signals")
 
     def levels(name: str) -> Column:
@@ -117,9 +117,8 @@ def _terms(docs: DataFrame, carried: Column) -> DataFrame:
         reached = F.sequence(F.lit(0), (3 * F.log1p(amount)).cast("int"))
         return F.transform(reached, lambda level: F.concat_ws(" ", F.lit(name), level))
 
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "vocabulary")), F.lit(r"\p{L}+"), 0)
-    terms = F.concat(words, *map(levels, measured.schema["signals"].dataType.names))
-    return measured.select("row", once(F.array_distinct(terms), "terms"))
+    terms = F.concat("vocabulary", *map(levels, measured.schema["signals"].dataType.names))
+    return measured.select("row", once(terms, "terms"))
 
 
 def _telling_terms(examples: DataFrame, count: int, ones: int) -> list[str]:

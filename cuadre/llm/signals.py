@@ -1,6 +1,6 @@
 """Counts that describe how much a text looks like prose. Built-in expressions only, within one row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ STOP_WORDS = """
 """.split()
 
 
-def text_signals(docs: DataFrame, carried: Column) -> DataFrame:
+def text_signals(docs: DataFrame, carried: Column, without: Collection[str] = ()) -> DataFrame:
     """One row per document: ``carried`` as the column ``row``, its ``vocabulary``, and the struct ``signals``.
 
     Words are runs of anything but ASCII white space. The signals are longs, and all 0 for an empty text:
@@ -42,6 +42,8 @@ def text_signals(docs: DataFrame, carried: Column) -> DataFrame:
     - ``n_symbols``: characters of ``#*$%&|<>``;
     - ``n_odd_words``: words other than lower-case or capitalised letters with ordinary punctuation;
     - ``n_letterless_words``, ``n_capital_runs``, ``n_exclamations`` (such as ``!!``) and ``n_sentences``.
+
+    Those named in ``without`` are left out, and cost nothing.
     """
     texts = docs.select(carried.alias("row"), text_or_empty().alias("text"))
     split = texts.withColumns(
@@ -62,7 +64,7 @@ def text_signals(docs: DataFrame, carried: Column) -> DataFrame:
         "n_odd_words": F.size("odd_words"),
         **{name: F.regexp_count(F.concat_ws(" ", "odd_words"), F.lit(pattern)) for name, pattern in _FLAWS.items()},
     }
-    signals = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    signals = F.struct(*(count.cast("long").alias(name) for name, count in counts.items() if name not in without))
     return split.select("row", "vocabulary", signals.alias("signals"))
 
 
