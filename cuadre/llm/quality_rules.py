@@ -12,8 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import once
-from cuadre.llm.corpus import checkpoint
+from cuadre.llm.corpus import checkpoint, document_key
 from cuadre.llm.signals import text_signals
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -72,10 +71,16 @@ def judge_quality(
 def keep_quality(
     docs: DataFrame, rules: Mapping[str, Rule] = RULES, prior: float = 0.5, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged. Texts are measured twice, which spares shuffling them."""
-    measured = text_signals(docs, F.struct("*")).select("row", once(F.col("signals"), "signals"))
+    """The rows that ``judge_quality`` keeps, unchanged. Rows that share an id are each judged by their own text.
+
+    Measuring a text costs far more than moving it, so each is measured once and the rejected keys are joined back.
+    They grow with the corpus and are never broadcast; hashing them by partition spares sorting the texts.
+    """
+    measured = checkpoint(text_signals(docs, document_key()).select("row", "signals"), "text-signals")
     verdict = _verdict(rules, estimate_accuracies(measured, rules, prior), prior, threshold)
-    return measured.where(verdict["kept"]).select("row.*")
+    rejected = measured.where(~verdict["kept"]).select(F.col("row").alias("document")).distinct()
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    return rows.join(checkpoint(rejected, "rejected").hint("shuffle_hash"), "document", "left_anti").select("row.*")
 
 
 def estimate_accuracies(measured: DataFrame, rules: Mapping[str, Rule], prior: float = 0.5) -> dict[str, float]:

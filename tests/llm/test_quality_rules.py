@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 
 from cuadre.llm import queries
 from cuadre.llm.quality_rules import BAD, RULES, fit_accuracies, judge_quality, keep_quality
-from tests.llm.support import CLASHING, ODD_TEXTS, by_sql, documents, odd_rows, prose, sample_rows, with_clashes
+from tests.llm.support import (
+    CLASHING,
+    ODD_TEXTS,
+    by_sql,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    sample_rows,
+    table_of,
+    with_clashes,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -62,3 +73,11 @@ def test_filtering_hands_on_odd_rows_and_clashing_columns_unchanged(spark):
     kept = keep_quality(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept, [(*row, *CLASHING, "a.b") for row in odd_rows()[len(ODD_TEXTS) : -1]])
+
+
+def test_rows_that_share_an_id_or_have_none_are_filtered_by_their_own_text(spark):
+    good = [(1, prose(1)), (1, prose(1)), (None, prose(2))]
+    bad = [(1, "too short"), (1, None), (None, "too short"), (None, None), (None, None)]
+    kept = keep_quality(spark.createDataFrame(table_of(good + bad)))
+    assert_same_rows(kept, good)
+    assert "regexp_extract_all" not in plan_of(kept)
