@@ -63,7 +63,7 @@ def judge_quality(
 
     Texts are read once and never shuffled. Repeated rows each count towards the accuracies.
     """
-    measured = checkpoint(text_signals(docs, F.col("doc_id")).drop("words"), "text-signals")
+    measured = checkpoint(text_signals(docs, F.col("doc_id")).select("row", "signals"), "text-signals")
     verdict = _verdict(rules, estimate_accuracies(measured, rules, prior), prior, threshold)
     return measured.select(F.col("row").alias("doc_id"), "signals.*", *(v.alias(name) for name, v in verdict.items()))
 
