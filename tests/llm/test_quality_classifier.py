@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import read_table
 from cuadre.llm.quality_classifier import classify_quality, shrink_by_site, site_of
-from tests.llm.support import odd_rows, sample_rows, with_clashes
+from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -21,6 +21,29 @@ def test_held_out_labels_are_predicted(spark, sample_snapshot):
     assert len(found) == docs.count() and quality > 0.95 and toxicity > 0.95
 
 
+def test_insults_are_recalled_in_capitals_and_with_punctuation(spark):
+    # The insults are made up for the test. Only their plain forms are labelled.
+    plain, loud = ["loser", "trash", "table", "river"] * 30, ["LOSER", "LOSER!!", "Trash,", "trash###", "(loser)"]
+    words = [*plain, *loud, "TABLE!!", "river###"]
+    docs = documents(spark, [f"{prose(0, 30)} {word}" for word in words])
+    known = [(doc_id, 1, int(word in ("loser", "trash"))) for doc_id, word in enumerate(plain)]
+    labels = spark.createDataFrame(known, "doc_id long, quality int, toxic int")
+    scored = classify_quality(docs, labels, F.lit(None), F.lit(None), flags=["toxic"])
+    flagged = {words[doc_id] for doc_id, score in rows_of(scored, "doc_id", "toxic_score") if score > 0.5}
+    assert flagged == {"loser", "trash", *loud}
+
+
+@pytest.mark.parametrize(
+    ("good", "bad"),
+    [("a b c a c b", "a b c a b c"), ("One two. Three four.", "two. four. One Three")],
+    ids=["repeated words", "sentences"],
+)
+def test_texts_with_the_same_words_are_told_apart_by_their_order(spark, good, bad):
+    labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id in range(40)], "doc_id long, quality int")
+    scored = classify_quality(documents(spark, [bad, good] * 20), labels, F.lit(None), F.lit(None))
+    assert_same_rows(scored.select("doc_id", "kept"), [(doc_id, doc_id % 2 == 1) for doc_id in range(40)])
+
+
 def test_sites_improve_on_weak_evidence_and_sparse_ones_are_shrunk(spark):
     dice, rows = Random(0), []
     for host in range(60):
