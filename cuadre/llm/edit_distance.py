@@ -1,4 +1,7 @@
-"""Edit distance up to a small limit, as built-in expressions. Edits insert, delete or replace one code point."""
+"""Edit distance up to a small limit, as built-in expressions.
+
+Edits insert, delete or replace one code point of a string, or one item of an array.
+"""
 
 from collections.abc import Callable
 from functools import reduce
@@ -17,8 +20,6 @@ def bounded_edit_distance(one: Column, other: Column, limit: int) -> Column:
 
     What the strings share at either end cannot change the distance and is cut off first.
     """
-    if not 0 <= limit <= 30:
-        raise ValueError("the band must fit in a 64-bit word: the limit is between 0 and 30")
 
     def after(head: Column) -> Column:
         rests = [F.substr(text, head + 1) for text in (one, other)]
@@ -32,8 +33,23 @@ def bounded_edit_distance(one: Column, other: Column, limit: int) -> Column:
     return F.when(F.abs(F.length(one) - F.length(other)) > limit, limit + 1).otherwise(distance)
 
 
+def bounded_array_distance(one: Column, other: Column, limit: int) -> Column:
+    """``bounded_edit_distance`` for two arrays without nulls, such as the words of two lines."""
+
+    def distance(pair: Column) -> Column:
+        too_far = F.abs(F.size(pair.one) - F.size(pair.other)) > limit
+        return F.when(too_far, limit + 1).otherwise(_banded(pair.one, pair.other, limit))
+
+    return let(F.struct(one.alias("one"), other.alias("other")), distance)
+
+
 def gram_sketch(text: Column) -> Column:
     """For each gram size, 64 bits: whether an odd number of the text's grams hash to that bit."""
+    return array_sketch(_code_points(text))
+
+
+def array_sketch(items: Column) -> Column:
+    """``gram_sketch`` for the items of an array."""
 
     def parity(points: Column, size: int) -> Column:
         def bit(_: Column, start: Column) -> Column:
@@ -42,7 +58,7 @@ def gram_sketch(text: Column) -> Column:
 
         return F.aggregate(F.transform(points, bit), _long(0), lambda bits, flipped: bits.bitwiseXOR(flipped))
 
-    return let(_code_points(text), lambda points: F.array(*(parity(points, size) for size in _GRAM_SIZES)))
+    return let(items, lambda points: F.array(*(parity(points, size) for size in _GRAM_SIZES)))
 
 
 def sketches_allow(one: Column, other: Column, limit: int) -> Column:
@@ -57,6 +73,8 @@ def _banded(rows: Column, columns: Column, limit: int) -> Column:
     Bit k stands for the diagonal ``k - limit``. ``rises`` and ``falls`` mark the cells that are one more or
     one less than the cell above them, and the distance is followed along the diagonal of the last cell.
     """
+    if not 0 <= limit <= 30:
+        raise ValueError("the band must fit in a 64-bit word: the limit is between 0 and 30")
     width = 2 * limit + 1
     band, above_table = (1 << width) - 1, (1 << limit) - 1
     slant = F.size(rows) - F.size(columns)

@@ -3,34 +3,45 @@
 Near copies are found by a segment-partition edit join (Li et al., "Pass-Join", VLDB 2011). A line is cut
 into one segment more than the edits allowed, so every near copy holds one of them unchanged, close to where
 it stood. Only the substrings at those few places are looked up, in an index by line length and segment.
+Long lines are joined a second time with words in place of code points, so that a changed word is one edit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import once
-from cuadre.llm.corpus import checkpoint, document_key, text_or_empty, with_text
-from cuadre.llm.edit_distance import bounded_edit_distance, gram_sketch, sketches_allow
+from cuadre.llm.corpus import BLANK, checkpoint, document_key, text_or_empty, with_text
+from cuadre.llm.edit_distance import (
+    array_sketch,
+    bounded_array_distance,
+    bounded_edit_distance,
+    gram_sketch,
+    sketches_allow,
+)
 from cuadre.operators.joins import lookup
 from cuadre.runtime import fan_out
 
 MAX_EDITS = 2
 MIN_CHARS = 20
+MIN_WORDS = 40
 TILE_ROWS = 1024
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, min_words: int = MIN_WORDS
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_lines``, ``n_removed``, the ``text`` that is left, and ``removed``.
 
     A line goes if an earlier line, by document and then by line number, is equal to it, or if both have
-    ``min_chars`` code points and are at most ``max_edits`` edits apart. Lines end at ``\\n`` and are compared
+    ``min_chars`` code points and are at most ``max_edits`` edits apart, or if both have ``min_words`` words and
+    at most ``max_edits`` words were inserted, deleted or replaced. Lines end at ``\\n`` and are compared
     without their outer ASCII white space. Blank lines stay, and an empty text has no lines. Rows that repeat
     both id and text are one document and get the same result.
 
     ``removed`` lists ``(line_no, source_doc_id, source_line_no)``: each line that went, numbered from 0, with
     the earliest line that it repeats.
     """
-    edited = _without_repeats(docs.select("doc_id", "text"), max_edits, min_chars)
+    edited = _without_repeats(docs.select("doc_id", "text"), max_edits, min_chars, min_words)
     text = text_or_empty("row.text")
     return edited.select(
         "row.doc_id",
@@ -41,9 +52,11 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The documents without the lines that ``dedup_lines`` removes. One that is left blank by this goes too."""
-    edited = _without_repeats(docs, max_edits, min_chars).select("row", once(F.col("rest"), "rest"))
+    edited = _without_repeats(docs, max_edits, min_chars, min_words).select("row", once(F.col("rest"), "rest"))
     return with_text(edited.where(F.isnull("rest") | F.col("rest").rlike(r"\S")), F.col("rest"))
 
 
@@ -54,29 +67,77 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS, tile_rows: int =
     The index holds hashes and ids only; texts are fetched just for the lines that share a segment.
     """
     members = _shared_segments(lines, max_edits)
-    suspects = lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id", "left_semi")
+    suspects = _among(lines, members)
     suspects = checkpoint(suspects.select("line_id", "line", gram_sketch(F.col("line")).alias("sketch")), "suspects")
     sketched = lookup(members, suspects.select("line_id", F.length("line").alias("length"), "sketch"), ["line_id"])
-    pairs = _candidates(checkpoint(sketched, "segment-members"), max_edits, tile_rows)
+    pairs = _candidates(checkpoint(sketched, "segment-members"), max_edits, tile_rows).distinct()
 
-    texts = suspects.select("line_id", "line")
-    pairs = lookup(lookup(pairs, texts, ["line_id"], "left"), texts.toDF("other_id", "other"), ["other_id"], "left")
+    pairs = _with_texts(pairs, suspects)
     distance = bounded_edit_distance(F.col("line"), F.col("other"), max_edits)
     return pairs.select("line_id", "other_id", once(distance, "distance")).where(F.col("distance") <= max_edits)
 
 
-def _without_repeats(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _reworded_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``(line_id, first)``: for each line within ``max_edits`` words of earlier ones, where the earliest stands.
+
+    Each line first tries the earliest line under each of its keys, and is then paired only with lines before
+    the best of those. A crowd of near copies thus costs a few distances a line, not one a pair.
+    """
+    members, words = _shared_segments(lines, max_edits, by_words=True), _words("line")
+    # From here on ``line_id`` rises with a line's place in the corpus.
+    ordered = _among(lines, members).withColumnRenamed("line_id", "given_id").orderBy("first")
+    numbering = {"line_id": F.monotonically_increasing_id(), "length": F.size(words), "sketch": array_sketch(words)}
+    suspects = checkpoint(ordered.withColumns(numbering), "long-suspects")
+    sketches = suspects.select("given_id", *numbering)
+    sketched = lookup(members.withColumnRenamed("line_id", "given_id"), sketches, ["given_id"])
+    members = checkpoint(sketched.drop("given_id"), "word-members")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        distance = once(bounded_array_distance(words, _words("other"), max_edits), "distance")
+        measured = _with_texts(pairs.distinct(), suspects).select("line_id", "other_id", distance)
+        return measured.where(F.col("distance") <= max_edits).drop("distance")
+
+    earliest = F.min("other_id").alias("other_id")
+    led = lookup(members, members.groupBy("key").agg(F.min("line_id").alias("leader")), ["key"], "left")
+    guesses = led.where("leader < line_id").select("line_id", F.col("leader").alias("other_id"))
+    found = checkpoint(close(guesses).groupBy("line_id").agg(earliest), "close-leaders")
+    marked = lookup(led, found.toDF("line_id", "known"), ["line_id"], "left")
+    bound = F.coalesce("known", "line_id")
+    open_keys = marked.where(F.col("leader") < bound).select("key").distinct()
+    unsettled = checkpoint(lookup(marked, open_keys, ["key"], "left_semi"), "unsettled-members")
+    pairs = _candidates(unsettled, max_edits, TILE_ROWS, bound)
+    pairs = pairs.select(F.greatest(*pairs.columns).alias("line_id"), F.least(*pairs.columns).alias("other_id"))
+    links = found.union(close(pairs))
+    places = suspects.select(F.col("line_id").alias("other_id"), "first")
+    sources = lookup(links.groupBy("line_id").agg(earliest), places, ["other_id"], "left")
+    return lookup(sources, sketches, ["line_id"], "left").select(F.col("given_id").alias("line_id"), "first")
+
+
+def _words(name: str) -> Column:
+    return F.split(name, f"[{BLANK}]+")
+
+
+def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
+    return lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id", "left_semi")
+
+
+def _with_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    texts = lines.select("line_id", "line")
+    return lookup(lookup(pairs, texts, ["line_id"], "left"), texts.toDF("other_id", "other"), ["other_id"], "left")
+
+
+def _without_repeats(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -> DataFrame:
     """Each ``row`` with its ``lines``, and, if it loses any, ``removed`` and the ``rest`` of its text."""
-    if min_chars <= 2 * max_edits:
-        raise ValueError("min_chars must exceed twice max_edits, or a segment could be empty")
+    if min(min_chars, min_words) <= 2 * max_edits:
+        raise ValueError("min_chars and min_words must exceed twice max_edits, or a segment could be empty")
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    joined = rows.join(_removals(docs, max_edits, min_chars), "document", "left")
+    joined = rows.join(_removals(docs, max_edits, min_chars, min_words), "document", "left")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.line_no")
     rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     return joined.withColumn("lines", F.split(text_or_empty("row.text"), "\n")).withColumn("rest", rest)
 
 
-def _removals(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _removals(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -> DataFrame:
     """For each ``document`` that loses lines, the list ``removed``."""
     split = docs.select(document_key().alias("document"), F.split(text_or_empty(), "\n").alias("lines"))
     numbered = split.select("document", F.posexplode_outer("lines").alias("line_no", "line"))
@@ -85,11 +146,14 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
     # Equal lines fold together before the shuffle, so a line that is everywhere costs one row per task.
     distinct = occurrences.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    distinct = distinct.withColumn("is_long", F.size(_words("line")) >= min_words)
     distinct = checkpoint(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
 
     links = similar_lines(distinct.where(F.length("line") >= min_chars), max_edits)
     both_ways = links.selectExpr("stack(2, line_id, other_id, other_id, line_id) AS (line_id, other_id)")
     neighbours = lookup(both_ways, distinct.select(F.col("line_id").alias("other_id"), "first"), ["other_id"], "left")
+    reworded = _reworded_lines(distinct.where("is_long").select("line_id", "line", "first"), max_edits)
+    neighbours = neighbours.select("line_id", "first").union(reworded)
     nearest = checkpoint(neighbours.groupBy("line_id").agg(F.min("first").alias("neighbour")), "near-lines")
 
     digest = F.unhex(F.sha2("line", 224)).alias("digest")
@@ -106,28 +170,31 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return checkpoint(removals, "removed-lines")
 
 
-def _segment_keys(lines: DataFrame, max_edits: int, lookups: list[tuple[int, int, int]]) -> DataFrame:
+def _segment_keys(lines: DataFrame, max_edits: int, lookups: list[tuple[int, int, int]], by_words: bool) -> DataFrame:
     """``(key, line_id, indexed)`` for each line and each ``(segment, gap, shift)``.
 
-    The key is that of the segment of a line ``gap`` code points shorter, were it found here moved by ``shift``.
+    The key is that of the segment of a line ``gap`` units shorter, were it found here moved by ``shift``.
     With neither gap nor shift it is the line's own, ``indexed``. In UTF-32 a substring needs no scan to its start.
     """
     places = ", ".join(f"({segment}L AS segment, {gap} AS gap, {shift} AS shift)" for segment, gap, shift in lookups)
-    encoded = lines.select("line_id", F.encode("line", "UTF-32").alias("points"))
-    length, segment = F.shiftright(F.length("points"), 2) - F.col("gap"), F.col("segment")
+    encoded = lines.select("line_id", (_words("line") if by_words else F.encode("line", "UTF-32")).alias("units"))
+    size = F.size("units") if by_words else F.shiftright(F.length("units"), 2)
+    length, segment = size - F.col("gap"), F.col("segment")
     start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
-    key = F.xxhash64(length, segment, F.substr("points", 4 * (start + F.col("shift")) + 1, 4 * (end - start)))
+    at, count = start + F.col("shift"), end - start
+    piece = F.slice("units", at + 1, count) if by_words else F.substr("units", 4 * at + 1, 4 * count)
+    key = F.xxhash64(length, segment, piece)
     placed = encoded.selectExpr("*", f"inline(array({places}))")
     return placed.select(key.alias("key"), "line_id", F.expr("gap = 0 AND shift = 0").alias("indexed"))
 
 
-def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+def _shared_segments(lines: DataFrame, max_edits: int, by_words: bool = False) -> DataFrame:
     """``(key, line_id, indexed)`` for the segments that another line's probe finds, and for those probes.
 
     Some matching segment has no more edits to its left than segments, nor to its right, which bounds its shift.
     """
     segments = range(max_edits + 1)
-    own = _segment_keys(lines, max_edits, [(segment, 0, 0) for segment in segments])
+    own = _segment_keys(lines, max_edits, [(segment, 0, 0) for segment in segments], by_words)
     index = own.groupBy("key").agg(F.min("line_id").alias("owner"))
     probes = [
         (segment, gap, shift)
@@ -136,34 +203,39 @@ def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-segment, segment + 1)
         if abs(gap - shift) <= max_edits - segment
     ]
-    hits = lookup(_segment_keys(lines, max_edits, probes), index, ["key"], "left")
+    hits = lookup(_segment_keys(lines, max_edits, probes, by_words), index, ["key"], "left")
     hits = checkpoint(hits.where("line_id != owner"), "segment-hits")
     owners = hits.select("key", "owner", F.lit(True)).distinct()
     return hits.select("key", "line_id", "indexed").union(owners)
 
 
-def _candidates(members: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
-    """The distinct ``(line_id, other_id)`` that meet under a key and whose sketches allow a match.
+def _candidates(members: DataFrame, max_edits: int, tile_rows: int, bound: Column | None = None) -> DataFrame:
+    """The ``(line_id, other_id)`` whose sketches allow a match, as often as they meet under a key.
 
     A crowded key is cut into a grid of tiles with about ``tile_rows`` lines on a side, which go to different
     tasks. Sketches are compared inside the join, so lines that merely share boilerplate never become a row.
+    With ``bound``, a member meets only those of the lesser ids that are below its bound.
     """
     grids = members.groupBy("key").agg(
         F.ceil(F.count_if("indexed") / tile_rows).alias("rows"), F.ceil(F.count("*") / tile_rows).alias("columns")
     )
-    members = lookup(members, grids, ["key"], "left")
+    members = lookup(members, grids, ["key"], "left").withColumn("bound", F.col("line_id") if bound is None else bound)
 
     def dealt(side: DataFrame, own: str, every: str) -> DataFrame:
         return side.withColumn(own, F.pmod(F.xxhash64("line_id"), F.col(own))).withColumn(
             every, F.explode(F.sequence(F.lit(0), F.col(every) - 1))
         )
 
+    tile = ["key", "rows", "columns"]
     indexed = dealt(members.where("indexed"), "rows", "columns")
     probing = dealt(members, "columns", "rows").select(
-        "key", "rows", "columns", F.struct("length", "line_id").alias("other"), F.col("sketch").alias("other_sketch")
+        *tile,
+        F.struct("length", "line_id").alias("other"),
+        F.col("sketch").alias("other_sketch"),
+        F.col("bound").alias("other_bound"),
     )
-    tile = ["key", "rows", "columns"]
     met = fan_out(indexed, *tile).hint("merge").join(fan_out(probing, *tile), tile)
     close = sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits)
     ordered = F.struct("length", "line_id") < F.col("other")
-    return met.where(close & ordered).select("line_id", F.col("other.line_id").alias("other_id")).distinct()
+    needed = F.expr("if(line_id > other.line_id, other.line_id < bound, line_id < other_bound)")
+    return met.where(close & ordered & needed).select("line_id", F.col("other.line_id").alias("other_id"))
