@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import text_slices
 from cuadre.llm.corpus import let, positions, text_or_empty
-from cuadre.llm.markup import page_lines
+from cuadre.llm.markup import Line, page_lines
 
 BLOCK_LINES = 3
 SURGE_CHARS = 80
@@ -31,14 +31,20 @@ def extract_main_text(
     are stripped with the markup. Links weigh nothing, and neither does text outside ``<article>`` or ``<main>``
     on a page that has text in one. A stretch runs from the foot of a surge, so that it takes in a short
     heading, to the next dive. On a page with no block of ``surge_chars``, its greatest block is the surge.
-    The heaviest stretch is kept whole, and so is any that weighs ``rival_share`` of it, ties included.
+    The heaviest stretch is kept whole, and so is any that weighs ``rival_share`` of it, ties included. With them
+    stays every stretch, however light, in the same article, main part or parent box. Boxes that have nothing
+    but the page in common are separate parts of its layout.
 
     Each input row gives one row, and nothing is shuffled. A null, empty or textless page has an empty text.
     """
 
     def kept(stretches: Column) -> Column:
+        def within(regions: Column) -> Column:
+            return F.filter(stretches, lambda found: F.exists(regions, lambda region: _lies_in(found, region)))
+
         least = rival_share * F.array_max(stretches.weight)
-        return F.flatten(let(least, lambda weight: F.filter(stretches, lambda found: found.weight >= weight)).texts)
+        heavy = let(least, lambda weight: F.filter(stretches, lambda found: found.weight >= weight))
+        return F.flatten(let(F.array_distinct(heavy.region), within).texts)
 
     others = F.struct("*").dropFields("html").alias("row")
     page = pages.drop("text").withColumn("text", F.lit("")).select(others, _lines(block_lines).alias("lines"))
@@ -48,13 +54,17 @@ def extract_main_text(
     return page.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _lies_in(stretch: Column, region: Column) -> Column:
+    return F.exists(stretch.boxes, lambda box: box.between(region.first, region.last))
+
+
 def _weights(lines: Column) -> Column:
     highest = F.array_max(F.filter(lines, lambda line: line.weight > 0).standing)
     return let(highest, lambda top: F.transform(lines, lambda line: line.weight * (line.standing == top).cast("int")))
 
 
 def _stretches(lines: Column, weights: Column, block_lines: int, surge_chars: int) -> Column:
-    """The ``texts`` and the ``weight`` of the lines between each surge and its dive."""
+    """The ``texts``, ``weight``, ``boxes`` and ``region`` of the lines between each surge and its dive."""
 
     def surging(blocks: Column, threshold: Column) -> Column:
         def stretch(foot: Column, dive: Column) -> Column:
@@ -62,7 +72,14 @@ def _stretches(lines: Column, weights: Column, block_lines: int, surge_chars: in
             start, count = foot + block_lines, dive - foot - block_lines + 1
             texts, weight = F.slice(lines, start, count).text, _total(F.slice(weights, start, count))
             surges = F.array_max(F.slice(blocks, foot + 1, dive - foot)) >= threshold
-            return F.when(surges, F.struct(texts.alias("texts"), weight.alias("weight")))
+            weighing = F.filter(F.slice(lines, start, count), lambda _, at: F.get(weights, start + at - 1) > 0)
+
+            def placed(own: Column) -> Column:
+                region = F.struct(F.array_min(own.region).alias("first"), F.array_max(own.region_end).alias("last"))
+                parts = {"texts": texts, "weight": weight, "boxes": F.array_distinct(own.box), "region": region}
+                return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+            return F.when(surges, let(weighing, placed))
 
         feet = positions(blocks, lambda block, at: (block > 0) & (F.get(blocks, at - 1) == 0))
         dives = positions(blocks, lambda block, at: (block == 0) & (F.get(blocks, at - 1) > 0))
@@ -74,14 +91,15 @@ def _stretches(lines: Column, weights: Column, block_lines: int, surge_chars: in
 
 def _lines(block_lines: int) -> Column:
     """A page's lines between two blank blocks, so that every stretch has a foot and a dive."""
-    line = pa.struct({"text": pa.string(), "weight": pa.int64(), "standing": pa.int32()})
-    margin = [("", 0, 0)] * block_lines
+    place = dict.fromkeys(("standing", "box", "region", "region_end"), pa.int32())
+    line = pa.struct({"text": pa.string(), "weight": pa.int64(), **place})
+    margin = [Line("", 0, 0)] * block_lines
 
-    def of_page(html: str) -> list[tuple[str, int, int]]:
+    def of_page(html: str) -> list[Line]:
         # Leaving one box and entering another makes a dive; doing only one of the two does not.
         return margin + page_lines(html.removeprefix("\ufeff"), blanks_per_box=(block_lines + 1) // 2) + margin
 
-    @F.arrow_udf("array<struct<text: string, weight: long, standing: int>>")
+    @F.arrow_udf("array<struct<text: string, weight: long, standing: int, box: int, region: int, region_end: int>>")
     def strip_markup(pages: pa.Array) -> pa.Array:
         runs = text_slices(pages, _BYTES_AT_ONCE)
         return pa.concat_arrays([pa.array(map(of_page, pages[run].to_pylist()), pa.list_(line)) for run in runs])

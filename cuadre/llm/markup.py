@@ -48,11 +48,19 @@ _OVERLONG_NUMBER = re.compile(r"(?<=&#)0*+(\d{1,8})\d*+|(?<=&#)(0)0*+")
 
 
 class Line(NamedTuple):
-    """``weight`` counts the characters outside links. ``standing``: 2 in an article, 1 in the main part, else 0."""
+    """``weight`` counts the characters outside links. ``standing``: 2 in an article, 1 in the main part, else 0.
+
+    Boxes are numbered as they open, the page being 0, and ``box`` is the innermost one around the line. Its
+    ``region`` is its article or main part, or else the parent of its box; a box with none but the page is its
+    own region. The region holds the boxes up to ``region_end``.
+    """
 
     text: str
     weight: int
     standing: int
+    box: int = 0
+    region: int = 0
+    region_end: int = 0
 
 
 class _Element(NamedTuple):
@@ -63,6 +71,8 @@ class _Element(NamedTuple):
     linked: bool = False
     standing: int = 0
     boxes: int = 0
+    box: int = 0
+    region: int = 0
 
 
 def page_lines(html: str, blanks_per_box: int) -> list[Line]:
@@ -77,12 +87,14 @@ def page_lines(html: str, blanks_per_box: int) -> list[Line]:
             page.open(markup["tag"].lower(), markup["attributes"])
     page.add_text(html[position:])
     page.end_line()
-    return page.lines
+    return [line._replace(region_end=page.box_ends.get(line.region, page.last_box)) for line in page.lines]
 
 
 class _Page:
     def __init__(self, blanks_per_box: int):
         self.lines: list[Line] = []
+        # The box that opened last, and for each closed box the last one that opened inside it.
+        self.last_box, self.box_ends = 0, {}
         self._blanks_per_box = blanks_per_box
         self._stack, self._open = [_Element("")], Counter()
         self._pieces: list[str] = []
@@ -101,7 +113,13 @@ class _Page:
         if tag in _BLOCKS:
             self.end_line()
         if tag not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            self._stack.append(_element(tag, attributes, self._stack[-1], self._open["h1"] > 0))
+            parent = self._stack[-1]
+            element = _element(tag, attributes, parent, self._open["h1"] > 0)
+            if element.boxes > parent.boxes:
+                self.last_box += 1
+                region = parent.box if parent.box and not element.standing else self.last_box
+                element = element._replace(box=self.last_box, region=region)
+            self._stack.append(element)
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -109,8 +127,11 @@ class _Page:
             self.end_line()
         closed = None
         while self._open[tag] and closed != tag:
-            closed = self._stack.pop().tag
+            element = self._stack.pop()
+            closed = element.tag
             self._open[closed] -= 1
+            if element.box != self._stack[-1].box:
+                self.box_ends[element.box] = self.last_box
         self._shared_boxes = min(self._shared_boxes, self._stack[-1].boxes)
 
     def add_text(self, source: str) -> None:
@@ -137,7 +158,8 @@ class _Page:
         self.lines += [Line("", 0, 0)] * boxes * self._blanks_per_box
         # A list of links inside an article is a menu, but it does not end the article.
         if self._weight or (home.block, home.standing) != ("li", 2):
-            self.lines.append(Line(" ".join("".join(self._pieces).split()), self._weight, home.standing))
+            text = " ".join("".join(self._pieces).split())
+            self.lines.append(Line(text, self._weight, home.standing, home.box, home.region))
         self._pieces, self._weight = [], 0
 
 
@@ -156,6 +178,8 @@ def _element(tag: str, source: str, parent: _Element, in_title: bool) -> _Elemen
         linked=parent.linked or tag == "a" and "href" in attributes and not (in_title and standing),
         standing=standing,
         boxes=parent.boxes + (tag in _BOXES and parent.standing < max(declared, 1)),
+        box=parent.box,
+        region=parent.region,
     )
 
 

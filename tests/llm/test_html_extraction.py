@@ -17,6 +17,7 @@ ONE, TWO, THREE, ASIDE = prose(0, 160).split("\n")
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>{THREE}</p><p>End.</p>"
 STORY = f"Title\n{ONE}\nShort.\n{TWO}\n{THREE}\nEnd."
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(12))
+POINTERS = '<p><a href="/more">Read more</a></p>' * 3
 
 PAGES = {
     "semantic": (
@@ -43,6 +44,20 @@ PAGES = {
     ),
     "boxes as paragraphs": (f"<div><div>{ONE}</div><div><i>Short.</i></div><div>{TWO}</div></div>", f"{ONE}\nShort.\n{TWO}"),
     "two halves": (f"<div><p>{ONE}</p></div><ul>{LINKS}</ul><div><p>{TWO}</p></div>", f"{ONE}\n{TWO}"),
+    "light end of an article": (f"<article>{BODY}{POINTERS}<p>{ONE}</p></article>", f"{STORY}\n{ONE}"),
+    "light start of the main part": (f"<main><p>{ONE}</p>{POINTERS}{BODY}</main>", f"{ONE}\n{STORY}"),
+    "light end of a flat page": (f"{BODY}{POINTERS}<p>{ONE}</p>", f"{STORY}\n{ONE}"),
+    "light end of a box": (f"<div>{BODY}{POINTERS}<p>{ONE}</p></div><div><p>{ASIDE}</p></div>", f"{STORY}\n{ONE}"),
+    "light sibling sections": (
+        f"<div><div><p>{ONE}</p></div><div>{BODY}</div><div><div><p>{TWO}</p></div></div></div><div><p>{ASIDE}</div>",
+        f"{ONE}\n{STORY}\n{TWO}",
+    ),
+    "light section left open": (f"<div><div>{BODY}</div><div><p>{ONE}", f"{STORY}\n{ONE}"),
+    "light end of a second article": (
+        f"<article>{BODY}</article><article>{BODY}{POINTERS}<p>{ONE}</p></article>",
+        f"{STORY}\n{STORY}\n{ONE}",
+    ),
+    "teaser beside the article": (f"<main><article>{BODY}</article><article><p>{ASIDE}</p></article></main>", STORY),
     "short article": (f'<div class="ad">{ASIDE}</div><article><p>Hi.</p></article><div>{ASIDE}</div>', "Hi."),
     "inline": (
         '<P title="a>b">caf&eacute; &amp;lt; <b>bo</b>ld\n\t&#x1F382;&nbsp; 1 < 2 <a href=x>link</a><br>next<p>last',
