@@ -8,7 +8,7 @@ return the columns of the documents, extra ones included. Nulls, repeated rows a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.bpe import encode_texts
+from cuadre.llm.bpe import decode_ids, encode_texts
 from cuadre.llm.corpus import checkpoint, read_table
 from cuadre.llm.decontamination import decontaminate
 from cuadre.llm.line_dedup import drop_repeated_lines
@@ -39,8 +39,19 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``; a null or empty text has none."""
-    return encode_texts(docs, tokenizer_path(BYTE_BPE)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's ``doc_id``, token ``ids``, ``ids_sha256`` and ``n_tokens``; a null or empty text has no ids.
+
+    The ids are then decoded again. ``decoded_sha256`` is the checksum, in hex, of the text that they spell.
+    """
+    tokenizer = tokenizer_path(BYTE_BPE)
+    decoded = decode_ids(encode_texts(docs, tokenizer).withColumn("tokens", F.col("ids")), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.col("tokens").alias("ids"),
+        "ids_sha256",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

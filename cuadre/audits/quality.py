@@ -12,6 +12,7 @@ from cuadre.functions.money import or_zero
 from cuadre.functions.text import whole_number
 from cuadre.operators.joins import lookup
 from cuadre.operators.routing import SIDE_ACCOUNTS, stack_tables
+from cuadre.runtime import tasks_for
 from cuadre.schemas import BOOK_MONTH
 
 
@@ -28,7 +29,10 @@ def ledger_quality_profile(ledger: DataFrame) -> DataFrame:
         "n_no_rate": F.col("tipo_cambio").isNull() & (F.col("moneda_cambio") != BASE_CURRENCY),
     }
     copies = F.col("copies")
-    distinct_rows = ledger.groupBy(*ledger.columns).agg(F.count("*").alias("copies"))
+    # Spark normalises floating keys before it groups, and would shuffle again if rows were dealt out by those.
+    keys = [name for name, kind in ledger.dtypes if kind not in ("float", "double")]
+    dealt = ledger.repartition(tasks_for(ledger), *keys)
+    distinct_rows = dealt.groupBy(*ledger.columns).agg(F.count("*").alias("copies"))
     return distinct_rows.groupBy("libro_id").agg(
         F.sum(copies).alias("n_rows"),
         *(F.sum(F.when(applies, copies).otherwise(0)).alias(name) for name, applies in defects.items()),

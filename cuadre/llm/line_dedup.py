@@ -6,10 +6,13 @@ it stood. Only the substrings at those few places are looked up, in an index by
 Long lines are joined a second time with words in place of code points, so that a changed word is one edit.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import once
+from cuadre.functions.columns import once, present
 from cuadre.llm.corpus import BLANK, checkpoint, document_key, text_or_empty, with_text
 from cuadre.llm.edit_distance import (
     array_sketch,
@@ -114,7 +117,12 @@ def _reworded_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _words(name: str) -> Column:
-    return F.split(name, f"[{BLANK}]+")
+    """Most lines have single spaces only, and splitting at one character needs no regular expression."""
+    return F.when(_is_single_spaced(name), F.split(name, " ")).otherwise(F.split(name, f"[{BLANK}]+"))
+
+
+def _is_single_spaced(name: str) -> Column:
+    return ~reduce(or_, (F.col(name).contains(blank) for blank in ("  ", *"\t\v\f\r")))
 
 
 def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -146,7 +154,7 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -
 
     # Equal lines fold together before the shuffle, so a line that is everywhere costs one row per task.
     distinct = occurrences.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    distinct = distinct.withColumn("is_long", F.size(_words("line")) >= min_words)
+    distinct = distinct.withColumn("is_long", F.col("line").rlike(rf"\A(?:\S++\s++){{{min_words - 1}}}+"))
     distinct = checkpoint(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
 
     links = similar_lines(distinct.where(F.length("line") >= min_chars), max_edits)
@@ -157,10 +165,14 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -
     nearest = checkpoint(neighbours.groupBy("line_id").agg(F.min("first").alias("neighbour")), "near-lines")
 
     digest = F.unhex(F.sha2("line", 224)).alias("digest")
-    known = distinct.select("line_id", digest, "first", "copies").join(nearest, "line_id", "left")
-    repeated = known.where("copies > 1 OR neighbour < first")
-    sources = repeated.select("digest", F.least("first", "neighbour").alias("source"))
-    later = lookup(occurrences.select(digest, "place"), sources, ["digest"]).where("place > source")
+    # A line without copies stands at ``first`` alone, so only the others are looked up among the occurrences.
+    copied = F.when(F.col("copies") > 1, digest).alias("digest")
+    known = distinct.select("line_id", copied, "first").join(nearest, "line_id", "left")
+    repeated = known.where("digest IS NOT NULL OR neighbour < first")
+    sources = checkpoint(repeated.select("digest", "first", F.least("first", "neighbour").alias("source")), "sources")
+    single = sources.where(F.isnull("digest")).select(F.col("first").alias("place"), "source")
+    several = lookup(occurrences.select(digest, "place"), sources.where(present("digest")).drop("first"), ["digest"])
+    later = several.select("place", "source").union(single).where("place > source")
     removal = F.struct(
         "place.line_no",
         F.col("source.document.doc_id").alias("source_doc_id"),
@@ -194,8 +206,6 @@ def _shared_segments(lines: DataFrame, max_edits: int, by_words: bool = False) -
     Some matching segment has no more edits to its left than segments, nor to its right, which bounds its shift.
     """
     segments = range(max_edits + 1)
-    own = _segment_keys(lines, max_edits, [(segment, 0, 0) for segment in segments], by_words)
-    index = own.groupBy("key").agg(F.min("line_id").alias("owner"))
     probes = [
         (segment, gap, shift)
         for gap in range(max_edits + 1)
@@ -203,7 +213,15 @@ def _shared_segments(lines: DataFrame, max_edits: int, by_words: bool = False) -
         for shift in range(-segment, segment + 1)
         if abs(gap - shift) <= max_edits - segment
     ]
-    hits = lookup(_segment_keys(lines, max_edits, probes, by_words), index, ["key"], "left")
+    keys = _segment_keys(lines, max_edits, probes, by_words)
+    if by_words:
+        # Splitting the lines into words a second time would cost more than keeping their keys.
+        keys = checkpoint(keys, "word-keys")
+        own = keys.where("indexed")
+    else:
+        own = _segment_keys(lines, max_edits, [(segment, 0, 0) for segment in segments], by_words)
+    index = own.groupBy("key").agg(F.min("line_id").alias("owner"))
+    hits = lookup(keys, index, ["key"], "left")
     hits = checkpoint(hits.where("line_id != owner"), "segment-hits")
     owners = hits.select("key", "owner", F.lit(True)).distinct()
     return hits.select("key", "line_id", "indexed").union(owners)

@@ -8,7 +8,7 @@ the data show sites to be alike. The path's posterior then replaces the classifi
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from cuadre.functions.columns import once
 from cuadre.llm.corpus import checkpoint
 from cuadre.llm.signals import text_signals
 from cuadre.operators.joins import lookup
+from cuadre.runtime import scratch_folder
 
 MAX_EXAMPLES = 20_000
 
@@ -141,7 +142,11 @@ def _fit(examples: DataFrame) -> tuple[_Scorer, float]:
 
     vectors = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
     points = vectors.transform(examples).coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-    model = LogisticRegression(regParam=0.1 / count, standardization=False, maxIter=20, tol=1e-4).fit(points)
+    fitted = LogisticRegression(regParam=0.1 / count, standardization=False, maxIter=20, tol=1e-4).fit(points)
+    # A fresh model holds its session, which cannot go to tasks once it has observed a metric. A saved one does not.
+    folder = scratch_folder(examples.sparkSession, "model")
+    fitted.save(folder)
+    model = LogisticRegressionModel.load(folder)
 
     def score(rows: DataFrame, name: str) -> DataFrame:
         judged = model.transform(vectors.transform(rows))

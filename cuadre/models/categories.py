@@ -13,50 +13,74 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import commonest, present
 from cuadre.functions.ledger import is_expense
 from cuadre.operators.joins import lookup
+from cuadre.runtime import tasks_for
 
 # Per kind of clue, the number of counterexamples assumed on top of those seen. One sighting of a whole
 # note says much about the next; one sighting of a word or a size says little.
+# A book's own rules are known by their doubt, which no other kind may share.
 _DOUBT = {"own note": 0.1, "note": 0.15, "word": 1.0, "note and size": 5.0, "size": 10.0, "none": 10.0}
 
-# All that the model sees of an expense. Expenses that agree on these are handled once.
-_CASE = ["libro_id", "nota", "size"]
+# All that the model sees of an expense, apart from its book. Expenses that agree on these are handled once.
+_CASE = ["nota", "size"]
+_CLUE = ["clue", "doubt"]
 
 
 def _sized(expenses: DataFrame) -> DataFrame:
     return expenses.withColumn("size", F.floor(2 * F.log2(F.abs("importe_soles") + 1)))
 
 
-def _clues() -> Column:
-    """A case's clues, as digests with their doubt. The last applies to all, so some rule always does."""
+def _clue(kind: str, *parts: Column | str) -> list[Column]:
+    """A clue, as a digest with its doubt."""
+    return [F.xxhash64(F.lit(kind), *parts).alias("clue"), F.lit(_DOUBT[kind]).alias("doubt")]
+
+
+def _own_clue() -> list[Column]:
+    """The one clue that depends on the book. It has no rule if the note is null."""
+    return _clue("own note", "libro_id", F.lower("nota"))
+
+
+def _shared_clues() -> Column:
+    """A case's clues that hold in any book. The last applies to all, so some rule always does."""
 
     def clue(kind: str, *parts: Column | str) -> Column:
-        return F.struct(F.xxhash64(F.lit(kind), *parts).alias("clue"), F.lit(_DOUBT[kind]).alias("doubt"))
+        return F.struct(*_clue(kind, *parts))
 
     note = F.lower("nota")
     words = F.array_distinct(F.regexp_extract_all(note, F.lit(r"[\p{L}\p{M}]+"), 0))
     of_note = F.concat(
-        F.array(clue("own note", "libro_id", note), clue("note", "nota"), clue("note and size", note, "size")),
+        F.array(clue("note", "nota"), clue("note and size", note, "size")),
         F.transform(words, lambda word: clue("word", word)),
     )
     return F.inline(F.concat(F.coalesce(of_note, F.array()), F.array(clue("size", "size"), clue("none"))))
 
 
-def learn_rules(labelled: DataFrame) -> DataFrame:
-    """From expenses with a ``label``, one rule per clue: what is ``predicted``, with what ``confidence``."""
-    cases = _sized(labelled).groupBy(*_CASE, "label").agg(F.count("*").alias("n"))
-    counts = cases.select("label", "n", _clues()).groupBy("clue", "doubt", "label").agg(F.sum("n").alias("n"))
-    return counts.groupBy("clue", "doubt").agg(
+def _rules(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_CLUE).agg(
         commonest("label", "n").alias("predicted"),
         (F.max("n") / (F.sum("n") + F.col("doubt"))).alias("confidence"),
     )
 
 
+def learn_rules(labelled: DataFrame) -> DataFrame:
+    """From expenses with a ``label``, one rule per clue: what is ``predicted``, with what ``confidence``."""
+    tasks, n = tasks_for(labelled), F.count("*").alias("n")
+    own = labelled.where(present("nota")).select(*_own_clue(), "label").repartition(tasks, "clue")
+    cases = _sized(labelled).groupBy(*_CASE, "label").agg(n).repartition(tasks, "nota")
+    shared = cases.select("label", "n", _shared_clues()).groupBy(*_CLUE, "label").agg(F.sum("n").alias("n"))
+    return _rules(own.groupBy(*_CLUE, "label").agg(n)).union(_rules(shared))
+
+
 def apply_rules(rules: DataFrame, expenses: DataFrame) -> DataFrame:
     """Add ``predicted`` and ``confidence`` to expenses. Both are null only if there are no rules."""
-    sized = _sized(expenses)
-    applicable = lookup(sized.select(*_CASE).distinct().select(*_CASE, _clues()), rules, ["clue", "doubt"])
-    decisions = applicable.groupBy(*_CASE).agg(F.max(F.struct("confidence", "predicted")).alias("rule"))
-    return lookup(sized, decisions.select(*_CASE, "rule.predicted", "rule.confidence"), _CASE, "left").drop("size")
+    sized, is_own = _sized(expenses), F.col("doubt") == _DOUBT["own note"]
+    ranked = rules.select(*_CLUE, F.struct("confidence", "predicted").alias("rule"))
+    applicable = lookup(sized.select(*_CASE).distinct().select(*_CASE, _shared_clues()), ranked.where(~is_own), _CLUE)
+    decisions = applicable.groupBy(*_CASE).agg(F.max("rule").alias("shared_rule"))
+
+    rows = sized.select(F.struct("*").dropFields("size").alias("row"), *_CASE, *_own_clue())
+    ruled = lookup(lookup(rows, ranked.where(is_own), _CLUE, "left"), decisions, _CASE, "left")
+    best = F.greatest("rule", "shared_rule")
+    return ruled.select("row.*", best.predicted.alias("predicted"), best.confidence.alias("confidence"))
 
 
 def predict_category(ledger: DataFrame, cutoff: date) -> DataFrame:

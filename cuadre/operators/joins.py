@@ -3,13 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import present
 from cuadre.functions.dates import with_period
 from cuadre.schemas import BOOK_MONTH
 
+# A sieve has at most 2^18 words of 64 bits. A million keys let one in seventeen other rows through.
+_SIEVE_ADDRESS_BITS = 18
+
 
 def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``side`` that has one row per key. Null keys match; books are never null.
@@ -34,6 +37,26 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "in
     return rows.join(side.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def sieve(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose ``keys`` may occur in ``side`` and those whose do not.
+
+    Only the first part then needs a join. What is broadcast is a bitmap of hashed keys, whose size is bounded
+    however many keys there are. Null keys match.
+    """
+
+    def address(*values: Column | str) -> tuple[Column, Column]:
+        digest = F.xxhash64(*values)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+        return F.shiftrightunsigned(digest, 64 - _SIEVE_ADDRESS_BITS), bit
+
+    word, bit = address(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    bitmap = side.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = address(*keys)
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left").drop("_word")
+    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_marked).drop("_bits"), probed.where(~is_marked).drop("_bits")
+
+
 def rows_within(rows: DataFrame, periods: DataFrame, keys: Sequence[str] = BOOK_MONTH) -> DataFrame:
     """The rows whose book and ``fecha`` fall in one of the ``periods``, by default book months."""
     return lookup(with_period(rows), periods, keys, "left_semi").drop("anio", "mes")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.dates import with_period
 from cuadre.functions.money import as_doubles, total_or_zero
-from cuadre.operators.joins import rows_within, union_all
+from cuadre.operators.joins import rows_within, sieve, union_all
 from cuadre.plans.ingest import ingest_landing
 from cuadre.reports.budgets import budget_vs_actual
 from cuadre.reports.income import income_summary
@@ -103,7 +104,8 @@ def store_budget_report(warehouse: Warehouse, budgets: DataFrame) -> None:
 
 def refresh_budget_report(warehouse: Warehouse, budgets: DataFrame, months: DataFrame) -> None:
     """Redo some book months in the stored budget report. Categories that lost all their rows go."""
-    entries = rows_within(warehouse.read("historico", near=months), months)
+    suspects, _ = sieve(with_period(warehouse.read("historico", near=months)), months, BOOK_MONTH)
+    entries = rows_within(suspects.drop("anio", "mes"), months)
     warehouse.table("budget_vs_actual").merge(
         budget_vs_actual(entries, rows_within(budgets, months)), BOOK_MONTH, months
     )

@@ -13,6 +13,7 @@ from cuadre.functions.dates import month_start, period, with_period
 from cuadre.functions.ledger import is_expense, upper_category
 from cuadre.functions.money import as_doubles, exact, or_zero, percent_label, ratio, rounded_ratio, times, total
 from cuadre.functions.text import whole_number
+from cuadre.runtime import tasks_for
 from cuadre.schemas import BOOK_MONTH
 
 # One budget: a book, the first day of a month, and an upper-cased category.
@@ -69,13 +70,14 @@ def budget_burn(ledger: DataFrame, budgets: DataFrame, reset_each_year: bool = F
     Budgets match on their year and month cells, not on their date. The running sum is kept per month
     number, so a January carries on from earlier Januaries unless ``reset_each_year`` is set.
     """
-    match = [*BOOK_MONTH, "category_key"]
+    match, tasks = [*BOOK_MONTH, "category_key"], tasks_for(ledger)
     days = (
         ledger.where(is_expense() & present("fecha", "categoria"))
-        .groupBy("libro_id", "fecha", "categoria")
-        .agg(total("importe_soles").alias("spent"))
         .transform(with_period)
         .withColumn("category_key", F.upper("categoria"))
+        .repartition(tasks, *match)
+        .groupBy(*match, "fecha", "categoria")
+        .agg(total("importe_soles").alias("spent"))
     )
     limits = budgets.select(
         "libro_id",
@@ -84,12 +86,15 @@ def budget_burn(ledger: DataFrame, budgets: DataFrame, reset_each_year: bool = F
         F.upper("categoria").alias("category_key"),
         "presupuesto",
     )
-    cycle = ["anio", "mes"] if reset_each_year else ["mes"]
-    so_far = Window.partitionBy("libro_id", "categoria", *cycle).orderBy("fecha")
-    limits = limits.groupBy(*match).agg(
-        F.count("*").alias("copies"), F.collect_set(F.struct("presupuesto")).alias("all")
+    series = ["libro_id", "categoria", *(["anio", "mes"] if reset_each_year else ["mes"])]
+    so_far = Window.partitionBy(*series).orderBy("fecha")
+    limits = (
+        limits.repartition(tasks, *match)
+        .groupBy(*match)
+        .agg(F.count("*").alias("copies"), F.collect_set(F.struct("presupuesto")).alias("all"))
     )
-    running = days.join(limits, match).withColumn("gasto_acumulado_mes", F.sum(times("spent", "copies")).over(so_far))
+    budgeted = days.join(limits.hint("shuffle_hash"), match).repartition(tasks, *series)
+    running = budgeted.withColumn("gasto_acumulado_mes", F.sum(times("spent", "copies")).over(so_far))
     report = running.select("*", F.inline("all")).select(
         "libro_id",
         "fecha",
@@ -106,9 +111,10 @@ def budget_burn_within_month(ledger: DataFrame, budgets: DataFrame) -> DataFrame
     """Budget use day by day, starting afresh each month, with the month's total at the pace so far."""
     days = (
         ledger.where(is_expense() & present("fecha", "categoria", "importe_soles"))
-        .groupBy("libro_id", "fecha", upper_category())
+        .select("libro_id", "fecha", month_start().alias("month"), upper_category(), "importe_soles")
+        .repartition(tasks_for(ledger), *ENVELOPE)
+        .groupBy(*ENVELOPE, "fecha")
         .agg(total("importe_soles").alias("gasto_dia"))
-        .withColumn("month", month_start())
     )
     running = days.join(monthly_budgets(budgets), ENVELOPE).withColumn(
         "gasto_acumulado_mes", F.sum("gasto_dia").over(Window.partitionBy(*ENVELOPE).orderBy("fecha"))

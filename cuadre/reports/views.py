@@ -1,6 +1,6 @@
 """The seven reports as Spark SQL, the only form in which a catalog can keep a view or plan it anew each time.
 
-Each statement has the rows and the plan of the function of the same report, and the tests hold it to that.
+Each statement has the rows of the function of the same report, and the tests hold it to that.
 """
 
 from collections.abc import Iterable
@@ -70,13 +70,17 @@ def _budget_burn(ledger: str, budgets: str) -> str:
             SELECT *, sum({_times("spent", "copies")})
                 OVER (PARTITION BY libro_id, categoria, mes ORDER BY fecha) AS so_far
             FROM (
-                SELECT libro_id, fecha, categoria, {_period()}, upper(categoria) AS category_key, {_total()} AS spent
-                FROM {ledger} WHERE {_IS_EXPENSE} GROUP BY 1, 2, 3
-            ) JOIN (
-                SELECT libro_id, {year} AS anio, {month} AS mes, upper(categoria) AS category_key, count(*) AS copies,
-                    collect_set(struct(presupuesto)) AS limits
-                FROM {budgets} GROUP BY ALL
-            ) USING (libro_id, anio, mes, category_key)
+                SELECT libro_id, anio, mes, category_key, fecha, categoria, copies, limits, {_total()} AS spent
+                FROM (
+                    SELECT libro_id, fecha, categoria, {_period()}, upper(categoria) AS category_key, importe_soles
+                    FROM {ledger} WHERE {_IS_EXPENSE}
+                ) JOIN (
+                    SELECT libro_id, {year} AS anio, {month} AS mes, upper(categoria) AS category_key,
+                        count(*) AS copies, collect_set(struct(presupuesto)) AS limits
+                    FROM {budgets} GROUP BY ALL
+                ) USING (libro_id, anio, mes, category_key)
+                GROUP BY ALL
+            )
         ) LATERAL VIEW inline(limits) budget
         ORDER BY libro_id, fecha DESC, categoria"""
 
@@ -178,13 +182,18 @@ def _total(where: str = "true", amount: str = "importe_soles") -> str:
 
 def _times(amount: str, count: str) -> str:
     parts = (_exact(f"{part} * bigint({count})") for part in (f"floor({amount})", f"pmod({amount}, 1)"))
-    return _exact(" + ".join(parts))
+    return f"if({count} = 1, {_exact(amount)}, {_exact(' + '.join(parts))})"
 
 
 def _rounded_ratio(dividend: str, divisor: str, places: int) -> str:
+    estimate = f"(try_divide(double({dividend}), double({divisor})) * {10**places})"
+    # Decimals keep nine places, so the estimate is also allowed the error of rounding both operands to those.
+    error = f"abs({estimate}) * 1e-14 + try_divide((abs({estimate}) + {10**places}) * 1e-9, abs(double({divisor})))"
+    is_clear = f"abs({estimate} - rint({estimate})) < 0.499 - ({error})"
     cut_at = max(places + 1, 3)
     scaled, divisor = f"({_exact(dividend)} * {10**cut_at})", f"nullif({_exact(divisor)}, 0)"
-    return f"round(round({scaled} / {divisor} - {scaled} % {divisor} / {divisor}) * 1e-{cut_at}BD, {places})"
+    cut_off = f"round({scaled} / {divisor} - {scaled} % {divisor} / {divisor}) * 1e-{cut_at}BD"
+    return f"if({is_clear}, bigint(rint({estimate})) * 1e-{places}BD, round({cut_off}, {places}))"
 
 
 def _percent_label(part: str, whole: str) -> str:

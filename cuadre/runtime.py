@@ -1,5 +1,6 @@
 """Sessions, scratch space and job control."""
 
+import math
 import sys
 import tempfile
 import threading
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+ROWS_PER_TASK = 250_000
+
 # How many running blocks rely on each default that the library has put into a session.
 _default_holders: Counter[tuple[str, str]] = Counter()
 _defaults_lock = threading.Lock()
@@ -54,6 +57,15 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and tell over how many tasks to deal them so that each gets about ``ROWS_PER_TASK`` at most.
+
+    This is for groupings with nearly as many groups as rows. A task holds all its groups in memory, and one
+    that Spark sizes by compressed bytes is given millions.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lineage stays, so lost blocks are recomputed."""

@@ -7,11 +7,12 @@ Spark renders each row as XML. A task only streams its rows into an archive, so
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ _PARTS = {
     ),
 }
 _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
 
 
 def export_history(tables: Mapping[str, DataFrame], folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -73,7 +75,8 @@ def export_history(tables: Mapping[str, DataFrame], folder: str, rows_per_file:
 
     cells = (_number(name) if kind == DOUBLE else _text(name) for _, _, name, kind in EXPORT_COLUMNS)
     xml = F.concat(F.lit("<row>"), *(F.coalesce(cell, F.lit("<c/>")) for cell in cells), F.lit("</row>"))
-    rows = fan_out(placed, "path").sortWithinPartitions("path", "fecha").select("path", xml.cast("binary").alias("xml"))
+    ordered = fan_out(placed, "path").sortWithinPartitions("libro_id", "path", "fecha")
+    rows = ordered.select("path", xml.cast("binary").alias("xml"))
     target = qualified(entries.sparkSession, folder)
     return materialize(
         rows.mapInArrow(lambda batches: _write(batches, target), "path string, n_rows bigint"), "exported"
@@ -85,26 +88,41 @@ def _number(name: str) -> Column:
 
 
 def _text(name: str) -> Column:
-    text = F.col(name).cast("timestamp_ntz").cast("string") if name == "fecha" else F.col(name)
-    text = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "\ufffd")
+    text = F.concat(F.col(name).cast("string"), F.lit(" 00:00:00")) if name == "fecha" else _escaped(F.col(name))
+    return F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END))
+
+
+def _escaped(plain: Column) -> Column:
+    text = F.regexp_replace(plain, f"[{_FORBIDDEN}]", "\ufffd")
     # The format reads _x0041_ as a character, so a text that looks like that has its underscore escaped.
     text = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
-    for character, reference in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")]:
-        text = F.replace(text, F.lit(character), F.lit(reference))
-    return F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END))
+    references = F.lit([["&", "&amp;"], ["<", "&lt;"], [">", "&gt;"], ["\r", "&#13;"]])
+    text = F.aggregate(references, text, lambda so_far, pair: F.replace(so_far, pair[0], pair[1]))
+    # A pattern sees bytes that are not UTF-8 as U+FFFD, and a replacement writes them so.
+    return F.when(plain.rlike(rf"[{_FORBIDDEN}\uFFFD_&<>\r]"), text).otherwise(plain)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """For each stretch of rows with one ``path``: that path, their number and their joined ``xml``."""
+    paths, xml = pc.run_end_encode(batch["path"]), batch["xml"]
+    edges = [0, *paths.run_ends.to_pylist()]
+    joined = pc.binary_join(pa.ListArray.from_arrays(edges, xml), pa.scalar(b"", xml.type))
+    for path, (start, end), content in zip(paths.values.to_pylist(), pairwise(edges), joined):
+        yield path, end - start, content.as_buffer()
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     target, header = Folder(folder), "".join(f"{_TEXT_START}{text}{_TEXT_END}" for text in EXPORT_HEADERS)
-    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["xml"].to_pylist()))
-    for path, its_rows in groupby(rows, itemgetter(0)):
-        with target.create(path) as stream, ZipFile(stream, "w", ZIP_DEFLATED) as archive:
+    for path, runs in groupby((run for batch in batches for run in _runs(batch)), itemgetter(0)):
+        n_rows = 0
+        with target.create(path) as stream, ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=3) as archive:
             for name, content in _PARTS.items():
                 archive.writestr(name, content)
             with archive.open("xl/sheet1.xml", "w") as sheet:
                 sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData><row>{header}</row>'.encode())
-                for n_rows, (_, xml) in enumerate(its_rows, 1):
+                for _, count, xml in runs:
                     sheet.write(xml)
+                    n_rows += count
                 sheet.write(b"</sheetData></worksheet>")
             if n_rows >= MAX_ROWS:
                 raise ValueError(f"{path} would need {n_rows} rows for one month, more than a sheet can hold")

@@ -24,10 +24,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.operators.joins import lookup, union_all
-from cuadre.runtime import many_small_files
+from cuadre.operators.joins import lookup, sieve, union_all
+from cuadre.runtime import many_small_files, session_defaults
 from cuadre.sources import catalog, files
 
+# A merge folds files below this size together with the new rows, so that small ones do not pile up.
+SMALL_FILE_BYTES = 256 * 1024
+
+# A task sorts what it copies, and rows take some twenty times their stored size in memory.
+_COPY_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing of this write became visible; run it again."""
@@ -123,12 +129,20 @@ class Table:
 
         ``scope`` must cover ``rows`` and have either the partition columns or those they derive from.
         Only its partitions are read and written. Merging the same input again changes nothing.
+        Most rows that stay are copied from file to file, without a shuffle.
         """
         version = self.version()
         scope = self._placed(rows if scope is None else scope, version)
         touched = self._partitions_of(scope, version)
-        kept = lookup(self._scan(version, touched), scope.select(*keys), keys, "left_anti")
-        return self._rewrite(version, touched, kept, rows) if touched else 0
+        if not touched:
+            return 0
+        stored, spared = self._scan(version, touched), None
+        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        if touched & version.folders.keys() and not stored.where(~is_small).isEmpty():
+            suspects, spared = sieve(stored.where(~is_small), scope, keys)
+            stored = stored.where(is_small).union(suspects)
+        kept = lookup(stored, scope.select(*keys), keys, "left_anti")
+        return self._rewrite(version, touched, kept, rows, spared)
 
     def delete(self, keys: Sequence[str], scope: DataFrame) -> None:
         """Remove the rows whose ``keys`` occur in ``scope``."""
@@ -219,19 +233,33 @@ class Table:
         with many_small_files(self.spark):
             return self.spark.read.schema(empty.schema).option("basePath", self.path).parquet(*folders).drop("write")
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> int:
-        """Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs."""
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], spared: DataFrame | None = None) -> int:
+        """Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
+
+        ``spared`` rows come straight from the table's files, so they lie together by partition already.
+        """
         added = Observation()
-        counted = rows.hint("rebalance", *partition_by).observe(added, F.count("is_new").alias("rows")).drop("is_new")
+        counted = rows.hint("rebalance", *partition_by)
+        if spared is not None:
+            counted = union_all([counted, spared])
+        counted = counted.observe(added, F.count("is_new").alias("rows")).drop("is_new")
         arranged = counted.sortWithinPartitions(*partition_by, *self.layout.sort_by)
-        with many_small_files(arranged.sparkSession):
+        splits = {} if spared is None else _COPY_SPLITS
+        with many_small_files(arranged.sparkSession), session_defaults(self.spark, splits):
             arranged.write.mode("append").partitionBy(*partition_by).parquet(folder)
         return added.get["rows"]
 
-    def _rewrite(self, version: Version, replaced: Collection[str], kept: DataFrame, rows: DataFrame) -> int:
-        """Write ``kept`` and ``rows`` to a new folder and publish it in place of the ``replaced`` partitions."""
+    def _rewrite(
+        self,
+        version: Version,
+        replaced: Collection[str],
+        kept: DataFrame,
+        rows: DataFrame,
+        spared: DataFrame | None = None,
+    ) -> int:
+        """Write ``kept``, ``rows`` and ``spared`` to a new folder and publish it for the ``replaced`` partitions."""
         write, new = _new_folder(), self._placed(self._conform(rows), version).withColumn("is_new", F.lit(True))
-        added = self._write(union_all([new, kept]), f"{self.path}/{write}", list(self._placement(version)))
+        added = self._write(union_all([new, kept]), f"{self.path}/{write}", list(self._placement(version)), spared)
 
         written = self._partitions_in(write, version)
         untouched = {name: folder for name, folder in version.folders.items() if name not in replaced}

@@ -6,7 +6,7 @@ file; dates, validation and cleaning are Spark's work afterwards.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain, compress
 
 import pyarrow as pa
@@ -30,7 +30,8 @@ DECODED = schemas.joined(
 )
 
 _IS_AMOUNT = [kind == schemas.DOUBLE for *_, kind in schemas.EXPORT_COLUMNS]
-_MISSING = frozenset((None, *MISSING_TEXTS))
+_BLANK_ROW = (None,) * len(_IS_AMOUNT)
+_MISSING = frozenset(MISSING_TEXTS)
 _ROWS = to_arrow_schema(schemas.joined(schemas.schema(row_no=schemas.INT), schemas.EXPORT_CELLS))
 _ROWS_PER_BATCH = 10_000
 
@@ -79,13 +80,15 @@ def _export_rows(lines: Iterator[tuple[int, dict[int, Cell]]]) -> tuple[str | No
     number, first_row = next(lines, (1, {}))
     columns = _locate_headers(first_row if number == 1 else {})
     fault, chunks = "no_header" if None in columns else None, []
-    typed = ((number, *map(_typed, map(cells.get, columns), _IS_AMOUNT)) for number, cells in lines)
-    for chunk in batched((row for row in typed if row.count(None) < len(columns)), _ROWS_PER_BATCH):
-        numbers, *cells = zip(*chunk)
-        if not fault and any(isinstance(amount, str) for amount in chain(*compress(cells, _IS_AMOUNT))):
+    for chunk in batched(lines, _ROWS_PER_BATCH):
+        if fault:
+            continue
+        numbers, rows = zip(*chunk)
+        cells = [_typed(rows, column, is_amount) for column, is_amount in zip(columns, _IS_AMOUNT)]
+        if str in map(type, chain(*compress(cells, _IS_AMOUNT))):
             fault = "bad_amount"
-        if not fault:
-            chunks.append(pa.record_batch([numbers, *cells], schema=_ROWS))
+        elif any(is_filled := [row != _BLANK_ROW for row in zip(*cells)]):
+            chunks.append(pa.record_batch([numbers, *cells], schema=_ROWS).filter(pa.array(is_filled, pa.bool_())))
     return fault, [] if fault else chunks
 
 
@@ -97,7 +100,11 @@ def _locate_headers(first_row: dict[int, Cell]) -> list[int | None]:
     return [found[header].pop(0) if found[header] else None for header in EXPORT_HEADERS]
 
 
-def _typed(cell: Cell | None, is_amount: bool) -> Cell | None:
-    if cell in _MISSING:
-        return None
-    return cell if is_amount else cell_text(cell)
+def _typed(rows: Iterable[dict[int, Cell]], column: int, is_amount: bool) -> list[Cell | None]:
+    """One column of some rows. Missing values are None, and all but amounts are text."""
+    cells = [row.get(column) for row in rows]
+    if not _MISSING.isdisjoint(cells):
+        cells = [None if cell in _MISSING else cell for cell in cells]
+    if not is_amount and float in map(type, cells):
+        cells = [None if cell is None else cell_text(cell) for cell in cells]
+    return cells

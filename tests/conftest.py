@@ -3,8 +3,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from cuadre import runtime
 from cuadre.sources.warehouse import create_warehouse
+from tests.support.builders import entry, ledger_of
 from tests.support.snapshots import odd_tables, write_snapshot
 
 
@@ -56,3 +59,11 @@ def snapshot(request):
 def warehouse(spark, tmp_path):
     """An empty warehouse with several shards, so that books both share partitions and lie apart."""
     return create_warehouse(spark, str(tmp_path / "ware house"), shards=3)
+
+
+@pytest.fixture
+def many_books(spark, monkeypatch):
+    """One file with the same expense for each of 20,000 books, while a task is meant to hold 1,000 rows."""
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 1_000, raising=False)
+    books = spark.range(20_000).crossJoin(ledger_of(spark, entry("2024-01-05", "Comida", 10, nota="Pan")))
+    return runtime.materialize(books.withColumn("libro_id", F.col("id")).drop("id").coalesce(1), "ledger")

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import read_table
@@ -80,3 +81,10 @@ def test_urls_give_their_host_and_first_folder(spark):
     cases |= {"not a url": (None, None), None: (None, None)}
     urls = spark.createDataFrame([(url,) for url in cases], "url string")
     assert rows_of(urls.select(*site_of(urls.url))) == list(cases.values())
+
+
+def test_a_session_that_has_observed_a_metric_can_score(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id in range(40)], "doc_id long, quality int")
+    scored = classify_quality(documents(spark, ["poor", "fine"] * 20), labels, F.lit(None), F.lit(None))
+    assert_same_rows(scored.select("doc_id", "kept"), [(doc_id, doc_id % 2 == 1) for doc_id in range(40)])

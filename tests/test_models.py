@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.models import overruns, queries
-from cuadre.models.categories import predict_category
+from cuadre.models.categories import learn_rules, predict_category
 from cuadre.models.forecast import forecast_category_spend
 from cuadre.models.overruns import predict_budget_overrun
 from cuadre.models.segments import segment_books
@@ -19,6 +19,7 @@ from cuadre.sources.snapshot import read_table, read_tables
 from tests.support.builders import budget, budgets_of, entry, ledger_of
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import read_rows
+from tests.support.tasks import rows_held_per_task, stages_run
 
 NEW_YEAR, FEBRUARY, MARCH = date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1)
 
@@ -195,3 +196,10 @@ def test_overruns_use_every_earlier_month_and_fit_on_few_examples(spark):
     ((probability,),) = rows_of(predict_budget_overrun(ledger, budgets, date(2025, 1, 1)), "probability")
     from_history_alone = 1.5 / 37.5
     assert 0 < probability < 0.2 and probability != pytest.approx(from_history_alone)
+
+
+def test_the_rules_of_many_books_are_learned_in_tasks_of_bounded_size(spark, many_books):
+    with stages_run(spark) as stages:
+        rules = rows_of(learn_rules(many_books.withColumn("label", F.col("categoria"))), "predicted", "confidence")
+    assert Counter(rules)["Comida", 1 / 1.1] == 20_000 and len(rules) == 20_005
+    assert rows_held_per_task(stages) < 2_000

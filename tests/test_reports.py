@@ -8,7 +8,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from cuadre.reports import queries
-from cuadre.reports.budgets import budget_burn, budget_rollover, budget_vs_actual
+from cuadre.reports.budgets import budget_burn, budget_burn_within_month, budget_rollover, budget_vs_actual
 from cuadre.reports.income import income_summary, subcategory_share
 from cuadre.reports.ordering import newest_first
 from cuadre.reports.pay import cost_in_hours, cost_in_hours_as_of, hourly_pay
@@ -16,6 +16,7 @@ from cuadre.reports.properties import property_balance, property_return_rate
 from cuadre.reports.refunds import match_refunds
 from tests.support.builders import budget, budgets_of, entry, income, ledger_of
 from tests.support.compare import assert_same_rows, by_sql, rows_of
+from tests.support.tasks import rows_held_per_task, stages_run
 
 FLAT = {"subcategoria": "Inmuebles", "clave": "Inm/", "valor": "Depa 1"}
 PAYROLL = [
@@ -198,3 +199,11 @@ def test_each_books_rows_come_newest_first(spark, odd_snapshot, report, newest_f
         for book, day, *texts in rows_of(report(spark, odd_snapshot), "libro_id", newest_first, *then)
     ]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("report", [budget_burn, budget_burn_within_month])
+def test_spending_days_are_totalled_in_tasks_of_bounded_size(spark, many_books, report):
+    budgets = budgets_of(spark, budget("2024-01-01", "Comida", 40))
+    with stages_run(spark) as stages:
+        assert rows_of(report(many_books, budgets), "libro_id", "porc_consumido") == [(1, 0.25)]
+    assert rows_held_per_task(stages) < 2_000

@@ -5,10 +5,12 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cuadre import schemas
 from cuadre.plans.drills import PartlyDownWarehouse
 from cuadre.plans.ingest import ingest_landing
+from cuadre.plans.publishing import store_budget_report
 from cuadre.sources.landing import land_uploads
 from cuadre.sources.snapshot import read_table
 from cuadre.streaming.activity import stream_upload_activity
@@ -28,6 +30,7 @@ from tests.support.builders import (
     uploaded_file,
 )
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tasks import rows_shuffled, stages_run
 from tests.support.xlsx_writer import export_workbook, treacherous_workbooks
 
 
@@ -135,3 +138,27 @@ def test_ordered_waves_hold_every_row_once_and_in_order(spark, snapshot):
     waves = [sorted(rows_of(wave)) for wave in ordered_waves(files, files.columns)]
     assert len(waves) == 3 and all(waves)
     assert sum(waves, []) == sorted(rows_of(files))
+
+
+CROWD = 100_000
+
+
+@pytest.fixture
+def crowded(spark, warehouse):
+    """A warehouse in which each of many books has spent its own number in one month."""
+    books = spark.range(CROWD).crossJoin(ledger_of(spark, entry("2024-01-05", "Comida", 0)))
+    own = {"libro_id": F.col("id"), "importe_soles": F.col("id") * 1.0, "nota": F.md5(F.col("id").cast("string"))}
+    warehouse.append_entries({"historico": books.withColumns(own)})
+    return warehouse
+
+
+def test_a_notice_does_not_shuffle_the_other_books_of_its_month(spark, crowded, deliver):
+    events, rows = staged(spark, upload(1, export_row("2024-01-09", 0.5)))
+    budgets = budgets_of(spark, budget("2024-01-01", "Comida", 100))
+    store_budget_report(crowded, budgets)
+    with stages_run(spark) as stages:
+        deliver(events, partial(ingest_event_stream, warehouse=crowded, export_rows=rows, budgets=budgets))
+    expected = [(book, 0.5 if book == 1 else book) for book in range(CROWD)]
+    assert sorted(rows_of(crowded.read("historico"), "libro_id", "importe_soles")) == expected
+    assert sorted(rows_of(crowded.read("budget_vs_actual"), "libro_id", "gasto_acumulado_mes")) == expected
+    assert 0 < rows_shuffled(stages) < CROWD / 100
