@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.columns import once
@@ -73,14 +73,18 @@ def decode_ids(encoded: DataFrame, tokenizer: str | Path) -> DataFrame:
     row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others.names))
     rows = encoded.select(once(F.to_json(row, _EXACT_JSON), "row"), "ids")
     starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
-    cut = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
-    runs, pieces = rows.select("row", F.posexplode(cut).alias("position", "run")), []
+
+    def run_from(start: Column) -> Column:
+        # Beside the runs, and not inside the first, the row would be copied once for each of them.
+        opening = F.when(start == 1, F.col("row")).alias("opening")
+        return F.struct(opening, F.slice("ids", start, _IDS_PER_ROW).alias("run"))
+
+    runs, pieces = rows.select(F.inline(F.transform(starts, run_from))), []
     table = F.broadcast(piece_table(encoded.sparkSession, tokenizer))
     for at in range(_IDS_PER_ROW):
         runs = runs.join(table.toDF(f"id_{at}", f"piece_{at}"), F.get("run", at) == F.col(f"id_{at}"), "left")
         pieces.append(F.coalesce(f"piece_{at}", F.lit(b"")))
-    opening = F.when(F.col("position") == 0, F.col("row")).alias("opening")
-    spelled = runs.select(opening, F.concat(*pieces).alias("piece")).mapInArrow(_spell, "row string, text string")
+    spelled = runs.select("opening", F.concat(*pieces).alias("piece")).mapInArrow(_spell, "row string, text string")
     return spelled.select(F.from_json("row", others, _EXACT_JSON).alias("row"), "text").select("row.*", "text")
 
 

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the tokenizers' own libraries."""
 
 import json
+import re
 import struct
 from hashlib import sha256
 from random import Random
@@ -93,3 +94,12 @@ def test_a_token_that_merges_never_reach_gets_no_shortcut(spark, tmp_path):
 def test_a_tokenizer_that_rewrites_text_is_refused():
     with pytest.raises(ValueError, match="one by one"):
         open_vocabulary(tokenizer_path("word_bpe_49k.json"))
+
+
+def test_wide_columns_are_carried_once_and_not_beside_every_run_of_ids(spark, library):
+    texts = ["", "short", "one two three " * 500]
+    rows = [(at, library.encode(text, add_special_tokens=False).ids) for at, text in enumerate(texts)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr("*", "ids AS tokens")
+    decoded = decode_ids(encoded, BYTE_BPE)
+    assert sorted(rows_of(decoded)) == [(*row, text) for row, text in zip(rows, texts)]
+    assert not re.search(r"Generate .*\[row#\d+\], false", plan_of(decoded))
