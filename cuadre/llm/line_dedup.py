@@ -157,7 +157,7 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -
     distinct = distinct.withColumn("is_long", F.col("line").rlike(rf"\A(?:\S++\s++){{{min_words - 1}}}+"))
     distinct = checkpoint(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
 
-    links = similar_lines(distinct.where(F.length("line") >= min_chars), max_edits)
+    links = similar_lines(distinct.where(F.substring("line", min_chars, 1) != ""), max_edits)
     both_ways = links.selectExpr("stack(2, line_id, other_id, other_id, line_id) AS (line_id, other_id)")
     neighbours = lookup(both_ways, distinct.select(F.col("line_id").alias("other_id"), "first"), ["other_id"], "left")
     reworded = _reworded_lines(distinct.where("is_long").select("line_id", "line", "first"), max_edits)
@@ -186,20 +186,26 @@ def _segment_keys(lines: DataFrame, max_edits: int, lookups: list[tuple[int, int
     """``(key, line_id, indexed)`` for each line and each ``(segment, gap, shift)``.
 
     The key is that of the segment of a line ``gap`` units shorter, were it found here moved by ``shift``.
-    With neither gap nor shift it is the line's own, ``indexed``. In UTF-32 a substring needs no scan to its start.
+    With neither gap nor shift it is the line's own, ``indexed``.
     """
     places = ", ".join(f"({segment}L AS segment, {gap} AS gap, {shift} AS shift)" for segment, gap, shift in lookups)
-    encoded = lines.select("line_id", (_words("line") if by_words else F.encode("line", "UTF-32")).alias("units"))
-    size = F.size("units") if by_words else F.shiftright(F.length("units"), 2)
-    length, segment = size - F.col("gap"), F.col("segment")
+    split = lines.select("line_id", (_words("line") if by_words else F.col("line")).alias("units"))
+    sized = split.withColumn("size", F.size("units") if by_words else F.length("units"))
+    length, segment = F.col("size") - F.col("gap"), F.col("segment")
     start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
     at, count = start + F.col("shift"), end - start
-    piece = F.slice("units", at + 1, count) if by_words else F.substr("units", 4 * at + 1, 4 * count)
+    piece = F.slice("units", at + 1, count) if by_words else _substring(F.col("units"), F.col("size"), at + 1, count)
     key = F.xxhash64(length, segment, piece)
-    placed = encoded.selectExpr("*", f"inline(array({places}))")
+    placed = sized.selectExpr("*", f"inline(array({places}))")
     return placed.select(key.alias("key"), "line_id", F.expr("gap = 0 AND shift = 0").alias("indexed"))
 
 
+def _substring(text: Column, size: Column, start: Column, count: Column) -> Column:
+    """The bytes of a substring of a text of ``size`` code points. In ASCII they are found without a scan."""
+    direct, scanned = F.substr(text.cast("binary"), start, count), F.substr(text, start, count).cast("binary")
+    return F.when(F.octet_length(text) == size, direct).otherwise(scanned)
+
+
 def _shared_segments(lines: DataFrame, max_edits: int, by_words: bool = False) -> DataFrame:
     """``(key, line_id, indexed)`` for the segments that another line's probe finds, and for those probes.
 
