@@ -65,7 +65,8 @@ def learn_rules(labelled: DataFrame) -> DataFrame:
     """From expenses with a ``label``, one rule per clue: what is ``predicted``, with what ``confidence``."""
     tasks, n = tasks_for(labelled), F.count("*").alias("n")
     own = labelled.where(present("nota")).select(*_own_clue(), "label").repartition(tasks, "clue")
-    cases = _sized(labelled).groupBy(*_CASE, "label").agg(n).repartition(tasks, "nota")
+    dealt = _sized(labelled).repartition(tasks, "libro_id", *_CASE)
+    cases = dealt.groupBy(*_CASE, "label").agg(n).repartition(tasks, "nota")
     shared = cases.select("label", "n", _shared_clues()).groupBy(*_CLUE, "label").agg(F.sum("n").alias("n"))
     return _rules(own.groupBy(*_CLUE, "label").agg(n)).union(_rules(shared))
 
