@@ -36,11 +36,23 @@ def bounded_edit_distance(one: Column, other: Column, limit: int) -> Column:
 def bounded_array_distance(one: Column, other: Column, limit: int) -> Column:
     """``bounded_edit_distance`` for two arrays without nulls, such as the words of two lines."""
 
+    def turned_rests(pair: Column) -> Column:
+        """Both arrays without their shared start, reversed. Done twice, this leaves what lies between shared ends."""
+        agree = F.zip_with(pair.one, pair.other, lambda left, right: left.eqNullSafe(right))
+        first_change = F.array_position(F.array_append(agree, False), False).cast("int")
+
+        def rests(start: Column) -> Column:
+            return F.struct(*(F.reverse(F.slice(pair[side], start, F.size(pair[side]))).alias(side) for side in sides))
+
+        return let(first_change, rests)
+
     def distance(pair: Column) -> Column:
         too_far = F.abs(F.size(pair.one) - F.size(pair.other)) > limit
-        return F.when(too_far, limit + 1).otherwise(_banded(pair.one, pair.other, limit))
+        cores = let(turned_rests(pair), turned_rests)
+        return F.when(too_far, limit + 1).otherwise(let(cores, lambda core: _banded(core.one, core.other, limit)))
 
-    return let(F.struct(one.alias("one"), other.alias("other")), distance)
+    sides = {"one": one, "other": other}
+    return let(F.struct(*(items.alias(side) for side, items in sides.items())), distance)
 
 
 def gram_sketch(text: Column) -> Column:

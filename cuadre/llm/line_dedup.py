@@ -3,6 +3,7 @@
 Near copies are found by a segment-partition edit join (Li et al., "Pass-Join", VLDB 2011). A line is cut
 into one segment more than the edits allowed, so every near copy holds one of them unchanged, close to where
 it stood. Only the substrings at those few places are looked up, in an index by line length and segment.
+Lines of nearly one length are cut alike, so that one lookup serves all those lengths.
 Long lines are joined a second time with words in place of code points, so that a changed word is one edit.
 """
 
@@ -21,7 +22,7 @@ from cuadre.llm.edit_distance import (
     gram_sketch,
     sketches_allow,
 )
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, sieve
 from cuadre.runtime import fan_out
 
 MAX_EDITS = 2
@@ -125,8 +126,17 @@ def _is_single_spaced(name: str) -> Column:
     return ~reduce(or_, (F.col(name).contains(blank) for blank in ("  ", *"\t\v\f\r")))
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming walks the whole line, so it is done only where there is something to trim."""
+    blanks = " \t\v\f\r"
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in blanks))
+    return F.when(is_padded, F.btrim(line, F.lit(blanks))).otherwise(line)
+
+
 def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
-    return lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id", "left_semi")
+    """The ``lines`` that are ``members``. Few are, so the texts of most others are sieved out before the shuffle."""
+    likely, _ = sieve(lines, members, ["line_id"])
+    return likely.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id", "left_semi")
 
 
 def _with_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -149,11 +159,13 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -
     """For each ``document`` that loses lines, the list ``removed``."""
     split = docs.select(document_key().alias("document"), F.split(text_or_empty(), "\n").alias("lines"))
     numbered = split.select("document", F.posexplode_outer("lines").alias("line_no", "line"))
-    trimmed = once(F.btrim("line", F.lit(" \t\v\f\r")), "line")
+    trimmed = once(_trimmed(F.col("line")), "line")
     occurrences = numbered.select(F.struct("document", "line_no").alias("place"), trimmed).where(F.col("line") != "")
 
     # Equal lines fold together before the shuffle, so a line that is everywhere costs one row per task.
-    distinct = occurrences.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    # They are sorted for that, and the hash spares the sort nearly all comparisons of texts.
+    occurrences = occurrences.withColumn("hash", F.xxhash64("line"))
+    distinct = occurrences.groupBy("hash", "line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("is_long", F.col("line").rlike(rf"\A(?:\S++\s++){{{min_words - 1}}}+"))
     distinct = checkpoint(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
 
@@ -167,11 +179,14 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, min_words: int) -
     digest = F.unhex(F.sha2("line", 224)).alias("digest")
     # A line without copies stands at ``first`` alone, so only the others are looked up among the occurrences.
     copied = F.when(F.col("copies") > 1, digest).alias("digest")
-    known = distinct.select("line_id", copied, "first").join(nearest, "line_id", "left")
+    known = distinct.select("line_id", "hash", copied, "first").join(nearest, "line_id", "left")
     repeated = known.where("digest IS NOT NULL OR neighbour < first")
-    sources = checkpoint(repeated.select("digest", "first", F.least("first", "neighbour").alias("source")), "sources")
+    earliest = F.least("first", "neighbour").alias("source")
+    sources = checkpoint(repeated.select("hash", "digest", "first", earliest), "sources")
     single = sources.where(F.isnull("digest")).select(F.col("first").alias("place"), "source")
-    several = lookup(occurrences.select(digest, "place"), sources.where(present("digest")).drop("first"), ["digest"])
+    with_copies = sources.where(present("digest"))
+    likely, _ = sieve(occurrences, with_copies, ["hash"])
+    several = lookup(likely.select(digest, "place"), with_copies.select("digest", "source"), ["digest"])
     later = several.select("place", "source").union(single).where("place > source")
     removal = F.struct(
         "place.line_no",
@@ -186,24 +201,36 @@ def _segment_keys(lines: DataFrame, max_edits: int, lookups: list[tuple[int, int
     """``(key, line_id, indexed)`` for each line and each ``(segment, gap, shift)``.
 
     The key is that of the segment of a line ``gap`` units shorter, were it found here moved by ``shift``.
-    With neither gap nor shift it is the line's own, ``indexed``.
+    With neither gap nor shift it is the line's own, ``indexed``. Segments are as long as those of the line's
+    ``_cut_length`` and the last is taken from the end, so most lookups equal that of the gap before and are left out.
     """
-    places = ", ".join(f"({segment}L AS segment, {gap} AS gap, {shift} AS shift)" for segment, gap, shift in lookups)
-    split = lines.select("line_id", (_words("line") if by_words else F.col("line")).alias("units"))
-    sized = split.withColumn("size", F.size("units") if by_words else F.length("units"))
-    length, segment = F.col("size") - F.col("gap"), F.col("segment")
+    places = ", ".join(
+        f"({segment}L AS segment, {gap} AS gap, {shift} AS shift, "
+        f"{(segment, gap - 1, shift - (segment == max_edits)) in lookups} AS follows)"
+        for segment, gap, shift in lookups
+    )
+    units, size, segment = F.col("units"), F.col("size"), F.col("segment")
+    split = lines.select("line_id", (_words("line") if by_words else F.col("line").cast("binary")).alias("units"))
+    sized = split.withColumn("size", F.size(units) if by_words else F.length(units.cast("string")))
+    length = _cut_length(size - F.col("gap"))
     start, end = ((length * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
-    at, count = start + F.col("shift"), end - start
-    piece = F.slice("units", at + 1, count) if by_words else _substring(F.col("units"), F.col("size"), at + 1, count)
+    at, count = start + F.when(segment == max_edits, size - length).otherwise(F.col("shift")), end - start
+    piece = F.slice(units, at + 1, count) if by_words else _substring(units, size, at + 1, count)
     key = F.xxhash64(length, segment, piece)
-    placed = sized.selectExpr("*", f"inline(array({places}))")
+    is_repeat = F.col("follows") & (length == _cut_length(size - F.col("gap") + 1))
+    placed = sized.selectExpr("*", f"inline(array({places}))").where(~is_repeat)
     return placed.select(key.alias("key"), "line_id", F.expr("gap = 0 AND shift = 0").alias("indexed"))
 
 
-def _substring(text: Column, size: Column, start: Column, count: Column) -> Column:
+def _cut_length(size: Column) -> Column:
+    """A line's length, rounded down by less than a tenth. Any cut finds all near copies, if both lines agree on it."""
+    return size - size % F.when(size >= 64, 8).when(size >= 32, 4).otherwise(1)
+
+
+def _substring(utf8: Column, size: Column, start: Column, count: Column) -> Column:
     """The bytes of a substring of a text of ``size`` code points. In ASCII they are found without a scan."""
-    direct, scanned = F.substr(text.cast("binary"), start, count), F.substr(text, start, count).cast("binary")
-    return F.when(F.octet_length(text) == size, direct).otherwise(scanned)
+    scanned = F.substr(utf8.cast("string"), start, count).cast("binary")
+    return F.when(F.octet_length(utf8) == size, F.substr(utf8, start, count)).otherwise(scanned)
 
 
 def _shared_segments(lines: DataFrame, max_edits: int, by_words: bool = False) -> DataFrame:
@@ -260,6 +287,6 @@ def _candidates(members: DataFrame, max_edits: int, tile_rows: int, bound: Colum
     )
     met = fan_out(indexed, *tile).hint("merge").join(fan_out(probing, *tile), tile)
     close = sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits)
-    ordered = F.struct("length", "line_id") < F.col("other")
+    ordered = (F.struct("length", "line_id") < F.col("other")) & (F.col("other.length") - F.col("length") <= max_edits)
     needed = F.expr("if(line_id > other.line_id, other.line_id < bound, line_id < other_bound)")
     return met.where(close & ordered & needed).select("line_id", F.col("other.line_id").alias("other_id"))
