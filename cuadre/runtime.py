@@ -50,10 +50,10 @@ def materialize(rows: DataFrame, label: str, schema: StructType | None = None) -
     return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Spread rows that are small but about to grow or cost much. Left alone, Spark sizes tasks by input bytes."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), at_least)
     return rows.repartition(tasks, *keys)
 
 

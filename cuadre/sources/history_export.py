@@ -20,7 +20,7 @@ from cuadre.functions.columns import present
 from cuadre.functions.dates import month_start
 from cuadre.operators.joins import lookup
 from cuadre.operators.routing import stack_tables
-from cuadre.runtime import fan_out, materialize, ship_with_tasks
+from cuadre.runtime import fan_out, materialize, ship_with_tasks, tasks_for
 from cuadre.schemas import DOUBLE, EXPORT_COLUMNS, EXPORT_HEADERS
 from cuadre.sources.files import Folder, qualified
 from cuadre.sources.workbooks import EXPORT_SHEET
@@ -52,7 +52,8 @@ _PARTS = {
         f'<sheets><sheet name="{EXPORT_SHEET}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     ),
 }
-_TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+_TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t>', "</t></is></c>"
+_VERBATIM_START = '<c t="inlineStr"><is><t xml:space="preserve">'
 _FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
 
 
@@ -75,7 +76,7 @@ def export_history(tables: Mapping[str, DataFrame], folder: str, rows_per_file:
 
     cells = (_number(name) if kind == DOUBLE else _text(name) for _, _, name, kind in EXPORT_COLUMNS)
     xml = F.concat(F.lit("<row>"), *(F.coalesce(cell, F.lit("<c/>")) for cell in cells), F.lit("</row>"))
-    ordered = fan_out(placed, "path").sortWithinPartitions("libro_id", "path", "fecha")
+    ordered = fan_out(placed, "path", at_least=tasks_for(entries)).sortWithinPartitions("libro_id", "path", "fecha")
     rows = ordered.select("path", xml.cast("binary").alias("xml"))
     target = qualified(entries.sparkSession, folder)
     return materialize(
@@ -88,8 +89,15 @@ def _number(name: str) -> Column:
 
 
 def _text(name: str) -> Column:
-    text = F.concat(F.col(name).cast("string"), F.lit(" 00:00:00")) if name == "fecha" else _escaped(F.col(name))
-    return F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END))
+    """Most texts need neither escapes nor the mark that keeps white space, which would be a quarter of the sheet."""
+    plain = F.col(name)
+    if name == "fecha":
+        return F.concat(F.lit(_TEXT_START), plain.cast("string"), F.lit(f" 00:00:00{_TEXT_END}"))
+    # A pattern sees bytes that are not UTF-8 as U+FFFD, and a replacement writes them so.
+    is_special = plain.rlike(r"[\x00-\x1F_&<>\uFFFD-\uFFFF]")
+    is_spaced = plain.startswith(" ") | plain.endswith(" ") | plain.contains("  ")
+    verbatim = F.concat(F.lit(_VERBATIM_START), _escaped(plain), F.lit(_TEXT_END))
+    return F.when(is_special | is_spaced, verbatim).otherwise(F.concat(F.lit(_TEXT_START), plain, F.lit(_TEXT_END)))
 
 
 def _escaped(plain: Column) -> Column:
@@ -97,9 +105,7 @@ def _escaped(plain: Column) -> Column:
     # The format reads _x0041_ as a character, so a text that looks like that has its underscore escaped.
     text = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
     references = F.lit([["&", "&amp;"], ["<", "&lt;"], [">", "&gt;"], ["\r", "&#13;"]])
-    text = F.aggregate(references, text, lambda so_far, pair: F.replace(so_far, pair[0], pair[1]))
-    # A pattern sees bytes that are not UTF-8 as U+FFFD, and a replacement writes them so.
-    return F.when(plain.rlike(rf"[{_FORBIDDEN}\uFFFD_&<>\r]"), text).otherwise(plain)
+    return F.aggregate(references, text, lambda so_far, pair: F.replace(so_far, pair[0], pair[1]))
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, pa.Buffer]]:

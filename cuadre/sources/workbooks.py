@@ -7,8 +7,9 @@ file; dates, validation and cleaning are Spark's work afterwards.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, compress
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cuadre.functions.text import MISSING_TEXTS
 from cuadre.operators.validation import is_workbook_name
 from cuadre.runtime import ship_with_tasks
 from cuadre.schemas import EXPORT_HEADERS
-from cuadre.sources.xlsx import Cell, Workbook, cell_text
+from cuadre.sources.xlsx import Cell, Cells, Workbook, cell_text
 
 ship_with_tasks(__name__)
 
@@ -29,11 +30,9 @@ DECODED = schemas.joined(
     schemas.FILE_IDENTITY, schemas.schema(fault=schemas.STRING, row_no=schemas.INT), schemas.EXPORT_CELLS
 )
 
-_IS_AMOUNT = [kind == schemas.DOUBLE for *_, kind in schemas.EXPORT_COLUMNS]
-_BLANK_ROW = (None,) * len(_IS_AMOUNT)
+_IS_AMOUNT = np.array([kind == schemas.DOUBLE for *_, kind in schemas.EXPORT_COLUMNS])
 _MISSING = frozenset(MISSING_TEXTS)
 _ROWS = to_arrow_schema(schemas.joined(schemas.schema(row_no=schemas.INT), schemas.EXPORT_CELLS))
-_ROWS_PER_BATCH = 10_000
 
 
 def decode_workbooks(uploads: DataFrame, sheet: str = EXPORT_SHEET) -> DataFrame:
@@ -70,25 +69,25 @@ def _read_export(content: bytes | None, sheet: str) -> tuple[str | None, list[pa
         return "ignored", []
     try:
         book = Workbook(content)
-        return _export_rows(book.rows(sheet)) if sheet in book.sheets else ("no_sheet", [])
+        return _export_rows(book.blocks(sheet)) if sheet in book.sheets else ("no_sheet", [])
     except Exception:
         return "unreadable", []
 
 
-def _export_rows(lines: Iterator[tuple[int, dict[int, Cell]]]) -> tuple[str | None, list[pa.RecordBatch]]:
+def _export_rows(blocks: Iterable[tuple[np.ndarray, Cells]]) -> tuple[str | None, list[pa.RecordBatch]]:
     """Read a sheet to its end, since damage anywhere outranks other faults. Rows wait in compact Arrow form."""
-    number, first_row = next(lines, (1, {}))
-    columns = _locate_headers(first_row if number == 1 else {})
-    fault, chunks = "no_header" if None in columns else None, []
-    for chunk in batched(lines, _ROWS_PER_BATCH):
+    fault, columns, chunks = "no_header", [], []
+    for numbers, cells in blocks:
+        if numbers[0] == 1:
+            headers = zip(cells.columns[cells.rows == 0].tolist(), cells.codes)
+            columns = _locate_headers({column: cells.values[code] for column, code in headers})
+            fault = "no_header" if None in columns else None
         if fault:
             continue
-        numbers, rows = zip(*chunk)
-        cells = [_typed(rows, column, is_amount) for column, is_amount in zip(columns, _IS_AMOUNT)]
-        if str in map(type, chain(*compress(cells, _IS_AMOUNT))):
+        if (rows := _typed(numbers, cells, columns)) is None:
             fault = "bad_amount"
-        elif any(is_filled := [row != _BLANK_ROW for row in zip(*cells)]):
-            chunks.append(pa.record_batch([numbers, *cells], schema=_ROWS).filter(pa.array(is_filled, pa.bool_())))
+        elif rows.num_rows:
+            chunks.append(rows)
     return fault, [] if fault else chunks
 
 
@@ -100,11 +99,27 @@ def _locate_headers(first_row: dict[int, Cell]) -> list[int | None]:
     return [found[header].pop(0) if found[header] else None for header in EXPORT_HEADERS]
 
 
-def _typed(rows: Iterable[dict[int, Cell]], column: int, is_amount: bool) -> list[Cell | None]:
-    """One column of some rows. Missing values are None, and all but amounts are text."""
-    cells = [row.get(column) for row in rows]
-    if not _MISSING.isdisjoint(cells):
-        cells = [None if cell in _MISSING else cell for cell in cells]
-    if not is_amount and float in map(type, cells):
-        cells = [None if cell is None else cell_text(cell) for cell in cells]
-    return cells
+def _typed(numbers: np.ndarray, cells: Cells, columns: list[int]) -> pa.RecordBatch | None:
+    """The data rows of a block that are not blank, or None if an amount is text. All but amounts become text.
+
+    Each distinct value is converted once, and the columns are then picked from those.
+    """
+    values = np.array([*cells.values, None], object)
+    grid = np.full((len(columns), len(numbers)), len(cells.values))
+    wanted, found = np.nonzero(np.equal.outer(columns, cells.columns))
+    grid[wanted, cells.rows[found]] = cells.codes[found]
+    is_number = np.array([type(value) is float for value in values])
+    is_text = np.array([type(value) is str and value not in _MISSING for value in values])
+    is_data = (is_text | is_number)[grid].any(axis=0) & (numbers > 1)
+    grid = grid[:, is_data]
+    in_amounts, in_texts, height = grid[_IS_AMOUNT].ravel(), grid[~_IS_AMOUNT].ravel(), grid.shape[1]
+    if is_text[in_amounts].any():
+        return None
+    amounts = pa.array(np.where(is_number, values, 0.0).astype(float)[in_amounts], mask=~is_number[in_amounts])
+    texts = np.where(is_text, values, None).tolist()
+    for code in set(in_texts[is_number[in_texts]].tolist()):
+        texts[code] = cell_text(values[code])
+    stacked = pa.array(texts, pa.string()).take(in_texts), amounts
+    starts = count(0, height), count(0, height)
+    typed = [stacked[is_amount].slice(next(starts[is_amount]), height) for is_amount in _IS_AMOUNT.tolist()]
+    return pa.RecordBatch.from_arrays([pa.array(numbers[is_data]), *typed], schema=_ROWS)

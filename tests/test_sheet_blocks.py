@@ -1,6 +1,8 @@
 """Sheets are read and written in blocks, with the rows and the faults that a plain XML parser finds."""
 
 import io
+import sys
+from collections import Counter
 from xml.etree.ElementTree import ParseError
 from zipfile import ZipFile
 
@@ -9,10 +11,10 @@ import pytest
 from cuadre.sources import xlsx
 from cuadre.sources.history_export import export_history
 from cuadre.sources.landing import read_landing
-from cuadre.sources.workbooks import read_workbooks
-from tests.support.builders import entry, ledger_of
+from cuadre.sources.workbooks import _read_export, read_workbooks
+from tests.support.builders import entry, export_row, ledger_of
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.xlsx_writer import workbook
+from tests.support.xlsx_writer import export_workbook, workbook
 
 
 def rows_in(data):
@@ -69,3 +71,23 @@ def test_a_month_that_spans_several_batches_is_exported_whole(spark, tmp_path):
     assert_same_rows(listed, [("0/2024-01.xlsx", 12_000), ("1/2024-01.xlsx", 10)])
     found = rows_of(read_workbooks(read_landing(spark, str(tmp_path))), "pen", "nota", "libro_id")
     assert sorted(found) == [(row["importe_soles"], row["nota"], row["libro_id"]) for row in entries]
+
+
+def test_only_texts_with_white_space_to_lose_are_marked_to_keep_it(spark, tmp_path):
+    notes = ["plain words", " before", "after ", "two  spaces", "a\tb", "a\nb"]
+    entries = [entry("2024-01-05", "Ocio", 1, nota=note) for note in notes]
+    export_history({"historico": ledger_of(spark, *entries)}, str(tmp_path))
+    assert ZipFile(tmp_path / "1/2024-01.xlsx").read("xl/sheet1.xml").count(b"xml:space") == 5
+    assert_same_rows(read_workbooks(read_landing(spark, str(tmp_path))).select("nota"), [(note,) for note in notes])
+
+
+def test_reading_a_sheet_makes_no_python_call_per_row():
+    content, events = export_workbook(*[export_row("2024-01-09", 5)] * 3_000, shared=False), Counter()
+    _read_export(content, "Sheet1")
+    sys.setprofile(lambda frame, event, value: events.update([event]))
+    try:
+        fault, chunks = _read_export(content, "Sheet1")
+    finally:
+        sys.setprofile(None)
+    assert fault is None and [amount for chunk in chunks for amount in chunk["pen"].to_pylist()] == [5] * 3_000
+    assert events["call"] < 3_000
