@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.operators.joins import sieve
 from cuadre.plans.ingest import ingest_export_rows, ingest_listed
 from cuadre.plans.publishing import refresh_budget_report, store_budget_report
 from cuadre.runtime import cached
@@ -57,7 +58,9 @@ def ingest_event_stream(
         # The bounds reach the scan, which skips the staged files of older and newer uploads.
         first, last = notices.agg(F.min("upload_id"), F.max("upload_id")).first()
         nearby = export_rows.where(F.col("upload_id").between(F.lit(first), F.lit(last)))
-        with cached(nearby.join(notices, "upload_id", "left_semi")) as announced:
+        # Late notices widen the bounds to all staged rows, which every large batch would then shuffle.
+        likely, _ = sieve(nearby, notices, ["upload_id"])
+        with cached(likely.join(notices, "upload_id", "left_semi")) as announced:
             refresh_budget_report(warehouse, budgets, ingest_export_rows(warehouse, notices, announced).months)
 
     return for_each_batch(events, load, checkpoint, interval)
