@@ -49,11 +49,16 @@ def not_outranked(winners: DataFrame, loaded: DataFrame) -> DataFrame:
     return compared.select(*winners.columns, (~is_done.eqNullSafe(True)).alias("is_due"))
 
 
+def likely_winning_rows(export_rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """All rows of the winners' months and few superseded ones, found without a shuffle."""
+    likely, _ = sieve(with_period(export_rows, export_date()), winners, ["upload_id", "anio", "mes"])
+    return likely.drop("anio", "mes")
+
+
 def winning_entries(export_rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows that each month's winner has for that month, as entries. Superseded rows are sieved out first."""
-    keys = ["upload_id", "anio", "mes"]
-    likely, _ = sieve(with_period(export_rows, export_date()), winners, keys)
-    return to_entries(lookup(likely, winners, keys))
+    """The rows that each month's winner has for that month, as entries. Superseded rows are not cleaned."""
+    dated = with_period(export_rows, export_date())
+    return to_entries(lookup(dated, winners, ["upload_id", "anio", "mes"]))
 
 
 def month_versions(verdicts: DataFrame) -> DataFrame:
