@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import with_period
-from cuadre.functions.money import as_doubles, total_or_zero
+from cuadre.functions.money import as_doubles, or_zero
 from cuadre.operators.joins import rows_within, sieve, union_all
 from cuadre.plans.ingest import ingest_landing
 from cuadre.reports.budgets import budget_vs_actual
 from cuadre.reports.income import income_summary
 from cuadre.reports.statements import monthly_statement
-from cuadre.reports.views import report_views
+from cuadre.reports.views import exact_sum, report_views
 from cuadre.schemas import BOOK_MONTH
 from cuadre.sources.sheets import live_budget_sql, read_goal_budget, read_tag_dictionary, scan_sheet_files
 from cuadre.sources.warehouse import Warehouse
@@ -73,7 +73,7 @@ def view_control_totals(spark: SparkSession, database: str) -> DataFrame:
         return rows.groupBy("view_name", "libro_id").agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col(measure).isNull()).alias("n_null"),
-            total_or_zero(measure).alias("total"),
+            or_zero(F.expr(exact_sum(measure))).alias("total"),
         )
 
     return as_doubles(union_all(totals(view, measure) for view, measure in VIEW_MEASURES.items()))

@@ -1,6 +1,9 @@
 """The seven reports as Spark SQL, the only form in which a catalog can keep a view or plan it anew each time.
 
 Each statement has the rows of the function of the same report, and the tests hold it to that.
+
+Where every expense meets the far fewer budgets or payslips, a hint has each task hash its share of those. Once they
+are too many to broadcast, Spark would otherwise sort all expenses.
 """
 
 from collections.abc import Iterable
@@ -30,6 +33,31 @@ def report_views(ledger: str, budgets: str, pay: str = "pago_por_hora") -> dict[
     }
 
 
+def exact_sum(amount: str) -> str:
+    """SQL for what :func:`cuadre.functions.money.total` gives for a double, at a fraction of the cost per row.
+
+    Spark makes a decimal of a double by way of its text, and unpacks a decimal sum anew for every row. Here each
+    group of nine digits is summed as a bigint, which has room for nine billion rows. Only an amount of a million or
+    more, or one with over nine places, needs a decimal to find its digits.
+    """
+    billion, decimal = 10**9, _exact(amount)
+    scaled = f"rint({amount} * {billion})"
+    is_short = f"abs({amount}) < 1e6 AND {scaled} / {billion} = {amount}"
+    places, units, billions, highest = (
+        f"sum(if({is_short}, {of_short}, {of_any}))"
+        for of_short, of_any in [
+            (f"bigint({scaled}) % {billion}", f"bigint({decimal} % 1 * {billion})"),
+            (f"bigint({scaled}) div {billion}", f"bigint({decimal} % {billion})"),
+            ("0", f"{decimal} % {billion**2} div {billion}"),
+            ("0", f"{decimal} div {billion**2}"),
+        ]
+    )
+    fits_bigint = f"{highest} = 0 AND {billions} = 0 AND abs({units}) + abs({places}) / {billion} < 9e9"
+    small = _exact(f"({units} * {billion} + {places}) * 1e-9BD")
+    upper = _exact(f"({highest} * {billion}BD + {billions}) * {billion}")
+    return f"if({fits_bigint}, {small}, {_exact(f'{places} * 1e-9BD + {units} + {upper}')})"
+
+
 def _subcategory_share(ledger: str) -> str:
     is_own_income = f"{_IS_INCOME} AND categoria != '{THIRD_PARTY_FEES}'"
     is_tracked = f"{_IS_EXPENSE} AND subcategoria = '{TRACKED_SUBCATEGORY}' AND categoria != '{LOANS}'"
@@ -59,29 +87,36 @@ def _budget_vs_actual(ledger: str, budgets: str) -> str:
 
 
 def _budget_burn(ledger: str, budgets: str) -> str:
+    """Only budgeted expenses are summed by day, and only days are multiplied by a month's distinct limits."""
     year, month = (
         f"if({cell} RLIKE r'{DIGITS}', try_cast({cell} AS bigint), NULL)" for cell in ("year_text", "month_text")
     )
+    keys = "libro_id, anio, mes, category_key"
     return f"""
+        WITH limits AS (
+            SELECT *, count(*) AS copies
+            FROM (
+                SELECT /*+ REPARTITION({keys}) */
+                    libro_id, {year} AS anio, {month} AS mes, upper(categoria) AS category_key, presupuesto
+                FROM {budgets}
+            )
+            GROUP BY {keys}, presupuesto
+        )
         SELECT libro_id, fecha, categoria, double(so_far) AS gasto_acumulado_mes, presupuesto,
-            double({_rounded_ratio("so_far", "presupuesto", 3)}) AS porc_consumido,
+            {_shown_ratio("so_far", "presupuesto", 3)} AS porc_consumido,
             {_percent_label("so_far", "presupuesto")} AS porc_consumido_str
         FROM (
-            SELECT *, sum({_times("spent", "copies")})
+            SELECT /*+ SHUFFLE_HASH(limits) */ *, sum({_times("spent", "copies")})
                 OVER (PARTITION BY libro_id, categoria, mes ORDER BY fecha) AS so_far
             FROM (
-                SELECT libro_id, anio, mes, category_key, fecha, categoria, copies, limits, {_total()} AS spent
+                SELECT /*+ SHUFFLE_HASH(limits) */ {keys}, fecha, categoria, {_total()} AS spent
                 FROM (
                     SELECT libro_id, fecha, categoria, {_period()}, upper(categoria) AS category_key, importe_soles
                     FROM {ledger} WHERE {_IS_EXPENSE}
-                ) JOIN (
-                    SELECT libro_id, {year} AS anio, {month} AS mes, upper(categoria) AS category_key,
-                        count(*) AS copies, collect_set(struct(presupuesto)) AS limits
-                    FROM {budgets} GROUP BY ALL
-                ) USING (libro_id, anio, mes, category_key)
+                ) SEMI JOIN limits USING ({keys})
                 GROUP BY ALL
-            )
-        ) LATERAL VIEW inline(limits) budget
+            ) JOIN limits USING ({keys})
+        )
         ORDER BY libro_id, fecha DESC, categoria"""
 
 
@@ -91,7 +126,7 @@ def _hourly_pay(ledger: str) -> str:
         SELECT libro_id, latest.fecha, anio, mes, double(gross) AS bruto_mensual, double(withheld) AS descuentos,
             double(net) AS neto_mensual, double(days) AS trabajo_mensual, double(worked) AS trabajo_neto,
             double(worked * {HOURS_PER_DAY}) AS horas_trabajadas,
-            double({_rounded_ratio("net", f"worked * {HOURS_PER_DAY}", 2)}) AS pago_por_hora, latest.fecha_carga
+            {_shown_ratio("net", f"worked * {HOURS_PER_DAY}", 2)} AS pago_por_hora, latest.fecha_carga
         FROM (
             SELECT *, gross - withheld AS net, {_rounded_ratio(_times("days", str(worked)), str(out_of), 2)} AS worked
             FROM (
@@ -105,11 +140,13 @@ def _hourly_pay(ledger: str) -> str:
 
 
 def _cost_in_hours(ledger: str, pay: str) -> str:
+    """``pay`` has one row per month. Grouping it by month only frees Spark from sorting it for ``collect_list``."""
     own = "try_element_at(by_month, anio * 12 + mes)"
     return f"""
-        SELECT libro_id, fecha, anio, mes, cuenta, categoria, subcategoria, nota, comentario, importe_soles AS importe,
+        SELECT /*+ SHUFFLE_HASH(payslips) */
+            libro_id, fecha, anio, mes, cuenta, categoria, subcategoria, nota, comentario, importe_soles AS importe,
             hours AS horas_trabajadas, rate AS pago_por_hora,
-            double({_rounded_ratio("importe_soles", "rate", 3)}) AS costo_en_horas, moneda_cambio AS moneda, fecha_carga
+            {_shown_ratio("importe_soles", "rate", 3)} AS costo_en_horas, moneda_cambio AS moneda, fecha_carga
         FROM (
             SELECT libro_id, fecha, {_period()}, cuenta, categoria, subcategoria, nota, comentario, importe_soles,
                 moneda_cambio, fecha_carga
@@ -118,11 +155,13 @@ def _cost_in_hours(ledger: str, pay: str) -> str:
             SELECT libro_id AS book, max(payslip).rates AS latest,
                 map_from_entries(collect_list(payslip) FILTER (WHERE anio IS NOT NULL)) AS by_month
             FROM (
-                SELECT *, struct(anio * 12 + mes, struct(horas_trabajadas, pago_por_hora) AS rates) AS payslip
-                FROM {pay}
+                SELECT libro_id, anio, struct(anio * 12 + mes, struct(
+                    max(horas_trabajadas) AS horas_trabajadas, max(pago_por_hora) AS pago_por_hora
+                ) AS rates) AS payslip
+                FROM {pay} GROUP BY libro_id, anio, mes
             )
             GROUP BY ALL
-        ) ON libro_id = book AND libro_id <=> book
+        ) payslips ON libro_id = book AND libro_id <=> book
         LATERAL VIEW inline(if(book IS NULL, NULL, array(struct(
             coalesce({own}.horas_trabajadas, latest.horas_trabajadas) AS hours,
             coalesce({own}.pago_por_hora, latest.pago_por_hora) AS rate
@@ -134,7 +173,7 @@ def _income_summary(ledger: str) -> str:
     return f"""
         SELECT libro_id, fecha, {_period()}, double(gross) AS ingreso_bruto, double(deducted) AS descuentos,
             double(gross - deducted) AS ingreso_neto,
-            double({_rounded_ratio("year_net", "n_months", 2)}) AS ingreso_neto_promedio
+            {_shown_ratio("year_net", "n_months", 2)} AS ingreso_neto_promedio
         FROM (
             SELECT *, sum(gross - deducted) OVER yearly AS year_net, count(gross - deducted) OVER yearly AS n_months
             FROM (
@@ -177,7 +216,7 @@ def _exact(amount: str) -> str:
 
 
 def _total(where: str = "true", amount: str = "importe_soles") -> str:
-    return _exact(f"sum(if({where}, {_exact(amount)}, 0))")
+    return exact_sum(f"if({where}, {amount}, 0)")
 
 
 def _times(amount: str, count: str) -> str:
@@ -186,6 +225,18 @@ def _times(amount: str, count: str) -> str:
 
 
 def _rounded_ratio(dividend: str, divisor: str, places: int) -> str:
+    is_clear, nearest, rounded = _ratio_cases(dividend, divisor, places)
+    return f"if({is_clear}, {nearest} * 1e-{places}BD, {rounded})"
+
+
+def _shown_ratio(dividend: str, divisor: str, places: int) -> str:
+    """The rounded ratio as a double. One that is clear of a half never becomes a decimal."""
+    is_clear, nearest, rounded = _ratio_cases(dividend, divisor, places)
+    return f"if({is_clear}, {nearest} / 1e{places}, double({rounded}))"
+
+
+def _ratio_cases(dividend: str, divisor: str, places: int) -> tuple[str, str, str]:
+    """Whether doubles settle the rounding, the digits that they give, and the ratio worked out in decimals."""
     estimate = f"(try_divide(double({dividend}), double({divisor})) * {10**places})"
     # Decimals keep nine places, so the estimate is also allowed the error of rounding both operands to those.
     error = f"abs({estimate}) * 1e-14 + try_divide((abs({estimate}) + {10**places}) * 1e-9, abs(double({divisor})))"
@@ -193,7 +244,7 @@ def _rounded_ratio(dividend: str, divisor: str, places: int) -> str:
     cut_at = max(places + 1, 3)
     scaled, divisor = f"({_exact(dividend)} * {10**cut_at})", f"nullif({_exact(divisor)}, 0)"
     cut_off = f"round({scaled} / {divisor} - {scaled} % {divisor} / {divisor}) * 1e-{cut_at}BD"
-    return f"if({is_clear}, bigint(rint({estimate})) * 1e-{places}BD, round({cut_off}, {places}))"
+    return is_clear, f"bigint(rint({estimate}))", f"round({cut_off}, {places})"
 
 
 def _percent_label(part: str, whole: str) -> str:

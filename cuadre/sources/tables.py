@@ -103,7 +103,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table. Like the other writes, returns the number of rows added."""
         version = replace(self.version(), shards=self._shards)
-        return self._rewrite(version, version.folders, self._scan(version, ()), rows)
+        return self._rewrite(version, version.folders, rows)
 
     def clear(self) -> None:
         """Empty the table."""
@@ -120,7 +120,7 @@ class Table:
         writes = pa.table({"home": list(homes), "write": [home.removeprefix("write=") for home in homes.values()]})
         placed = self._placed(self._conform(rows), version).withColumn("home", self._partition_name(version))
         routed = placed.join(self.spark.createDataFrame(writes), "home", "left").drop("home")
-        added = self._write(routed.withColumn("is_new", F.lit(True)), self.path, ["write", *self._placement(version)])
+        added = self._write(routed, self.path, ["write", *self._placement(version)])
         self._publish(version, {**version.folders, **homes})
         return added
 
@@ -142,7 +142,7 @@ class Table:
             suspects, spared = sieve(stored.where(~is_small), scope, keys)
             stored = stored.where(is_small).union(suspects)
         kept = lookup(stored, scope.select(*keys), keys, "left_anti")
-        return self._rewrite(version, touched, kept, rows, spared)
+        return self._rewrite(version, touched, rows, kept, spared)
 
     def delete(self, keys: Sequence[str], scope: DataFrame) -> None:
         """Remove the rows whose ``keys`` occur in ``scope``."""
@@ -154,7 +154,7 @@ class Table:
         version = self.version()
         touched = self._partitions_of(near, version)
         changed = change(self._scan(version, touched).select(*self.layout.schema.names))
-        return self._rewrite(version, touched, self._scan(version, ()), changed) if touched else 0
+        return self._rewrite(version, touched, changed) if touched else 0
 
     def register(self, name: str) -> None:
         """Make the table, and all later changes to it, available to SQL under ``name``."""
@@ -237,12 +237,12 @@ class Table:
         """Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
 
         ``spared`` rows come straight from the table's files, so they lie together by partition already.
+        All ``rows`` count as added, unless a column ``is_new`` marks some. Dropping it costs a copy of each row.
         """
-        added = Observation()
-        counted = rows.hint("rebalance", *partition_by)
+        added, n_new = Observation(), F.count("is_new" if "is_new" in rows.columns else F.lit(1))
+        counted = rows.hint("rebalance", *partition_by).observe(added, n_new.alias("rows")).drop("is_new")
         if spared is not None:
             counted = union_all([counted, spared])
-        counted = counted.observe(added, F.count("is_new").alias("rows")).drop("is_new")
         arranged = counted.sortWithinPartitions(*partition_by, *self.layout.sort_by)
         splits = {} if spared is None else _COPY_SPLITS
         with many_small_files(arranged.sparkSession), session_defaults(self.spark, splits):
@@ -253,13 +253,15 @@ class Table:
         self,
         version: Version,
         replaced: Collection[str],
-        kept: DataFrame,
         rows: DataFrame,
+        kept: DataFrame | None = None,
         spared: DataFrame | None = None,
     ) -> int:
-        """Write ``kept``, ``rows`` and ``spared`` to a new folder and publish it for the ``replaced`` partitions."""
-        write, new = _new_folder(), self._placed(self._conform(rows), version).withColumn("is_new", F.lit(True))
-        added = self._write(union_all([new, kept]), f"{self.path}/{write}", list(self._placement(version)), spared)
+        """Write ``rows``, ``kept`` and ``spared`` to a new folder and publish it for the ``replaced`` partitions."""
+        write, placed = _new_folder(), self._placed(self._conform(rows), version)
+        if kept is not None:
+            placed = union_all([placed.withColumn("is_new", F.lit(True)), kept])
+        added = self._write(placed, f"{self.path}/{write}", list(self._placement(version)), spared)
 
         written = self._partitions_in(write, version)
         untouched = {name: folder for name, folder in version.folders.items() if name not in replaced}

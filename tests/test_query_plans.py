@@ -112,6 +112,21 @@ def test_each_view_is_its_report(spark, odd_snapshot, sharded_database, view, re
     assert_same_rows(shown, expected)
 
 
+@pytest.mark.parametrize("view", ["acumulado", "costo_en_vida"])
+def test_totalling_a_view_sorts_neither_all_expenses_nor_all_payslips(large, sharded_database, view):
+    plan = plan_of(large.sql(f"SELECT count({VIEW_MEASURES[view]}) FROM {sharded_database}.{view}"))
+    assert not re.findall("SortMergeJoin|rangepartitioning", plan)
+
+
+def test_the_burn_view_reads_budgets_once_and_deals_them_out_before_it_groups_them(large, sharded_database):
+    """Spark packs the few large files of the budgets into one task, and the many tiny ones into the others."""
+    shown = large.table(f"{sharded_database}.acumulado")
+    shown.collect()
+    plan = plan_of(shown).partition("== Initial Plan ==")[0]
+    above_scan, _ = re.split("FileScan.*presupuesto_files.*", plan)
+    assert "Aggregate" not in above_scan.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
     ("name", "table", "scans"), [("cost_in_hours", "historico", 2), ("budget_burn", "presupuesto", 1)]
 )
